@@ -109,9 +109,10 @@ def best_source(minutes: DataFrame) -> DataFrame:
     by_coverage = Window.partitionBy("symbol", "midnight").orderBy(F.desc("count"), "exchange")
     ranks = candles.groupBy(*series_day).count()
     ranks = ranks.select(*series_day, F.row_number().over(by_coverage).alias("source_rank"))
-    chosen = [F.min_by(name, "source_rank").alias(name) for name in ["exchange", *NUMBERS]]
+    chosen = F.min_by(F.struct("exchange", *NUMBERS, "source_rank"), "source_rank").alias("chosen")
     return (
         candles.join(materialize(ranks, "source-ranks"), series_day)
         .groupBy("symbol", "timestamp")
-        .agg(*chosen, F.min("source_rank").alias("source_rank"))
+        .agg(chosen)
+        .select("symbol", "timestamp", "chosen.*")
     )

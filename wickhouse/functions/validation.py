@@ -5,14 +5,9 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wickhouse.functions.arithmetic import (
-    ColumnOrName,
-    all_of,
-    as_column,
-    first_match,
-)
+from wickhouse.functions.arithmetic import ColumnOrName, all_of, as_column, first_match
 from wickhouse.functions.epochs import MINUTE_MS, is_millis
-from wickhouse.schemas import CANDLE, MINUTE_INTERVAL, NUMBERS
+from wickhouse.schemas import CANDLE, MINUTE_INTERVAL, NUMBERS, PRICES
 
 
 def is_complete() -> Column:
@@ -43,19 +38,23 @@ def _body_within_range() -> Column:
 def has_valid_numbers() -> Column:
     """All five numbers are finite and not negative, and open and close lie in [low, high].
 
-    Spark ranks NaN above infinity, so the two upper bounds exclude both. Plain comparisons are
-    used so that they reach the Parquet scan.
+    Spark ranks NaN above infinity, so the upper bound excludes both. The bounds are put on
+    expressions to keep them out of the Parquet scan, where they would rule out no row group but
+    cost a pass over each column's dictionary.
     """
-    volume = F.col("volume")
     return (
-        (F.col("low") >= 0)
-        & (F.col("high") < math.inf)
-        & (volume >= 0)
-        & (volume < math.inf)
+        F.isnotnull("volume")
+        & (F.least("low", "volume") >= 0)
+        & (F.greatest("high", "volume") < math.inf)
         & _body_within_range()
     )
 
 
+def has_positive_prices() -> Column:
+    """No price is zero or negative."""
+    return F.least(*PRICES) > 0
+
+
 def reject_reason(received_ms: ColumnOrName | None = None) -> Column:
     """The first rule that the candle breaks, or null if it is valid.
 

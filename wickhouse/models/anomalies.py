@@ -5,14 +5,14 @@ Four signals describe a candle: the ``jump`` of its close, its ``range``, its ``
 interval, and the score grows with how many spreads the candle is away from those levels.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wickhouse.functions.arithmetic import first_match, total
 from wickhouse.functions.epochs import HOUR_MS, MINUTE_MS, epoch_ms
 from wickhouse.functions.validation import reject_reason
 from wickhouse.operators.timeblocks import in_blocks
-from wickhouse.schemas import CANDLE_KEY
+from wickhouse.schemas import CANDLE_KEY_COLUMNS
 from wickhouse.storage.files import save_table
 from wickhouse.storage.scratch import materialize
 
@@ -29,11 +29,22 @@ _CLIP_SPREADS = 3.0
 _CLIPPING_PASSES = 2
 
 
+def _consensus(price: Column, same_time: WindowSpec) -> Column:
+    """The exchanges' mean price; null for a single one.
+
+    From three on, the highest and lowest are left out, so one bad print does not taint the others.
+    """
+    quotes, all_prices = F.count(price).over(same_time), F.sum(price).over(same_time)
+    inner_prices = all_prices - F.max(price).over(same_time) - F.min(price).over(same_time)
+    return F.when(quotes > 2, inner_prices / (quotes - 2)).when(quotes == 2, all_prices / 2)
+
+
 def candle_signals(candles: DataFrame) -> DataFrame:
     """Each candle's key with its signals, or with the ``fault`` that leaves it without any.
 
     A jump is measured from the previous close if that is recent, and from the open otherwise. A
-    task holds four hours of one symbol, which serves the look back and the look across exchanges.
+    candle without trades is ordinary and has no volume signal. Rows are grouped by four hours of a
+    symbol, which serves both the look back and the look across exchanges.
     """
     fault = F.coalesce(reject_reason(), F.when(F.col("low") == 0, "zero_price"))
 
@@ -48,7 +59,7 @@ def candle_signals(candles: DataFrame) -> DataFrame:
         if_sound(F.log("open")).alias("log_open"),
         if_sound(F.log("close")).alias("log_close"),
         if_sound(F.log(F.col("high") / F.col("low"))).cast("float").alias("range"),
-        if_sound(F.log1p("volume")).cast("float").alias("volume"),
+        if_sound(F.log("volume")).cast("float").alias("volume"),
     )
     block = ["block", "symbol", "interval"]
     in_order = Window.partitionBy(*block, "exchange").orderBy("timestamp", "raw_timestamp")
@@ -56,13 +67,12 @@ def candle_signals(candles: DataFrame) -> DataFrame:
     price = F.col("log_close")
     is_recent = F.col("timestamp") - F.lag("timestamp").over(in_order) <= _MAX_STEP_MS
     start = F.coalesce(F.when(is_recent, F.lag(price).over(in_order)), "log_open")
-    others = F.try_divide(F.sum(price).over(same_time) - price, F.count(price).over(same_time) - 1)
     return (
         in_blocks(logs, _BLOCK_MS, back_ms=_MAX_STEP_MS)
         .repartition(*block)
         .withColumn("jump", (price - start).cast("float"))
         .where("is_own")
-        .withColumn("dislocation", (price - others).cast("float"))
+        .withColumn("dislocation", (price - _consensus(price, same_time)).cast("float"))
         .select(F.col("raw_timestamp").alias("timestamp"), *_PROFILE_KEY, "fault", *MIN_SPREADS)
     )
 
@@ -110,7 +120,7 @@ def score_signals(signals: DataFrame, profiles: DataFrame) -> DataFrame:
         signals.join(profiles, _PROFILE_KEY, "left")
         .withColumns(z_scores)
         .withColumns({"score": score, "reason": F.coalesce("fault", strongest)})
-        .select(*CANDLE_KEY, "score", (F.col("score") >= 0.5).alias("is_anomaly"), "reason", *z_scores)
+        .select(*CANDLE_KEY_COLUMNS, "score", (F.col("score") >= 0.5).alias("is_anomaly"), "reason", *z_scores)
     )
 
 

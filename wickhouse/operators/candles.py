@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickhouse.functions.validation import (
+    has_positive_prices,
     has_valid_numbers,
     is_accepted,
     is_complete,
@@ -29,9 +30,7 @@ def clean_minutes(candles: DataFrame) -> DataFrame:
     Bronze's key leaves at most one of them per series and minute. The analytics rely on that: an
     hour of a series never holds more than 60 rows, nor a day more than 1,440.
     """
-    return present_minutes(candles).where(
-        is_complete() & has_valid_numbers() & (F.col("low") > 0)
-    )
+    return valid_minutes(candles).where(is_complete() & is_on_grid() & has_positive_prices())
 
 
 def accepted_deliveries(feed: DataFrame) -> DataFrame:

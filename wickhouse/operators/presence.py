@@ -22,12 +22,6 @@ def _bit(position: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), position)
 
 
-def _minutes_of(mask: Column) -> Column:
-    """The times of an hour's set bits, in order."""
-    positions = F.filter(F.sequence(F.lit(0), F.lit(59)), lambda bit: F.getbit(mask, bit) == 1)
-    return F.transform(positions, lambda bit: F.col("hour_ms") + bit * MINUTE_MS)
-
-
 def hourly_presence(minutes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key and ``hour_ms``: the ``mask`` of present minutes, ``first_ms`` and ``last_ms``."""
     return minutes.groupBy(*keys, floor_ms("timestamp", HOUR_MS).alias("hour_ms")).agg(
@@ -47,22 +41,22 @@ def present_between(start_ms: Column, end_ms: Column) -> Column:
 
 def find_gaps(presence: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each maximal run of absent minutes between two present ones, with inclusive bounds."""
-
-    def gap(after: Column, until: Column) -> Column:
-        return F.struct((after + MINUTE_MS).alias("gap_start"), (until - MINUTE_MS).alias("gap_end"))
-
-    mask = F.col("mask")
-    run_starts = _minutes_of(mask.bitwiseAND(F.bitwise_not(F.shiftleft(mask, 1))))
-    run_ends = _minutes_of(mask.bitwiseAND(F.bitwise_not(F.shiftright(mask, 1))))
-    earlier_ends = F.concat(F.array("previous_ms"), run_ends)
-    is_one_run = F.bit_count(mask) == minutes_spanned("first_ms", "last_ms")
-    gaps = F.when(is_one_run, F.array(gap(F.col("previous_ms"), F.col("first_ms")))).otherwise(
-        F.zip_with(earlier_ends, run_starts, gap)
-    )
+    mask, minute = F.col("mask"), F.col("minute")
+    first, last = minute_of_hour("first_ms"), minute_of_hour("last_ms")
+    # A gap opens after a present minute: in an hour without holes, only after the last one.
+    has_holes = F.bit_count(mask) <= last - first
+    candidates = F.sequence(F.when(has_holes, first).otherwise(last), last)
+
+    later = F.call_function("shiftright", mask, minute + 1)
+    trailing_zeros = F.bit_count(later.bitwiseAND(-later) - 1)
+    gap_start = F.col("hour_ms") + (minute + 1) * MINUTE_MS
+    resumes = F.when(later != 0, gap_start + trailing_zeros * MINUTE_MS).otherwise(F.col("next_ms"))
     in_order = Window.partitionBy(*keys).orderBy("hour_ms")
     return (
-        presence.withColumn("previous_ms", F.lag("last_ms").over(in_order))
-        .select(*keys, F.inline(gaps))
-        .where(F.col("gap_start") <= F.col("gap_end"))
+        presence.withColumn("next_ms", F.lead("first_ms").over(in_order))
+        .withColumn("minute", F.explode(candidates))
+        .where(F.getbit(mask, minute) == 1)
+        .select(*keys, gap_start.alias("gap_start"), (resumes - MINUTE_MS).alias("gap_end"))
+        .where("gap_start <= gap_end")
         .withColumn("missing", minutes_spanned("gap_start", "gap_end"))
     )

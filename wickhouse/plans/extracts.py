@@ -5,10 +5,12 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickhouse.schemas import MINUTE_KEY
+from wickhouse.schemas import SERIES
 from wickhouse.storage.files import save_table
 from wickhouse.storage.scratch import cached
 
+EXTRACT_ORDER = ["timestamp", *SERIES]
+
 # ``monotonically_increasing_id`` keeps a row's position within its partition in the low 33 bits.
 _POSITION_MASK = (1 << 33) - 1
 
@@ -20,7 +22,7 @@ def write_ordered_extract(minutes: DataFrame, path: str) -> DataFrame:
     numbered by its own task, starting from the size of the ranges before it.
     """
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
-    ranges = minutes.repartitionByRange(*MINUTE_KEY).sortWithinPartitions(*MINUTE_KEY)
+    ranges = minutes.repartitionByRange(*EXTRACT_ORDER).sortWithinPartitions(*EXTRACT_ORDER)
     with cached(ranges.withColumns({"range": F.spark_partition_id(), "position": position})) as rows:
         sizes = dict(rows.groupBy("range").count().collect())
         firsts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=1)

@@ -15,7 +15,7 @@ from wickhouse.plans import catalog, end_to_end, feed, ingestion, maintenance, r
 from wickhouse.plans.extracts import write_ordered_extract
 from wickhouse.plans.revisions import revision_history
 from wickhouse.plans.sandbox import dataset_dimension, dataset_warehouse, empty_warehouse
-from wickhouse.schemas import CALENDAR
+from wickhouse.schemas import CALENDAR, CANDLE_KEY_COLUMNS
 from wickhouse.sources.datasets import read_table, table_path
 from wickhouse.storage import specs
 from wickhouse.storage.files import save_table
@@ -53,9 +53,7 @@ def quarantine_invalid_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the feed into valid deliveries and rejects, and return the rejects."""
     paths = new_folder(spark, "valid-deliveries"), new_folder(spark, "rejected-deliveries")
     _, rejects = feed.split_deliveries(read_table(spark, data_dir, "candle_feed"), *paths)
-    return rejects.select(
-        "arrival_id", "batch_id", "timestamp", "symbol", "interval", "exchange", "reason"
-    )
+    return rejects.select("arrival_id", "batch_id", *CANDLE_KEY_COLUMNS, "reason")
 
 
 def bronze_insert_ignore(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ from wickhouse.functions.epochs import MINUTE_MS, utc_date
 from wickhouse.operators.candles import accepted_minutes
 from wickhouse.operators.deduplication import first_deliveries
 from wickhouse.operators.quantiles import approximate_quantiles
-from wickhouse.schemas import CANDLE_KEY, MINUTE_KEY, NUMBERS
+from wickhouse.schemas import CANDLE_KEY, CANDLE_KEY_COLUMNS, MINUTE_KEY, NUMBERS
+from wickhouse.storage.scratch import materialize
 
 # A sketch keeps the 2^14 smallest hashes: at most 128 KB, with a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -16,10 +17,13 @@ _SKETCH_BITS = 14
 def repeated_keys(feed: DataFrame) -> DataFrame:
     """Keys that occur more than once, with their rows, distinct deliveries and distinct versions.
 
-    More than one version means that deliveries conflict; otherwise the repeats are harmless.
+    More than one version means that deliveries conflict; otherwise the repeats are harmless. Most keys
+    occur once; counting 8-byte hashes first keeps those out of the distinct counts.
     """
+    keyed = feed.dropna(subset=CANDLE_KEY).withColumn("key_hash", F.xxhash64(*CANDLE_KEY))
+    suspects = keyed.groupBy("key_hash").count().where("count > 1").select("key_hash")
     versions = (
-        feed.dropna(subset=CANDLE_KEY)
+        keyed.join(materialize(suspects, "repeated-hashes"), "key_hash", "left_semi")
         .groupBy(*CANDLE_KEY, *NUMBERS)
         .agg(
             F.count("*").alias("copies"),
@@ -28,7 +32,7 @@ def repeated_keys(feed: DataFrame) -> DataFrame:
             F.max("arrival_id").alias("last_arrival_id"),
         )
     )
-    keys = versions.groupBy(*CANDLE_KEY).agg(
+    keys = versions.groupBy(*CANDLE_KEY_COLUMNS).agg(
         F.sum("copies").alias("copies"),
         F.sum("deliveries").alias("deliveries"),
         F.count("*").alias("versions"),

@@ -24,10 +24,15 @@ TIMESTAMP = TimestampType()
 SERIES = ["symbol", "exchange"]
 PRICES = ["open", "high", "low", "close"]
 NUMBERS = [*PRICES, "volume"]
-CANDLE_KEY = ["timestamp", "symbol", "interval", "exchange"]
-MINUTE_KEY = ["timestamp", *SERIES]
+
+# Keys lead with the series: candles arrive in runs of one series, which makes such sorts cheap.
+CANDLE_KEY = [*SERIES, "timestamp", "interval"]
+MINUTE_KEY = [*SERIES, "timestamp"]
 BAR_KEY = [*SERIES, "tf_time"]
 
+# The candle key in the order in which tables show it.
+CANDLE_KEY_COLUMNS = ["timestamp", "symbol", "interval", "exchange"]
+
 MINUTE_INTERVAL = "1m"
 
 

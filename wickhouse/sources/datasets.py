@@ -22,7 +22,13 @@ DATASET_TABLES = {
 FILE_FORMATS = {
     "parquet": {},
     "json": {"mode": "FAILFAST"},
-    "csv": {"mode": "FAILFAST", "header": "true", "enforceSchema": "false", "escape": '"'},
+    "csv": {
+        "mode": "FAILFAST",
+        "header": "true",
+        "enforceSchema": "false",
+        "multiLine": "true",
+        "escape": '"',
+    },
 }
 
 

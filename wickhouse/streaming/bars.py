@@ -35,10 +35,8 @@ class HourlyBars(LiveTable):
         self.ledger = Ledger(spark, folder, NUMBERS)
 
     def update(self, deliveries: DataFrame, batch_id: int) -> None:
-        with self.ledger.recording(first_deliveries(deliveries, MINUTE_KEY), batch_id) as fresh:
-            candles = first_deliveries(fresh.union(self.ledger.earlier(fresh, batch_id)), MINUTE_KEY)
-            bars = hourly_bars(candles).withColumn("tf_time", F.timestamp_millis("hour_ms"))
-            self.sink.upsert(bars, batch_id)
+        bars = hourly_bars(self.ledger.merge(deliveries, batch_id, first_deliveries))
+        self.sink.upsert(bars.withColumn("tf_time", F.timestamp_millis("hour_ms")), batch_id)
 
 
 class DailyGold(LiveTable):
@@ -53,14 +51,12 @@ class DailyGold(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.ledger = Ledger(spark, folder, NUMBERS)
+        self.ledger = Ledger(spark, folder, NUMBERS, span_ms=DAY_MS)
 
     def update(self, deliveries: DataFrame, batch_id: int) -> None:
-        with self.ledger.recording(latest_deliveries(deliveries, MINUTE_KEY), batch_id) as fresh:
-            earlier = self.ledger.earlier(fresh, batch_id, span_ms=DAY_MS)
-            candles = latest_deliveries(fresh.union(earlier), MINUTE_KEY)
-            with cached(roll_up(candles, "1d")) as changed:
-                self.sink.upsert(reprice(changed, self.sink.read(before_batch=batch_id)), batch_id)
+        candles = self.ledger.merge(deliveries, batch_id, latest_deliveries)
+        with cached(roll_up(candles, "1d")) as changed:
+            self.sink.upsert(reprice(changed, self.sink.read(before_batch=batch_id)), batch_id)
 
 
 class MoveAlerts(LiveTable):
@@ -89,19 +85,17 @@ class MoveAlerts(LiveTable):
         self.ledger = Ledger(spark, folder, ["high", "low", "volume"])
 
     def update(self, deliveries: DataFrame, batch_id: int) -> None:
-        with self.ledger.recording(first_deliveries(deliveries, MINUTE_KEY), batch_id) as fresh:
-            # A window can reach into the hour before or after that of its candle.
-            starts = self._window_starts()
-            edges = F.array(F.array_min(starts), F.array_max(starts) + (self.WINDOW_MS - MINUTE_MS))
-            reach = fresh.select(*SERIES, F.explode(edges).alias("timestamp"))
-            earlier = self.ledger.earlier(reach, batch_id).withColumn("is_fresh", F.lit(False))
-            candles = fresh.withColumn("is_fresh", F.lit(True)).union(earlier)
-            touched = self._windows(first_deliveries(candles, MINUTE_KEY)).where("is_fresh")
-
-            is_alert = F.coalesce(F.col("move") > self.threshold, F.lit(False))
-            raised = self.sink.read(before_batch=batch_id)
-            withdrawn = touched.where(~is_alert).join(raised, self.key, "left_semi")
-            self.sink.upsert(touched.where(is_alert), batch_id, deletes=withdrawn)
+        # A window can reach into the hour before or after that of its candle.
+        starts = self._window_starts()
+        edges = F.array(F.array_min(starts), F.array_max(starts) + (self.WINDOW_MS - MINUTE_MS))
+        reach = deliveries.select(*SERIES, F.explode(edges).alias("timestamp"))
+        candles = self.ledger.merge(deliveries, batch_id, first_deliveries, near=reach)
+        touched = self._windows(candles).where(F.col("micro_batch") == batch_id)
+
+        is_alert = F.coalesce(F.col("move") > self.threshold, F.lit(False))
+        raised = self.sink.read(before_batch=batch_id)
+        withdrawn = touched.where(~is_alert).join(raised, self.key, "left_semi")
+        self.sink.upsert(touched.where(is_alert), batch_id, deletes=withdrawn)
 
     def _window_starts(self) -> Column:
         latest = floor_ms("timestamp", self.SLIDE_MS)
@@ -113,7 +107,7 @@ class MoveAlerts(LiveTable):
             F.max("high").alias("high"),
             F.min("low").alias("low"),
             F.sum("volume").alias("volume"),
-            F.bool_or("is_fresh").alias("is_fresh"),
+            F.max("micro_batch").alias("micro_batch"),
         ]
         return (
             candles.groupBy(*SERIES, floor_ms("timestamp", self.SLIDE_MS).alias("timestamp"))

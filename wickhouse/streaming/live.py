@@ -6,8 +6,7 @@ Parquet, and each micro-batch reads back only the part that it touches.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,14 +16,15 @@ from pyspark.sql.types import StructType
 from wickhouse.functions.epochs import HOUR_MS
 from wickhouse.operators.candles import accepted_minutes
 from wickhouse.schemas import DELIVERY, LONG, MINUTE_KEY, SERIES, schema_of
-from wickhouse.storage.files import empty_frame, join_path
+from wickhouse.storage.files import join_path
 from wickhouse.storage.footprint import Footprint
-from wickhouse.storage.scratch import cached
 from wickhouse.storage.specs import BY_CANDLE_DAY
 from wickhouse.storage.table import Table, TableSpec
 from wickhouse.streaming.runner import run_stream
 from wickhouse.streaming.sink import UpsertSink
 
+Pick = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 
 class LiveTable(ABC):
     """A table that follows the feed. Its rows, memory and checkpoint all lie below ``folder``."""
@@ -51,30 +51,47 @@ class LiveTable(ABC):
 
 
 class Ledger:
-    """The deliveries that a live table has taken in, stored by the day of their candle."""
-
-    def __init__(self, spark: SparkSession, folder: str, columns: Sequence[str]):
+    """The deliveries that a live table has taken in, each with its ``micro_batch``.
+
+    They are stored by the day of their candle and looked up by cell: ``span_ms`` of time for one
+    value of the ``by`` columns. A cell has to hold all that one row of the live table depends on.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        columns: Sequence[str],
+        by: Sequence[str] = SERIES,
+        span_ms: int = HOUR_MS,
+    ):
         self._columns = [*MINUTE_KEY, "arrival_id", *columns]
+        self._by, self._span_ms = by, span_ms
         schema = schema_of(StructType([DELIVERY[name] for name in self._columns]), micro_batch=LONG)
-        spec = TableSpec(schema, ["arrival_id"], BY_CANDLE_DAY, sort_by=[*SERIES, "timestamp"])
+        spec = TableSpec(schema, ["arrival_id"], BY_CANDLE_DAY, sort_by=MINUTE_KEY)
         self._table = Table(spark, join_path(folder, "ledger"), spec)
 
-    @contextmanager
-    def recording(self, deliveries: DataFrame, batch_id: int) -> Iterator[DataFrame]:
-        """Cache the ledger's columns of ``deliveries`` for a block, and store them if it succeeds.
+    def record(
+        self, deliveries: DataFrame, batch_id: int, near: DataFrame | None = None
+    ) -> tuple[DataFrame, DataFrame]:
+        """Store a micro-batch. Return it as stored, and the earlier rows of the cells it touches.
 
-        A replayed micro-batch may store them twice. Readers pick by ``arrival_id``, so that is safe.
+        ``near`` gives other times to look at than the deliveries' own. A replayed micro-batch is
+        stored twice, which is harmless because rows are always picked or matched by key.
         """
-        with cached(deliveries.select(*self._columns)) as fresh:
-            yield fresh
-            self._table.append(fresh.withColumn("micro_batch", F.lit(batch_id).cast("long")))
-
-    def earlier(
-        self, near: DataFrame, batch_id: int, by: Sequence[str] = SERIES, span_ms: int = HOUR_MS
-    ) -> DataFrame:
-        """What earlier micro-batches stored in the cells that ``near`` touches; see Footprint."""
+        micro_batch = F.lit(batch_id).cast("long")
+        stamped = deliveries.select(*self._columns, micro_batch.alias("micro_batch"))
         if self._table.is_new():
-            stored = empty_frame(self._table.spark, self._table.spec.schema)
-        else:
-            stored = Footprint(near, by, span_ms).lookup(self._table)
-        return stored.where(F.col("micro_batch") < batch_id).select(*self._columns)
+            earlier = self._table.read()
+            return self._table.append(stamped), earlier
+        footprint = Footprint(deliveries if near is None else near, self._by, self._span_ms)
+        earlier = footprint.lookup(self._table).where(F.col("micro_batch") < micro_batch)
+        return self._table.within(footprint.days).append(stamped), earlier
+
+    def merge(
+        self, deliveries: DataFrame, batch_id: int, pick: Pick, near: DataFrame | None = None
+    ) -> DataFrame:
+        """Store a micro-batch, and return what ``pick`` now keeps of each minute in its cells."""
+        is_first = self._table.is_new()
+        fresh, earlier = self.record(pick(deliveries, MINUTE_KEY), batch_id, near)
+        return fresh if is_first else pick(fresh.unionByName(earlier), MINUTE_KEY)

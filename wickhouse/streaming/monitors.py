@@ -111,20 +111,22 @@ class SeriesStatus(LiveTable):
 
     def update(self, deliveries: DataFrame, batch_id: int) -> None:
         distinct = deliveries.select(*MINUTE_KEY, "arrival_id", "close").distinct()
-        with self.ledger.recording(distinct, batch_id) as fresh:
-            earlier = self.ledger.earlier(fresh, batch_id)
-            old = self.sink.read(before_batch=batch_id)
-            new_deliveries = fresh.join(earlier, "arrival_id", "left_anti").groupBy(*SERIES).count()
-            new_candles = first_deliveries(fresh, MINUTE_KEY).join(earlier, MINUTE_KEY, "left_anti")
-            added = new_deliveries.join(self._summarize(new_candles, old), SERIES, "left")
-            added = added.withColumn("redelivered", F.col("count") - F.zeroifnull("candles"))
-            parts = added.drop("count").unionByName(old.join(fresh, SERIES, "left_semi"))
-            status = parts.groupBy(*SERIES).agg(
-                *[F.sum(name).alias(name) for name in ["candles", "redelivered", "late_candles"]],
-                *[F.max(name).alias(name) for name in ["mark", "max_lag_ms"]],
-                F.max_by("last_close", "mark").alias("last_close"),
-            )
-            self.sink.upsert(status, batch_id)
+        fresh, earlier = self.ledger.record(distinct, batch_id)
+        old = self.sink.read(before_batch=batch_id)
+        new_deliveries = fresh.join(earlier, "arrival_id", "left_anti").groupBy(*SERIES).count()
+        new_candles = first_deliveries(fresh, MINUTE_KEY).join(earlier, MINUTE_KEY, "left_anti")
+        added = (
+            new_deliveries.join(self._summarize(new_candles, old), SERIES, "left")
+            .withColumn("redelivered", F.col("count") - F.zeroifnull("candles"))
+            .drop("count")
+        )
+        parts = added.unionByName(old.join(new_deliveries, SERIES, "left_semi"))
+        status = parts.groupBy(*SERIES).agg(
+            *[F.sum(name).alias(name) for name in ["candles", "redelivered", "late_candles"]],
+            *[F.max(name).alias(name) for name in ["mark", "max_lag_ms"]],
+            F.max_by("last_close", "mark").alias("last_close"),
+        )
+        self.sink.upsert(status, batch_id)
 
     def _summarize(self, candles: DataFrame, old: DataFrame) -> DataFrame:
         by_arrival = so_far(Window.partitionBy(*SERIES).orderBy("arrival_id"))
@@ -160,28 +162,24 @@ class ExchangeSpread(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.ledger = Ledger(spark, folder, ["close", "received_ms"])
+        self.ledger = Ledger(spark, folder, ["close", "received_ms"], by=["symbol"])
 
     def update(self, deliveries: DataFrame, batch_id: int) -> None:
-        def earliest(column: str, exchange: str) -> Column:
-            return F.min_by(column, F.when(F.col("exchange") == exchange, F.col("arrival_id")))
-
-        def was_known(exchange: str) -> Column:
-            return F.bool_or(F.col("is_old") & (F.col("exchange") == exchange))
-
-        quotes = deliveries.where(F.col("exchange").isin(*self.EXCHANGES))
-        with self.ledger.recording(first_deliveries(quotes, MINUTE_KEY), batch_id) as fresh:
-            earlier = self.ledger.earlier(fresh, batch_id, by=["symbol"])
-            minutes = (
-                fresh.withColumn("is_old", F.lit(False))
-                .union(earlier.withColumn("is_old", F.lit(True)))
-                .groupBy(*self.key)
-                .agg(
-                    *[earliest("close", name).alias(f"{name}_close") for name in self.EXCHANGES],
-                    F.greatest(*[earliest("received_ms", e) for e in self.EXCHANGES]).alias("matched_ms"),
-                    F.least(*[was_known(name) for name in self.EXCHANGES]).alias("was_matched"),
-                )
+        exchange = F.col("exchange")
+        closes = [
+            F.max(F.when(exchange == name, F.col("close"))).alias(f"{name}_close")
+            for name in self.EXCHANGES
+        ]
+        quotes = deliveries.where(exchange.isin(*self.EXCHANGES))
+        matches = (
+            self.ledger.merge(quotes, batch_id, first_deliveries)
+            .groupBy(*self.key)
+            .agg(
+                *closes,
+                F.max("received_ms").alias("matched_ms"),
+                ((F.count("*") == 2) & (F.max("micro_batch") == batch_id)).alias("is_new_match"),
             )
-            matches = minutes.dropna().where(~F.col("was_matched"))
-            spread = relative_change("kucoin_close", "binance_close")
-            self.sink.upsert(matches.withColumn("spread", spread), batch_id)
+            .where("is_new_match")
+            .withColumn("spread", relative_change("kucoin_close", "binance_close"))
+        )
+        self.sink.upsert(matches, batch_id)
