@@ -52,7 +52,8 @@ def _walk(rng: random.Random, times: list[int], trend: dict[int, int], **labels)
     rows, offset = [], 0
     for timestamp in times:
         level = 400 + trend[timestamp - timestamp % DAY]
-        opened, offset = level + offset, max(-12, min(12, offset + rng.choice([-2, -1, 0, 0, 0, 1, 2])))
+        opened = level + offset
+        offset = max(-12, min(12, offset + rng.choice([-2, -1, 0, 0, 0, 1, 2])))
         closed = (level + offset) * (rng.choice([0.5, 1.25]) if rng.random() < 0.004 else 1)
         prices = {
             "open": float(opened),
@@ -84,7 +85,7 @@ def _clean_history(rng: random.Random) -> list[dict]:
     rows += [candle(day + h * HOUR, 7, volume=0.0, symbol="PEG") for day in DAYS for h in (7, 8)]
     rows += [candle(t, 9, symbol="HALT") for t in _minutes(NEW_YEAR - DAY - 2 * MINUTE, 1445)]
     rows += [candle(day, 1 + i, symbol="RISER") for i, day in enumerate(DAYS)]
-    return [*rows, candle(NEW_YEAR, symbol="ONCE", exchange="tiny")]
+    return [*rows, candle(NEW_YEAR, symbol="b-usdt", exchange="KuCoin")]
 
 
 def _coarse_candles(rng: random.Random, minutes: list[dict]) -> list[dict]:
@@ -104,12 +105,13 @@ def _coarse_candles(rng: random.Random, minutes: list[dict]) -> list[dict]:
 
 def _bronze(rng: random.Random, clean: list[dict]) -> list[dict]:
     rows = [
-        {**c, **rng.choice(FAULTS)} if c["close"] > 100 and rng.random() < 0.01 else c for c in clean
+        {**c, **rng.choice(FAULTS)} if c["close"] > 100 and rng.random() < 0.01 else c
+        for c in clean
     ]
     for twin in rng.sample(clean, 40):
         start = twin["timestamp"] + rng.choice([0, 0, 20 * MINUTE])
-        for timestamp in rng.sample([start // 1000, start // 1000 + 7, start + 1, start + 59_999], 2):
-            rows.append({**twin, "timestamp": timestamp, "open": twin["high"], "close": twin["low"]})
+        for odd in rng.sample([start // 1000, start // 1000 + 7, start + 1, start + 59_999], 2):
+            rows.append({**twin, "timestamp": odd, "open": twin["high"], "close": twin["low"]})
     rows += _coarse_candles(rng, clean)
     unique = {(c["timestamp"], c["symbol"], c["interval"], c["exchange"]): c for c in rows}
     return rng.sample(list(unique.values()), len(unique))
@@ -123,14 +125,17 @@ def _fact(rng: random.Random, bronze: list[dict]) -> list[dict]:
         for c in loaded
         if rng.random() < 0.99 and not 0 <= c["timestamp"] - skipped_day < DAY
     ]
-    return [*rows, candle(DAYS[0], symbol="DELISTED"), candle(DAYS[0], symbol="AUSDT", interval="1h")]
+    gone = [candle(DAYS[0], symbol="DELISTED"), candle(DAYS[0], symbol="AUSDT", interval="1h")]
+    return rows + gone
 
 
 def awkward_feed(rng: random.Random, clean: list[dict]) -> list[dict]:
     """Deliveries in arrival order, with late, revised, unfinished, broken and repeated ones."""
-    nulls = [{name: None} for name in ("timestamp", "open", "volume", "symbol", "interval", "exchange")]
+    required = ("timestamp", "open", "volume", "symbol", "interval", "exchange")
+    nulls = [{name: None} for name in required]
     relabelled = [{"interval": "1min"}, {"interval": "5m", "timestamp": 17}, {"symbol": ""}]
-    recent = [c for c in clean if abs(c["timestamp"] - NEW_YEAR) < 2 * HOUR and c["symbol"] != "HALT"]
+    moving = [c for c in clean if c["symbol"] != "HALT"]
+    recent = [c for c in moving if abs(c["timestamp"] - NEW_YEAR) < 2 * HOUR]
     offers = []
     for stored in recent + rng.sample(clean, 15):
         offered = {**stored, "timestamp": stored["timestamp"] + rng.choice([0] + 5 * [60 * DAY])}
@@ -153,11 +158,13 @@ def _payloads(rng: random.Random, clean: list[dict]) -> list[dict]:
     rows = []
     for batch_id in range(60):
         start = rng.randrange(1700, 2100)
-        page = [{**c, "volume": float(batch_id)} for c in clean[start : start + rng.choice([1, 4, 40])]]
+        end = start + rng.choice([1, 4, 40])
+        page = [{**c, "volume": float(batch_id)} for c in clean[start:end]]
         page = [{**c, **rng.choice(FAULTS[5:])} if rng.random() < 0.05 else c for c in page]
         received_ms = page[-1]["timestamp"] + rng.choice([0, MINUTE - 1, MINUTE])
         origin = {"exchange": rng.choice(EXCHANGES[:2]), "symbol": rng.choice(["AUSDT", "NEW"])}
-        rows.append(payload(batch_id, [*page, {**page[0], "volume": 0.5}], received_ms=received_ms, **origin))
+        conflicting = {**page[0], "volume": 0.5}
+        rows.append(payload(batch_id, [*page, conflicting], received_ms=received_ms, **origin))
 
     entry = f'[{NEW_YEAR},"2","3","1","2","5"]'
     fields = ["null", '""', '"n/a"', '"1,5"', '"2d"', '"0x2p0"', '"NaN"', '"-Infinity"', '"1e999"']
@@ -166,8 +173,10 @@ def _payloads(rng: random.Random, clean: list[dict]) -> list[dict]:
     bodies = [None, "", " ", "null", "[]", "[[]]", "[1]", "{}", "<html>busy</html>", f"[{entry}"]
     bodies += [f"[{entry}] x", f"[{entry}]]", f"[{entry},null]", f"[{entry},7]", f" [\n{entry}\n] "]
     bodies += [f"[{entry}]".replace('"', "'"), f'[[{NEW_YEAR},"2"]]', '{"code":"200000"}']
-    bodies += [f'{{"code":"{code}","data":{data}}}' for code in (200000, 5) for data in ("[]", "{}")]
-    bodies += [f'{{"data":[["{seconds}","2","2","3","1","5"]],"code":"200000"}}' for seconds in (NEW_YEAR // 1000, 2**62)]
+    for code in (200000, 5):
+        bodies += [f'{{"code":"{code}","data":{data}}}' for data in ("[]", "{}")]
+    for seconds in (NEW_YEAR // 1000, 2**62):
+        bodies.append(f'{{"data":[["{seconds}","2","2","3","1","5"]],"code":"200000"}}')
     bodies += [f'[[{NEW_YEAR + i * MINUTE},{f},"3","1","2","5"]]' for i, f in enumerate(fields)]
     bodies += [f'[[{time},"2","3","1","2","5"]]' for time in times]
     for body in bodies:
@@ -178,8 +187,10 @@ def _payloads(rng: random.Random, clean: list[dict]) -> list[dict]:
 
 def _export_lines() -> list[dict]:
     rest = '"o":"1","h":2.5,"l":"1e-1","c":"+2.","v":0,"s":"A-B-\\u96f2","i":"1min"'
-    times = [NEW_YEAR, NEW_YEAR // 1000, f'"{NEW_YEAR}"', 10**10, 10**10 + 1, -5, 1.5, '"x"', "null"]
-    extras = ['"open":7', '"open":null', '"open":"n/a"', '"Open":7', '"volume":"NaN"', '"low":"1e999"']
+    times = [NEW_YEAR, NEW_YEAR // 1000, f'"{NEW_YEAR}"', 10**10, 10**10 + 1]
+    times += [-5, 1.5, '"x"', "null"]
+    extras = ['"open":7', '"open":null', '"open":"n/a"', '"Open":7']
+    extras += ['"volume":"NaN"', '"low":"1e999"']
     extras += ['"interval":"1MIN"', '"symbol":""', '"more":{"close":9,"list":[1,{}]}']
     whole = f'{{"t":{NEW_YEAR},{rest}}}'
     lines = [f'{{"t":{time},{rest}}}' for time in times]

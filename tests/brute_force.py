@@ -27,5 +27,6 @@ def clean_minutes(data_dir: str) -> pd.DataFrame:
 
 def bars(minutes: pd.DataFrame, span_ms: int) -> pd.DataFrame:
     """Bars in the order of series and ``start``."""
-    groups = minutes.assign(start=minutes.timestamp // span_ms * span_ms).groupby([*SERIES, "start"])
+    start = minutes.timestamp // span_ms * span_ms
+    groups = minutes.assign(start=start).groupby([*SERIES, "start"])
     return groups.agg(dict(zip(NUMBERS, ["first", "max", "min", "last", "sum"]))).reset_index()

@@ -41,7 +41,8 @@ def candle(timestamp: int, price: float = 100.0, **fields) -> dict:
 def delivery(arrival_id: int, offered: dict, **fields) -> dict:
     """A feed row that brings ``offered`` just after its minute has ended."""
     received_ms = (offered["timestamp"] or 0) + MINUTE + arrival_id
-    return {"arrival_id": arrival_id, "batch_id": 1, "received_ms": received_ms, **offered, **fields}
+    origin = {"arrival_id": arrival_id, "batch_id": 1, "received_ms": received_ms}
+    return {**origin, **offered, **fields}
 
 
 def response_body(exchange: str, candles: Iterable[dict]) -> str:

@@ -40,7 +40,7 @@ def _agree(left: object, right: object) -> bool:
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | list) -> None:
-    """Both sides hold the same columns and rows. A list of tuples takes the columns of ``actual``."""
+    """Both sides hold the same columns and rows. Plain tuples take the columns of ``actual``."""
     actual = _as_table(actual)
     if isinstance(expected, list):
         records = [dict(zip(actual.column_names, row, strict=True)) for row in expected]

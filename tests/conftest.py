@@ -10,6 +10,7 @@ from tests.awkward_dataset import awkward_tables
 from tests.builders import write_dataset
 from wickhouse.plans.sandbox import empty_warehouse
 from wickhouse.plans.warehouse import Warehouse
+from wickhouse.session import tune_single_machine
 
 
 @pytest.fixture(scope="session")
@@ -28,7 +29,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    yield session
+    yield tune_single_machine(session)
     session.stop()
 
 

@@ -23,7 +23,8 @@ def assert_holds(table: Table, rows: list[dict]) -> None:
 
 def test_ingestion_keeps_the_first_valid_copy_and_can_be_repeated(spark, warehouse):
     def ingest(rows):
-        return ingest_payloads(frame(spark, rows, PAYLOAD), warehouse.bronze, warehouse.payload_rejects)
+        payloads = frame(spark, rows, PAYLOAD)
+        return ingest_payloads(payloads, warehouse.bronze, warehouse.payload_rejects)
 
     responses = [
         payload(3, [candle(T0, 4), candle(T1, 4), candle(T2, 4)]),
@@ -118,7 +119,7 @@ def test_compacting_twice_stores_every_row_once(spark, warehouse, awkward_dir):
 
 def test_compaction_notices_a_changed_value(spark, warehouse, monkeypatch):
     overwrite = Table.overwrite
-    monkeypatch.setattr(Table, "overwrite", lambda table, rows: overwrite(table, rows.replace(2, 3)))
+    monkeypatch.setattr(Table, "overwrite", lambda self, rows: overwrite(self, rows.replace(2, 3)))
     with pytest.raises(maintenance.CompactionError, match="on 2024-01-02$"):
         maintenance.compact(frame(spark, [candle(T0, 5), candle(T0 + DAY, 2)]), warehouse.bronze)
 
@@ -131,7 +132,8 @@ def test_repaired_table_has_one_survivor_per_minute(spark, tmp_path):
 
 
 def test_history_answers_what_was_known_when(spark):
-    rows = [delivery(i, candle(T0, price), received_ms=10 * i) for i, price in enumerate([1, 1, 2, 1])]
+    offers = [candle(T0, price) for price in (1, 1, 2, 1)]
+    rows = [delivery(i, offer, received_ms=10 * i) for i, offer in enumerate(offers)]
     history = revision_history(frame(spark, rows, DELIVERY))
     known = [[row.version for row in known_at(history, at).collect()] for at in (-1, 19, 20, 99)]
     assert known == [[], [1], [2], [3]]

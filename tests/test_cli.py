@@ -60,7 +60,8 @@ def test_an_archive_and_a_feed_decide_the_next_request(run, tmp_path):
 def test_a_live_table_in_small_micro_batches(run, tmp_path):
     for i in range(2):
         land(tmp_path / "feed", [delivery(i, candle(T0 + i * MINUTE))], DELIVERY)
-    bars = run("live", "hourly-bars", "--files-per-batch=1", input="feed", target="live", output="bars")
+    locations = {"input": "feed", "target": "live", "output": "bars"}
+    bars = run("live", "hourly-bars", "--files-per-batch=1", **locations)
     assert [row.candles for row in bars.collect()] == [2]
 
 

@@ -12,7 +12,7 @@ from tests.builders import DAY, HOUR, MINUTE, T0, candle, frame, ms
 from tests.comparison import assert_same_rows
 from wickhouse.models import anomalies, direction, factors, queries, range_forecast, regimes
 from wickhouse.models.linear import load_model
-from wickhouse.schemas import DOUBLE, SERIES, schema_of
+from wickhouse.schemas import DOUBLE, PRICES, SERIES, schema_of
 from wickhouse.sources.datasets import read_clean_minutes, read_table
 
 HOLDOUT_MS = ms(queries.HOLDOUT_FROM.isoformat())
@@ -21,12 +21,15 @@ HOLDOUT_MS = ms(queries.HOLDOUT_FROM.isoformat())
 def test_range_forecast_equals_least_squares(spark, data_dir, tmp_path):
     minutes = clean_minutes(data_dir)
     ranges = np.log(minutes.high / minutes.low)
-    days = ranges.groupby([minutes.symbol, minutes.exchange, minutes.timestamp // DAY * DAY]).median()
+    series_day = [minutes.symbol, minutes.exchange, minutes.timestamp // DAY * DAY]
+    days = ranges.groupby(series_day).median()
+    # The columns are the day, the target, the intercept's 1 and the three features.
     examples = np.array(
         [
-            [series.index[i][2], series.iloc[i], 1, *(series.iloc[:i].tail(n).mean() for n in (1, 5, 20))]
+            [day, target, 1, *(series.iloc[:i].tail(n).mean() for n in (1, 5, 20))]
             for _, series in days.groupby(level=[0, 1])
-            for i in range(1, len(series))
+            for i, ((_, _, day), target) in enumerate(series.items())
+            if i > 0
         ]
     )
     train, test = examples[examples[:, 0] < HOLDOUT_MS], examples[examples[:, 0] >= HOLDOUT_MS]
@@ -68,7 +71,8 @@ def test_direction_classifier_reaches_the_penalized_optimum(spark, data_dir, tmp
     y = (examples.close_next > examples.close).to_numpy(int)
     train = (examples.start + HOUR < HOLDOUT_MS).to_numpy()
     spread = x[train].std(axis=0, ddof=1)
-    x = np.column_stack([(x - x[train].mean(axis=0)) / np.where(spread, spread, np.inf), np.ones(len(x))])
+    standardized = (x - x[train].mean(axis=0)) / np.where(spread, spread, np.inf)
+    x = np.column_stack([standardized, np.ones(len(x))])
     weights, penalty = np.zeros(6), np.diag([0.01] * 5 + [0])
     for _ in range(30):
         p = 1 / (1 + np.exp(-x @ weights))
@@ -113,9 +117,11 @@ def tightest_clustering(points: np.ndarray) -> float:
 
 def test_regimes_are_a_tight_and_ordered_clustering(spark, data_dir, tmp_path):
     days = bars(clean_minutes(data_dir), DAY)
-    activity = (days.volume / (days.volume + days.groupby(SERIES).volume.transform("mean"))).fillna(0)
+    usual_volume = days.groupby(SERIES).volume.transform("mean")
+    activity = (days.volume / (days.volume + usual_volume)).fillna(0)
     span = days.high - days.low
-    points = np.column_stack([(days.close - days.open) / span, (days.close - days.low) / span, activity])
+    body, close_position = (days.close - days.open) / span, (days.close - days.low) / span
+    points = np.column_stack([body, close_position, activity])
     points = points[span > 0]
 
     candles = read_clean_minutes(spark, data_dir)
@@ -197,8 +203,10 @@ def test_garch_fit_is_at_least_as_likely_as_the_whole_grid(spark, data_dir):
     for series, fit in fits.items():
         returns = changes[series]
         assert min(fit.alpha, fit.beta) >= 0 and fit.alpha + fit.beta <= 0.999
-        assert (fit.return_count, fit.variance) == (len(returns), pytest.approx(np.mean(returns**2)))
-        assert_allclose([fit.log_likelihood, fit.next_volatility], evaluate(returns, fit.alpha, fit.beta))
+        assert fit.return_count == len(returns)
+        assert fit.variance == pytest.approx(np.mean(returns**2))
+        reported = [fit.log_likelihood, fit.next_volatility]
+        assert_allclose(reported, evaluate(returns, fit.alpha, fit.beta))
         assert fit.log_likelihood >= evaluate(returns, *grid)[0].max() - 1e-6
 
 
@@ -221,7 +229,7 @@ def test_anomaly_scores_find_planted_faults_in_unseen_candles(spark, tmp_path):
     unseen = market(T0 + DAY)
     unseen[100]["high"] *= 1.05
     unseen[200]["volume"] *= 1000
-    unseen[300].update({name: unseen[300][name] * 1.02 for name in ("open", "high", "low", "close")})
+    unseen[300].update({name: unseen[300][name] * 1.02 for name in PRICES})
     unseen[400]["close"] = float("nan")
     signals = anomalies.candle_signals(frame(spark, unseen))
     scored = anomalies.score_signals(signals, spark.read.parquet(str(tmp_path)))

@@ -63,7 +63,8 @@ def test_macd_follows_the_recurrence(spark, data_dir):
         closes = hours.close.tolist()
         fast, slow = exponential_average(closes, 12), exponential_average(closes, 26)
         macd = [a - b for a, b in zip(fast, slow)]
-        columns = [map(instant, hours.start), closes, fast, slow, macd, exponential_average(macd, 9)]
+        signal = exponential_average(macd, 9)
+        columns = [map(instant, hours.start), closes, fast, slow, macd, signal]
         expected += [(*series, *row) for row in zip(*columns)]
     assert_same_rows(queries.ema_macd(spark, data_dir), expected)
 
@@ -114,7 +115,11 @@ def test_routes_equal_a_level_by_level_search(spark, data_dir):
         for hops in range(1, len(pairs) + 1):
             nearer = {asset for asset, route in known.items() if route[0] == hops - 1}
             for asset in {link[0] for link in links} - known.keys():
-                ways = [(s, w * known[to][2]) for a, to, s, w in links if a == asset and to in nearer]
+                ways = [
+                    (symbol, worth * known[target][2])
+                    for source, target, symbol, worth in links
+                    if source == asset and target in nearer
+                ]
                 if ways:
                     known[asset] = (hops, *min(ways))
         del known["USDT"]

@@ -67,12 +67,12 @@ def test_median_of_chunks_is_exact(spark, stride):
     rng = random.Random(stride)
     groups = {
         group: [
-            sorted(float(rng.randrange(shift, shift + spread)) for _ in range(rng.randrange(1, 400)))
+            sorted(float(shift + rng.randrange(spread)) for _ in range(rng.randrange(1, 400)))
             for shift in rng.choices([0, 0, spread], k=rng.randrange(1, 7))
         ]
         for group, spread in enumerate([1, 2, 5, 10**6] * 15)
     }
-    rows = [{"group": group, "values": chunk} for group, chunks in groups.items() for chunk in chunks]
+    rows = [{"group": group, "values": part} for group, parts in groups.items() for part in parts]
     chunks = frame(spark, rows, schema_of(group=LONG, values=ArrayType(DOUBLE)))
     expected = [(group, statistics.median(sum(parts, []))) for group, parts in groups.items()]
     assert_same_rows(median_of_chunks(chunks, ["group"], stride), expected)

@@ -34,11 +34,12 @@ T1, T2 = T0 + MINUTE, T0 + 2 * MINUTE
 def test_the_mark_skips_a_lagging_series_and_the_key_merge_picks_it_up(spark, warehouse):
     fact, rejects = warehouse.fact, warehouse.fact_rejects
     assert silver.high_water(fact) == 0
-    first = [candle(T2), candle(T2, interval="5m")]
-    assert silver.load_fact_by_mark(frame(spark, first), fact).inserted == 1
+    warehouse.bronze.append(frame(spark, [candle(T2), candle(T2, interval="5m")]))
+    assert silver.load_fact_by_mark(warehouse.bronze, fact).inserted == 1
 
-    bronze = frame(spark, [*first, candle(T1, exchange="kucoin"), candle(T0, volume=-1)])
-    assert silver.load_fact_by_mark(bronze, fact).inserted == 0
+    warehouse.bronze.append(frame(spark, [candle(T1, exchange="kucoin"), candle(T0, volume=-1)]))
+    assert silver.load_fact_by_mark(warehouse.bronze, fact).inserted == 0
+    bronze = warehouse.bronze.read()
     assert [silver.load_fact_by_key(bronze, fact, rejects).inserted for _ in range(2)] == [1, 0]
     assert_same_rows(fact.read(), frame(spark, [candle(T2), candle(T1, exchange="kucoin")]))
     assert_same_rows(rejects.read().select("timestamp", "reason"), [(T0, "negative_value")])
@@ -49,6 +50,14 @@ def test_the_mark_is_the_largest_raw_value_even_if_a_later_day_is_in_seconds(spa
     assert silver.high_water(warehouse.fact) == T0
 
 
+def test_a_load_by_mark_reads_no_day_before_the_mark(spark, warehouse):
+    warehouse.bronze.append(frame(spark, map(candle, [T0 - DAY, T0, T1, T0 + DAY])))
+    warehouse.fact.append(frame(spark, [candle(T0)]))
+    pending = silver.minutes_above_mark(warehouse.bronze, warehouse.fact)
+    assert sorted(row.timestamp for row in pending.collect()) == [T1, T0 + DAY]
+    assert len(pending.inputFiles()) == 2
+
+
 def test_the_dimension_gets_each_epoch_once(spark, warehouse):
     bronze = frame(spark, [candle(T0), candle(T0, exchange="kucoin"), candle(T1, interval="5m")])
     assert [silver.extend_dim_time(bronze, warehouse.dim_time).inserted for _ in range(2)] == [2, 0]
@@ -113,7 +122,7 @@ def test_patched_gold_equals_a_full_rebuild_however_often_it_runs(spark, awkward
     ("module", "stage"),
     [(silver, "load_fact_by_key"), (silver, "extend_dim_time"), (rollups, "coarsen")],
 )
-def test_a_run_that_was_stopped_is_completed_by_the_next(spark, warehouse, monkeypatch, module, stage):
+def test_a_stopped_run_is_completed_by_the_next(spark, warehouse, monkeypatch, module, stage):
     def stop(*_):
         raise RuntimeError("stopped")
 
@@ -122,7 +131,7 @@ def test_a_run_that_was_stopped_is_completed_by_the_next(spark, warehouse, monke
         patch.setattr(module, stage, stop)
         end_to_end.run_warehouse(responses, warehouse)
 
-    gold = end_to_end.run_warehouse(responses, warehouse).select("timeframe", "volume", "pct_change")
+    gold = end_to_end.run_warehouse(responses, warehouse)["timeframe", "volume", "pct_change"]
     fine = [(tf, 1, change) for tf in ("1h", "4h", "1d") for change in (None, -0.5)]
     assert_same_rows(gold, [*fine, ("1w", 2, None), ("1mth", 2, None)])
 

@@ -115,7 +115,7 @@ def test_sink_keeps_the_newest_row_across_deletes_replays_and_snapshots(spark, t
     def pairs(**values):
         return frame(spark, [{"key": key, "value": value} for key, value in values.items()], PAIR)
 
-    sink = UpsertSink(spark, str(tmp_path), PAIR, ["key"], snapshot_every=2)
+    sink = UpsertSink(spark, str(tmp_path), PAIR, ["key"], merge_every=3)
     sink.upsert(pairs(a=1, b=1, c=1), 0)
     sink.upsert(pairs(a=None), 1, deletes=pairs(b=1))
     sink.upsert(pairs(a=99), 1)
@@ -124,12 +124,13 @@ def test_sink_keeps_the_newest_row_across_deletes_replays_and_snapshots(spark, t
     assert dict(sink.read().collect()) == {"a": None, "b": 4, "d": 3}
     assert dict(sink.read(before_batch=2).collect()) == {"a": None, "c": 1}
     assert len({file.rpartition("/")[0] for file in sink.read().inputFiles()}) == 2
+    assert len(sink.superseded()) == 3
 
 
 def test_sink_ignores_and_redoes_a_half_written_batch(spark, tmp_path):
     sink = UpsertSink(spark, str(tmp_path), PAIR, ["key"])
     sink.upsert(frame(spark, [{"key": "a", "value": 1}], PAIR), 0)
-    next(tmp_path.glob("*/*/_SUCCESS")).unlink()
+    next(tmp_path.glob("*/_SUCCESS")).unlink()
     assert sink.read().isEmpty()
     sink.upsert(frame(spark, [{"key": "a", "value": 2}], PAIR), 0)
     assert dict(sink.read().collect()) == {"a": 2}

@@ -61,8 +61,11 @@ def run_in_pieces(spark, tmp_path, monkeypatch):
         (ExchangeSpread, queries.stream_exchange_spread),
     ],
 )
-def test_live_table_survives_cuts_and_a_crash(spark, awkward_dir, tmp_path, run_in_pieces, kind, query):
-    feed, folder = sorted(TABLES["candle_feed"], key=itemgetter("arrival_id")), str(tmp_path / "live")
+def test_live_table_survives_cuts_and_a_crash(
+    spark, awkward_dir, tmp_path, run_in_pieces, kind, query
+):
+    feed = sorted(TABLES["candle_feed"], key=itemgetter("arrival_id"))
+    folder = str(tmp_path / "live")
     run_in_pieces(feed, DELIVERY, lambda stream: kind(spark, folder).follow(stream))
     expected = run_sql(plain_sql(query), awkward_dir)
     assert expected.num_rows > 0
@@ -72,7 +75,8 @@ def test_live_table_survives_cuts_and_a_crash(spark, awkward_dir, tmp_path, run_
 def test_bronze_stream_survives_cuts_and_a_crash(awkward_dir, warehouse, run_in_pieces):
     responses = sorted(TABLES["payloads"], key=itemgetter("batch_id"))
     run_in_pieces(responses, PAYLOAD, lambda stream: loads.stream_into_bronze(stream, warehouse))
-    assert_same_rows(warehouse.bronze.read(), run_sql(plain_sql(queries.stream_ingest_bronze), awkward_dir))
+    expected = run_sql(plain_sql(queries.stream_ingest_bronze), awkward_dir)
+    assert_same_rows(warehouse.bronze.read(), expected)
     rejects = warehouse.payload_rejects.read().drop("received_ms", "text")
     assert_same_rows(rejects, run_sql(plain_sql(quarantine_payloads), awkward_dir))
 
@@ -81,7 +85,8 @@ def test_silver_stream_survives_cuts_and_a_crash(awkward_dir, warehouse, run_in_
     bronze = TABLES["raw_ohlc"]
     run_in_pieces(bronze, CANDLE, lambda stream: loads.stream_into_silver(stream, warehouse))
     fact, dimension = warehouse.fact.read(), warehouse.dim_time.read()
-    assert_same_rows(enrich(fact, dimension), run_sql(plain_sql(queries.stream_load_silver), awkward_dir))
+    expected = run_sql(plain_sql(queries.stream_load_silver), awkward_dir)
+    assert_same_rows(enrich(fact, dimension), expected)
     assert_same_rows(dimension, run_sql(plain_sql(dim_time), awkward_dir))
     minutes = sum(row["interval"] == "1m" for row in bronze)
     assert fact.count() + warehouse.fact_rejects.read().count() == minutes
@@ -92,8 +97,9 @@ def states(table: live.LiveTable, columns: list[str], *batches: list[dict]) -> l
     seen = []
     for batch_id, candles in enumerate(batches):
         rows = [delivery(100 * batch_id + i, offered) for i, offered in enumerate(candles)]
-        table.update(frame(table.spark, rows, DELIVERY), batch_id)
-        seen.append(list(map(tuple, table.read().orderBy(*table.key).select(columns).collect())))
+        table.update(frame(table.sink.spark, rows, DELIVERY), batch_id)
+        state = table.read().orderBy(*table.sink.key).select(columns)
+        seen.append(list(map(tuple, state.collect())))
     return seen
 
 

@@ -43,7 +43,8 @@ def _two_pass_correlation(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     for side in (np.where(shared, x, np.nan), np.where(shared, y, np.nan)):
         varies = np.nanmax(side, axis=1) > np.nanmin(side, axis=1)
         centred = np.nan_to_num(side - np.nanmean(side, axis=1, keepdims=True))
-        deviations.append(centred / np.where(varies, np.linalg.norm(centred, axis=1), np.nan)[:, None])
+        length = np.where(varies, np.linalg.norm(centred, axis=1), np.nan)
+        deviations.append(centred / length[:, None])
     return (deviations[0] * deviations[1]).sum(axis=1)
 
 
@@ -84,13 +85,18 @@ def _pairs_of(tiles: pa.Table, min_days: int) -> _Pairs:
 
 def _return_vectors(minutes: DataFrame) -> DataFrame:
     """One row per series with its daily ``returns``; empty for a series with a single day."""
-    entry = F.when(F.isnotnull("pct_change"), F.struct(F.unix_date("day").alias("day"), "pct_change"))
+    day_number = F.unix_date("day").alias("day")
+    entry = F.when(F.isnotnull("pct_change"), F.struct(day_number, "pct_change"))
     days = with_returns(daily_bars(minutes), "day")
     return materialize(days.groupBy(*SERIES).agg(F.collect_list(entry).alias("returns")), "vectors")
 
 
 def _for_tile_pairs(
-    vectors: DataFrame, min_days: int, tile_symbols: int, emit: Callable[[_Pairs], dict], schema: str
+    vectors: DataFrame,
+    min_days: int,
+    tile_symbols: int,
+    emit: Callable[[_Pairs], dict],
+    schema: str,
 ) -> DataFrame:
     """The rows that ``emit`` makes of each pair of an exchange's tiles, after an ``exchange``."""
 
@@ -123,13 +129,13 @@ def _as_rows(pairs: _Pairs) -> dict:
 def pairwise_correlation(
     minutes: DataFrame, min_days: int = 10, tile_symbols: int = TILE_SYMBOLS
 ) -> DataFrame:
-    """The correlation of each pair of an exchange's symbols over the days that both have a return."""
+    """The correlation of each pair of an exchange's symbols, over their common days."""
     schema = "symbol_a string, symbol_b string, days bigint, correlation double"
     return _for_tile_pairs(_return_vectors(minutes), min_days, tile_symbols, _as_rows, schema)
 
 
 def _as_forest(pairs: _Pairs, threshold: float) -> dict:
-    """Per linked symbol: its number of links in this tile pair, and the smallest that they reach."""
+    """Per linked symbol: its number of links in this tile pair, and the smallest they reach."""
     linked = pairs.correlation >= threshold
     ends = np.concatenate([pairs.first[linked], pairs.second[linked]])
     partners = np.concatenate([pairs.second[linked], pairs.first[linked]])
@@ -151,7 +157,8 @@ def linked_clusters(
     together would be nearly all pairs.
     """
     vectors = _return_vectors(minutes)
-    emit, schema = partial(_as_forest, threshold=threshold), "node string, other string, links bigint"
+    emit = partial(_as_forest, threshold=threshold)
+    schema = "node string, other string, links bigint"
     forests = materialize(_for_tile_pairs(vectors, min_days, tile_symbols, emit, schema), "forests")
     node = ["exchange", "node"]
     members = (

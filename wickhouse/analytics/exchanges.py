@@ -63,7 +63,8 @@ def find_divergences(
         .where(F.col("spread") > threshold)
         .withColumn("peak", F.struct("spread", (-F.col("timestamp")).alias("earliness")))
     )
-    runs = find_runs(diverging, ["symbol"], max_pause_minutes * MINUTE_MS, [F.max("peak").alias("peak")])
+    worst = F.max("peak").alias("peak")
+    runs = find_runs(diverging, ["symbol"], max_pause_minutes * MINUTE_MS, [worst])
     episodes = runs.select(
         "symbol",
         "start_ms",

@@ -80,7 +80,8 @@ def trailing_day(minutes: DataFrame) -> DataFrame:
     return (
         both_days.withColumns({"old_open": old_open, **_totals("old", ~is_today, backwards)})
         .where(is_today)
-        .withColumns({"new_open": F.first("open").over(forwards), **_totals("new", F.lit(True), forwards)})
+        .withColumn("new_open", F.first("open").over(forwards))
+        .withColumns(_totals("new", F.lit(True), forwards))
         .select(
             *SERIES,
             "timestamp",

@@ -1,4 +1,4 @@
-"""Technical indicators on hourly bars, which follow each other across gaps. Input: clean minutes."""
+"""Indicators on hourly bars, which follow each other across gaps. Input: clean minutes."""
 
 from functools import partial
 
@@ -98,6 +98,6 @@ def _strength_and_range(
 
 
 def strength_and_range(minutes: DataFrame, length: int = 14) -> DataFrame:
-    """Wilder's relative strength index and average true range; null in the first ``length`` bars."""
+    """Wilder's relative strength and average true range; null in the first ``length`` bars."""
     kernel = partial(_strength_and_range, length=length)
     return _recursive_indicator(minutes, ["high", "low", "close"], kernel, _WILDER)

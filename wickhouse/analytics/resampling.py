@@ -13,9 +13,10 @@ _EDGE_TOLERANCE = 1e-9
 
 
 def fill_hours(minutes: DataFrame) -> DataFrame:
-    """Hourly bars without holes. An empty hour repeats the last close and counts ``hours_stale``."""
+    """Hourly bars without holes. An empty hour repeats the last close, ``hours_stale`` old."""
     next_hour = F.lead("hour_ms").over(along_series("hour_ms"))
-    hours = F.sequence("hour_ms", F.coalesce(F.col("next_hour") - HOUR_MS, "hour_ms"), F.lit(HOUR_MS))
+    last_hour = F.coalesce(F.col("next_hour") - HOUR_MS, "hour_ms")
+    hours = F.sequence("hour_ms", last_hour, F.lit(HOUR_MS))
     is_filled = F.col("hours_stale") > 0
     return (
         hourly_bars(minutes)

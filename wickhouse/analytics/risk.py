@@ -44,7 +44,7 @@ def daily_volatility(minutes: DataFrame) -> DataFrame:
 
 
 def return_quantiles(minutes: DataFrame) -> DataFrame:
-    """Approximate tail and middle quantiles of open-to-close returns per symbol, exchanges pooled."""
+    """Approximate quantiles of open-to-close returns per symbol, all exchanges pooled."""
     levels = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
     returns = minutes.select("symbol", relative_change("close", "open").alias("change"))
     count = F.count("*").alias("candles")
@@ -81,7 +81,7 @@ def deepest_drawdown(minutes: DataFrame) -> DataFrame:
     """
     series_day = ["midnight", *SERIES]
     timestamp, close = F.col("timestamp"), F.col("close")
-    candles = minutes.select(*SERIES, timestamp, close, floor_ms(timestamp, DAY_MS).alias("midnight"))
+    candles = minutes.withColumn("midnight", floor_ms(timestamp, DAY_MS))
     suspects = materialize(_days_with_deep_falls(candles), "deep-days")
     peak_today = F.max(close).over(so_far(Window.partitionBy(*series_day).orderBy(timestamp)))
     trough = F.struct(
@@ -100,14 +100,14 @@ def deepest_drawdown(minutes: DataFrame) -> DataFrame:
     troughs = materialize(troughs.select(*SERIES, "trough.*"), "troughs")
 
     at_peak = close >= F.col("peak_close")
-    dated = (
+    after_trough = timestamp > F.col("trough_ms")
+    return (
         candles.join(troughs, SERIES, "left")
         .groupBy(*SERIES)
         .agg(
             F.zeroifnull(-F.max("change")).alias("max_drawdown"),
             F.min(F.when(at_peak, timestamp)).alias("peak_ms"),
             *[F.max(name).alias(name) for name in ["peak_close", "trough_ms", "trough_close"]],
-            F.min(F.when(at_peak & (timestamp > F.col("trough_ms")), timestamp)).alias("recovery_ms"),
+            F.min(F.when(at_peak & after_trough, timestamp)).alias("recovery_ms"),
         )
     )
-    return dated

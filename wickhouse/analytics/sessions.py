@@ -96,12 +96,13 @@ def asia_breakouts(minutes: DataFrame) -> DataFrame:
         )
     )
     break_side = F.col("break_side")
+    direction = F.when(break_side > 0, "up").when(break_side < 0, "down").otherwise("none")
     return days.select(
         *SERIES,
         "day",
         high,
         low,
-        F.when(break_side > 0, "up").when(break_side < 0, "down").otherwise("none").alias("direction"),
+        direction.alias("direction"),
         "break_ms",
         F.when(break_side != 0, trading_session(utc_hour("break_ms"))).alias("break_session"),
         (break_side == F.col("final_side")).alias("held"),
@@ -129,7 +130,9 @@ def weekly_profile(minutes: DataFrame) -> DataFrame:
         return F.struct(weekday.alias("weekday"), hour.alias("hour"))
 
     every = F.lit(SUBTOTAL)
-    levels = F.array(level(F.col("weekday"), every), level(every, F.col("hour")), level(every, every))
+    levels = F.array(
+        level(F.col("weekday"), every), level(every, F.col("hour")), level(every, every)
+    )
     sums = ["candles", "volume_sum", "range_sum", "rises"]
     parts = cells.select(*SERIES, F.inline(levels), *sums, "values")
     subtotals = parts.groupBy(*group).agg(*[F.sum(name).alias(name) for name in sums])

@@ -18,7 +18,9 @@ from wickhouse.schemas import DOUBLE, LONG, SERIES, STRING, schema_of
 from wickhouse.storage.scratch import materialize
 
 _SERIES_HOUR = ["hour_ms", *SERIES]
-_SWING = schema_of(swing_no=LONG, kind=STRING, price=DOUBLE, set_from_ms=LONG, confirmed_from_ms=LONG)
+_SWING = schema_of(
+    swing_no=LONG, kind=STRING, price=DOUBLE, set_from_ms=LONG, confirmed_from_ms=LONG
+)
 
 
 def _walk(time_ms: np.ndarray, close: np.ndarray, reversal: float) -> dict:
@@ -51,19 +53,24 @@ def _short_path(closes: DataFrame, reversal: float) -> DataFrame:
     is_calm = (lowest > (1 - reversal) * highest) & (highest < (1 + reversal) * lowest)
     turbulent = materialize(hours.where(~is_calm).select(*_SERIES_HOUR), "turbulent-hours")
     extremes = hours.where(is_calm).select(
-        *SERIES, F.col("hour_ms").alias("timestamp"), F.explode(F.array(highest, lowest)).alias("close")
+        *SERIES,
+        F.col("hour_ms").alias("timestamp"),
+        F.explode(F.array(highest, lowest)).alias("close"),
     )
     return extremes.unionByName(closes.join(turbulent, _SERIES_HOUR, "left_semi").drop("hour_ms"))
 
 
 def find_swings(minutes: DataFrame, reversal: float = 0.03) -> DataFrame:
-    """Each extreme close from which the price went on to reverse by ``reversal``, and when it did."""
+    """Each extreme close from which the price went on to turn by ``reversal``, and when it did."""
     timestamp, close, price = F.col("timestamp"), F.col("close"), F.col("price")
-    closes = minutes.select(*SERIES, timestamp, close, floor_ms(timestamp, HOUR_MS).alias("hour_ms"))
+    hour = floor_ms(timestamp, HOUR_MS).alias("hour_ms")
+    closes = minutes.select(*SERIES, timestamp, close, hour)
+    path = _short_path(closes, reversal)
     kernel = partial(_walk, reversal=reversal)
-    swings = apply_kernel(_short_path(closes, reversal), SERIES, ["timestamp", "close"], kernel, _SWING)
+    swings = apply_kernel(path, SERIES, ["timestamp", "close"], kernel, _SWING)
     hours = F.array(floor_ms("set_from_ms", HOUR_MS), floor_ms("confirmed_from_ms", HOUR_MS))
-    lookups = materialize(swings.withColumn("hour_ms", F.explode(F.array_distinct(hours))), "swings")
+    lookups = swings.withColumn("hour_ms", F.explode(F.array_distinct(hours)))
+    lookups = materialize(lookups, "swing-hours")
 
     def first_minute(since: str, condition: Column) -> Column:
         return F.min(F.when((timestamp >= F.col(since)) & condition, timestamp))

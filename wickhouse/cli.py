@@ -13,6 +13,7 @@ from wickhouse.plans import catalog, end_to_end, feed, ingestion, maintenance, r
 from wickhouse.plans.extracts import write_ordered_extract
 from wickhouse.plans.warehouse import Warehouse
 from wickhouse.registry import QUERIES
+from wickhouse.session import tune_single_machine
 from wickhouse.sources.datasets import FILE_FORMATS, read_files, stream_files
 from wickhouse.storage.files import join_path, save_table
 from wickhouse.streaming.bars import DailyGold, HourlyBars, MoveAlerts
@@ -83,7 +84,7 @@ def load_fact(spark: SparkSession, args: Namespace) -> None:
     """Load bronze's minute candles into the silver fact table."""
     warehouse = _warehouse(spark, args)
     if args.mode == "high-water":
-        silver.load_fact_by_mark(warehouse.bronze.read(), warehouse.fact)
+        silver.load_fact_by_mark(warehouse.bronze, warehouse.fact)
     else:
         silver.load_fact_by_key(warehouse.bronze.read(), warehouse.fact, warehouse.fact_rejects)
 
@@ -126,8 +127,7 @@ def compact(spark: SparkSession, args: Namespace) -> DataFrame:
 def extract(spark: SparkSession, args: Namespace) -> None:
     """Export the bronze candles above the fact table's mark in time order."""
     warehouse = _warehouse(spark, args)
-    pending = silver.minutes_after(warehouse.bronze.read(), silver.high_water(warehouse.fact))
-    write_ordered_extract(pending, args.target)
+    write_ordered_extract(silver.minutes_above_mark(warehouse.bronze, warehouse.fact), args.target)
 
 
 def stream_bronze(spark: SparkSession, args: Namespace) -> None:
@@ -138,7 +138,8 @@ def stream_bronze(spark: SparkSession, args: Namespace) -> None:
 def stream_silver(spark: SparkSession, args: Namespace) -> None:
     """Load the bronze files that no earlier run has seen into silver."""
     warehouse = _warehouse(spark, args)
-    bronze = stream_files(spark, warehouse.bronze.path, schemas.CANDLE, "parquet", args.files_per_batch)
+    folder = warehouse.bronze.path
+    bronze = stream_files(spark, folder, schemas.CANDLE, files_per_batch=args.files_per_batch)
     stream_into_silver(bronze, warehouse, args.every)
 
 
@@ -221,7 +222,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("wickhouse").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("wickhouse").getOrCreate()
+    spark = tune_single_machine(SparkSession.builder.appName("wickhouse").getOrCreate())
     result = args.command(spark, args)
     if result is not None and args.output:
         save_table(result, args.output)

@@ -16,7 +16,7 @@ from wickhouse.schemas import CANDLE_KEY_COLUMNS
 from wickhouse.storage.files import save_table
 from wickhouse.storage.scratch import materialize
 
-# Each signal with the smallest spread it is given, so that a nearly flat series is not all outliers.
+# Each signal and the smallest spread it is given, so that a nearly flat series is not all outliers.
 MIN_SPREADS = {"jump": 2e-4, "range": 2e-4, "volume": 0.25, "dislocation": 2e-4}
 
 # At this distance, in spreads, the score is one half and the candle is flagged.
@@ -120,7 +120,8 @@ def score_signals(signals: DataFrame, profiles: DataFrame) -> DataFrame:
         signals.join(profiles, _PROFILE_KEY, "left")
         .withColumns(z_scores)
         .withColumns({"score": score, "reason": F.coalesce("fault", strongest)})
-        .select(*CANDLE_KEY_COLUMNS, "score", (F.col("score") >= 0.5).alias("is_anomaly"), "reason", *z_scores)
+        .withColumn("is_anomaly", F.col("score") >= 0.5)
+        .select(*CANDLE_KEY_COLUMNS, "score", "is_anomaly", "reason", *z_scores)
     )
 
 

@@ -38,13 +38,14 @@ def direction_examples(minutes: DataFrame) -> DataFrame:
 
 
 def fit_logistic(examples: DataFrame, penalty: float = 0.005) -> LinearModel | None:
-    """Minimize mean log loss plus ``penalty`` times the squared weights; None without both labels."""
+    """Minimize mean log loss plus ``penalty`` times the squared weights; None for one label."""
     has_both_labels = (F.max("label") > F.min("label")).alias("has_both_labels")
     summary = examples.agg(*Scaling.aggregates(FEATURES), has_both_labels).first()
     if not summary.has_both_labels:
         return None
     scaling = Scaling.from_row(FEATURES, summary)
-    training = examples.select("label", array_to_vector(F.array(scaling.columns())).alias("features"))
+    vector = array_to_vector(F.array(scaling.columns()))
+    training = examples.select("label", vector.alias("features"))
     # MLlib penalizes half of the squared weights.
     fitted = LogisticRegression(regParam=2 * penalty, tol=1e-13, maxIter=200).fit(training)
     return LinearModel(scaling, fitted.coefficients.toArray().tolist(), fitted.intercept)

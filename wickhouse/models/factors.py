@@ -73,7 +73,7 @@ def fit_factors(vectors: DataFrame, count: int = 3) -> list[dict]:
     """Each factor's value on each day. A factor's entry of largest magnitude is positive."""
     days = sorted(day for (day,) in vectors.select(F.explode("entries.day")).distinct().collect())
     if len(days) > MAX_DAYS:
-        raise ValueError(f"factors over {len(days)} days need too much memory; fit a shorter period")
+        raise ValueError(f"cannot fit factors on {len(days)} days; the most is {MAX_DAYS}")
     if not days:
         return []
     strengths, directions = np.linalg.eigh(_gram_matrix(vectors, days))

@@ -6,7 +6,6 @@ beta. One recurrence per beta thus serves every alpha, which makes a global grid
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wickhouse.operators.bars import hourly_bars
 from wickhouse.operators.kernels import apply_kernel, decayed_sum

@@ -29,7 +29,7 @@ _RANK_TOLERANCE = 1e-11
 
 
 def range_examples(minutes: DataFrame) -> DataFrame:
-    """Each day of a series but its first: its median ln(high/low) as ``actual``, and the features."""
+    """Each day of a series but its first, with features and ``actual``, its median ln(high/low)."""
     ranges = F.sort_array(F.collect_list(F.log(F.col("high") / F.col("low")))).alias("ranges")
     days = minutes.groupBy(utc_date("timestamp").alias("day"), *SERIES).agg(ranges)
     features = {
@@ -61,7 +61,8 @@ def fit_least_squares(examples: DataFrame) -> LinearModel | None:
 
 def predict_ranges(examples: DataFrame, model: LinearModel | None) -> DataFrame:
     """The examples with the model's forecast, beside the ``baseline`` of repeating the last day."""
-    baseline, predicted = F.col("range_1d").alias("baseline"), linear_score(model).alias("predicted")
+    baseline = F.col("range_1d").alias("baseline")
+    predicted = linear_score(model).alias("predicted")
     return examples.select(*SERIES, "day", "actual", baseline, predicted)
 
 
@@ -80,6 +81,7 @@ def train_range_forecast(minutes: DataFrame, holdout_from: date, folder: str) ->
         F.sqrt(F.avg((F.col(forecast) - F.col("actual")) ** 2)).alias(f"{forecast}_rmse")
         for forecast in ["predicted", "baseline"]
     ]
-    errors = save_table(forecasts.agg(F.count("*").alias("days"), *rmse), join_path(folder, "errors"))
+    errors = forecasts.agg(F.count("*").alias("days"), *rmse)
+    errors = save_table(errors, join_path(folder, "errors"))
     log.info("held-out error of the range forecast: %s", errors.first().asDict())
     return forecasts

@@ -48,7 +48,10 @@ def nearest_centre(centres: np.ndarray) -> Column:
         total((F.col(name) - value) ** 2 for name, value in zip(FEATURES, centre))
         for centre in centres.tolist()
     ]
-    indexed = [F.struct(d.alias("distance"), F.lit(i).alias("index")) for i, d in enumerate(distances)]
+    indexed = [
+        F.struct(distance.alias("distance"), F.lit(index).alias("index"))
+        for index, distance in enumerate(distances)
+    ]
     return F.array_min(F.array(indexed))["index"]
 
 

@@ -55,7 +55,7 @@ def roll_up(candles: DataFrame, timeframe: str, zone: str | None = None) -> Data
 
 
 def partial_bars(candles: DataFrame, timeframe: str) -> DataFrame:
-    """Bars with ``opens_at`` and ``closes_at``, so that :func:`ohlcv` can merge interleaved ones."""
+    """Bars with ``opens_at`` and ``closes_at``, by which :func:`ohlcv` merges interleaved ones."""
     bounds = [F.min("order").alias("opens_at"), F.max("order").alias("closes_at")]
     return _bucketed(candles, timeframe, None).groupBy(*BAR_KEY).agg(*ohlcv("order"), *bounds)
 
@@ -111,7 +111,7 @@ def reprice(changed: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def hourly_bars(minutes: DataFrame) -> DataFrame:
-    """Bars of minute candles on the grid, with their start ``hour_ms`` and number of ``candles``."""
+    """Bars of minute candles on the grid, with their ``hour_ms`` and number of ``candles``."""
     hour = floor_ms("timestamp", HOUR_MS).alias("hour_ms")
     return minutes.groupBy(*SERIES, hour).agg(*ohlcv("timestamp"), F.count("*").alias("candles"))
 

@@ -45,5 +45,6 @@ def accepted_minutes(feed: DataFrame) -> DataFrame:
 
 def require_fields(candles: DataFrame) -> DataFrame:
     """The same rows, but evaluating them fails at the first null in a candle column."""
-    message = F.concat(F.lit("a required field is null in candle "), F.to_json(F.struct(CANDLE_KEY)))
+    key = F.to_json(F.struct(CANDLE_KEY))
+    message = F.concat(F.lit("a required field is null in candle "), key)
     return candles.where(F.assert_true(is_complete(), message).isNull())

@@ -23,7 +23,8 @@ def write_ordered_extract(minutes: DataFrame, path: str) -> DataFrame:
     """
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
     ranges = minutes.repartitionByRange(*EXTRACT_ORDER).sortWithinPartitions(*EXTRACT_ORDER)
-    with cached(ranges.withColumns({"range": F.spark_partition_id(), "position": position})) as rows:
+    placed = ranges.withColumns({"range": F.spark_partition_id(), "position": position})
+    with cached(placed) as rows:
         sizes = dict(rows.groupBy("range").count().collect())
         firsts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=1)
         first_seq = F.lit(list(firsts)).cast("array<bigint>")[F.col("range")]

@@ -19,7 +19,7 @@ from wickhouse.storage.table import Table
 def split_deliveries(
     feed: DataFrame, valid_path: str, rejects_path: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Write each delivery once, either as valid or whole with its ``reason``; return both tables."""
+    """Write each delivery once, as valid or with the ``reason`` against it; return both tables."""
     rejected = feed.withColumn("reason", reject_reason("received_ms")).where(F.isnotnull("reason"))
     valid, rejects = run_together(
         feed.sparkSession,

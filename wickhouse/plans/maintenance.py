@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickhouse.concurrency import run_together
 from wickhouse.functions.epochs import MINUTE_MS, epoch_ms, epoch_to_utc, floor_ms
 from wickhouse.functions.validation import is_minute
 from wickhouse.schemas import CANDLE, SERIES

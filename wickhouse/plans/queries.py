@@ -4,6 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wickhouse.operators.bars import with_returns
 from wickhouse.operators.dimension import (
     CANDLE_ATTRIBUTES,
     describe_epochs,
@@ -106,8 +107,8 @@ def global_high_water(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minute candles of bronze that lie above the fact table's mark."""
-    mark = global_high_water(spark, data_dir).first().mark
-    return silver.minutes_after(read_table(spark, data_dir, "raw_ohlc"), mark)
+    warehouse = dataset_warehouse(spark, data_dir, "bronze", "fact")
+    return silver.minutes_above_mark(warehouse.bronze, warehouse.fact)
 
 
 def ordered_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,8 +118,8 @@ def ordered_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_fact_high_water(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the fact table from its mark onwards, and return the added candles."""
-    fact = dataset_warehouse(spark, data_dir, "fact").fact
-    return silver.load_fact_by_mark(read_table(spark, data_dir, "raw_ohlc"), fact).rows
+    warehouse = dataset_warehouse(spark, data_dir, "bronze", "fact")
+    return silver.load_fact_by_mark(warehouse.bronze, warehouse.fact).rows
 
 
 def load_fact_candles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,6 +169,61 @@ def enriched_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich(read_table(spark, data_dir, "fact_candles"), dataset_dimension(spark, data_dir))
 
 
+def _silver_bars(spark: SparkSession, data_dir: str, timeframe: str) -> DataFrame:
+    fact = read_table(spark, data_dir, "fact_candles")
+    return rollups.silver_bars(fact, dataset_dimension(spark, data_dir), timeframe)
+
+
+def ohlc_1h(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly bars of the silver candles, computed on the fly."""
+    return _silver_bars(spark, data_dir, "1h")
+
+
+def ohlc_4h(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-hour bars of the silver candles, computed on the fly."""
+    return _silver_bars(spark, data_dir, "4h")
+
+
+def ohlc_1d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily bars of the silver candles, computed on the fly."""
+    return _silver_bars(spark, data_dir, "1d")
+
+
+def ohlc_1w(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly bars of the silver candles, computed on the fly."""
+    return _silver_bars(spark, data_dir, "1w")
+
+
+def ohlc_1mth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly bars of the silver candles, computed on the fly."""
+    return _silver_bars(spark, data_dir, "1mth")
+
+
+def returns_1h(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly bars of the silver candles with their returns."""
+    return with_returns(ohlc_1h(spark, data_dir))
+
+
+def returns_4h(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-hour bars of the silver candles with their returns."""
+    return with_returns(ohlc_4h(spark, data_dir))
+
+
+def returns_1d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily bars of the silver candles with their returns."""
+    return with_returns(ohlc_1d(spark, data_dir))
+
+
+def returns_1w(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly bars of the silver candles with their returns."""
+    return with_returns(ohlc_1w(spark, data_dir))
+
+
+def returns_1mth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly bars of the silver candles with their returns."""
+    return with_returns(ohlc_1mth(spark, data_dir))
+
+
 def refresh_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the five bar tables from silver and return their rows."""
     warehouse = dataset_warehouse(spark, data_dir, "fact", "dim_time")

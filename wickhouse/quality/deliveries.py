@@ -1,13 +1,14 @@
-"""Audits of the candle feed: repeated keys, distinct counts and freshness."""
+"""Audits of the candle feed: repeated keys, revisions, distinct counts and freshness."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wickhouse.functions.arithmetic import any_of
 from wickhouse.functions.epochs import MINUTE_MS, utc_date
 from wickhouse.operators.candles import accepted_minutes
 from wickhouse.operators.deduplication import first_deliveries
 from wickhouse.operators.quantiles import approximate_quantiles
-from wickhouse.schemas import CANDLE_KEY, CANDLE_KEY_COLUMNS, MINUTE_KEY, NUMBERS
+from wickhouse.schemas import CANDLE_KEY, CANDLE_KEY_COLUMNS, MINUTE_KEY, NUMBERS, SERIES
 from wickhouse.storage.scratch import materialize
 
 # A sketch keeps the 2^14 smallest hashes: at most 128 KB, with a standard error of 0.8%.
@@ -17,8 +18,8 @@ _SKETCH_BITS = 14
 def repeated_keys(feed: DataFrame) -> DataFrame:
     """Keys that occur more than once, with their rows, distinct deliveries and distinct versions.
 
-    More than one version means that deliveries conflict; otherwise the repeats are harmless. Most keys
-    occur once; counting 8-byte hashes first keeps those out of the distinct counts.
+    More than one version means that deliveries conflict; otherwise the repeats are harmless. Most
+    keys occur once, and counting 8-byte hashes first keeps those out of the distinct counts.
     """
     keyed = feed.dropna(subset=CANDLE_KEY).withColumn("key_hash", F.xxhash64(*CANDLE_KEY))
     suspects = keyed.groupBy("key_hash").count().where("count > 1").select("key_hash")
@@ -42,6 +43,34 @@ def repeated_keys(feed: DataFrame) -> DataFrame:
     return keys.where(F.col("copies") > 1)
 
 
+def drifted_bars(feed: DataFrame) -> DataFrame:
+    """Daily bars that change if each minute's latest delivery counts instead of its first.
+
+    Bronze keeps the first write, so this is what applying the feed's corrections would change.
+    ``revised`` counts the day's minutes whose two versions differ.
+    """
+    versions = {"first": F.min_by, "latest": F.max_by}
+    picks = [
+        pick(name, "arrival_id").alias(f"{version}_{name}")
+        for version, pick in versions.items()
+        for name in NUMBERS
+    ]
+    differs = any_of(F.col(f"first_{name}") != F.col(f"latest_{name}") for name in NUMBERS)
+    return (
+        accepted_minutes(feed)
+        .groupBy(*MINUTE_KEY)
+        .agg(*picks)
+        .groupBy(*SERIES, utc_date("timestamp").alias("day"))
+        .agg(
+            F.count("*").alias("candles"),
+            F.count_if(differs).alias("revised"),
+            *[F.max_by(f"{v}_close", "timestamp").alias(f"{v}_close") for v in versions],
+            *[F.sum(f"{v}_volume").alias(f"{v}_volume") for v in versions],
+        )
+        .where(F.col("revised") > 0)
+    )
+
+
 def daily_sketches(feed: DataFrame) -> DataFrame:
     """Per day of arrival: the number of rows, and sketches of the distinct keys and timestamps.
 

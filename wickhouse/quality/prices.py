@@ -21,9 +21,11 @@ def find_spikes(
     radius_ms = radius_minutes * MINUTE_MS
     block = ["block", *SERIES]
     closes = in_blocks(minutes.select(*SERIES, "timestamp", "close"), HOUR_MS, radius_ms, radius_ms)
-    ranges = closes.groupBy(*block).agg(relative_change(F.max("close"), F.min("close")).alias("span"))
+    span = relative_change(F.max("close"), F.min("close"))
+    ranges = closes.groupBy(*block).agg(span.alias("span"))
     suspects = materialize(ranges.where(F.col("span") > threshold).select(*block), "wide-hours")
-    surroundings = Window.partitionBy(*block).orderBy("timestamp").rangeBetween(-radius_ms, radius_ms)
+    in_order = Window.partitionBy(*block).orderBy("timestamp")
+    surroundings = in_order.rangeBetween(-radius_ms, radius_ms)
     return (
         closes.join(suspects, block, "left_semi")
         .withColumn("closes", F.sort_array(F.collect_list("close").over(surroundings)))

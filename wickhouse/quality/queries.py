@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wickhouse.plans.silver import largest_timestamp
-from wickhouse.quality import deliveries, gaps, prices, reconciliation
+from wickhouse.quality import deliveries, gaps, listings, prices, reconciliation
 from wickhouse.sources.datasets import read_clean_minutes, read_table
 from wickhouse.storage.files import save_table
 from wickhouse.storage.scratch import new_folder
@@ -34,6 +34,17 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.repeated_keys(read_table(spark, data_dir, "candle_feed"))
 
 
+def first_write_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily bars that differ between the first and the latest delivery of their minutes."""
+    return deliveries.drifted_bars(read_table(spark, data_dir, "candle_feed"))
+
+
+def market_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed series that bronze lacks, and stored series that are unlisted or misspelled."""
+    bronze = read_table(spark, data_dir, "raw_ohlc")
+    return listings.compare_with_markets(bronze, read_table(spark, data_dir, "markets"))
+
+
 def approx_distinct_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct candles and minutes per day, week and overall, from stored daily sketches."""
     sketches = deliveries.daily_sketches(read_table(spark, data_dir, "candle_feed"))
@@ -56,7 +67,8 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = read_table(spark, data_dir, "raw_ohlc")
     fact = read_table(spark, data_dir, "fact_candles")
     epochs = read_table(spark, data_dir, "dim_epochs")
-    return reconciliation.reconcile_layers(bronze, fact, epochs, largest_timestamp(fact).first().mark)
+    mark = largest_timestamp(fact).first().mark
+    return reconciliation.reconcile_layers(bronze, fact, epochs, mark)
 
 
 def interval_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

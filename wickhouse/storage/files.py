@@ -1,7 +1,5 @@
 """Folder helpers on top of Hadoop's file system, so that paths may be local, HDFS or buckets."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -32,12 +30,13 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-def visible_names(spark: SparkSession, path: str) -> Iterator[str]:
+def visible_names(spark: SparkSession, path: str) -> list[str]:
     """Names in a folder that Spark would read as data; none if the folder is absent."""
     file_system, location = hadoop_path(spark, path)
-    if file_system.exists(location):
-        names = (status.getPath().getName() for status in file_system.listStatus(location))
-        yield from (name for name in names if not name.startswith(("_", ".")))
+    if not file_system.exists(location):
+        return []
+    names = [status.getPath().getName() for status in file_system.listStatus(location)]
+    return [name for name in names if not name.startswith(("_", "."))]
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wickhouse.session import is_single_machine
 from wickhouse.storage.files import hadoop_path, join_path, save_table
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
@@ -21,7 +22,7 @@ def scratch_root(spark: SparkSession) -> str:
     root = spark.conf.get(SCRATCH_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.partition("[")[0] != "local":
+    if not is_single_machine(spark):
         raise RuntimeError(f"set {SCRATCH_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="wickhouse-"))
     return context.getCheckpointDir()

@@ -26,7 +26,7 @@ BY_CANDLE_MONTH = Partitioning("month", lambda: _folder_month(epoch_ms()))
 BY_ARRIVAL_MONTH = Partitioning("month", lambda: _folder_month(F.col("received_ms")))
 BY_BAR_MONTH = Partitioning("month", lambda: _folder_month(F.unix_millis("tf_time")))
 
-CANDLES = TableSpec(schemas.CANDLE, CANDLE_KEY, BY_CANDLE_DAY, sort_by=[*SERIES, "timestamp"])
+CANDLES = TableSpec(schemas.CANDLE, CANDLE_KEY, BY_CANDLE_DAY)
 UNPARTITIONED_CANDLES = TableSpec(schemas.CANDLE, CANDLE_KEY)
 CANDLE_REJECTS = TableSpec(schemas.CANDLE_REJECT, CANDLE_KEY, BY_CANDLE_MONTH)
 PAYLOAD_REJECTS = TableSpec(schemas.PAYLOAD_REJECT, ["batch_id", "pos"], BY_ARRIVAL_MONTH)
@@ -37,12 +37,9 @@ FAILED_BATCHES = TableSpec(
 
 # Files written before the zone flags existed lack those columns and read as false.
 DIM_TIME = TableSpec(
-    schemas.DIM_TIME,
-    ["epoch"],
-    sort_by=["epoch"],
-    defaults=dict.fromkeys(schemas.ZONE_FLAGS.names, False),
+    schemas.DIM_TIME, ["epoch"], defaults=dict.fromkeys(schemas.ZONE_FLAGS.names, False)
 )
-DIM_TIME_WITHOUT_FLAGS = TableSpec(schemas.CALENDAR, ["epoch"], sort_by=["epoch"])
+DIM_TIME_WITHOUT_FLAGS = TableSpec(schemas.CALENDAR, ["epoch"])
 
-BARS = TableSpec(schemas.BAR, BAR_KEY, sort_by=BAR_KEY)
-DAILY_GOLD = TableSpec(schemas.GOLD_BAR, BAR_KEY, BY_BAR_MONTH, sort_by=BAR_KEY)
+BARS = TableSpec(schemas.BAR, BAR_KEY, cluster_by=SERIES)
+DAILY_GOLD = TableSpec(schemas.GOLD_BAR, BAR_KEY, BY_BAR_MONTH)

@@ -33,12 +33,16 @@ class Partitioning:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """What a table holds and how its files are laid out."""
+    """What a table holds and how its files are laid out.
+
+    In an unpartitioned table, rows that agree in ``cluster_by`` are written to the same files.
+    ``defaults`` gives the value of columns that older files lack.
+    """
 
     schema: StructType
     key: list[str]
     partitioning: Partitioning | None = None
-    sort_by: Sequence[str] = ()
+    cluster_by: Sequence[str] = ()
     defaults: Mapping[str, object] = field(default_factory=dict)
 
 
@@ -60,7 +64,7 @@ class Table:
 
     def is_new(self) -> bool:
         """Whether the table has neither history nor files, found without a Spark job."""
-        return self.history is None and not any(files.visible_names(self.spark, self.path))
+        return self.history is None and not files.visible_names(self.spark, self.path)
 
     def partitions(self) -> list[date]:
         """The dates for which the table has a folder of its own, oldest first."""
@@ -84,11 +88,13 @@ class Table:
         own = self._read_own(self.spec.schema)
         if self.spec.defaults:
             own = own.fillna(dict(self.spec.defaults))
-        if self.history is None:
+        if self.history is None or self.only == frozenset():
             return own
         history = self.history
         if self.only is not None:
-            history = history.where(self.spec.partitioning.value().isin(sorted(self.only)))
+            name, dates = self.spec.partitioning.name, ", ".join(f"DATE '{d}'" for d in self.only)
+            labelled = history.withColumn(name, self.spec.partitioning.value())
+            history = labelled.where(f"`{name}` IN ({dates})").drop(name)
         return own.unionByName(history.join(own, self.spec.key, "left_anti"))
 
     def append(self, rows: DataFrame, *, gather: bool = True) -> DataFrame:
@@ -110,7 +116,10 @@ class Table:
         return target.append(unseen.select(*rows.columns))
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall in, or all of an unpartitioned table."""
+        """Replace the partitions that ``rows`` fall in, or all of an unpartitioned table.
+
+        Unlike appended files, these are sorted by the key.
+        """
         partitioning = self.spec.partitioning
         files.require_table_folder(self.spark, self.path, partitioning and partitioning.name)
         self._write(self.gathered(rows.select(*self.spec.schema.names)), "overwrite")
@@ -146,7 +155,7 @@ class Table:
         """Shuffle rows so that they make few, evenly sized files; a large partition is split."""
         partitioning = self.spec.partitioning
         if partitioning is None:
-            return rows.hint("rebalance", *self.spec.sort_by[:-1])
+            return rows.hint("rebalance", *self.spec.cluster_by)
         labelled = rows.withColumn(partitioning.name, partitioning.value())
         return labelled.hint("rebalance", partitioning.name).drop(partitioning.name)
 
@@ -156,7 +165,7 @@ class Table:
 
     def _own_folders(self) -> list[str]:
         if self.only is None:
-            return [self.path] if any(files.visible_names(self.spark, self.path)) else []
+            return [self.path] if files.visible_names(self.spark, self.path) else []
         name = self.spec.partitioning.name
         wanted = sorted(self.only.intersection(self.partitions()))
         return [files.join_path(self.path, f"{name}={partition}") for partition in wanted]
@@ -172,8 +181,8 @@ class Table:
         if partitioning := self.spec.partitioning:
             rows = rows.withColumn(partitioning.name, partitioning.value())
             partition_by = [partitioning.name]
-        if order := [*partition_by, *self.spec.sort_by]:
-            rows = rows.sortWithinPartitions(*order)
+        if mode == "overwrite":
+            rows = rows.sortWithinPartitions(*partition_by, *self.spec.key)
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*partition_by).parquet(self.path)
         if self.name and self.spark.catalog.tableExists(self.name):

@@ -13,25 +13,35 @@ from wickhouse.schemas import (
     DOUBLE,
     GOLD_BAR,
     LONG,
-    MINUTE_KEY,
     NUMBERS,
     SERIES,
     SERIES_LABELS,
     TIMESTAMP,
     schema_of,
 )
+from wickhouse.storage.files import join_path
 from wickhouse.storage.scratch import cached
 from wickhouse.streaming.live import Ledger, LiveTable
+from wickhouse.streaming.sink import UpsertSink
+
+HOURLY_BAR = schema_of(BAR, candles=LONG)
+ALERT = schema_of(
+    SERIES_LABELS,
+    window_start=TIMESTAMP,
+    high=DOUBLE,
+    low=DOUBLE,
+    volume=DOUBLE,
+    candles=LONG,
+    move=DOUBLE,
+)
 
 
 class HourlyBars(LiveTable):
     """Hourly bars in which the first delivery of each minute counts."""
 
-    schema = schema_of(BAR, candles=LONG)
-    key = BAR_KEY
-
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+        sink = UpsertSink(spark, join_path(folder, "bars"), HOURLY_BAR, BAR_KEY)
+        super().__init__(folder, sink)
         self.ledger = Ledger(spark, folder, NUMBERS)
 
     def update(self, deliveries: DataFrame, batch_id: int) -> None:
@@ -46,11 +56,9 @@ class DailyGold(LiveTable):
     rewritten too, since its return starts from the corrected close.
     """
 
-    schema = GOLD_BAR
-    key = BAR_KEY
-
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+        sink = UpsertSink(spark, join_path(folder, "bars"), GOLD_BAR, BAR_KEY)
+        super().__init__(folder, sink)
         self.ledger = Ledger(spark, folder, NUMBERS, span_ms=DAY_MS)
 
     def update(self, deliveries: DataFrame, batch_id: int) -> None:
@@ -65,24 +73,14 @@ class MoveAlerts(LiveTable):
     An alert is withdrawn if a late candle makes its window unfit, as one with a low of 0 does.
     """
 
-    schema = schema_of(
-        SERIES_LABELS,
-        window_start=TIMESTAMP,
-        high=DOUBLE,
-        low=DOUBLE,
-        volume=DOUBLE,
-        candles=LONG,
-        move=DOUBLE,
-    )
-    key = [*SERIES, "window_start"]
-
     WINDOW_MS = 15 * MINUTE_MS
     SLIDE_MS = 5 * MINUTE_MS
 
     def __init__(self, spark: SparkSession, folder: str, threshold: float = 0.01):
-        super().__init__(spark, folder)
-        self.threshold = threshold
+        sink = UpsertSink(spark, join_path(folder, "alerts"), ALERT, [*SERIES, "window_start"])
+        super().__init__(folder, sink)
         self.ledger = Ledger(spark, folder, ["high", "low", "volume"])
+        self.threshold = threshold
 
     def update(self, deliveries: DataFrame, batch_id: int) -> None:
         # A window can reach into the hour before or after that of its candle.
@@ -94,7 +92,7 @@ class MoveAlerts(LiveTable):
 
         is_alert = F.coalesce(F.col("move") > self.threshold, F.lit(False))
         raised = self.sink.read(before_batch=batch_id)
-        withdrawn = touched.where(~is_alert).join(raised, self.key, "left_semi")
+        withdrawn = touched.where(~is_alert).join(raised, self.sink.key, "left_semi")
         self.sink.upsert(touched.where(is_alert), batch_id, deletes=withdrawn)
 
     def _window_starts(self) -> Column:

@@ -7,7 +7,6 @@ Parquet, and each micro-batch reads back only the part that it touches.
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,13 +28,9 @@ Pick = Callable[[DataFrame, Sequence[str]], DataFrame]
 class LiveTable(ABC):
     """A table that follows the feed. Its rows, memory and checkpoint all lie below ``folder``."""
 
-    schema: ClassVar[StructType]
-    key: ClassVar[list[str]]
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
+    def __init__(self, folder: str, sink: UpsertSink | Table):
         self.folder = folder
-        self.sink = UpsertSink(spark, join_path(folder, "table"), self.schema, self.key)
+        self.sink = sink
 
     @abstractmethod
     def update(self, deliveries: DataFrame, batch_id: int) -> None:
@@ -68,7 +63,7 @@ class Ledger:
         self._columns = [*MINUTE_KEY, "arrival_id", *columns]
         self._by, self._span_ms = by, span_ms
         schema = schema_of(StructType([DELIVERY[name] for name in self._columns]), micro_batch=LONG)
-        spec = TableSpec(schema, ["arrival_id"], BY_CANDLE_DAY, sort_by=MINUTE_KEY)
+        spec = TableSpec(schema, ["arrival_id"], BY_CANDLE_DAY)
         self._table = Table(spark, join_path(folder, "ledger"), spec)
 
     def record(

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wickhouse.concurrency import run_together
-from wickhouse.functions.arithmetic import relative_change
+from wickhouse.functions.arithmetic import relative_change, whole_div
 from wickhouse.functions.epochs import HOUR_MS, MINUTE_MS, minutes_spanned
 from wickhouse.operators.bars import along_series
 from wickhouse.operators.deduplication import first_deliveries
@@ -13,9 +13,31 @@ from wickhouse.operators.timeblocks import before, so_far
 from wickhouse.schemas import DOUBLE, LONG, MINUTE_KEY, SERIES, SERIES_LABELS, STRING, schema_of
 from wickhouse.storage.files import join_path
 from wickhouse.storage.scratch import cached
+from wickhouse.storage.specs import BY_CANDLE_DAY
+from wickhouse.storage.table import Table, TableSpec
 from wickhouse.streaming.live import Ledger, LiveTable
 from wickhouse.streaming.sink import UpsertSink
 
+GAP = schema_of(SERIES_LABELS, gap_start=LONG, gap_end=LONG, missing=LONG)
+SPAN = schema_of(SERIES_LABELS, first_ms=LONG, last_ms=LONG)
+STATUS = schema_of(
+    SERIES_LABELS,
+    candles=LONG,
+    mark=LONG,
+    last_close=DOUBLE,
+    redelivered=LONG,
+    late_candles=LONG,
+    max_lag_ms=LONG,
+)
+MATCH = schema_of(
+    symbol=STRING,
+    timestamp=LONG,
+    binance_close=DOUBLE,
+    kucoin_close=DOUBLE,
+    spread=DOUBLE,
+    matched_ms=LONG,
+)
+
 # Stands for the open ends of the time before a series' first minute and after its last.
 _ENDLESS_MS = 1 << 62
 
@@ -27,25 +49,22 @@ class OpenGaps(LiveTable):
     lacks it too, so the new gaps are the overlaps of two lists of intervals.
     """
 
-    schema = schema_of(SERIES_LABELS, gap_start=LONG, gap_end=LONG, missing=LONG)
-    key = [*SERIES, "gap_start"]
-
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        span_schema = schema_of(SERIES_LABELS, first_ms=LONG, last_ms=LONG)
-        self.spans = UpsertSink(spark, join_path(folder, "spans"), span_schema, SERIES)
+        sink = UpsertSink(spark, join_path(folder, "gaps"), GAP, [*SERIES, "gap_start"])
+        super().__init__(folder, sink)
+        self.spans = UpsertSink(spark, join_path(folder, "spans"), SPAN, SERIES)
 
     def update(self, deliveries: DataFrame, batch_id: int) -> None:
         with cached(hourly_presence(deliveries, SERIES)) as presence:
             batch_spans = self._outer_span(presence)
-            old_spans = self.spans.read(before_batch=batch_id).join(batch_spans, SERIES, "left_semi")
-            old_gaps = self.sink.read(before_batch=batch_id).join(batch_spans, SERIES, "left_semi")
-            absences = self._absences(find_gaps(presence, SERIES), batch_spans).union(
-                self._absences(old_gaps, batch_spans.select(*SERIES).join(old_spans, SERIES, "left"))
-            )
-            gaps = self._overlaps(absences)
-            changed = gaps.join(old_gaps, [*self.key, "gap_end"], "left_anti")
-            closed = old_gaps.join(gaps, self.key, "left_anti")
+            touched = batch_spans.select(*SERIES)
+            old_spans = touched.join(self.spans.read(before_batch=batch_id), SERIES, "left")
+            old_gaps = self.sink.read(before_batch=batch_id).join(touched, SERIES, "left_semi")
+            absent_now = self._absences(find_gaps(presence, SERIES), batch_spans)
+            gaps = self._overlaps(absent_now.union(self._absences(old_gaps, old_spans)))
+
+            changed = gaps.join(old_gaps, [*self.sink.key, "gap_end"], "left_anti")
+            closed = old_gaps.join(gaps, self.sink.key, "left_anti")
             run_together(
                 deliveries.sparkSession,
                 lambda: self.sink.upsert(changed, batch_id, deletes=closed),
@@ -92,21 +111,14 @@ class SeriesStatus(LiveTable):
     to be read in the order of ``arrival_id`` for that; all other columns hold in any order.
     """
 
-    schema = schema_of(
-        SERIES_LABELS,
-        candles=LONG,
-        mark=LONG,
-        last_close=DOUBLE,
-        redelivered=LONG,
-        late_candles=LONG,
-        max_lag_ms=LONG,
-    )
-    key = SERIES
-
     LATE_AFTER_MS = HOUR_MS
 
+    # A micro-batch may be a long backlog, so its arrivals are cut into this many ranges.
+    ARRIVAL_RANGES = 64
+
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+        sink = UpsertSink(spark, join_path(folder, "status"), STATUS, SERIES)
+        super().__init__(folder, sink)
         self.ledger = Ledger(spark, folder, ["close"])
 
     def update(self, deliveries: DataFrame, batch_id: int) -> None:
@@ -116,7 +128,16 @@ class SeriesStatus(LiveTable):
         new_deliveries = fresh.join(earlier, "arrival_id", "left_anti").groupBy(*SERIES).count()
         new_candles = first_deliveries(fresh, MINUTE_KEY).join(earlier, MINUTE_KEY, "left_anti")
         added = (
-            new_deliveries.join(self._summarize(new_candles, old), SERIES, "left")
+            self._with_lag(new_candles, fresh, old)
+            .groupBy(*SERIES)
+            .agg(
+                F.count("*").alias("candles"),
+                F.max("timestamp").alias("mark"),
+                F.max_by("close", "timestamp").alias("last_close"),
+                F.count_if(F.col("lag_ms") > self.LATE_AFTER_MS).alias("late_candles"),
+                F.max("lag_ms").alias("max_lag_ms"),
+            )
+            .join(new_deliveries, SERIES, "right")
             .withColumn("redelivered", F.col("count") - F.zeroifnull("candles"))
             .drop("count")
         )
@@ -128,40 +149,35 @@ class SeriesStatus(LiveTable):
         )
         self.sink.upsert(status, batch_id)
 
-    def _summarize(self, candles: DataFrame, old: DataFrame) -> DataFrame:
-        by_arrival = so_far(Window.partitionBy(*SERIES).orderBy("arrival_id"))
-        lag = F.greatest("newest_in_batch", "mark") - F.col("timestamp")
-        return (
-            candles.withColumn("newest_in_batch", F.max("timestamp").over(by_arrival))
+    def _with_lag(self, candles: DataFrame, fresh: DataFrame, old: DataFrame) -> DataFrame:
+        """Add ``lag_ms``, from the newest time in the old status, earlier ranges and this range."""
+        first_id, last_id = fresh.agg(F.min("arrival_id"), F.max("arrival_id")).fillna(0).first()
+        arrivals = whole_div("arrival_id", (last_id - first_id) // self.ARRIVAL_RANGES + 1)
+        block = [*SERIES, "arrivals"]
+        carried = (
+            fresh.groupBy(*SERIES, arrivals.alias("arrivals"))
+            .agg(F.max("timestamp").alias("newest"))
             .join(old.select(*SERIES, "mark"), SERIES, "left")
-            .groupBy(*SERIES)
-            .agg(
-                F.count("*").alias("candles"),
-                F.max("timestamp").alias("mark"),
-                F.max_by("close", "timestamp").alias("last_close"),
-                F.count_if(lag > self.LATE_AFTER_MS).alias("late_candles"),
-                F.max(lag).alias("max_lag_ms"),
-            )
+            .withColumn("newest", F.max("newest").over(before(along_series("arrivals"))))
+        )
+        in_range = F.max("timestamp").over(so_far(Window.partitionBy(*block).orderBy("arrival_id")))
+        return (
+            candles.withColumn("arrivals", arrivals)
+            .withColumn("newest_in_range", in_range)
+            .join(carried, block)
+            .withColumn("lag_ms", F.expr("greatest(mark, newest, newest_in_range) - timestamp"))
         )
 
 
 class ExchangeSpread(LiveTable):
-    """Each minute that both Binance and KuCoin have delivered, added once when the second arrives."""
-
-    schema = schema_of(
-        symbol=STRING,
-        timestamp=LONG,
-        binance_close=DOUBLE,
-        kucoin_close=DOUBLE,
-        spread=DOUBLE,
-        matched_ms=LONG,
-    )
-    key = ["symbol", "timestamp"]
+    """Each minute that both Binance and KuCoin deliver, appended once, when the second arrives."""
 
     EXCHANGES = ("binance", "kucoin")
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+        spec = TableSpec(MATCH, ["symbol", "timestamp"], BY_CANDLE_DAY)
+        sink = Table(spark, join_path(folder, "matches"), spec)
+        super().__init__(folder, sink)
         self.ledger = Ledger(spark, folder, ["close", "received_ms"], by=["symbol"])
 
     def update(self, deliveries: DataFrame, batch_id: int) -> None:
@@ -173,7 +189,7 @@ class ExchangeSpread(LiveTable):
         quotes = deliveries.where(exchange.isin(*self.EXCHANGES))
         matches = (
             self.ledger.merge(quotes, batch_id, first_deliveries)
-            .groupBy(*self.key)
+            .groupBy("symbol", "timestamp")
             .agg(
                 *closes,
                 F.max("received_ms").alias("matched_ms"),
@@ -182,4 +198,4 @@ class ExchangeSpread(LiveTable):
             .where("is_new_match")
             .withColumn("spread", relative_change("kucoin_close", "binance_close"))
         )
-        self.sink.upsert(matches, batch_id)
+        self.sink.insert_new(matches.select(*MATCH.names))

@@ -1,5 +1,6 @@
 """A keyed table that a stream upserts into on plain Parquet."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,63 +10,77 @@ from pyspark.sql.types import StructType
 from wickhouse.schemas import BOOLEAN, LONG, schema_of
 from wickhouse.storage import files
 
-_CHANGES, _SNAPSHOTS = "changes", "snapshots"
-
 
 @dataclass(frozen=True)
 class UpsertSink:
     """Each micro-batch stores only the rows it changed; a read takes the newest row of each key.
 
-    A batch thus costs what it changes and not what the table holds, finished files are never
-    rewritten, and readers see a batch whole or not at all. Every ``snapshot_every`` batches the
-    current rows are stored in full, after which older folders are no longer read.
+    A batch thus costs what it changes and not what the table holds, and readers see it whole or
+    not at all. A folder is named after the range of batches that it covers. To keep reads short,
+    the newest ``merge_every`` folders are merged into one from time to time.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     key: list[str]
-    snapshot_every: int = 24
+    merge_every: int = 16
 
-    def read(self, before_batch: int | None = None) -> DataFrame:
+    def read(self, before_batch: float = math.inf) -> DataFrame:
         """The current rows, or the rows as they were before a micro-batch."""
-        folders = self._live_folders(before_batch)
-        if not folders:
+        ranges = self._live_ranges(before_batch)
+        if not ranges:
             return files.empty_frame(self.spark, self.schema)
-        stored_schema = schema_of(self.schema, micro_batch=LONG, deleted=BOOLEAN)
-        rows = self.spark.read.schema(stored_schema).parquet(*folders)
-        if len(folders) > 1:
-            values = [name for name in stored_schema.names if name not in self.key]
-            rows = rows.groupBy(*self.key).agg(*[F.max_by(v, "micro_batch").alias(v) for v in values])
-        return rows.where(~F.col("deleted")).select(*self.schema.names)
+        return self._newest(ranges).where(~F.col("deleted")).select(*self.schema.names)
 
     def upsert(self, rows: DataFrame, batch_id: int, deletes: DataFrame | None = None) -> None:
-        """Store a micro-batch's ``rows`` and remove the keys of ``deletes``; a replay is skipped."""
-        if not files.is_saved(self.spark, self._folder(_CHANGES, batch_id)):
-            changes = self._stamped(rows, batch_id, deleted=False)
-            if deletes is not None:
-                changes = changes.union(self._stamped(deletes, batch_id, deleted=True))
-            files.save_table(changes, self._folder(_CHANGES, batch_id))
-        if len(self._live_folders()) > self.snapshot_every:
-            snapshot = self._stamped(self.read(), batch_id, deleted=False)
-            files.save_table(snapshot, self._folder(_SNAPSHOTS, batch_id))
-
-    def _stamped(self, rows: DataFrame, batch_id: int, deleted: bool) -> DataFrame:
-        stamps = {"micro_batch": F.lit(batch_id).cast("long"), "deleted": F.lit(deleted)}
-        return rows.select(*self.schema.names).withColumns(stamps)
-
-    def _folder(self, kind: str, batch_id: int) -> str:
-        return files.join_path(self.path, kind, f"{batch_id:012d}")
-
-    def _finished(self, kind: str, after_batch: int, before_batch: int | None):
-        """Ids of the completely written folders between two batches, newest first."""
-        names = files.visible_names(self.spark, files.join_path(self.path, kind))
-        for batch_id in sorted(map(int, names), reverse=True):
-            in_range = batch_id > after_batch and (before_batch is None or batch_id < before_batch)
-            if in_range and files.is_saved(self.spark, self._folder(kind, batch_id)):
-                yield batch_id
-
-    def _live_folders(self, before_batch: int | None = None) -> list[str]:
-        snapshot = next(self._finished(_SNAPSHOTS, -1, before_batch), -1)
-        folders = [self._folder(_CHANGES, i) for i in self._finished(_CHANGES, snapshot, before_batch)]
-        return folders if snapshot < 0 else [*folders, self._folder(_SNAPSHOTS, snapshot)]
+        """Store a micro-batch's ``rows`` and remove the keys of ``deletes``; skip a replay."""
+
+        def stamped(part: DataFrame, deleted: bool) -> DataFrame:
+            stamps = {"micro_batch": F.lit(batch_id).cast("long"), "deleted": F.lit(deleted)}
+            return part.select(*self.schema.names).withColumns(stamps)
+
+        if any(batch_id in batches for batches in self._live_ranges()):
+            return
+        changes = stamped(rows, deleted=False)
+        if deletes is not None:
+            changes = changes.union(stamped(deletes, deleted=True))
+        files.save_table(changes, self._folder(range(batch_id, batch_id + 1)))
+
+        # Waiting until a folder can be doubled keeps old rows from being rewritten often.
+        *newer, oldest = recent = self._live_ranges()[: self.merge_every]
+        if len(recent) == self.merge_every and len(oldest) <= sum(map(len, newer)):
+            files.save_table(self._newest(recent), self._folder(range(oldest.start, batch_id + 1)))
+
+    def superseded(self) -> list[str]:
+        """Folders that no read or replay needs any more, for a retention job to expire."""
+        live = self._live_ranges()
+        last_batch = live[0][-1] if live else 0
+        needed = self._live_ranges(before_batch=last_batch)
+        return [self._folder(r) for r in self._ranges() if r.stop <= last_batch and r not in needed]
+
+    def _folder(self, batches: range) -> str:
+        return files.join_path(self.path, f"{batches[0]:010d}-{batches[-1]:010d}")
+
+    def _ranges(self) -> list[range]:
+        """The batches of every folder: newest first, and of those the widest first."""
+        bounds = (map(int, name.split("-")) for name in files.visible_names(self.spark, self.path))
+        ranges = [range(first, last + 1) for first, last in bounds]
+        return sorted(ranges, key=lambda batches: (-batches.stop, batches.start))
+
+    def _live_ranges(self, before_batch: float = math.inf) -> list[range]:
+        """The fewest completely written folders that cover the earlier batches, newest first."""
+        live = []
+        for batches in self._ranges():
+            if batches.stop <= before_batch and files.is_saved(self.spark, self._folder(batches)):
+                live.append(batches)
+                before_batch = batches.start
+        return live
+
+    def _newest(self, ranges: list[range]) -> DataFrame:
+        schema = schema_of(self.schema, micro_batch=LONG, deleted=BOOLEAN)
+        rows = self.spark.read.schema(schema).parquet(*map(self._folder, ranges))
+        if len(ranges) == 1:
+            return rows
+        values = [F.max_by(v, "micro_batch").alias(v) for v in schema.names if v not in self.key]
+        return rows.groupBy(*self.key).agg(*values)
