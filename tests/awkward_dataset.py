@@ -141,11 +141,13 @@ def awkward_feed(rng: random.Random, clean: list[dict]) -> list[dict]:
         offered = {**stored, "timestamp": stored["timestamp"] + rng.choice([0] + 5 * [60 * DAY])}
         for _ in range(rng.choice([1, 1, 2, 4])):
             delay = rng.choice([MINUTE - 1, MINUTE, MINUTE + 900, 3 * MINUTE, 2 * HOUR, 9 * DAY])
-            change = rng.choice(
-                [{}] * 90 + [{"volume": 8.0}, {"high": offered["high"] + 9}] * 15 + FAULTS + nulls
-                + relabelled + [{"timestamp": offered["timestamp"] + 5}]
-            )
+            revisions = [{"volume": 8.0}, {"high": offered["high"] + 9}]
+            faults = [*FAULTS, *nulls, *relabelled, {"timestamp": offered["timestamp"] + 5}]
+            change = rng.choice([{}] * 90 + revisions * 15 + faults)
             offers.append((offered["timestamp"] + delay, {**offered, **change}))
+    # Seconds that happen to be whole minutes in milliseconds pass as candles of January 1970.
+    for i, timestamp in enumerate([1741860000, -MINUTE, 1741980000, 0, 1741860000]):
+        offers.append((NEW_YEAR + i * 20 * DAY, candle(timestamp, 100 + 2 * i, symbol="AUSDT")))
     offers.sort(key=lambda offer: offer[0])
     rows = [
         delivery(10 * i, offered, batch_id=i // 7, received_ms=received_ms)

@@ -112,16 +112,25 @@ def test_exports_are_split_into_candles_and_incomplete_lines(spark, awkward_dir,
 def test_compacting_twice_stores_every_row_once(spark, warehouse, awkward_dir):
     candles = read_table(spark, awkward_dir, "raw_ohlc")
     for _ in range(2):
-        manifest = maintenance.compact(candles, warehouse.bronze)
+        manifest = maintenance.compact(warehouse.bronze, candles)
     assert_same_rows(warehouse.bronze.read(), candles)
     assert sorted(row.day for row in manifest.collect()) == warehouse.bronze.partitions()
 
 
+def test_compaction_in_place_merges_small_files(spark, warehouse):
+    rows = [candle(T2), candle(T0), candle(T1)]
+    for row in rows:
+        warehouse.bronze.append(frame(spark, [row]))
+    maintenance.compact(warehouse.bronze)
+    assert len(warehouse.bronze.read().inputFiles()) == 1
+    assert_holds(warehouse.bronze, rows)
+
+
 def test_compaction_notices_a_changed_value(spark, warehouse, monkeypatch):
     overwrite = Table.overwrite
     monkeypatch.setattr(Table, "overwrite", lambda self, rows: overwrite(self, rows.replace(2, 3)))
     with pytest.raises(maintenance.CompactionError, match="on 2024-01-02$"):
-        maintenance.compact(frame(spark, [candle(T0, 5), candle(T0 + DAY, 2)]), warehouse.bronze)
+        maintenance.compact(warehouse.bronze, frame(spark, [candle(T0, 5), candle(T0 + DAY, 2)]))
 
 
 def test_repaired_table_has_one_survivor_per_minute(spark, tmp_path):

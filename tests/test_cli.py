@@ -39,6 +39,14 @@ def test_the_stages_one_by_one_with_a_table_kept_elsewhere(run, spark, tmp_path)
         assert spark.read.parquet(str(tmp_path / folder)).count() == 2
 
 
+def test_a_key_merge_can_be_limited_to_recent_days(run, spark, tmp_path):
+    land(tmp_path / "archive", [candle(T0 + day * DAY) for day in range(3)], CANDLE)
+    run("import-archive", input="archive", warehouse="warehouse")
+    for since, stored in [("2024-01-03", 1), ("2024-01-02", 2)]:
+        run("load-fact", f"--since={since}", warehouse="warehouse", fact="fact")
+        assert spark.read.parquet(str(tmp_path / "fact")).count() == stored
+
+
 def test_streams_pick_up_what_landed_since_the_last_run(run, spark, tmp_path):
     for batch_id in range(2):
         land(tmp_path / "landing", [payload(batch_id, [candle(T0 + batch_id * DAY)])], PAYLOAD)
@@ -51,8 +59,9 @@ def test_an_archive_and_a_feed_decide_the_next_request(run, tmp_path):
     land(tmp_path / "archive", [candle(T0)], CANDLE)
     land(tmp_path / "feed", [delivery(1, candle(T0 + MINUTE))], DELIVERY)
     land(tmp_path / "markets", [{"symbol": "BTCUSDT", "exchange": "binance"}], MARKET)
-    run("compact", input="archive", warehouse="warehouse")
+    run("import-archive", input="archive", warehouse="warehouse")
     run("load-feed", "--mode=corrections", input="feed", warehouse="warehouse")
+    assert run("compact", warehouse="warehouse", output="manifest").first().row_count == 2
     requests = run("plan-fetches", input="markets", warehouse="warehouse", output="requests")
     assert requests.first().start_at == T0 + MINUTE + 1
 

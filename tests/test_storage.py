@@ -36,9 +36,9 @@ def test_insert_new_keeps_stored_rows_and_returns_only_the_added_ones(spark, war
 
 
 def test_rows_are_filed_by_utc_day_whatever_their_timestamp(spark, warehouse):
-    stamps = [T0 - 1, T0, (T0 + DAY) // 1000, -(2**63), 2**63 - 1]
+    stamps = [-1, T0 - 1, T0, (T0 + DAY) // 1000, -(2**63), 2**63 - 1]
     warehouse.bronze.append(frame(spark, map(candle, stamps)))
-    days = ["1970-01-01", "2023-12-31", "2024-01-01", "2024-01-02", "9999-12-31"]
+    days = ["0001-01-01", "1969-12-31", "2023-12-31", "2024-01-01", "2024-01-02", "9999-12-31"]
     assert warehouse.bronze.partitions() == list(map(date.fromisoformat, days))
     one_day = warehouse.bronze.within([date(2024, 1, 1), date(2024, 6, 1)])
     assert closes(one_day) == [(T0, 100)]
@@ -94,10 +94,10 @@ def test_overwriting_a_folder_of_other_files_is_refused(spark, warehouse, tmp_pa
 
 def test_footprint_broadcasts_only_below_its_limit(spark, warehouse, monkeypatch):
     warehouse.bronze.append(frame(spark, map(candle, [T0, T0 + MINUTE, T0 + HOUR, T0 + DAY])))
-    touched = footprint.Footprint(frame(spark, [candle(T0)]))
-    assert touched.lookup(warehouse.bronze).count() == 2
+    touched = footprint.Footprint(warehouse.bronze, frame(spark, [candle(T0), candle(None)]))
+    assert touched.read().count() == 2
     monkeypatch.setattr(footprint, "MAX_BROADCAST_CELLS", 0)
-    assert touched.lookup(warehouse.bronze).count() == 3
+    assert touched.read().count() == 3
 
 
 def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark):

@@ -4,6 +4,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -16,6 +17,7 @@ from wickhouse.registry import QUERIES
 from wickhouse.session import tune_single_machine
 from wickhouse.sources.datasets import FILE_FORMATS, read_files, stream_files
 from wickhouse.storage.files import join_path, save_table
+from wickhouse.storage.table import Table
 from wickhouse.streaming.bars import DailyGold, HourlyBars, MoveAlerts
 from wickhouse.streaming.loads import stream_into_bronze, stream_into_silver
 from wickhouse.streaming.monitors import ExchangeSpread, OpenGaps, SeriesStatus
@@ -44,6 +46,11 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return replace(warehouse, **moved)
 
 
+def _recent_bronze(warehouse: Warehouse, args: Namespace) -> Table:
+    bronze = warehouse.bronze
+    return bronze.within(day for day in bronze.partitions() if day >= args.since)
+
+
 def _read(spark: SparkSession, args: Namespace, schema: StructType) -> DataFrame:
     return read_files(spark, args.input, schema, args.format)
 
@@ -86,13 +93,14 @@ def load_fact(spark: SparkSession, args: Namespace) -> None:
     if args.mode == "high-water":
         silver.load_fact_by_mark(warehouse.bronze, warehouse.fact)
     else:
-        silver.load_fact_by_key(warehouse.bronze.read(), warehouse.fact, warehouse.fact_rejects)
+        bronze = _recent_bronze(warehouse, args).read()
+        silver.load_fact_by_key(bronze, warehouse.fact.covering(bronze), warehouse.fact_rejects)
 
 
 def load_dim_time(spark: SparkSession, args: Namespace) -> None:
     """Extend the time dimension to every timestamp in bronze."""
     warehouse = _warehouse(spark, args)
-    silver.extend_dim_time(warehouse.bronze.read(), warehouse.dim_time)
+    silver.extend_dim_time(_recent_bronze(warehouse, args).read(), warehouse.dim_time)
 
 
 def refresh_rollups(spark: SparkSession, args: Namespace) -> None:
@@ -119,9 +127,14 @@ def run(spark: SparkSession, args: Namespace) -> DataFrame:
     return end_to_end.run_warehouse(_read(spark, args, schemas.PAYLOAD), _warehouse(spark, args))
 
 
+def import_archive(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Make a table of candles the content of the bronze days that it covers, and verify them."""
+    return maintenance.compact(_warehouse(spark, args).bronze, _read(spark, args, schemas.CANDLE))
+
+
 def compact(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Rewrite a table of candles into bronze's layout by day, and verify the result."""
-    return maintenance.compact(_read(spark, args, schemas.CANDLE), _warehouse(spark, args).bronze)
+    """Merge bronze's small files into large sorted ones, and verify the result."""
+    return maintenance.compact(_recent_bronze(_warehouse(spark, args), args))
 
 
 def extract(spark: SparkSession, args: Namespace) -> None:
@@ -138,8 +151,9 @@ def stream_bronze(spark: SparkSession, args: Namespace) -> None:
 def stream_silver(spark: SparkSession, args: Namespace) -> None:
     """Load the bronze files that no earlier run has seen into silver."""
     warehouse = _warehouse(spark, args)
-    folder = warehouse.bronze.path
-    bronze = stream_files(spark, folder, schemas.CANDLE, files_per_batch=args.files_per_batch)
+    # Files that a compaction or correction has replaced come back under new names.
+    options = {"files_per_batch": args.files_per_batch, "ignoreMissingFiles": "true"}
+    bronze = stream_files(spark, warehouse.bronze.path, schemas.CANDLE, **options)
     stream_into_silver(bronze, warehouse, args.every)
 
 
@@ -162,7 +176,7 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _shared_options() -> dict[str, ArgumentParser]:
-    names = ["warehouse", "input", "target", "stream", "result"]
+    names = ["warehouse", "input", "target", "since", "stream", "result"]
     groups = {name: ArgumentParser(add_help=False) for name in names}
     add = {name: group.add_argument for name, group in groups.items()}
     add["warehouse"]("--warehouse", required=True, help="folder that holds the layers")
@@ -172,6 +186,9 @@ def _shared_options() -> dict[str, ArgumentParser]:
     add["input"]("--input", required=True, help="file or folder to read")
     add["input"]("--format", choices=FILE_FORMATS, default="parquet")
     add["target"]("--target", required=True, help="folder to write to")
+    add["since"](
+        "--since", type=date.fromisoformat, default=date.min, help="skip bronze days before this"
+    )
     add["stream"]("--every", help='keep polling at this interval, such as "30 seconds"')
     add["stream"]("--files-per-batch", type=int, help="largest number of files in a micro-batch")
     add["result"]("--output", help="store the resulting rows here instead of showing the first few")
@@ -199,13 +216,16 @@ def build_parser() -> ArgumentParser:
         "--mode", choices=["first-wins", "whole-batches", "corrections"], default="first-wins"
     )
     add(import_exports, "input", "target")
-    add(load_fact, "warehouse").add_argument("--mode", choices=["key", "high-water"], default="key")
-    add(load_dim_time, "warehouse")
+    add(import_archive, "warehouse", "input", "result")
+    add(load_fact, "warehouse", "since").add_argument(
+        "--mode", choices=["key", "high-water"], default="key"
+    )
+    add(load_dim_time, "warehouse", "since")
     add(refresh_rollups, "warehouse")
     add(patch_gold, "warehouse", "result")
     add(publish, "warehouse")
     add(run, "warehouse", "input", "result")
-    add(compact, "warehouse", "input", "result")
+    add(compact, "warehouse", "since", "result")
     add(extract, "warehouse", "target")
     add(stream_bronze, "warehouse", "input", "stream")
     add(stream_silver, "warehouse", "stream")

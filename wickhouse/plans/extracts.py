@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wickhouse.schemas import SERIES
 from wickhouse.storage.files import save_table
-from wickhouse.storage.scratch import cached
+from wickhouse.storage.scratch import checkpoint
 
 EXTRACT_ORDER = ["timestamp", *SERIES]
 
@@ -23,10 +23,9 @@ def write_ordered_extract(minutes: DataFrame, path: str) -> DataFrame:
     """
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
     ranges = minutes.repartitionByRange(*EXTRACT_ORDER).sortWithinPartitions(*EXTRACT_ORDER)
-    placed = ranges.withColumns({"range": F.spark_partition_id(), "position": position})
-    with cached(placed) as rows:
-        sizes = dict(rows.groupBy("range").count().collect())
-        firsts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=1)
-        first_seq = F.lit(list(firsts)).cast("array<bigint>")[F.col("range")]
-        numbered = rows.select((first_seq + F.col("position")).alias("seq"), *minutes.columns)
-        return save_table(numbered, path)
+    rows = checkpoint(ranges.withColumns({"range": F.spark_partition_id(), "position": position}))
+    sizes = dict(rows.groupBy("range").count().collect())
+    firsts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=1)
+    first_seq = F.lit(list(firsts)).cast("array<bigint>")[F.col("range")]
+    numbered = rows.select((first_seq + F.col("position")).alias("seq"), *minutes.columns)
+    return save_table(numbered, path)

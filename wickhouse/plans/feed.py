@@ -32,7 +32,7 @@ def split_deliveries(
 def insert_deliveries(feed: DataFrame, bronze: Table) -> DataFrame:
     """Add the earliest valid delivery of each key that bronze lacks, and return the added rows."""
     first = first_deliveries(accepted_deliveries(feed))
-    return insert_candles(first.select(*CANDLE.names, "arrival_id"), bronze)
+    return insert_candles(first.select(*CANDLE.names, "arrival_id"), bronze, source=feed)
 
 
 def load_whole_batches(feed: DataFrame, bronze: Table, failed_batches: Table) -> DataFrame:
@@ -56,7 +56,7 @@ def load_whole_batches(feed: DataFrame, bronze: Table, failed_batches: Table) ->
     def commit() -> DataFrame:
         failed = materialize(feed.where(~is_complete()).select("batch_id").distinct(), "failed")
         first = first_deliveries(feed.join(failed, "batch_id", "left_anti"))
-        return insert_candles(first.select(*CANDLE.names, "batch_id"), bronze)
+        return insert_candles(first.select(*CANDLE.names, "batch_id"), bronze, source=feed)
 
     batches, added = run_together(spark, tally_and_log, commit)
     return batches.join(added.groupBy("batch_id").count(), "batch_id", "left").select(
@@ -75,7 +75,7 @@ def apply_corrections(feed: DataFrame, bronze: Table) -> DataFrame:
     """
     bronze.recover()
     latest = latest_deliveries(accepted_deliveries(feed))
-    stored = Footprint(latest).lookup(bronze).select(*CANDLE_KEY, F.struct(NUMBERS).alias("old"))
+    stored = Footprint(bronze, feed).read().select(*CANDLE_KEY, F.struct(NUMBERS).alias("old"))
     old = F.col("old")
     changes = (
         latest.join(stored, CANDLE_KEY, "left")
@@ -95,7 +95,7 @@ def apply_corrections(feed: DataFrame, bronze: Table) -> DataFrame:
 def count_outcomes(feed: DataFrame, bronze: Table) -> DataFrame:
     """What :func:`insert_deliveries` would do with each offered row, per exchange and day."""
     accepted = accepted_deliveries(feed)
-    stored = materialize(Footprint(accepted).lookup(bronze).select(*CANDLE_KEY), "stored-keys")
+    stored = materialize(Footprint(bronze, feed).read().select(*CANDLE_KEY), "stored-keys")
 
     def marked(rows: DataFrame, **flags) -> DataFrame:
         columns = [F.lit(flag).alias(name) for name, flag in flags.items()]

@@ -33,21 +33,22 @@ def daily_manifest(candles: DataFrame) -> DataFrame:
     )
 
 
-def compact(candles: DataFrame, target: Table) -> DataFrame:
-    """Rewrite candles into ``target`` as large sorted files per day, and return its manifest.
+def compact(target: Table, candles: DataFrame | None = None) -> DataFrame:
+    """Write candles into ``target`` as large sorted files per day, and return their manifest.
 
-    Days that the target already has are replaced. What was written is read back and compared
-    with the input, day by day.
+    Days that the target already has are replaced. Without ``candles`` it is compacted in place.
+    What was written is read back and compared with the input, day by day.
     """
 
     def fingerprints(manifest: DataFrame) -> set:
         return set(manifest.select("day", "row_count", "checksum").collect())
 
     target.recover()
+    candles = target.read() if candles is None else candles
     expected = fingerprints(daily_manifest(candles))
-    target.overwrite(candles)
-    written = target.within(row.day for row in expected).read()
-    manifest = materialize(daily_manifest(written), "manifest")
+    target = target.within(row.day for row in expected)
+    target.rewrite(candles)
+    manifest = materialize(daily_manifest(target.read()), "manifest")
     if damaged := sorted({str(row.day) for row in expected ^ fingerprints(manifest)}):
         raise CompactionError(f"{target.path} differs from its input on {', '.join(damaged)}")
     return manifest.drop("checksum")

@@ -91,7 +91,7 @@ def candle_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite bronze by day, verify it and return the manifest of the written table."""
     candles = read_table(spark, data_dir, "raw_ohlc")
-    return maintenance.compact(candles, empty_warehouse(spark).bronze)
+    return maintenance.compact(empty_warehouse(spark).bronze, candles)
 
 
 def repair_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,7 +106,8 @@ def revision_history(feed: DataFrame, hot_key_deliveries: int = HOT_KEY_DELIVERI
         hot = deliveries.join(hot_keys, CANDLE_KEY)
         sliced = hot.withColumn("slice", _slice_number()).drop("cuts").distinct()
         ordinary = _versions(deliveries.join(hot_keys, CANDLE_KEY, "left_anti"), CANDLE_KEY)
-        versions = ordinary.unionByName(_stitch(_versions(sliced, _SLICE_KEY)))
+        pieces = materialize(_versions(sliced, _SLICE_KEY), "hot-versions")
+        versions = ordinary.unionByName(_stitch(pieces))
     is_current = F.isnull("known_to_ms").alias("is_current")
     return versions.select(*CANDLE.names, "version", "known_from_ms", "known_to_ms", is_current)
 

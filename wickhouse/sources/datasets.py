@@ -46,13 +46,15 @@ def stream_files(
     schema: StructType,
     file_format: str = "parquet",
     files_per_batch: int | None = None,
+    **options: str,
 ) -> DataFrame:
     """A stream of the files that lie or land at ``path``, oldest first.
 
     Without ``files_per_batch``, a micro-batch takes every file that is waiting.
     """
     reader = spark.readStream.schema(schema).format(file_format)
-    reader = reader.options(**FILE_FORMATS[file_format])
+    # By default Spark skips a file that is dated a week before the newest, as a copied one may be.
+    reader = reader.options(**FILE_FORMATS[file_format], maxFileAge="36500d", **options)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     file_system, location = hadoop_path(spark, path)

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickhouse.functions.parsing import parse_integer, parse_number
 from wickhouse.operators.candles import require_fields
+from wickhouse.schemas import NUMBERS
 from wickhouse.sources.datasets import read_table
 from wickhouse.sources.exchanges import BINANCE, KUCOIN, ExchangeAdapter, has_adapter
 from wickhouse.sources.payloads import decode_payloads, unpack_payloads
@@ -12,17 +14,21 @@ from wickhouse.sources.payloads import decode_payloads, unpack_payloads
 def _raw_entries(spark: SparkSession, data_dir: str, adapter: ExchangeAdapter) -> DataFrame:
     payloads = read_table(spark, data_dir, "payloads").where(has_adapter([adapter]))
     entries = unpack_payloads(payloads, [adapter]).where(F.isnotnull("fields"))
-    texts = [F.get("fields", i).alias(f"{name}_text") for i, name in enumerate(adapter.fields)]
-    return entries.select("batch_id", "pos", "symbol", F.size("fields").alias("width"), *texts)
+    parsers = {"timestamp": parse_integer} | dict.fromkeys(NUMBERS, parse_number)
+    values = [
+        parsers[name](F.get("fields", position)).alias(name)
+        for position, name in enumerate(adapter.fields)
+    ]
+    return entries.select("batch_id", "pos", "symbol", F.size("fields").alias("width"), *values)
 
 
 def binance_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entries of Binance responses as text, for inspecting what the exchange sent."""
+    """The entries of Binance responses in the exchange's own field order and time unit."""
     return _raw_entries(spark, data_dir, BINANCE)
 
 
 def kucoin_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entries of successful KuCoin responses as text, for inspecting what the exchange sent."""
+    """The entries of successful KuCoin responses in the exchange's own order and time unit."""
     return _raw_entries(spark, data_dir, KUCOIN)
 
 

@@ -1,5 +1,4 @@
-SELECT batch_id, pos, symbol, len(fields)::INTEGER AS width, fields[1] AS timestamp_text,
-       fields[2] AS open_text, fields[3] AS close_text, fields[4] AS high_text,
-       fields[5] AS low_text, fields[6] AS volume_text
+SELECT batch_id, pos, symbol, len(fields)::INTEGER AS width, t AS "timestamp",
+       n[2] AS "open", n[3] AS "close", n[4] AS high, n[5] AS low, n[6] AS volume
 FROM ${response_entries}
 WHERE exchange = 'kucoin'

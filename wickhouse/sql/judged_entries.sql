@@ -1,15 +1,9 @@
 -- Each entry as a candle with the first rule that it breaks.
-WITH typed AS (
-    SELECT *,
-           if(regexp_full_match(fields[1], '[+-]?\d+'), try_cast(fields[1] AS HUGEINT), NULL) AS t,
-           [if(regexp_full_match(f, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|[+-]?Infinity'),
-               try_cast(f AS DOUBLE), NULL) FOR f IN fields] AS n,
-           exchange = 'kucoin' AS is_kucoin
-    FROM ${response_entries}
-), offers AS (
-    SELECT batch_id, pos, received_ms, try_cast(t * if(is_kucoin, 1000, 1) AS BIGINT) AS "timestamp",
+WITH offers AS (
+    SELECT batch_id, pos, received_ms,
+           try_cast(t::HUGEINT * if(is_kucoin, 1000, 1) AS BIGINT) AS "timestamp",
            n[2] AS "open", if(is_kucoin, n[4], n[3]) AS high, if(is_kucoin, n[5], n[4]) AS low,
            if(is_kucoin, n[3], n[5]) AS "close", n[6] AS volume, symbol, '1m' AS "interval", exchange
-    FROM typed
+    FROM (SELECT *, exchange = 'kucoin' AS is_kucoin FROM ${response_entries})
 )
 SELECT * FROM ${judged_offers}

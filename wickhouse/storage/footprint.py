@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickhouse.functions.epochs import HOUR_MS, floor_ms
+from wickhouse.functions.epochs import HOUR_MS
 from wickhouse.schemas import SERIES
-from wickhouse.storage.specs import BY_CANDLE_DAY
 from wickhouse.storage.table import Table
 
 # A cell is one 8-byte hash, so this bounds the broadcast whatever the labels look like.
@@ -15,25 +14,33 @@ MAX_BROADCAST_CELLS = 2_000_000
 
 
 class Footprint:
-    """The days and cells that some candles touch; by default a cell is an hour of a series."""
-
-    def __init__(self, candles: DataFrame, by: Sequence[str] = SERIES, span_ms: int = HOUR_MS):
-        self._cell = F.xxhash64(*by, floor_ms("timestamp", span_ms))
-        self._cells = candles.select(
-            BY_CANDLE_DAY.value().alias("cell_day"), self._cell.alias("cell")
-        ).distinct()
-        cells_per_day = dict(self._cells.groupBy("cell_day").count().collect())
-        self.days = sorted(cells_per_day)
-        self.size = sum(cells_per_day.values())
-
-    def lookup(self, table: Table) -> DataFrame:
+    """The part of a partitioned table that some candles touch.
+
+    A cell is ``span_ms`` of time for one value of the ``by`` columns. The candles need not have
+    been validated: only their labels and timestamps are read.
+
+    Attributes:
+        table: the table, limited to the touched partitions.
+    """
+
+    def __init__(
+        self, table: Table, candles: DataFrame, by: Sequence[str] = SERIES, span_ms: int = HOUR_MS
+    ):
+        self._cell = F.xxhash64(*by, F.try_subtract("timestamp", F.pmod("timestamp", span_ms)))
+        partition = table.spec.partitioning.value().alias("partition")
+        self._cells = candles.select(partition, self._cell.alias("cell")).distinct()
+        cells_per_partition = dict(self._cells.groupBy("partition").count().collect())
+        self._size = sum(cells_per_partition.values())
+        self.table = table.within(cells_per_partition)
+
+    def read(self) -> DataFrame:
         """The stored rows of every touched cell, and possibly of further whole cells.
 
-        Only the touched days are read. If the cells are few enough to broadcast, other rows are
-        dropped at the scan, so that the join that follows does not shuffle them.
+        If the cells are few enough to broadcast, other rows are dropped at the scan, so that the
+        join that follows does not shuffle them.
         """
-        stored = table.within(self.days).read()
-        if self.size > MAX_BROADCAST_CELLS:
+        stored = self.table.read()
+        if self._size > MAX_BROADCAST_CELLS:
             return stored
         cells = F.broadcast(self._cells.select("cell"))
         return stored.join(cells, self._cell == F.col("cell"), "left_semi")

@@ -47,10 +47,19 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached for the actions in a block. Lost partitions are recomputed."""
-    rows.persist()
+def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but only for a block, so a long stream leaves nothing behind."""
+    folder = new_folder(rows.sparkSession, label)
     try:
-        yield rows
+        yield save_table(rows, folder)
     finally:
-        rows.unpersist()
+        file_system, location = hadoop_path(rows.sparkSession, folder)
+        file_system.delete(location, True)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Fix ``rows`` in the shared folder together with their partitions and order."""
+    context = rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(scratch_root(rows.sparkSession))
+    return rows.checkpoint()

@@ -8,19 +8,22 @@ from wickhouse.functions.epochs import epoch_ms, utc_date
 from wickhouse.schemas import BAR_KEY, CANDLE_KEY, SERIES
 from wickhouse.storage.table import Partitioning, TableSpec
 
-# 9999-12-31, the last date that a folder name can hold.
+# 0001-01-01 and 9999-12-31, the first and last date that a folder name can hold.
+_FIRST_FOLDER_MS = -62_135_596_800_000
 _LAST_FOLDER_MS = 253_402_214_400_000
 
 
 def _folder_date(ms: Column) -> Column:
     """The UTC date, clamped so that a nonsensical time still gets a folder."""
-    return utc_date(F.least(F.greatest(ms, F.lit(0)), F.lit(_LAST_FOLDER_MS)))
+    return utc_date(F.least(F.greatest(ms, F.lit(_FIRST_FOLDER_MS)), F.lit(_LAST_FOLDER_MS)))
 
 
 def _folder_month(ms: Column) -> Column:
     return F.trunc(_folder_date(ms), "month")
 
 
+# Stored candles may count seconds, whereas the feed's always count milliseconds.
+BY_DELIVERED_DAY = Partitioning("day", lambda: _folder_date(F.col("timestamp")))
 BY_CANDLE_DAY = Partitioning("day", lambda: _folder_date(epoch_ms()))
 BY_CANDLE_MONTH = Partitioning("month", lambda: _folder_month(epoch_ms()))
 BY_ARRIVAL_MONTH = Partitioning("month", lambda: _folder_month(F.col("received_ms")))

@@ -124,26 +124,33 @@ class Table:
         files.require_table_folder(self.spark, self.path, partitioning and partitioning.name)
         self._write(self.gathered(rows.select(*self.spec.schema.names)), "overwrite")
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert or replace ``rows``, one per key, rewriting only the partitions they fall in.
+    def rewrite(self, rows: DataFrame) -> None:
+        """Like :meth:`overwrite`, for rows that exist nowhere but in the partitions they replace.
 
-        The merged partitions are saved in full before any is swapped in, so :meth:`recover` can
-        finish an upsert that was stopped half-way.
+        They are saved in full before any partition is swapped, so :meth:`recover` can finish a
+        rewrite that was stopped half-way.
         """
-        rows = rows.select(*self.spec.schema.names)
-        target = self.covering(rows) if self._own_folders() else self
-        if not target._own_folders():
-            self._write(self.gathered(rows), "append")
+        if not self._own_folders():
+            self.overwrite(rows)
             return
-        kept = target._read_own(self.spec.schema).join(rows, self.spec.key, "left_anti")
         staging = files.join_path(self.path, _REWRITES_FOLDER, str(time.time_ns()))
-        files.save_table(rows.unionByName(kept), staging)
+        files.save_table(rows, staging)
         self._swap_in(staging)
         file_system, location = files.hadoop_path(self.spark, staging)
         file_system.delete(location, True)
 
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert or replace ``rows``, one per key, rewriting only the partitions they fall in."""
+        rows = rows.select(*self.spec.schema.names)
+        target = self.covering(rows) if self._own_folders() else self
+        if target._own_folders():
+            kept = target._read_own(self.spec.schema).join(rows, self.spec.key, "left_anti")
+            target.rewrite(rows.unionByName(kept))
+        else:
+            self._write(self.gathered(rows), "append")
+
     def recover(self) -> None:
-        """Finish an interrupted :meth:`upsert`. Jobs that upsert call this before they read."""
+        """Finish an interrupted :meth:`rewrite`. Writers call this before they read the table."""
         folder = files.join_path(self.path, _REWRITES_FOLDER)
         for name in sorted(files.visible_names(self.spark, folder)):
             staging = files.join_path(folder, name)

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickhouse.functions.arithmetic import relative_change
-from wickhouse.functions.epochs import DAY_MS, MINUTE_MS, floor_ms
-from wickhouse.operators.bars import hourly_bars, reprice, roll_up
+from wickhouse.functions.epochs import DAY_MS, MINUTE_MS, floor_ms, midnight_ms
+from wickhouse.operators.bars import daily_bars, hourly_bars, reprice
 from wickhouse.operators.deduplication import first_deliveries, latest_deliveries
 from wickhouse.schemas import (
     BAR,
@@ -20,7 +20,7 @@ from wickhouse.schemas import (
     schema_of,
 )
 from wickhouse.storage.files import join_path
-from wickhouse.storage.scratch import cached
+from wickhouse.storage.scratch import staged
 from wickhouse.streaming.live import Ledger, LiveTable
 from wickhouse.streaming.sink import UpsertSink
 
@@ -62,8 +62,9 @@ class DailyGold(LiveTable):
         self.ledger = Ledger(spark, folder, NUMBERS, span_ms=DAY_MS)
 
     def update(self, deliveries: DataFrame, batch_id: int) -> None:
-        candles = self.ledger.merge(deliveries, batch_id, latest_deliveries)
-        with cached(roll_up(candles, "1d")) as changed:
+        days = daily_bars(self.ledger.merge(deliveries, batch_id, latest_deliveries))
+        bars = days.withColumn("tf_time", F.timestamp_millis(midnight_ms("day")))
+        with staged(bars.select(*BAR.names), "changed-bars") as changed:
             self.sink.upsert(reprice(changed, self.sink.read(before_batch=batch_id)), batch_id)
 
 

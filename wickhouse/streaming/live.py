@@ -17,7 +17,7 @@ from wickhouse.operators.candles import accepted_minutes
 from wickhouse.schemas import DELIVERY, LONG, MINUTE_KEY, SERIES, schema_of
 from wickhouse.storage.files import join_path
 from wickhouse.storage.footprint import Footprint
-from wickhouse.storage.specs import BY_CANDLE_DAY
+from wickhouse.storage.specs import BY_DELIVERED_DAY
 from wickhouse.storage.table import Table, TableSpec
 from wickhouse.streaming.runner import run_stream
 from wickhouse.streaming.sink import UpsertSink
@@ -63,7 +63,7 @@ class Ledger:
         self._columns = [*MINUTE_KEY, "arrival_id", *columns]
         self._by, self._span_ms = by, span_ms
         schema = schema_of(StructType([DELIVERY[name] for name in self._columns]), micro_batch=LONG)
-        spec = TableSpec(schema, ["arrival_id"], BY_CANDLE_DAY)
+        spec = TableSpec(schema, ["arrival_id"], BY_DELIVERED_DAY)
         self._table = Table(spark, join_path(folder, "ledger"), spec)
 
     def record(
@@ -79,9 +79,10 @@ class Ledger:
         if self._table.is_new():
             earlier = self._table.read()
             return self._table.append(stamped), earlier
-        footprint = Footprint(deliveries if near is None else near, self._by, self._span_ms)
-        earlier = footprint.lookup(self._table).where(F.col("micro_batch") < micro_batch)
-        return self._table.within(footprint.days).append(stamped), earlier
+        near = deliveries if near is None else near
+        footprint = Footprint(self._table, near, self._by, self._span_ms)
+        earlier = footprint.read().where(F.col("micro_batch") < micro_batch)
+        return footprint.table.append(stamped), earlier
 
     def merge(
         self, deliveries: DataFrame, batch_id: int, pick: Pick, near: DataFrame | None = None

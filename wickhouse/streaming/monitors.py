@@ -12,8 +12,8 @@ from wickhouse.operators.presence import find_gaps, hourly_presence
 from wickhouse.operators.timeblocks import before, so_far
 from wickhouse.schemas import DOUBLE, LONG, MINUTE_KEY, SERIES, SERIES_LABELS, STRING, schema_of
 from wickhouse.storage.files import join_path
-from wickhouse.storage.scratch import cached
-from wickhouse.storage.specs import BY_CANDLE_DAY
+from wickhouse.storage.scratch import staged
+from wickhouse.storage.specs import BY_DELIVERED_DAY
 from wickhouse.storage.table import Table, TableSpec
 from wickhouse.streaming.live import Ledger, LiveTable
 from wickhouse.streaming.sink import UpsertSink
@@ -55,7 +55,7 @@ class OpenGaps(LiveTable):
         self.spans = UpsertSink(spark, join_path(folder, "spans"), SPAN, SERIES)
 
     def update(self, deliveries: DataFrame, batch_id: int) -> None:
-        with cached(hourly_presence(deliveries, SERIES)) as presence:
+        with staged(hourly_presence(deliveries, SERIES), "presence") as presence:
             batch_spans = self._outer_span(presence)
             touched = batch_spans.select(*SERIES)
             old_spans = touched.join(self.spans.read(before_batch=batch_id), SERIES, "left")
@@ -175,7 +175,7 @@ class ExchangeSpread(LiveTable):
     EXCHANGES = ("binance", "kucoin")
 
     def __init__(self, spark: SparkSession, folder: str):
-        spec = TableSpec(MATCH, ["symbol", "timestamp"], BY_CANDLE_DAY)
+        spec = TableSpec(MATCH, ["symbol", "timestamp"], BY_DELIVERED_DAY)
         sink = Table(spark, join_path(folder, "matches"), spec)
         super().__init__(folder, sink)
         self.ledger = Ledger(spark, folder, ["close", "received_ms"], by=["symbol"])
