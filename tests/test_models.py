@@ -102,6 +102,12 @@ def test_direction_classifier_needs_both_labels(spark, tmp_path):
     assert [(row.label, row.probability) for row in scored.collect()] == [(1, None)] * 4
 
 
+def test_direction_classifier_with_constant_features_gives_the_base_rate(spark, tmp_path):
+    flat = frame(spark, [candle(T0 + hour * HOUR, p) for hour, p in enumerate([1, 2, 3, 4, 1])])
+    scored = direction.train_direction_classifier(flat, date(2025, 1, 1), str(tmp_path))
+    assert [row.probability for row in scored.collect()] == pytest.approx([0.75] * 4)
+
+
 def tightest_clustering(points: np.ndarray) -> float:
     """The smallest sum of squares that plain k-means finds from many random starts."""
     random, sums = np.random.default_rng(1), []

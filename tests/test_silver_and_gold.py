@@ -136,6 +136,23 @@ def test_a_stopped_run_is_completed_by_the_next(spark, warehouse, monkeypatch, m
     assert_same_rows(gold, [*fine, ("1w", 2, None), ("1mth", 2, None)])
 
 
+def test_incremental_runs_leave_the_same_bars_as_a_rebuild(spark, warehouse):
+    def stored_bars():
+        bars = {timeframe: table.read() for timeframe, table in warehouse.bars.items()}
+        return rollups.stack_timeframes(bars).toArrow()
+
+    first = [candle(T1, 1), candle(T0 + DAY, 2), candle(T0 + 40 * DAY, 3)]
+    late = [candle(T0, 4), candle(T1, 9), candle(T0 + 2 * DAY, 5)]
+    for batch_id, candles in enumerate([first, late]):
+        responses = frame(spark, [payload(batch_id, candles)], PAYLOAD)
+        end_to_end.load_layers(responses, warehouse, incremental=True)
+    patched = stored_bars()
+
+    assert warehouse.fact.read().count() == 5
+    rollups.rebuild_bars(warehouse.fact.read(), warehouse.dim_time.read(), warehouse.bars)
+    assert_same_rows(patched, stored_bars())
+
+
 def test_the_rerun_audit_sees_changed_doubled_lost_and_new_rows(spark):
     def layers(**rows):
         labelled = [{**row, "layer": layer} for layer, part in rows.items() for row in part]

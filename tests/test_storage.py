@@ -13,6 +13,7 @@ from wickhouse.schemas import LONG, STRING, schema_of
 from wickhouse.storage import footprint
 from wickhouse.storage.files import save_table
 from wickhouse.storage.scratch import SCRATCH_SETTING, materialize, scratch_root
+from wickhouse.storage.specs import UNPARTITIONED_CANDLES
 from wickhouse.storage.table import Table
 from wickhouse.streaming.sink import UpsertSink
 
@@ -54,6 +55,13 @@ def test_upsert_rewrites_only_the_days_it_touches(spark, warehouse):
     assert set(untouched) <= set(bronze.read().inputFiles())
 
 
+def test_upsert_into_an_unpartitioned_table_keeps_its_other_rows(spark, warehouse):
+    table = replace(warehouse.bronze, spec=UNPARTITIONED_CANDLES)
+    table.append(frame(spark, [candle(T0, 1), candle(T0 + DAY, 2)]))
+    table.upsert(frame(spark, [candle(T0, 9)]))
+    assert closes(table) == [(T0, 9), (T0 + DAY, 2)]
+
+
 def test_recover_finishes_an_interrupted_upsert_exactly_once(spark, warehouse, monkeypatch):
     bronze = warehouse.bronze
     bronze.append(frame(spark, [candle(T0, 1), candle(T0 + MINUTE, 2)]))

@@ -11,6 +11,8 @@ from wickhouse.operators.timeblocks import before, in_blocks, so_far
 from wickhouse.schemas import SERIES
 from wickhouse.storage.scratch import materialize
 
+_SERIES_DAY = ["midnight", *SERIES]
+
 # Far above the error of a division, so that no day is ruled out by floating point alone.
 _BOUND_SLACK = 1e-12
 
@@ -55,8 +57,8 @@ def _fall(peak: Column, close: Column) -> Column:
     return (peak - close) / peak
 
 
-def _days_with_deep_falls(candles: DataFrame) -> DataFrame:
-    """The days that can hold a series' deepest drawdown, with the peak that they start from.
+def _daily_extremes(candles: DataFrame) -> DataFrame:
+    """Each day's ``highest`` close, the peak it starts from, and whether it can hold the trough.
 
     A day's drawdown is at least the fall from that peak to its lowest close, and at most the fall
     from its own highest close if that is higher. Most days cannot reach the best lower bound.
@@ -65,49 +67,62 @@ def _days_with_deep_falls(candles: DataFrame) -> DataFrame:
     at_least = F.max(_fall(earlier_peak, lowest)).over(Window.partitionBy(*SERIES))
     at_most = _fall(F.greatest(earlier_peak, "highest"), lowest)
     return (
-        candles.groupBy("midnight", *SERIES)
+        candles.groupBy(*_SERIES_DAY)
         .agg(F.max("close").alias("highest"), F.min("close").alias("lowest"))
         .withColumn("earlier_peak", F.max("highest").over(before(along_series("midnight"))))
-        .withColumn("to_beat", F.zeroifnull(at_least) - _BOUND_SLACK)
-        .where((at_most > 0) & (at_most >= F.col("to_beat")))
-        .select("midnight", *SERIES, earlier_peak)
+        .withColumn("is_suspect", at_most >= F.zeroifnull(at_least) - _BOUND_SLACK)
+    )
+
+
+def _troughs(candles: DataFrame, days: DataFrame) -> DataFrame:
+    """Per series that ever falls: the earliest candle with its deepest drawdown, and its peak."""
+    timestamp, close, peak = F.col("timestamp"), F.col("close"), F.col("peak_close")
+    peak_today = F.max(close).over(so_far(Window.partitionBy(*_SERIES_DAY).orderBy(timestamp)))
+    trough = F.struct(timestamp.alias("trough_ms"), close.alias("trough_close"), peak)
+    return (
+        candles.join(materialize(days.where("is_suspect"), "deep-days"), _SERIES_DAY)
+        .withColumn("peak_close", F.greatest("earlier_peak", peak_today))
+        .where(close < peak)
+        .groupBy(*SERIES)
+        .agg(F.max_by(trough, F.struct(_fall(peak, close), -timestamp)).alias("trough"))
+        .select(*SERIES, "trough.*")
     )
 
 
 def deepest_drawdown(minutes: DataFrame) -> DataFrame:
     """Each series' largest fall from its highest close so far, with peak, trough and recovery.
 
-    A series whose close never falls has a drawdown of 0 and nulls elsewhere.
+    A series whose close never falls has a drawdown of 0 and nulls elsewhere. Daily extremes tell
+    on which few days the trough, the peak and the recovery can lie, and only those are searched.
     """
-    series_day = ["midnight", *SERIES]
-    timestamp, close = F.col("timestamp"), F.col("close")
+    timestamp, midnight, peak = F.col("timestamp"), F.col("midnight"), F.col("peak_close")
+    trough = [*SERIES, "peak_close", "trough_ms", "trough_close"]
     candles = minutes.withColumn("midnight", floor_ms(timestamp, DAY_MS))
-    suspects = materialize(_days_with_deep_falls(candles), "deep-days")
-    peak_today = F.max(close).over(so_far(Window.partitionBy(*series_day).orderBy(timestamp)))
-    trough = F.struct(
-        (-_fall(F.col("peak_close"), close)).alias("change"),
-        timestamp.alias("trough_ms"),
-        close.alias("trough_close"),
-        "peak_close",
+    days = materialize(_daily_extremes(candles), "daily-extremes")
+
+    # The peak's day, the trough's day, and the first day after that to reach the peak again.
+    later_day = F.min(F.when(midnight > F.col("trough_ms"), midnight))
+    key_days = F.array_distinct(F.array(F.min(midnight), floor_ms("trough_ms", DAY_MS), later_day))
+    searches = (
+        days.join(_troughs(candles, days), SERIES)
+        .where(F.col("highest") >= peak)
+        .groupBy(*trough)
+        .agg(key_days.alias("key_days"))
+        .select(*trough, F.explode("key_days").alias("midnight"))
     )
-    troughs = (
-        candles.join(suspects, series_day)
-        .withColumn("peak_close", F.greatest("earlier_peak", peak_today))
-        .where(close < F.col("peak_close"))
-        .groupBy(*SERIES)
-        .agg(F.min(trough).alias("trough"))
-    )
-    troughs = materialize(troughs.select(*SERIES, "trough.*"), "troughs")
-
-    at_peak = close >= F.col("peak_close")
-    after_trough = timestamp > F.col("trough_ms")
-    return (
-        candles.join(troughs, SERIES, "left")
-        .groupBy(*SERIES)
+    dated = (
+        candles.join(materialize(searches, "drawdown-days"), _SERIES_DAY)
+        .where(F.col("close") >= peak)
+        .groupBy(*trough)
         .agg(
-            F.zeroifnull(-F.max("change")).alias("max_drawdown"),
-            F.min(F.when(at_peak, timestamp)).alias("peak_ms"),
-            *[F.max(name).alias(name) for name in ["peak_close", "trough_ms", "trough_close"]],
-            F.min(F.when(at_peak & after_trough, timestamp)).alias("recovery_ms"),
+            F.min(timestamp).alias("peak_ms"),
+            F.min(F.when(timestamp > F.col("trough_ms"), timestamp)).alias("recovery_ms"),
         )
     )
+    depth = F.zeroifnull(_fall(peak, F.col("trough_close"))).alias("max_drawdown")
+    return (
+        days.select(*SERIES)
+        .distinct()
+        .join(dated, SERIES, "left")
+        .select(*SERIES, depth, "peak_ms", "peak_close", "trough_ms", "trough_close", "recovery_ms")
+    )

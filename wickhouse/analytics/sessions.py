@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickhouse.functions.arithmetic import any_of, sorted_median
+from wickhouse.functions.arithmetic import any_of
+from wickhouse.functions.arrays import sorted_median
 from wickhouse.functions.epochs import utc_date, utc_hour
 from wickhouse.functions.sessions import ZONE_HOURS, in_zone, trading_session
 from wickhouse.operators.bars import ohlcv, with_returns

@@ -124,7 +124,8 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 
 def run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Take landed responses through every layer to the gold views."""
-    return end_to_end.run_warehouse(_read(spark, args, schemas.PAYLOAD), _warehouse(spark, args))
+    payloads = _read(spark, args, schemas.PAYLOAD)
+    return end_to_end.run_warehouse(payloads, _warehouse(spark, args), args.incremental)
 
 
 def import_archive(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -224,7 +225,9 @@ def build_parser() -> ArgumentParser:
     add(refresh_rollups, "warehouse")
     add(patch_gold, "warehouse", "result")
     add(publish, "warehouse")
-    add(run, "warehouse", "input", "result")
+    add(run, "warehouse", "input", "result").add_argument(
+        "--incremental", action="store_true", help="read only the days that the responses mention"
+    )
     add(compact, "warehouse", "since", "result")
     add(extract, "warehouse", "target")
     add(stream_bronze, "warehouse", "input", "stream")

@@ -45,11 +45,3 @@ def relative_change(value: ColumnOrName, previous: ColumnOrName) -> Column:
     """``(value - previous) / previous`` as a fraction; null if ``previous`` is null or zero."""
     previous = as_column(previous)
     return F.try_divide(as_column(value) - previous, previous)
-
-
-def sorted_median(values: ColumnOrName) -> Column:
-    """Median of a sorted, non-empty array: the mean of the middle two for an even length."""
-    length = F.size(values)
-    lower = F.get(values, F.shiftright(length - 1, 1))
-    upper = F.get(values, F.shiftright(length, 1))
-    return (lower + upper) / 2

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickhouse.functions.arithmetic import sorted_median
+from wickhouse.functions.arrays import sorted_median
 from wickhouse.functions.epochs import utc_date
 from wickhouse.models.linear import LinearModel, Scaling, linear_score, save_model
 from wickhouse.operators.bars import along_series

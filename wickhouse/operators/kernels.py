@@ -1,6 +1,6 @@
 """Running a NumPy function on each group, for recurrences that SQL windows cannot express.
 
-Callers reduce their data in the JVM first, so a group is a series' bars and never its minutes.
+Callers reduce their data in the JVM first, typically to the hourly bars of a series.
 """
 
 from collections.abc import Callable, Mapping, Sequence

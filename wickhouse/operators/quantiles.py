@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wickhouse.functions.arithmetic import ColumnOrName, whole_div
+from wickhouse.functions.arrays import count_leading
 
 # An approximate quantile is off by at most one in this many positions of its group.
 _RANK_ACCURACY = 4_000
@@ -53,11 +54,12 @@ def median_of_chunks(chunks: DataFrame, keys: Sequence[str], stride: int = 64) -
     brought together: about ``stride`` per chunk. ``chunks`` is read twice.
     """
     floor, ceiling = F.col("floor"), F.col("ceiling")
-    narrowed = chunks.join(_bracket_middle(chunks, keys, stride), list(keys)).withColumns(
-        {
-            "below": F.size(F.filter("values", lambda value: value <= floor)),
-            "inside": F.filter("values", lambda value: (value > floor) & (value < ceiling)),
-        }
+    under_ceiling = count_leading("values", lambda value: value < ceiling)
+    width = F.greatest(under_ceiling - F.col("below"), F.lit(0))
+    narrowed = (
+        chunks.join(_bracket_middle(chunks, keys, stride), list(keys))
+        .withColumn("below", count_leading("values", lambda value: value <= floor))
+        .withColumn("inside", F.slice("values", F.col("below") + 1, width))
     )
     groups = narrowed.groupBy(*keys, "lower_rank", "upper_rank", "floor", "ceiling").agg(
         F.sum("below").alias("below"),

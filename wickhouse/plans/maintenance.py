@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wickhouse.functions.epochs import MINUTE_MS, epoch_ms, epoch_to_utc, floor_ms
 from wickhouse.functions.validation import is_minute
+from wickhouse.operators.candles import require_fields
 from wickhouse.schemas import CANDLE, SERIES
 from wickhouse.storage.files import save_table
 from wickhouse.storage.scratch import materialize
@@ -44,7 +45,7 @@ def compact(target: Table, candles: DataFrame | None = None) -> DataFrame:
         return set(manifest.select("day", "row_count", "checksum").collect())
 
     target.recover()
-    candles = target.read() if candles is None else candles
+    candles = target.read() if candles is None else require_fields(candles)
     expected = fingerprints(daily_manifest(candles))
     target = target.within(row.day for row in expected)
     target.rewrite(candles)

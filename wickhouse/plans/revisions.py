@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wickhouse.functions.arrays import count_leading
 from wickhouse.functions.validation import has_valid_numbers, is_complete
 from wickhouse.operators.timeblocks import before
 from wickhouse.schemas import CANDLE, CANDLE_KEY, NUMBERS
@@ -46,17 +47,6 @@ def _hot_key_cuts(feed: DataFrame, hot_key_deliveries: int) -> DataFrame | None:
     return materialize(sample.join(hot, CANDLE_KEY).groupBy(*CANDLE_KEY).agg(cuts), "hot-keys")
 
 
-def _slice_number() -> Column:
-    """How many of the key's ``cuts`` the arrival id has reached, found by binary search."""
-
-    def advance(passed: Column, step: Column) -> Column:
-        reached = F.get("cuts", passed + step - 1) <= F.col("arrival_id")
-        return F.when(reached, passed + step).otherwise(passed)
-
-    steps = [_SLICES >> shift for shift in range(1, _SLICES.bit_length())]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
-
-
 def _stitch(versions: DataFrame) -> DataFrame:
     """Join the versions of a key's slices into one history, using a summary row per slice."""
     numbers = F.struct(NUMBERS)
@@ -103,8 +93,9 @@ def revision_history(feed: DataFrame, hot_key_deliveries: int = HOT_KEY_DELIVERI
     if hot_keys is None:
         versions = _versions(deliveries, CANDLE_KEY)
     else:
+        cuts_passed = count_leading("cuts", lambda cut: cut <= F.col("arrival_id"))
         hot = deliveries.join(hot_keys, CANDLE_KEY)
-        sliced = hot.withColumn("slice", _slice_number()).drop("cuts").distinct()
+        sliced = hot.withColumn("slice", cuts_passed).drop("cuts").distinct()
         ordinary = _versions(deliveries.join(hot_keys, CANDLE_KEY, "left_anti"), CANDLE_KEY)
         pieces = materialize(_versions(sliced, _SLICE_KEY), "hot-versions")
         versions = ordinary.unionByName(_stitch(pieces))

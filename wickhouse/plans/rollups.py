@@ -17,7 +17,8 @@ from wickhouse.schemas import BAR_KEY, GOLD_BAR
 from wickhouse.storage.scratch import materialize
 from wickhouse.storage.table import Table
 
-_FINEST = "1h"
+# Each timeframe and those that are merged from it. A week can straddle months, so it feeds none.
+_CASCADE = {"1h": ["4h", "1d"], "1d": ["1w", "1mth"]}
 
 
 def silver_bars(fact: DataFrame, dim_time: DataFrame, timeframe: str) -> DataFrame:
@@ -25,19 +26,25 @@ def silver_bars(fact: DataFrame, dim_time: DataFrame, timeframe: str) -> DataFra
     return roll_up(enrich(fact.where(is_minute()), dim_time), timeframe)
 
 
+def _rebuild_coarser(tables: Mapping[str, Table]) -> None:
+    for source, targets in _CASCADE.items():
+        bars = tables[source].read()
+        rebuilds = [partial(tables[tf].overwrite, coarsen(bars, tf)) for tf in targets]
+        run_together(bars.sparkSession, *rebuilds)
+
+
 def rebuild_bars(fact: DataFrame, dim_time: DataFrame, tables: Mapping[str, Table]) -> None:
-    """Replace the bar table of every timeframe.
+    """Replace the bar table of every timeframe. Only the hourly one is built from candles."""
+    tables["1h"].recover()
+    tables["1h"].overwrite(silver_bars(fact, dim_time, "1h"))
+    _rebuild_coarser(tables)
 
-    Only the hourly table is built from candles; the coarser ones are merged from it.
-    """
-    tables[_FINEST].overwrite(silver_bars(fact, dim_time, _FINEST))
-    hourly = tables[_FINEST].read()
-    rebuilds = [
-        partial(table.overwrite, coarsen(hourly, timeframe))
-        for timeframe, table in tables.items()
-        if timeframe != _FINEST
-    ]
-    run_together(fact.sparkSession, *rebuilds)
+
+def update_bars(fact_days: DataFrame, dim_time: DataFrame, tables: Mapping[str, Table]) -> None:
+    """Bring every bar table up to date from some whole days of the fact table alone."""
+    tables["1h"].recover()
+    tables["1h"].upsert(materialize(silver_bars(fact_days, dim_time, "1h"), "hourly-bars"))
+    _rebuild_coarser(tables)
 
 
 def stack_timeframes(bars: Mapping[str, DataFrame]) -> DataFrame:

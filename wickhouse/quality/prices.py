@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickhouse.functions.arithmetic import relative_change, sorted_median
+from wickhouse.functions.arithmetic import relative_change
+from wickhouse.functions.arrays import sorted_median
 from wickhouse.functions.epochs import HOUR_MS, MINUTE_MS
 from wickhouse.operators.timeblocks import find_runs, in_blocks
 from wickhouse.schemas import SERIES

@@ -19,7 +19,6 @@ from wickhouse.storage import files
 
 LOAD_ID = "load_id"
 
-_REWRITES_FOLDER = "_rewrites"
 _APPLIED_MARKER = "_APPLIED"
 
 
@@ -133,7 +132,7 @@ class Table:
         if not self._own_folders():
             self.overwrite(rows)
             return
-        staging = files.join_path(self.path, _REWRITES_FOLDER, str(time.time_ns()))
+        staging = files.join_path(self._staging_folder(), str(time.time_ns()))
         files.save_table(rows, staging)
         self._swap_in(staging)
         file_system, location = files.hadoop_path(self.spark, staging)
@@ -151,7 +150,7 @@ class Table:
 
     def recover(self) -> None:
         """Finish an interrupted :meth:`rewrite`. Writers call this before they read the table."""
-        folder = files.join_path(self.path, _REWRITES_FOLDER)
+        folder = self._staging_folder()
         for name in sorted(files.visible_names(self.spark, folder)):
             staging = files.join_path(folder, name)
             applied = files.exists(self.spark, files.join_path(staging, _APPLIED_MARKER))
@@ -166,6 +165,11 @@ class Table:
         labelled = rows.withColumn(partitioning.name, partitioning.value())
         return labelled.hint("rebalance", partitioning.name).drop(partitioning.name)
 
+    def _staging_folder(self) -> str:
+        """Beside the table and not inside it, where an overwrite would take it along."""
+        parent, separator, name = self.path.rstrip("/").rpartition("/")
+        return f"{parent}{separator}_{name}_rewrites"
+
     def _swap_in(self, staging: str) -> None:
         self.overwrite(self.spark.read.schema(self.spec.schema).parquet(staging))
         files.touch(self.spark, files.join_path(staging, _APPLIED_MARKER))
