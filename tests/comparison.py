@@ -1,6 +1,7 @@
 """Comparing results as multisets of rows, with a tolerance for floating point."""
 
 import math
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -13,7 +14,9 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over the tables of a dataset folder."""
     with duckdb.connect() as connection:
         for name in DATASET_TABLES:
-            connection.read_parquet(table_path(data_dir, name)).create_view(name)
+            path = Path(table_path(data_dir, name))
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(name)
         return pa.table(connection.sql(statement))
 
 

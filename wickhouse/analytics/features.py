@@ -64,24 +64,26 @@ def trailing_day(minutes: DataFrame) -> DataFrame:
     is_today = F.col("is_today")
     seen_at = F.when(is_today, F.col("timestamp")).otherwise(F.col("timestamp") + DAY_MS)
     block_ms = _DAYS_PER_BLOCK * DAY_MS
-    # Each candle serves its own day and the next. It is doubled after the shuffle, not before.
+    # Each candle serves its own day, and again 24 hours later. It is doubled after the shuffle.
     both_days = (
         in_blocks(minutes.select(*SERIES, "timestamp", *NUMBERS), block_ms, back_ms=DAY_MS)
         .repartition("block", *SERIES)
         .withColumn("is_today", F.explode(F.lit([True, False])))
-        .withColumns({"seen_at": seen_at, "midnight": floor_ms(seen_at, DAY_MS)})
-        .where(floor_ms("seen_at", block_ms) == F.col("block"))
+        .withColumn("timestamp", seen_at)
+        .withColumn("midnight", floor_ms("timestamp", DAY_MS))
+        .where(floor_ms("timestamp", block_ms) == F.col("block"))
     )
     day = Window.partitionBy("midnight", *SERIES, "block")
     # Today's row comes first on a tie, which leaves out the candle exactly 24 hours before it.
-    backwards = so_far(day.orderBy(F.desc("seen_at"), F.desc("is_today")))
+    backwards = so_far(day.orderBy(F.desc("timestamp"), F.desc("is_today")))
     forwards = so_far(day.orderBy("timestamp"))
-    old_open = F.last(F.when(~is_today, F.col("open")), ignorenulls=True).over(backwards)
+    old, new = _totals("old", ~is_today, backwards), _totals("new", F.lit(True), forwards)
+    old["old_open"] = F.last(F.when(~is_today, F.col("open")), ignorenulls=True).over(backwards)
+    new["new_open"] = F.min_by("open", "timestamp").over(forwards)
     return (
-        both_days.withColumns({"old_open": old_open, **_totals("old", ~is_today, backwards)})
+        both_days.withColumns(old)
         .where(is_today)
-        .withColumn("new_open", F.first("open").over(forwards))
-        .withColumns(_totals("new", F.lit(True), forwards))
+        .withColumns(new)
         .select(
             *SERIES,
             "timestamp",

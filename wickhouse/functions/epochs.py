@@ -4,6 +4,8 @@ Spark's ``hour`` and ``date_trunc`` follow the session time zone. These expressi
 milliseconds instead, so a job gives the same result on every cluster.
 """
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -97,6 +99,9 @@ def timeframe_start(ms: ColumnOrName, timeframe: str) -> Column:
 
 def local_ms(ms: ColumnOrName, zone: str) -> Column:
     """What a clock in ``zone`` shows at an instant, in milliseconds since its 1970-01-01 00:00."""
+    if zone.startswith(("+", "-")):
+        offset = datetime.strptime(zone, "%z").utcoffset()
+        return as_column(ms) + offset // timedelta(milliseconds=1)
     return F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(ms), zone))
 
 

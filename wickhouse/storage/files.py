@@ -30,6 +30,12 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents unless they exist."""
+    file_system, location = hadoop_path(spark, path)
+    file_system.mkdirs(location)
+
+
 def visible_names(spark: SparkSession, path: str) -> list[str]:
     """Names in a folder that Spark would read as data; none if the folder is absent."""
     file_system, location = hadoop_path(spark, path)
