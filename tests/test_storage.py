@@ -7,9 +7,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.builders import DAY, HOUR, MINUTE, T0, candle, frame
+from tests.builders import DAY, HOUR, MINUTE, T0, candle, frame, land
 from tests.comparison import assert_same_rows
-from wickhouse.schemas import LONG, STRING, schema_of
+from wickhouse.schemas import CANDLE, LONG, STRING, schema_of
 from wickhouse.storage import footprint
 from wickhouse.storage.files import save_table
 from wickhouse.storage.scratch import SCRATCH_SETTING, materialize, scratch_root
@@ -36,6 +36,16 @@ def test_insert_new_keeps_stored_rows_and_returns_only_the_added_ones(spark, war
     assert closes(warehouse.bronze) == [(T0, 1), (T0 + MINUTE, 3)]
 
 
+def test_an_append_does_not_adopt_the_leftovers_of_a_killed_one(spark, warehouse, tmp_path):
+    # What a write leaves behind when its process dies after a task but before the job's commit.
+    finished_task = tmp_path / "_temporary" / "0" / "task_1_0001_m_000000"
+    finished_task.mkdir(parents=True)
+    land(finished_task / "day=2024-01-01", [candle(T0)], CANDLE)
+    bronze = replace(warehouse.bronze, path=str(tmp_path))
+    bronze.insert_new(frame(spark, [candle(T0)]))
+    assert closes(bronze) == [(T0, 100)]
+
+
 def test_rows_are_filed_by_utc_day_whatever_their_timestamp(spark, warehouse):
     stamps = [-1, T0 - 1, T0, (T0 + DAY) // 1000, -(2**63), 2**63 - 1]
     warehouse.bronze.append(frame(spark, map(candle, stamps)))

@@ -6,6 +6,7 @@ one writer per table at a time.
 
 from __future__ import annotations
 
+import secrets
 import time
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
@@ -195,6 +196,8 @@ class Table:
         if mode == "overwrite":
             rows = rows.sortWithinPartitions(*partition_by, *self.spec.key)
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        # Spark's writes share one attempt folder, so a commit would take in a killed write's files.
+        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.partitionBy(*partition_by).parquet(self.path)
         if self.name and self.spark.catalog.tableExists(self.name):
             if partition_by:
