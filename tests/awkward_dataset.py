@@ -175,8 +175,8 @@ def _payloads(rng: random.Random, clean: list[dict]) -> list[dict]:
     bodies = [None, "", " ", "null", "[]", "[[]]", "[1]", "{}", "<html>busy</html>", f"[{entry}"]
     bodies += [f"[{entry}] x", f"[{entry}]]", f"[{entry},null]", f"[{entry},7]", f" [\n{entry}\n] "]
     bodies += [f"[{entry}]".replace('"', "'"), f'[[{NEW_YEAR},"2"]]', '{"code":"200000"}']
-    for code in (200000, 5):
-        bodies += [f'{{"code":"{code}","data":{data}}}' for data in ("[]", "{}")]
+    for code in ('"200000"', '"5"', "200000", "null", "NaN", '{"a":1,"a":2}'):
+        bodies += [f'{{"code":{code},"data":{data}}}' for data in ("[]", "{}")]
     for seconds in (NEW_YEAR // 1000, 2**62):
         bodies.append(f'{{"data":[["{seconds}","2","2","3","1","5"]],"code":"200000"}}')
     bodies += [f'[[{NEW_YEAR + i * MINUTE},{f},"3","1","2","5"]]' for i, f in enumerate(fields)]

@@ -3,16 +3,17 @@
 from datetime import date
 
 import numpy as np
-import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
 
 from tests.brute_force import bars, clean_minutes, to_pandas
 from tests.builders import DAY, HOUR, MINUTE, T0, candle, frame, ms
 from tests.comparison import assert_same_rows
+from wickhouse.functions.validation import is_minute
 from wickhouse.models import anomalies, direction, factors, queries, range_forecast, regimes
 from wickhouse.models.linear import load_model
-from wickhouse.schemas import DOUBLE, PRICES, SERIES, schema_of
+from wickhouse.quality.queries import price_spikes
+from wickhouse.schemas import DOUBLE, MINUTE_KEY, PRICES, SERIES, schema_of
 from wickhouse.sources.datasets import read_clean_minutes, read_table
 
 HOLDOUT_MS = ms(queries.HOLDOUT_FROM.isoformat())
@@ -249,7 +250,21 @@ def test_anomaly_scores_find_planted_faults_in_unseen_candles(spark, tmp_path):
 
 
 def test_every_candle_gets_one_anomaly_score(spark, data_dir):
-    scores: pd.DataFrame = to_pandas(queries.candle_anomaly_scores(spark, data_dir), "score")
+    scores = to_pandas(queries.candle_anomaly_scores(spark, data_dir), "score")
     assert len(scores) == read_table(spark, data_dir, "raw_ohlc").count()
     assert scores.score.between(0, 1).all() and scores.reason.notna().all()
     assert 0 < scores.is_anomaly.mean() < 0.05
+
+
+def assert_all_flagged(spark, data_dir, minutes):
+    scores = queries.candle_anomaly_scores(spark, data_dir).where(is_minute())
+    assert {row.is_anomaly for row in scores.join(minutes, MINUTE_KEY).collect()} == {True}
+
+
+def test_anomaly_scores_flag_every_spike_of_the_sample(spark, larger_sample_dir):
+    assert_all_flagged(spark, larger_sample_dir, price_spikes(spark, larger_sample_dir))
+
+
+def test_anomaly_scores_flag_bad_prints_that_they_were_trained_on(spark, awkward_dir):
+    planted = read_clean_minutes(spark, awkward_dir).where("abs(close / open - 1) > 0.1")
+    assert_all_flagged(spark, awkward_dir, planted)

@@ -18,7 +18,7 @@ THIRD = ExchangeAdapter(
     fields=("volume", "low", "high", "open", "close", "timestamp"),
     time_unit_ms=1000,
     api_interval="60",
-    envelope=Envelope(status_field="status", success="ok", data_field="rows"),
+    envelope=Envelope(status_field="status", success=0, data_field="rows"),
     quote_separator="_",
     resume_offset_ms=MINUTE,
     page_limit=300,
@@ -29,7 +29,7 @@ def test_each_adapter_reads_its_own_field_order(spark):
     bodies = {
         "binance": '[[1704067200000,"100","110","95","105","1","extra"]]',
         "kucoin": '{"code":"200000","data":[["1704067200","100","105","110","95","1","extra"]]}',
-        "third": '{"rows":[[1,95,1.1e2,100,105,1704067200]],"status":"ok"}',
+        "third": '{"rows":[[1,95,1.1e2,100,105,1704067200]],"status":0}',
     }
     rows = [payload(i, body, exchange) for i, (exchange, body) in enumerate(bodies.items())]
     decoded = decode_payloads(frame(spark, rows, PAYLOAD), [*ADAPTERS, THIRD])
@@ -58,12 +58,14 @@ def test_each_fault_gets_its_reason_and_keeps_its_text(spark):
         payload(3, "[]", "other"),
         payload(4, "[]"),
         payload(5, [], "kucoin"),
+        payload(6, '{"code":200000,"data":[]}', "kucoin"),
     ]
     expected = [(0, pos, why, why and text) for pos, (text, why) in enumerate(entries.items())]
     expected += [
         (1, -1, "bad_payload", "{oops"),
         (2, -1, "bad_payload", '{"code":"400100"}'),
         (3, -1, "unknown_exchange", "[]"),
+        (6, -1, "bad_payload", '{"code":200000,"data":[]}'),
     ]
     screened = screen_payloads(frame(spark, rows + rows, PAYLOAD))
     assert_same_rows(screened.select("batch_id", "pos", "reason", "text"), expected)

@@ -3,7 +3,7 @@ WITH parsed AS (
     SELECT *, try_cast(body AS JSON) AS document FROM (SELECT DISTINCT * FROM payloads)
 ), unwrapped AS (
     SELECT *, CASE WHEN exchange = 'binance' THEN document
-                   WHEN exchange = 'kucoin' AND (document ->> '$.code') = '200000'
+                   WHEN exchange = 'kucoin' AND (document -> '$.code')::VARCHAR = '"200000"'
                    THEN document -> '$.data' END AS list
     FROM parsed
 )

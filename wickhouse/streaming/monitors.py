@@ -10,6 +10,7 @@ from wickhouse.operators.bars import along_series
 from wickhouse.operators.deduplication import first_deliveries
 from wickhouse.operators.presence import find_gaps, hourly_presence
 from wickhouse.operators.timeblocks import before, so_far
+from wickhouse.plans.inserts import insert_candles
 from wickhouse.schemas import DOUBLE, LONG, MINUTE_KEY, SERIES, SERIES_LABELS, STRING, schema_of
 from wickhouse.storage.files import join_path
 from wickhouse.storage.scratch import staged
@@ -198,4 +199,4 @@ class ExchangeSpread(LiveTable):
             .where("is_new_match")
             .withColumn("spread", relative_change("kucoin_close", "binance_close"))
         )
-        self.sink.insert_new(matches.select(*MATCH.names))
+        insert_candles(matches.select(*MATCH.names), self.sink, source=quotes)
