@@ -39,6 +39,20 @@ def test_the_stages_one_by_one_with_a_table_kept_elsewhere(run, spark, tmp_path)
         assert spark.read.parquet(str(tmp_path / folder)).count() == 2
 
 
+def test_existing_unpartitioned_tables_are_loaded_as_they_are(run, spark, tmp_path):
+    tables = {"warehouse": "warehouse", "bronze": "old-bronze", "fact": "old-fact"}
+    land(tmp_path / "old-bronze", [candle(T0, 1), candle(T0 + MINUTE, 2)], CANDLE)
+    land(tmp_path / "old-fact", [candle(T0 + MINUTE, 2)], CANDLE)
+    land(tmp_path / "landing", [payload(1, [candle(T0, 9), candle(T0 + DAY, 3)])], PAYLOAD)
+    run("ingest", input="landing", **tables)
+    run("load-fact", **tables)
+    for folder in ("old-bronze", "old-fact"):
+        closes = spark.read.parquet(str(tmp_path / folder)).select("close")
+        assert_same_rows(closes, [(1,), (2,), (3,)])
+    with pytest.raises(ValueError, match="not laid out by day"):
+        run("compact", **tables)
+
+
 def test_a_key_merge_can_be_limited_to_recent_days(run, spark, tmp_path):
     land(tmp_path / "archive", [candle(T0 + day * DAY) for day in range(3)], CANDLE)
     run("import-archive", input="archive", warehouse="warehouse")

@@ -13,7 +13,6 @@ from wickhouse.schemas import CANDLE, LONG, STRING, schema_of
 from wickhouse.storage import footprint
 from wickhouse.storage.files import save_table
 from wickhouse.storage.scratch import SCRATCH_SETTING, materialize, scratch_root
-from wickhouse.storage.specs import UNPARTITIONED_CANDLES
 from wickhouse.storage.table import Table
 from wickhouse.streaming.sink import UpsertSink
 
@@ -66,7 +65,7 @@ def test_upsert_rewrites_only_the_days_it_touches(spark, warehouse):
 
 
 def test_upsert_into_an_unpartitioned_table_keeps_its_other_rows(spark, warehouse):
-    table = replace(warehouse.bronze, spec=UNPARTITIONED_CANDLES)
+    table = replace(warehouse.bronze, spec=replace(warehouse.bronze.spec, partitioning=None))
     table.append(frame(spark, [candle(T0, 1), candle(T0 + DAY, 2)]))
     table.upsert(frame(spark, [candle(T0, 9)]))
     assert closes(table) == [(T0, 9), (T0 + DAY, 2)]

@@ -39,7 +39,7 @@ Command = Callable[[SparkSession, Namespace], DataFrame | None]
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     warehouse = Warehouse.at(spark, args.warehouse, args.prefix)
     moved = {
-        name: replace(getattr(warehouse, name), path=path)
+        name: getattr(warehouse, name).moved_to(path)
         for name in _MOVABLE_TABLES
         if (path := getattr(args, name))
     }

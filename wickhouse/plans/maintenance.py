@@ -44,6 +44,8 @@ def compact(target: Table, candles: DataFrame | None = None) -> DataFrame:
     def fingerprints(manifest: DataFrame) -> set:
         return set(manifest.select("day", "row_count", "checksum").collect())
 
+    if target.spec.partitioning != BY_CANDLE_DAY:
+        raise ValueError(f"{target.path} is not laid out by day; import it into a table that is")
     target.recover()
     candles = target.read() if candles is None else require_fields(candles)
     expected = fingerprints(daily_manifest(candles))

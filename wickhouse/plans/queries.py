@@ -242,8 +242,7 @@ def incremental_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_gold_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the layers over the dataset's silver tables and return the rows of the gold views."""
     warehouse = empty_warehouse(spark)
-    fact_path = table_path(data_dir, "fact_candles")
-    fact = replace(warehouse.fact, path=fact_path, spec=specs.UNPARTITIONED_CANDLES)
+    fact = warehouse.fact.moved_to(table_path(data_dir, "fact_candles"))
     warehouse = replace(warehouse, fact=fact)
     warehouse.dim_time.append(dataset_dimension(spark, data_dir))
     rollups.rebuild_bars(warehouse.fact.read(), warehouse.dim_time.read(), warehouse.bars)

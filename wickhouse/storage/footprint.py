@@ -14,7 +14,7 @@ MAX_BROADCAST_CELLS = 2_000_000
 
 
 class Footprint:
-    """The part of a partitioned table that some candles touch.
+    """The part of a table that some candles touch.
 
     A cell is ``span_ms`` of time for one value of the ``by`` columns. The candles need not have
     been validated: only their labels and timestamps are read.
@@ -27,7 +27,8 @@ class Footprint:
         self, table: Table, candles: DataFrame, by: Sequence[str] = SERIES, span_ms: int = HOUR_MS
     ):
         self._cell = F.xxhash64(*by, F.try_subtract("timestamp", F.pmod("timestamp", span_ms)))
-        partition = table.spec.partitioning.value().alias("partition")
+        partitioning = table.spec.partitioning
+        partition = (partitioning.value() if partitioning else F.lit(None)).alias("partition")
         self._cells = candles.select(partition, self._cell.alias("cell")).distinct()
         cells_per_partition = dict(self._cells.groupBy("partition").count().collect())
         self._size = sum(cells_per_partition.values())

@@ -30,7 +30,6 @@ BY_ARRIVAL_MONTH = Partitioning("month", lambda: _folder_month(F.col("received_m
 BY_BAR_MONTH = Partitioning("month", lambda: _folder_month(F.unix_millis("tf_time")))
 
 CANDLES = TableSpec(schemas.CANDLE, CANDLE_KEY, BY_CANDLE_DAY)
-UNPARTITIONED_CANDLES = TableSpec(schemas.CANDLE, CANDLE_KEY)
 CANDLE_REJECTS = TableSpec(schemas.CANDLE_REJECT, CANDLE_KEY, BY_CANDLE_MONTH)
 PAYLOAD_REJECTS = TableSpec(schemas.PAYLOAD_REJECT, ["batch_id", "pos"], BY_ARRIVAL_MONTH)
 FAILED_BATCHES = TableSpec(

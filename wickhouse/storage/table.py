@@ -66,15 +66,23 @@ class Table:
         """Whether the table has neither history nor files, found without a Spark job."""
         return self.history is None and not files.visible_names(self.spark, self.path)
 
+    def moved_to(self, path: str) -> Table:
+        """The same table at another location. If plain files lie there, it stays unpartitioned."""
+        is_flat = any("=" not in name for name in files.visible_names(self.spark, path))
+        spec = replace(self.spec, partitioning=None) if is_flat else self.spec
+        return replace(self, path=path, spec=spec)
+
     def partitions(self) -> list[date]:
         """The dates for which the table has a folder of its own, oldest first."""
+        if self.spec.partitioning is None:
+            return []
         prefix = f"{self.spec.partitioning.name}="
         names = files.visible_names(self.spark, self.path)
         return sorted(date.fromisoformat(name.removeprefix(prefix)) for name in names)
 
     def within(self, partitions: Iterable[date]) -> Table:
-        """The same table with reads limited to some partitions. No other folder is listed."""
-        return replace(self, only=frozenset(partitions))
+        """The same table with reads and listings limited to some partitions, if it has any."""
+        return replace(self, only=frozenset(partitions)) if self.spec.partitioning else self
 
     def covering(self, rows: DataFrame) -> Table:
         """The same table with reads limited to the partitions that ``rows`` belong in."""
