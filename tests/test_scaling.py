@@ -14,6 +14,7 @@ from wickhouse.operators.components import connected_components
 from wickhouse.operators.quantiles import median_of_chunks
 from wickhouse.plain_sql import plain_sql
 from wickhouse.plans.revisions import revision_history
+from wickhouse.quality.gaps import find_outages
 from wickhouse.registry import QUERIES
 from wickhouse.schemas import DELIVERY, DOUBLE, LONG, schema_of
 from wickhouse.sources.datasets import read_clean_minutes
@@ -54,6 +55,14 @@ def test_correlation_is_null_for_returns_that_are_constant_on_the_common_days_on
     assert_same_rows(pairs, [("binance", "A", "B", 11, None)])
 
 
+def test_an_outage_opened_by_a_stray_timestamp_is_not_listed_hour_by_hour(spark):
+    in_microseconds = T0 * 1000
+    others = [candle(T0 + day * DAY, exchange="kucoin") for day in (0, 1, 400)]
+    outages = find_outages(frame(spark, [candle(T0), candle(in_microseconds), *others]))
+    expected = [("binance", 2), ("kucoin", 0), ("kucoin", 0)]
+    assert_same_rows(outages.select("exchange", "minutes_others_up"), expected)
+
+
 def test_components_of_long_chains(spark):
     nodes = random.Random(2).sample(range(200), 200)
     chains = [nodes[:150], nodes[150:]]

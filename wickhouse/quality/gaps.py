@@ -22,6 +22,8 @@ from wickhouse.operators.presence import find_gaps, hourly_presence, present_bet
 from wickhouse.schemas import LONG, SERIES, schema_of
 from wickhouse.storage.scratch import materialize
 
+_OUTAGE_BLOCK_MS = 1_024 * HOUR_MS
+
 _REQUEST = schema_of(request_no=LONG, start_ms=LONG, end_ms=LONG, missing=LONG)
 
 
@@ -102,11 +104,18 @@ def find_outages(candles: DataFrame, min_minutes: int = 15) -> DataFrame:
     presence = materialize(hourly_presence(present_minutes(candles), ["exchange"]), "uptime")
     # The exchange itself is down throughout, so any exchange that is up is another one.
     anyone_up = presence.groupBy("hour_ms").agg(F.bit_or("mask").alias("mask"))
-    start, end = F.col("gap_start"), F.col("gap_end")
+    # A stray timestamp can open a gap of centuries, so only blocks with data are cut into hours.
+    start, end, block = F.col("gap_start"), F.col("gap_end"), F.col("block")
+    busy = anyone_up.select(floor_ms("hour_ms", _OUTAGE_BLOCK_MS).alias("busy_block")).distinct()
+    first_hour = F.greatest(floor_ms(start, HOUR_MS), block)
+    hours = F.sequence(first_hour, F.least(end, block + (_OUTAGE_BLOCK_MS - 1)), F.lit(HOUR_MS))
+    blocks = F.sequence(floor_ms(start, _OUTAGE_BLOCK_MS), end, F.lit(_OUTAGE_BLOCK_MS))
     return (
         find_gaps(presence, ["exchange"])
         .where(F.col("missing") >= min_minutes)
-        .withColumn("hour_ms", F.explode(F.sequence(floor_ms(start, HOUR_MS), end, F.lit(HOUR_MS))))
+        .withColumn("block", F.explode(blocks))
+        .join(busy, block == F.col("busy_block"), "left")
+        .withColumn("hour_ms", F.explode_outer(F.when(F.isnotnull("busy_block"), hours)))
         .join(anyone_up, "hour_ms", "left")
         .groupBy(
             "exchange",
