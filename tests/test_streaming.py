@@ -122,6 +122,14 @@ def test_a_correction_lowers_its_bar_and_changes_the_next_return(spark, tmp_path
     ]
 
 
+def test_compacting_the_ledger_keeps_what_it_remembers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(live.Ledger, "COMPACT_EVERY", 2)
+    batches = [[candle(T0 + i * MINUTE, i + 1), candle(T0, 9)] for i in range(3)]
+    table = HourlyBars(spark, str(tmp_path))
+    assert states(table, ["open", "candles"], *batches) == [[(1, 1)], [(1, 2)], [(1, 3)]]
+    assert len(list(tmp_path.glob("ledger/*/*.parquet"))) == 2
+
+
 def test_an_alert_spans_the_hour_and_is_withdrawn_by_a_zero_low(spark, tmp_path):
     batches = [candle(T0 - 6 * MINUTE, 100)], [candle(T0, 102)], [candle(T0 - MINUTE, low=0.0)]
     table = MoveAlerts(spark, str(tmp_path))

@@ -52,6 +52,9 @@ class Ledger:
     value of the ``by`` columns. A cell has to hold all that one row of the live table depends on.
     """
 
+    # Each micro-batch adds small files. One in this many also merges those of the days it touches.
+    COMPACT_EVERY = 256
+
     def __init__(
         self,
         spark: SparkSession,
@@ -76,11 +79,14 @@ class Ledger:
         """
         micro_batch = F.lit(batch_id).cast("long")
         stamped = deliveries.select(*self._columns, micro_batch.alias("micro_batch"))
+        self._table.recover()
         if self._table.is_new():
             earlier = self._table.read()
             return self._table.append(stamped), earlier
         near = deliveries if near is None else near
         footprint = Footprint(self._table, near, self._by, self._span_ms)
+        if batch_id % self.COMPACT_EVERY == 0:
+            footprint.table.rewrite(footprint.table.read())
         earlier = footprint.read().where(F.col("micro_batch") < micro_batch)
         return footprint.table.append(stamped), earlier
 
@@ -88,6 +94,5 @@ class Ledger:
         self, deliveries: DataFrame, batch_id: int, pick: Pick, near: DataFrame | None = None
     ) -> DataFrame:
         """Store a micro-batch, and return what ``pick`` now keeps of each minute in its cells."""
-        is_first = self._table.is_new()
         fresh, earlier = self.record(pick(deliveries, MINUTE_KEY), batch_id, near)
-        return fresh if is_first else pick(fresh.unionByName(earlier), MINUTE_KEY)
+        return fresh if batch_id == 0 else pick(fresh.unionByName(earlier), MINUTE_KEY)
