@@ -1,9 +1,12 @@
 """Decoding responses and reading landing files. The bodies are made up, some broken on purpose."""
 
+import json
+import random
+
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.builders import MINUTE, T0, candle, frame, payload
+from tests.builders import MINUTE, T0, candle, frame, payload, response_body
 from tests.comparison import assert_same_rows
 from wickhouse.functions.validation import is_accepted, reject_reason
 from wickhouse.operators.candles import require_fields
@@ -71,6 +74,49 @@ def test_each_fault_gets_its_reason_and_keeps_its_text(spark):
     assert_same_rows(screened.select("batch_id", "pos", "reason", "text"), expected)
 
 
+def is_readable(exchange, body):
+    def refuse(constant):
+        raise ValueError(constant)
+
+    try:
+        document = json.loads(body, parse_constant=refuse)
+    except ValueError:
+        return False
+    if exchange == "kucoin":
+        succeeded = isinstance(document, dict) and document.get("code") == "200000"
+        document = succeeded and document.get("data")
+    return isinstance(document, list) and all(isinstance(entry, list) for entry in document)
+
+
+@pytest.mark.parametrize("exchange", ["binance", "kucoin"])
+def test_mutated_bodies_are_read_exactly_when_they_are_json_of_the_right_shape(spark, exchange):
+    draw, whole = random.Random(exchange), response_body(exchange, [candle(T0)])
+    scraps = [',"x":1', ',"closed":true} <html>', ',"msg":"cut"', "],[1", "", *',:"[]{} 1']
+    bodies = [whole + first + second for first in scraps for second in scraps]
+    for _ in range(600):
+        at = draw.randrange(len(whole))
+        bodies.append(whole[:at] + draw.choice(scraps) + whole[at + draw.randrange(3) :])
+    rows = [payload(n, body, exchange) for n, body in enumerate(bodies)]
+    refused = screen_payloads(frame(spark, rows, PAYLOAD)).where("reason = 'bad_payload'")
+    expected = {body for body in bodies if not is_readable(exchange, body)}
+    assert {row.text for row in refused.collect()} == expected
+
+
+def test_a_time_beyond_a_bigint_is_judged_as_the_integer_that_it_is(spark):
+    cases = [
+        ("binance", 10**30, "off_grid"),
+        ("binance", 3 * 10**50, "unclosed"),
+        ("binance", 3 * 10**30 + 20_000, "off_grid"),
+        ("binance", -(10**30) - 1, "off_grid"),
+        ("kucoin", 2**62, "off_grid"),
+        ("kucoin", 60 * (2**57 + 1), "unclosed"),
+    ]
+    offers = [(name, candle(time * (1000 if name == "kucoin" else 1))) for name, time, _ in cases]
+    rows = [payload(n, [offer], name) for n, (name, offer) in enumerate(offers)]
+    reasons = screen_payloads(frame(spark, rows, PAYLOAD)).select("batch_id", "reason")
+    assert_same_rows(reasons, [(n, case[2]) for n, case in enumerate(cases)])
+
+
 def test_requests_resume_in_each_exchanges_own_terms(spark):
     exchanges = ["binance", "kucoin", "third"]
     markets = [{"symbol": "BTCUSDT", "exchange": exchange} for exchange in [*exchanges, "other"]]

@@ -11,6 +11,22 @@ from pyspark.sql import functions as F
 
 from wickhouse.schemas import CANDLE, CANDLE_KEY, NUMBERS
 
+# Repeated ids are broadcast as their remainders by this number, which bounds them to 16 MB.
+_REPEAT_SLOTS = 2_000_003
+
+
+def drop_copies(rows: DataFrame, id_column: str) -> DataFrame:
+    """Each row once, given that rows with the same integer id are copies.
+
+    Repeats are found from the ids alone, so a row whose id is not suspected crosses no shuffle.
+    """
+    slot = F.zeroifnull(F.col(id_column) % _REPEAT_SLOTS)
+    repeated = rows.groupBy(id_column).count().where(F.col("count") > 1)
+    suspects = F.broadcast(repeated.select(slot.alias("suspect_slot")).distinct())
+    is_suspect = slot == F.col("suspect_slot")
+    copies = rows.join(suspects, is_suspect, "left_semi")
+    return rows.join(suspects, is_suspect, "left_anti").union(copies.distinct())
+
 
 def _one_delivery(
     deliveries: DataFrame, key: Sequence[str], pick: Callable[[str, str], Column]

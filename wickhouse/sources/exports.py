@@ -10,7 +10,8 @@ from wickhouse.functions.parsing import (
     parse_json_document,
     parse_number,
 )
-from wickhouse.functions.validation import is_complete
+from wickhouse.functions.validation import is_complete, is_minute, reject_reason, starts_on_minute
+from wickhouse.operators.deduplication import drop_copies
 from wickhouse.schemas import MINUTE_INTERVAL, NUMBERS, STRING, schema_of
 
 # The short name under which an export may carry each field.
@@ -31,32 +32,51 @@ INTERVAL_ALIASES = {"1min": MINUTE_INTERVAL}
 _LINE = schema_of(**dict.fromkeys([*SHORT_NAMES, *SHORT_NAMES.values()], STRING))
 
 
-def conform_exports(lines: DataFrame) -> DataFrame:
-    """One row per distinct line with the nine candle columns, null where a field is unreadable.
+def decode_exports(lines: DataFrame) -> DataFrame:
+    """Each distinct ``line`` with the nine candle columns, null where a field is unreadable.
 
-    Times become milliseconds and labels take the warehouse's spelling. ``complete`` tells whether
-    all nine could be read; only incomplete rows keep their ``line``.
+    Times become milliseconds and labels take the warehouse's spelling.
     """
     record = F.col("record")
     texts = [
         F.coalesce(record[name], record[short]).alias(name) for name, short in SHORT_NAMES.items()
     ]
     return (
-        lines.dropDuplicates(["line_id"])
+        drop_copies(lines, "line_id")
         .withColumn("record", parse_json_document("line", _LINE))
         .select("line_id", "exchange", "line", *texts)
         .withColumn("timestamp", parse_integer("timestamp"))
-        .withColumns({name: parse_number(name) for name in NUMBERS})
         .replace(INTERVAL_ALIASES, subset=["interval"])
         .select(
             "line_id",
             epoch_ms().alias("timestamp"),
-            *[finite_or_null(name).alias(name) for name in NUMBERS],
+            *[parse_number(name).alias(name) for name in NUMBERS],
             F.replace("symbol", F.lit("-"), F.lit("")).alias("symbol"),
             "interval",
             "exchange",
             "line",
         )
+    )
+
+
+def conform_exports(lines: DataFrame) -> DataFrame:
+    """The rows of :func:`decode_exports`, with null also for numbers that are not finite.
+
+    ``complete`` tells whether all nine columns are there; only incomplete rows keep their ``line``.
+    """
+    return (
+        decode_exports(lines)
+        .withColumns({name: finite_or_null(name) for name in NUMBERS})
         .withColumn("complete", is_complete())
         .withColumn("line", F.when(~F.col("complete"), F.col("line")))
     )
+
+
+def screen_exports(lines: DataFrame) -> DataFrame:
+    """The rows of :func:`decode_exports` with the ``reason`` to reject each, or null.
+
+    Only rejected rows keep their ``line``.
+    """
+    reason = F.coalesce(reject_reason(), F.when(is_minute() & ~starts_on_minute(), "off_grid"))
+    judged = decode_exports(lines).withColumn("reason", reason)
+    return judged.withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
