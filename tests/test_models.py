@@ -3,6 +3,7 @@
 from datetime import date
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
 
@@ -183,6 +184,29 @@ def test_factors_are_the_leading_singular_vectors(spark, data_dir, tmp_path):
     assert_allclose(stored.value, vectors.ravel(), atol=1e-10)
 
 
+def test_factors_of_twenty_years_of_days(spark):
+    random = np.random.default_rng(1)
+    matrix = random.normal(size=(70, 3)) @ random.normal(size=(3, 7300))
+    matrix += random.normal(size=matrix.shape)
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    rows = spark.createDataFrame(pa.table({"weights": list(matrix)}))
+    entry = "named_struct('day', date_from_unix_date(i), 'weight', w)"
+    fitted = factors.fit_factors(rows.selectExpr(f"transform(weights, (w, i) -> {entry}) AS entries"))
+    vectors = np.linalg.svd(matrix, full_matrices=False)[2][:3]
+    signed = [v * np.sign(v[np.abs(v).argmax()]) for v in vectors]
+    assert_allclose([row["value"] for row in fitted], np.ravel(signed), atol=1e-10)
+
+
+@pytest.mark.parametrize(
+    ("module", "limit", "query"),
+    [(direction, 1, queries.direction_classifier), (regimes, 0, queries.day_regime_clusters)],
+)
+def test_a_fit_that_does_not_converge_fails(spark, sample_dir, monkeypatch, module, limit, query):
+    monkeypatch.setattr(module, "MAX_ITERATIONS", limit)
+    with pytest.raises(ArithmeticError, match="did not"):
+        query(spark, sample_dir)
+
+
 def test_factors_stop_at_the_rank_of_the_matrix(spark, tmp_path):
     minutes = [
         candle(T0 + day * DAY, scale * price, symbol=f"S{scale}")
@@ -217,13 +241,14 @@ def test_garch_fit_is_at_least_as_likely_as_the_whole_grid(spark, data_dir):
         assert fit.log_likelihood >= evaluate(returns, *grid)[0].max() - 1e-6
 
 
-def test_anomaly_scores_find_planted_faults_in_unseen_candles(spark, tmp_path):
+@pytest.mark.parametrize("exchanges", [2, 3])
+def test_anomaly_scores_find_just_the_planted_faults_in_unseen_candles(spark, tmp_path, exchanges):
     random = np.random.default_rng(3)
 
     def market(start: int) -> list[dict]:
         prices = 100 * np.exp(np.cumsum(random.normal(0, 1e-3, 601)))
         rows = []
-        for exchange in ("binance", "kucoin", "third"):
+        for exchange in ("binance", "kucoin", "third")[:exchanges]:
             path = prices * np.exp(random.normal(0, 2e-4, len(prices)))
             for i, (opened, closed) in enumerate(zip(path, path[1:])):
                 wick, volume = 1 + random.uniform(0, 1e-3), random.lognormal(5, 0.4)
@@ -238,6 +263,8 @@ def test_anomaly_scores_find_planted_faults_in_unseen_candles(spark, tmp_path):
     unseen[200]["volume"] *= 1000
     unseen[300].update({name: unseen[300][name] * 1.02 for name in PRICES})
     unseen[400]["close"] = float("nan")
+    for stuck in unseen[500:504]:
+        stuck.update(dict.fromkeys(PRICES, unseen[499]["close"]))
     signals = anomalies.candle_signals(frame(spark, unseen))
     scored = anomalies.score_signals(signals, spark.read.parquet(str(tmp_path)))
     result = to_pandas(scored, "exchange", "timestamp")
@@ -245,8 +272,7 @@ def test_anomaly_scores_find_planted_faults_in_unseen_candles(spark, tmp_path):
     planted = result.loc[[100, 200, 300, 400]]
     assert planted.is_anomaly.all()
     assert planted.reason.tolist() == ["range", "volume", "dislocation", "non_finite"]
-    assert set(result.score.nlargest(4).index) <= {100, 200, 300, 301, 400}
-    assert result.is_anomaly.mean() < 0.005
+    assert set(result.index[result.is_anomaly]) == {100, 200, 300, 400, 500, 501, 502, 503}
 
 
 def test_every_candle_gets_one_anomaly_score(spark, data_dir):

@@ -1,8 +1,9 @@
 """Scoring every candle against what is normal for its series, to find faults that rules miss.
 
-Four signals describe a candle: the ``jump`` of its close, its ``range``, its ``volume`` and its
-``dislocation`` from the other exchanges. Their usual level and spread are learned per series and
-interval, and the score grows with how many spreads the candle is away from those levels.
+Five signals describe a candle: the ``jump`` of its close, its ``range``, its ``volume``, its
+``dislocation`` from the other exchanges and whether it is ``stuck`` at one price. Their usual level
+and spread are learned per series and interval, and the score grows with how many spreads the candle
+is away from those levels.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -17,7 +18,7 @@ from wickhouse.storage.files import save_table
 from wickhouse.storage.scratch import materialize
 
 # Each signal and the smallest spread it is given, so that a nearly flat series is not all outliers.
-MIN_SPREADS = {"jump": 2e-4, "range": 2e-4, "volume": 0.25, "dislocation": 2e-4}
+MIN_SPREADS = {"jump": 2e-4, "range": 2e-4, "volume": 0.25, "dislocation": 2e-4, "stuck": 0.1}
 
 # At this distance, in spreads, the score is one half and the candle is flagged.
 FLAG_DISTANCE = 8.0
@@ -29,22 +30,49 @@ _CLIP_SPREADS = 3.0
 _CLIPPING_PASSES = 2
 
 
-def _consensus(price: Column, same_time: WindowSpec) -> Column:
-    """The exchanges' mean price; null for a single one.
+def _nearby(value: Column, offset: int, in_order: WindowSpec) -> Column:
+    """The value of the candle ``offset`` places later, if that is close in time."""
+    apart = F.abs(F.lead("timestamp", offset).over(in_order) - F.col("timestamp"))
+    return F.when(apart <= _MAX_STEP_MS, F.lead(value, offset).over(in_order))
+
+
+def _jump(price: Column, in_order: WindowSpec) -> Column:
+    """The smaller move from two reference prices, so that one bad print taints no neighbour.
+
+    They are the two closes before. Failing those, later closes and then the open stand in.
+    """
+    closes = [_nearby(price, offset, in_order) for offset in (-1, -2, 1, 2)]
+    references = F.array_compact(F.array(*closes, "log_open", "log_open"))
+    first, second = (price - F.get(references, at) for at in range(2))
+    return F.when(F.abs(first) <= F.abs(second), first).otherwise(second)
+
+
+def _stuck(price: Column, in_order: WindowSpec) -> Column:
+    """1 in a run of at least three candles that never leave one price, otherwise 0."""
+    flat_price = F.when(F.col("range") == 0, price)
+    same = {step: _nearby(flat_price, step, in_order) == flat_price for step in (-2, -1, 1, 2)}
+    in_run = same[-2] & same[-1] | same[-1] & same[1] | same[1] & same[2]
+    return F.when(in_run, 1).when(price.isNotNull(), 0)
+
+
+def _dislocation(price: Column, same_time: WindowSpec) -> Column:
+    """The distance from the exchanges' mean price; null for a single exchange.
 
     From three on, the highest and lowest are left out, so one bad print does not taint the others.
+    Of two, only the one that jumped further is held to be off.
     """
     quotes, all_prices = F.count(price).over(same_time), F.sum(price).over(same_time)
     inner_prices = all_prices - F.max(price).over(same_time) - F.min(price).over(same_time)
-    return F.when(quotes > 2, inner_prices / (quotes - 2)).when(quotes == 2, all_prices / 2)
+    jumped_most = F.abs("jump") == F.max(F.abs("jump")).over(same_time)
+    consensus = F.when(quotes > 2, inner_prices / (quotes - 2))
+    return price - consensus.when((quotes == 2) & jumped_most, all_prices / 2)
 
 
 def candle_signals(candles: DataFrame) -> DataFrame:
     """Each candle's key with its signals, or with the ``fault`` that leaves it without any.
 
-    A jump is measured from the previous close if that is recent, and from the open otherwise. A
-    candle without trades is ordinary and has no volume signal. Rows are grouped by four hours of a
-    symbol, which serves both the look back and the look across exchanges.
+    A candle without trades is ordinary and has no volume signal. Rows are grouped by four hours of
+    a symbol, which serves both the look at neighbouring minutes and the look across exchanges.
     """
     fault = F.coalesce(reject_reason(), F.when(F.col("low") == 0, "zero_price"))
 
@@ -65,14 +93,13 @@ def candle_signals(candles: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*block, "exchange").orderBy("timestamp", "raw_timestamp")
     same_time = Window.partitionBy("timestamp", *block)
     price = F.col("log_close")
-    is_recent = F.col("timestamp") - F.lag("timestamp").over(in_order) <= _MAX_STEP_MS
-    start = F.coalesce(F.when(is_recent, F.lag(price).over(in_order)), "log_open")
     return (
-        in_blocks(logs, _BLOCK_MS, back_ms=_MAX_STEP_MS)
+        in_blocks(logs, _BLOCK_MS, back_ms=_MAX_STEP_MS, ahead_ms=_MAX_STEP_MS)
         .repartition(*block)
-        .withColumn("jump", (price - start).cast("float"))
+        .withColumn("jump", _jump(price, in_order).cast("float"))
+        .withColumn("stuck", _stuck(price, in_order).cast("float"))
         .where("is_own")
-        .withColumn("dislocation", (price - _consensus(price, same_time)).cast("float"))
+        .withColumn("dislocation", _dislocation(price, same_time).cast("float"))
         .select(F.col("raw_timestamp").alias("timestamp"), *_PROFILE_KEY, "fault", *MIN_SPREADS)
     )
 

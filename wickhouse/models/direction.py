@@ -20,6 +20,8 @@ log = logging.getLogger(__name__)
 
 FEATURES = ["log_body", "log_range", *ZONE_HOURS]
 
+MAX_ITERATIONS = 1000
+
 
 def direction_examples(minutes: DataFrame) -> DataFrame:
     """Each hourly bar that the next hour also has a bar for, with features and ``label``."""
@@ -47,7 +49,10 @@ def fit_logistic(examples: DataFrame, penalty: float = 0.005) -> LinearModel | N
     vector = array_to_vector(F.array(scaling.columns()))
     training = examples.select("label", vector.alias("features"))
     # MLlib penalizes half of the squared weights.
-    fitted = LogisticRegression(regParam=2 * penalty, tol=1e-13, maxIter=200).fit(training)
+    regression = LogisticRegression(regParam=2 * penalty, tol=1e-13, maxIter=MAX_ITERATIONS)
+    fitted = regression.fit(training)
+    if fitted.summary.totalIterations >= MAX_ITERATIONS:
+        raise ArithmeticError(f"the regression did not converge in {MAX_ITERATIONS} iterations")
     return LinearModel(scaling, fitted.coefficients.toArray().tolist(), fitted.intercept)
 
 

@@ -1,7 +1,8 @@
 """Statistical factors of daily returns: the leading singular vectors of a series-by-day matrix.
 
-The matrix is tall, so Spark sums its day-by-day Gram matrix, whose size depends on the calendar
-alone, and only that is decomposed.
+Neither that matrix nor its day-by-day Gram matrix is ever formed. Each pass over the series applies
+the Gram matrix to a small block of vectors, and the best approximations in the space spanned so far
+choose the next block (block Davidson with restarts). Memory grows with the days, not their square.
 """
 
 from collections.abc import Iterator
@@ -9,7 +10,6 @@ from datetime import date
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,8 +18,11 @@ from wickhouse.operators.bars import daily_returns
 from wickhouse.schemas import DATE, DOUBLE, INT, SERIES, schema_of
 from wickhouse.storage.scratch import materialize
 
-# About sixteen years. The Gram matrix of that many days takes 288 MB.
-MAX_DAYS = 6_000
+_BLOCK_VECTORS = 64
+_BASIS_VECTORS = 8 * _BLOCK_VECTORS
+_MAX_PASSES = 500
+# The fit ends when each factor's residual is below this share of the largest eigenvalue.
+_RESIDUAL_TOLERANCE = 1e-12
 
 # An eigenvalue below this share of the largest is floating-point noise and not a factor.
 _RANK_TOLERANCE = 1e-12
@@ -43,47 +46,67 @@ def unit_return_vectors(minutes: DataFrame, min_returns: int = 5) -> DataFrame:
     )
 
 
-def _gram_matrix(vectors: DataFrame, days: list[date]) -> np.ndarray:
+def _apply_gram(vectors: DataFrame, days: list[date], block: np.ndarray) -> np.ndarray:
+    """The Gram matrix times ``block``, which has a row per day, summed series by series."""
     calendar = np.array(days, dtype="datetime64[D]")
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gram = np.zeros((len(calendar), len(calendar)))
+        sums = np.zeros_like(block)
         for batch in batches:
-            day, weight = (np.asarray(part) for part in pc.list_flatten(batch["entries"]).flatten())
-            dense = np.zeros((batch.num_rows, len(calendar)))
-            dense[pc.list_parent_indices(batch["entries"]), calendar.searchsorted(day)] = weight
-            gram += dense.T @ dense
-        yield pa.record_batch({"row": np.arange(len(calendar)), "sums": list(gram)})
+            for entries in batch["entries"]:
+                day, weight = map(np.asarray, entries.values.flatten())
+                rows = calendar.searchsorted(day)
+                sums[rows] += np.outer(weight, weight @ block[rows])
+        yield pa.record_batch({"row": np.arange(len(calendar)), "sums": list(sums)})
 
     cells = (
         vectors.select("entries")
         .mapInArrow(partial_sums, "row bigint, sums array<double>")
         .select("row", F.posexplode("sums").alias("column", "sum"))
-        .where(F.col("column") <= F.col("row"))
         .groupBy("row", "column")
         .agg(F.sum("sum"))
     )
     rows, columns, sums = (column.to_numpy() for column in cells.toArrow().columns)
-    gram = np.zeros((len(days), len(days)))
-    gram[rows, columns] = gram[columns, rows] = sums
-    return gram
+    product = np.zeros_like(block)
+    product[rows, columns] = sums
+    return product
+
+
+def _leading_eigenpairs(
+    vectors: DataFrame, days: list[date], count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The Gram matrix's largest eigenvalues, falling, and their vectors as columns."""
+    basis = images = np.empty((len(days), 0))
+    candidates = np.random.default_rng(0).normal(size=(len(days), max(count, _BLOCK_VECTORS)))
+    for _ in range(_MAX_PASSES):
+        block = np.linalg.qr(np.hstack([basis, candidates])).Q[:, basis.shape[1] :]
+        basis = np.hstack([basis, block])
+        images = np.hstack([images, _apply_gram(vectors, days, block)])
+        strengths, rotation = np.linalg.eigh(basis.T @ images)
+        strengths, rotation = strengths[::-1], rotation[:, ::-1][:, : candidates.shape[1]]
+        directions, their_images = basis @ rotation, images @ rotation
+        candidates = their_images - directions * strengths[: rotation.shape[1]]
+        residual = np.linalg.norm(candidates[:, :count], axis=0).max()
+        if residual <= _RESIDUAL_TOLERANCE * strengths[0] or basis.shape[1] == len(days):
+            return strengths[:count], directions[:, :count]
+        if basis.shape[1] >= _BASIS_VECTORS:
+            basis, images = directions, their_images
+    raise ArithmeticError(f"the factors did not converge in {_MAX_PASSES} passes")
 
 
 def fit_factors(vectors: DataFrame, count: int = 3) -> list[dict]:
     """Each factor's value on each day. A factor's entry of largest magnitude is positive."""
     days = sorted(day for (day,) in vectors.select(F.explode("entries.day")).distinct().collect())
-    if len(days) > MAX_DAYS:
-        raise ValueError(f"cannot fit factors on {len(days)} days; the most is {MAX_DAYS}")
     if not days:
         return []
-    strengths, directions = np.linalg.eigh(_gram_matrix(vectors, days))
-    rank = int((strengths > _RANK_TOLERANCE * strengths[-1]).sum())
+    strengths, directions = _leading_eigenpairs(vectors, days, count)
+    series = vectors.count()
+    rank = int((strengths > _RANK_TOLERANCE * strengths[0]).sum())
     values = []
-    for factor in range(1, min(count, rank) + 1):
-        direction = directions[:, -factor]
+    for factor in range(1, rank + 1):
+        direction = directions[:, factor - 1]
         direction = direction * np.sign(direction[np.abs(direction).argmax()])
-        # Every series has unit length, so the eigenvalues add up to the number of series.
-        explained = float(strengths[-factor] / strengths.sum())
+        explained = float(strengths[factor - 1] / series)
         values += [
             {"factor": factor, "day": day, "value": value, "explained": explained}
             for day, value in zip(days, direction.tolist())

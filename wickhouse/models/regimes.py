@@ -22,9 +22,11 @@ _CENTRE = schema_of(regime=INT, **dict.fromkeys(FEATURES, DOUBLE))
 # Steps per feature of the grid summary, which thus has at most 21^3 rows.
 _GRID_STEPS = 20
 _RESTARTS = 16
-_MAX_ITERATIONS = 40
-# Refinement stops once no centre moves by more than this share of the data's extent.
-_SETTLED = 1e-3
+_START_ITERATIONS = 40
+
+MAX_ITERATIONS = 300
+# Refinement ends once this share of the days is nearest to the mean of its own regime.
+SETTLED_SHARE = 0.99
 
 
 def day_features(minutes: DataFrame) -> DataFrame:
@@ -42,8 +44,7 @@ def day_features(minutes: DataFrame) -> DataFrame:
     )
 
 
-def nearest_centre(centres: np.ndarray) -> Column:
-    """The index of the centre that is nearest to each row of :func:`day_features`."""
+def _nearest(centres: np.ndarray) -> Column:
     distances = [
         total((F.col(name) - value) ** 2 for name, value in zip(FEATURES, centre))
         for centre in centres.tolist()
@@ -52,7 +53,12 @@ def nearest_centre(centres: np.ndarray) -> Column:
         F.struct(distance.alias("distance"), F.lit(index).alias("index"))
         for index, distance in enumerate(distances)
     ]
-    return F.array_min(F.array(indexed))["index"]
+    return F.array_min(F.array(indexed))
+
+
+def nearest_centre(centres: np.ndarray) -> Column:
+    """The index of the centre that is nearest to each row of :func:`day_features`."""
+    return _nearest(centres)["index"]
 
 
 def _group_means(days: DataFrame, group: Column) -> tuple[np.ndarray, np.ndarray]:
@@ -73,7 +79,7 @@ def _best_start(points: np.ndarray, weights: np.ndarray, count: int) -> np.ndarr
         while len(centres) < count:
             centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
             odds = weights * distances(centres).min(axis=1)
-        for _ in range(_MAX_ITERATIONS):
+        for _ in range(_START_ITERATIONS):
             shares = (distances(centres).argmin(axis=1) == np.arange(count)[:, None]) * weights
             if not shares.any(axis=1).all():
                 break
@@ -86,18 +92,25 @@ def _best_start(points: np.ndarray, weights: np.ndarray, count: int) -> np.ndarr
     return min(runs, key=lambda centres: weights @ distances(centres).min(axis=1))
 
 
-def _refine(days: DataFrame, centres: np.ndarray, tolerance: float) -> np.ndarray | None:
-    """Lloyd's iterations over all days; None if the start leaves a regime without days."""
-    best = None
-    for _ in range(_MAX_ITERATIONS):
+def _refine(days: DataFrame, centres: np.ndarray, count: int) -> np.ndarray | None:
+    """Lloyd's iterations over all days until they settle; None if too few days are distinct.
+
+    A regime that is lacking or has lost its days starts again from the day farthest from the rest.
+    """
+    for _ in range(MAX_ITERATIONS):
         means, _ = _group_means(days, nearest_centre(centres))
-        if len(means) < len(centres):
-            break
-        best = centres[np.argsort(means[:, FEATURES.index("body")], kind="stable")]
-        if np.abs(means - centres).max() <= tolerance:
-            break
+        if len(means) < count:
+            remoteness = F.struct(_nearest(means)["distance"], F.array(FEATURES))
+            distance, farthest = days.agg(F.max(remoteness)).first()[0]
+            if distance == 0 or len(days.select(*FEATURES).distinct().take(count)) < count:
+                return None
+            centres = np.vstack([means, farthest])
+            continue
+        stays = (nearest_centre(means) == nearest_centre(centres)).cast("int")
+        if days.agg(F.avg(stays)).first()[0] >= SETTLED_SHARE:
+            return centres[np.argsort(means[:, FEATURES.index("body")], kind="stable")]
         centres = means
-    return best
+    raise ArithmeticError(f"the regimes did not settle in {MAX_ITERATIONS} iterations")
 
 
 def fit_centres(days: DataFrame, count: int = 4) -> np.ndarray:
@@ -110,15 +123,8 @@ def fit_centres(days: DataFrame, count: int = 4) -> np.ndarray:
     step = extent / _GRID_STEPS
     cell = F.array([F.floor((F.col(f) - low) / step) for f, low in zip(FEATURES, lowest.tolist())])
     points, weights = _group_means(days, cell)
-    if len(points) >= count:
-        centres = _refine(days, _best_start(points, weights, count), _SETTLED * extent)
-        if centres is not None:
-            return centres
-    # The days crowd into too few cells. Distinct days make a start that leaves no regime empty.
-    distinct = np.array(days.select(*FEATURES).distinct().orderBy(*FEATURES).take(count))
-    if len(distinct) < count:
-        return np.average(points, axis=0, weights=weights)[None]
-    return _refine(days, distinct, 0)
+    centres = _refine(days, _best_start(points, weights, min(count, len(points))), count)
+    return np.average(points, axis=0, weights=weights)[None] if centres is None else centres
 
 
 def load_centres(spark: SparkSession, path: str) -> np.ndarray:
