@@ -202,6 +202,16 @@ def _export_lines() -> list[dict]:
     return rows + rows[::4]
 
 
+def _stored_bars(fact: list[dict]) -> list[dict]:
+    """Bars that hold only their last candle, so that some are right and most are stale."""
+    bars = {}
+    for row in [*fact[::2], candle(NEW_YEAR - 400 * DAY, symbol="DELISTED")]:
+        for timeframe, length in (("1h", 60 * MINUTE), ("1d", DAY)):
+            bar = {**row, "timeframe": timeframe, "start_ms": row["timestamp"] // length * length}
+            bars[timeframe, bar["start_ms"], row["symbol"], row["exchange"]] = bar
+    return list(bars.values())
+
+
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     """All tables of the dataset."""
     rng = random.Random(seed)
@@ -223,4 +233,5 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "candle_feed": rng.sample(feed, len(feed)),
         "candle_exports": _export_lines(),
         "markets": markets + markets[::5],
+        "stored_bars": _stored_bars(fact),
     }

@@ -10,6 +10,7 @@ from tests.awkward_dataset import awkward_tables
 from tests.builders import write_dataset
 from wickhouse.plans.sandbox import empty_warehouse
 from wickhouse.plans.warehouse import Warehouse
+from wickhouse.registry import QUERIES
 from wickhouse.session import tune_single_machine
 
 
@@ -33,14 +34,20 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def _given_dataset(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _given_dataset("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _given_dataset("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -53,6 +60,12 @@ def empty_dir(tmp_path_factory) -> str:
     return write_dataset(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def run_query(spark, tmp_path):
+    """Run a query by name on a dataset that holds just the given rows."""
+    return lambda name, **tables: QUERIES[name](spark, write_dataset(tmp_path, **tables))
+
+
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
     return empty_warehouse(spark)

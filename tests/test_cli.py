@@ -1,5 +1,7 @@
 """The command line, from landing folders to query results."""
 
+import json
+
 import pytest
 
 from tests.builders import DAY, MINUTE, T0, candle, delivery, land, payload
@@ -83,8 +85,7 @@ def test_an_archive_and_a_feed_decide_the_next_request(run, tmp_path):
 def test_a_live_table_in_small_micro_batches(run, tmp_path):
     for i in range(2):
         land(tmp_path / "feed", [delivery(i, candle(T0 + i * MINUTE))], DELIVERY)
-    locations = {"input": "feed", "target": "live", "output": "bars"}
-    bars = run("live", "hourly-bars", "--files-per-batch=1", **locations)
+        bars = run("live", "hourly-bars", input="feed", target="live", output="bars")
     assert [row.candles for row in bars.collect()] == [2]
 
 
@@ -94,6 +95,18 @@ def test_exports_are_imported(run, spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "imported/incomplete")).first().line == "# empty"
 
 
+def test_imports_add_to_bronze_and_reach_the_views_of_a_chosen_zone(run, tmp_path):
+    line = {"line_id": 1, "exchange": "binance", "line": json.dumps(candle(T0, 1))}
+    land(tmp_path / "lines", [line], EXPORT_LINE)
+    land(tmp_path / "archive", [candle(T0 + MINUTE, 2)] * 2, CANDLE)
+    assert run("import-history", input="lines", warehouse="w", output="report").first().inserted == 1
+    run("import-archive", input="archive", warehouse="w")
+    run("rezone", "--zone=-05:00", "--prefix=zoned_", warehouse="w")
+    bars = run("catch-up", "--prefix=zoned_", warehouse="w", output="bars")
+    daily = bars.where("timeframe = '1d'").selectExpr("string(tf_time)", "open", "volume")
+    assert_same_rows(daily, [("2023-12-31 00:00:00", 1, 2)])
+
+
 def test_a_named_query_is_shown(run, sample_dir, capsys):
     run("query", "gold_ohlc_1d", "--data", sample_dir)
     assert "pct_change" in capsys.readouterr().out

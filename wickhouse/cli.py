@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from wickhouse import schemas
 from wickhouse.plans import catalog, end_to_end, feed, ingestion, maintenance, rollups, silver
 from wickhouse.plans.extracts import write_ordered_extract
+from wickhouse.plans.imports import merge_archive, merge_exports
 from wickhouse.plans.warehouse import Warehouse
 from wickhouse.registry import QUERIES
 from wickhouse.session import tune_single_machine
@@ -56,7 +57,7 @@ def _read(spark: SparkSession, args: Namespace, schema: StructType) -> DataFrame
 
 
 def _stream(spark: SparkSession, args: Namespace, schema: StructType) -> DataFrame:
-    return stream_files(spark, args.input, schema, args.format, args.files_per_batch)
+    return stream_files(spark, args.input, schema, args.format)
 
 
 def plan_fetches(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -100,7 +101,8 @@ def load_fact(spark: SparkSession, args: Namespace) -> None:
 def load_dim_time(spark: SparkSession, args: Namespace) -> None:
     """Extend the time dimension to every timestamp in bronze."""
     warehouse = _warehouse(spark, args)
-    silver.extend_dim_time(_recent_bronze(warehouse, args).read(), warehouse.dim_time)
+    bronze = _recent_bronze(warehouse, args).read()
+    silver.extend_dim_time(bronze, warehouse.dim_time, warehouse.epoch_rejects)
 
 
 def refresh_rollups(spark: SparkSession, args: Namespace) -> None:
@@ -128,9 +130,26 @@ def run(spark: SparkSession, args: Namespace) -> DataFrame:
     return end_to_end.run_warehouse(payloads, _warehouse(spark, args), args.incremental)
 
 
+def catch_up(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Resume the fact load, extend the time dimension and refresh the bars and their views."""
+    return end_to_end.catch_up(_warehouse(spark, args))
+
+
+def rezone(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Cut the stored and published bars in another zone, now and in every later refresh."""
+    zone = None if args.zone == "UTC" else args.zone
+    return catalog.read_gold_views(end_to_end.rezone(_warehouse(spark, args), zone))
+
+
 def import_archive(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Make a table of candles the content of the bronze days that it covers, and verify them."""
-    return maintenance.compact(_warehouse(spark, args).bronze, _read(spark, args, schemas.CANDLE))
+    """Merge a table of candles into bronze. Stored candles stay as they are."""
+    return merge_archive(_read(spark, args, schemas.CANDLE), _warehouse(spark, args).bronze)
+
+
+def import_history(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge lines of history exports into bronze, and count them per exchange."""
+    warehouse, lines = _warehouse(spark, args), _read(spark, args, schemas.EXPORT_LINE)
+    return merge_exports(lines, warehouse.bronze, warehouse.export_rejects)
 
 
 def compact(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -153,8 +172,7 @@ def stream_silver(spark: SparkSession, args: Namespace) -> None:
     """Load the bronze files that no earlier run has seen into silver."""
     warehouse = _warehouse(spark, args)
     # Files that a compaction or correction has replaced come back under new names.
-    options = {"files_per_batch": args.files_per_batch, "ignoreMissingFiles": "true"}
-    bronze = stream_files(spark, warehouse.bronze.path, schemas.CANDLE, **options)
+    bronze = stream_files(spark, warehouse.bronze.path, schemas.CANDLE, ignoreMissingFiles="true")
     stream_into_silver(bronze, warehouse, args.every)
 
 
@@ -191,7 +209,6 @@ def _shared_options() -> dict[str, ArgumentParser]:
         "--since", type=date.fromisoformat, default=date.min, help="skip bronze days before this"
     )
     add["stream"]("--every", help='keep polling at this interval, such as "30 seconds"')
-    add["stream"]("--files-per-batch", type=int, help="largest number of files in a micro-batch")
     add["result"]("--output", help="store the resulting rows here instead of showing the first few")
     return groups
 
@@ -218,6 +235,7 @@ def build_parser() -> ArgumentParser:
     )
     add(import_exports, "input", "target")
     add(import_archive, "warehouse", "input", "result")
+    add(import_history, "warehouse", "input", "result")
     add(load_fact, "warehouse", "since").add_argument(
         "--mode", choices=["key", "high-water"], default="key"
     )
@@ -228,6 +246,10 @@ def build_parser() -> ArgumentParser:
     add(run, "warehouse", "input", "result").add_argument(
         "--incremental", action="store_true", help="read only the days that the responses mention"
     )
+    add(catch_up, "warehouse", "result")
+    add(rezone, "warehouse", "result").add_argument(
+        "--zone", required=True, help='"UTC", an offset such as "+08:00", or a region\'s zone name'
+    )
     add(compact, "warehouse", "since", "result")
     add(extract, "warehouse", "target")
     add(stream_bronze, "warehouse", "input", "stream")

@@ -20,6 +20,9 @@ WEEK_MS = 7 * DAY_MS
 # A raw timestamp up to this value counts seconds; a larger one counts milliseconds.
 LARGEST_SECONDS_EPOCH = 10_000_000_000
 
+# Spark's timestamps reach about 292,000 years to either side of 1970. This leaves a margin.
+_FARTHEST_INSTANT_MS = 9 * 10**15
+
 # 1970-01-05, the first Monday of the epoch.
 FIRST_MONDAY_MS = 4 * DAY_MS
 
@@ -37,9 +40,14 @@ def epoch_ms(epoch: ColumnOrName = "timestamp") -> Column:
     return F.when(is_millis(epoch), epoch).otherwise(F.try_multiply(epoch, F.lit(SECOND_MS)))
 
 
+def has_instant(epoch: ColumnOrName = "timestamp") -> Column:
+    """Whether a raw timestamp fits Spark's timestamps, as one in nanoseconds does not."""
+    return as_column(epoch).between(-_FARTHEST_INSTANT_MS // SECOND_MS, _FARTHEST_INSTANT_MS)
+
+
 def epoch_to_utc(epoch: ColumnOrName = "timestamp") -> Column:
-    """The instant that a raw timestamp of either unit stands for."""
-    return F.timestamp_millis(epoch_ms(epoch))
+    """The instant that a raw timestamp of either unit stands for; null if there is none."""
+    return F.timestamp_millis(F.when(has_instant(epoch), epoch_ms(epoch)))
 
 
 def epoch_order(epoch: ColumnOrName = "timestamp") -> Column:
@@ -105,6 +113,22 @@ def local_ms(ms: ColumnOrName, zone: str) -> Column:
     return F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(ms), zone))
 
 
+def _clock_origin() -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz")
+
+
 def wall_clock(ms: ColumnOrName) -> Column:
     """A :func:`local_ms` value as a timestamp without a zone."""
-    return F.timestamp_add("MILLISECOND", ms, F.lit("1970-01-01").cast("timestamp_ntz"))
+    return F.timestamp_add("MILLISECOND", ms, _clock_origin())
+
+
+def bar_time(start_ms: Column, zone: str | None) -> Column:
+    """The ``tf_time`` of a bar: an instant, or with a ``zone``, the time on that zone's clock."""
+    return F.timestamp_millis(start_ms) if zone is None else wall_clock(start_ms)
+
+
+def bar_start_ms(zone: str | None) -> Column:
+    """The reverse of :func:`bar_time`, for the ``tf_time`` column."""
+    if zone is None:
+        return F.unix_millis("tf_time")
+    return (F.col("tf_time") - _clock_origin()).cast("long") * SECOND_MS

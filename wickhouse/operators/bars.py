@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from wickhouse.functions.arithmetic import ColumnOrName, relative_change
 from wickhouse.functions.epochs import (
     HOUR_MS,
+    bar_start_ms,
+    bar_time,
     epoch_ms,
     epoch_order,
     floor_ms,
     local_ms,
     timeframe_start,
     utc_date,
-    wall_clock,
 )
 from wickhouse.schemas import BAR, BAR_KEY, NUMBERS, SERIES
 
@@ -38,10 +39,8 @@ def ohlcv(opens_at: ColumnOrName, closes_at: ColumnOrName | None = None) -> list
 
 
 def _bucketed(candles: DataFrame, timeframe: str, zone: str | None) -> DataFrame:
-    if zone is None:
-        start = F.timestamp_millis(timeframe_start(epoch_ms(), timeframe))
-    else:
-        start = wall_clock(timeframe_start(local_ms(epoch_ms(), zone), timeframe))
+    clock_ms = epoch_ms() if zone is None else local_ms(epoch_ms(), zone)
+    start = bar_time(timeframe_start(clock_ms, timeframe), zone)
     return candles.select(*SERIES, start.alias("tf_time"), epoch_order().alias("order"), *NUMBERS)
 
 
@@ -76,9 +75,9 @@ def roll_up_by_window(candles: DataFrame, timeframe: str) -> DataFrame:
     )
 
 
-def coarsen(bars: DataFrame, timeframe: str) -> DataFrame:
-    """Merge UTC bars into a timeframe whose buckets contain them whole."""
-    start = F.timestamp_millis(timeframe_start(F.unix_millis("tf_time"), timeframe))
+def coarsen(bars: DataFrame, timeframe: str, zone: str | None = None) -> DataFrame:
+    """Merge bars that were cut in ``zone`` into a timeframe whose buckets contain them whole."""
+    start = bar_time(timeframe_start(bar_start_ms(zone), timeframe), zone)
     parts = bars.select(*SERIES, start.alias("tf_time"), F.col("tf_time").alias("order"), *NUMBERS)
     return parts.groupBy(*BAR_KEY).agg(*ohlcv("order"))
 

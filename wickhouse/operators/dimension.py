@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickhouse.functions.epochs import epoch_ms, epoch_to_utc, minute_of_hour, utc_date, utc_hour
+from wickhouse.functions.epochs import (
+    epoch_ms,
+    epoch_to_utc,
+    has_instant,
+    minute_of_hour,
+    utc_date,
+    utc_hour,
+)
 from wickhouse.functions.sessions import trading_session, zone_flags
 from wickhouse.schemas import CANDLE, ZONE_FLAGS
 
@@ -24,14 +31,15 @@ def missing_epochs(candles: DataFrame, dimension: DataFrame) -> DataFrame:
 
 
 def describe_epochs(epochs: DataFrame) -> DataFrame:
-    """The dimension row of each ``epoch``.
+    """The dimension row of each ``epoch`` that stands for an instant.
 
     Monday is weekday 0. ``year`` is the calendar year even where ``iso_week`` belongs to the next
     or previous one, so the two must not be used together to group weeks.
     """
     ms = epoch_ms("epoch")
     date, weekday = F.col("date"), F.weekday("date")
-    return epochs.select("epoch", utc_date(ms).alias("date"), utc_hour(ms).alias("hour")).select(
+    timed = epochs.where(has_instant("epoch"))
+    return timed.select("epoch", utc_date(ms).alias("date"), utc_hour(ms).alias("hour")).select(
         "epoch",
         epoch_to_utc("epoch").alias("utc_timestamp"),
         date,

@@ -1,6 +1,6 @@
 """Loading candles that other collectors have already decoded."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickhouse.concurrency import run_together
@@ -93,22 +93,34 @@ def apply_corrections(feed: DataFrame, bronze: Table) -> DataFrame:
 
 
 def count_outcomes(feed: DataFrame, bronze: Table) -> DataFrame:
-    """What :func:`insert_deliveries` would do with each offered row, per exchange and day."""
-    accepted = accepted_deliveries(feed)
-    stored = materialize(Footprint(bronze, feed).read().select(*CANDLE_KEY), "stored-keys")
+    """What :func:`insert_deliveries` would do with each offered row, per exchange and day.
 
-    def marked(rows: DataFrame, **flags) -> DataFrame:
-        columns = [F.lit(flag).alias(name) for name, flag in flags.items()]
-        return rows.select("exchange", utc_date("received_ms").alias("load_date"), *columns)
+    Rows are counted per key and day first, so a key has one row a day however often it came.
+    """
+    # Rejected rows need no key but their exchange, and so collapse at once.
+    key = [
+        (F.col(name) if name == "exchange" else F.when(is_accepted(), F.col(name))).alias(name)
+        for name in CANDLE_KEY
+    ]
+    key_days = feed.groupBy(*key, utc_date("received_ms").alias("load_date")).agg(
+        F.count("*").alias("copies"), F.min("arrival_id").alias("first_id")
+    )
+    stored = Footprint(bronze, feed).read().select(*CANDLE_KEY, F.lit(True).alias("is_stored"))
+    is_first = F.col("first_id") == F.min("first_id").over(Window.partitionBy(*CANDLE_KEY))
+    is_rejected, is_stored = F.isnull("timestamp"), F.isnotnull("is_stored")
+
+    def copies(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("copies")).otherwise(0))
 
-    known = accepted.join(stored, CANDLE_KEY, "left_semi")
-    new = first_deliveries(accepted).join(stored, CANDLE_KEY, "left_anti")
-    counted = ["offered", "rejected", "already_stored", "inserted"]
     return (
-        marked(feed, offered=True, rejected=~is_accepted())
-        .unionByName(marked(known, already_stored=True), allowMissingColumns=True)
-        .unionByName(marked(new, inserted=True), allowMissingColumns=True)
+        key_days.join(stored, CANDLE_KEY, "left")
+        .withColumn("is_inserted", is_first & ~is_rejected & ~is_stored)
         .groupBy("exchange", "load_date")
-        .agg(*[F.count_if(name).alias(name) for name in counted])
+        .agg(
+            F.sum("copies").alias("offered"),
+            copies(is_rejected).alias("rejected"),
+            copies(is_stored).alias("already_stored"),
+            F.count_if("is_inserted").alias("inserted"),
+        )
         .withColumn("duplicates", F.expr("offered - rejected - already_stored - inserted"))
     )

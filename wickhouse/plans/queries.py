@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wickhouse.operators.bars import with_returns
 from wickhouse.operators.dimension import (
@@ -14,9 +15,16 @@ from wickhouse.operators.dimension import (
 )
 from wickhouse.plans import catalog, end_to_end, feed, ingestion, maintenance, rollups, silver
 from wickhouse.plans.extracts import write_ordered_extract
+from wickhouse.plans.imports import merge_exports
 from wickhouse.plans.revisions import revision_history
-from wickhouse.plans.sandbox import dataset_dimension, dataset_warehouse, empty_warehouse
-from wickhouse.schemas import CALENDAR, CANDLE_KEY_COLUMNS
+from wickhouse.plans.sandbox import (
+    dataset_bars,
+    dataset_dimension,
+    dataset_warehouse,
+    empty_warehouse,
+    store_dataset_bars,
+)
+from wickhouse.schemas import BAR_KEY, CALENDAR, CANDLE_KEY_COLUMNS, LONG
 from wickhouse.sources.datasets import read_table, table_path
 from wickhouse.storage import specs
 from wickhouse.storage.files import save_table
@@ -50,6 +58,14 @@ def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion.import_exports(lines, *paths)
 
 
+def import_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the history exports into bronze, and return all of it with each import's line."""
+    warehouse = dataset_warehouse(spark, data_dir, "bronze")
+    lines = read_table(spark, data_dir, "candle_exports")
+    merge_exports(lines, warehouse.bronze, warehouse.export_rejects)
+    return warehouse.bronze.read(line_id=LONG)
+
+
 def quarantine_invalid_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the feed into valid deliveries and rejects, and return the rejects."""
     paths = new_folder(spark, "valid-deliveries"), new_folder(spark, "rejected-deliveries")
@@ -147,8 +163,9 @@ def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend the time dimension to all of bronze, and return the added rows."""
-    dimension = dataset_warehouse(spark, data_dir, "dim_time").dim_time
-    return silver.extend_dim_time(read_table(spark, data_dir, "raw_ohlc"), dimension).rows
+    warehouse = dataset_warehouse(spark, data_dir, "dim_time")
+    bronze = read_table(spark, data_dir, "raw_ohlc")
+    return silver.extend_dim_time(bronze, warehouse.dim_time, warehouse.epoch_rejects).rows
 
 
 def dim_add_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +177,8 @@ def dim_add_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog.publish_table(old)
 
     catalog.add_missing_columns(warehouse.dim_time)
-    silver.extend_dim_time(read_table(spark, data_dir, "raw_ohlc"), warehouse.dim_time)
+    bronze = read_table(spark, data_dir, "raw_ohlc")
+    silver.extend_dim_time(bronze, warehouse.dim_time, warehouse.epoch_rejects)
     return spark.table(warehouse.dim_time.name).select("epoch", *CANDLE_ATTRIBUTES)
 
 
@@ -256,6 +274,23 @@ def payloads_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return end_to_end.run_warehouse(payloads, empty_warehouse(spark))
 
 
+def catch_up_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the filled warehouse up to date, and return its gold bars with whether each is new."""
+    warehouse = dataset_warehouse(spark, data_dir, "bronze", "fact", "dim_time")
+    store_dataset_bars(warehouse, data_dir)
+    key = ["timeframe", *BAR_KEY]
+    known = dataset_bars(spark, data_dir).select(*key, F.lit(False).alias("is_new"))
+    return end_to_end.catch_up(warehouse).join(known, key, "left").fillna({"is_new": True})
+
+
+def rezone_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the published warehouse from UTC to UTC+8, and return the rows of its gold views."""
+    warehouse = dataset_warehouse(spark, data_dir, "fact", "dim_time")
+    store_dataset_bars(warehouse, data_dir)
+    catalog.publish_bars(warehouse)
+    return catalog.read_gold_views(end_to_end.rezone(warehouse, "+08:00"))
+
+
 def idempotent_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the responses through every layer twice and report what the second run changed."""
     payloads = read_table(spark, data_dir, "payloads")

@@ -1,6 +1,7 @@
 """Keeping stored bars current, by a full rebuild or by patching what new candles affect."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -21,30 +22,67 @@ from wickhouse.storage.table import Table
 _CASCADE = {"1h": ["4h", "1d"], "1d": ["1w", "1mth"]}
 
 
-def silver_bars(fact: DataFrame, dim_time: DataFrame, timeframe: str) -> DataFrame:
+def silver_bars(
+    fact: DataFrame, dim_time: DataFrame, timeframe: str, zone: str | None = None
+) -> DataFrame:
     """Bars of the fact table's minute candles that have a dimension row."""
-    return roll_up(enrich(fact.where(is_minute()), dim_time), timeframe)
+    return roll_up(enrich(fact.where(is_minute()), dim_time), timeframe, zone)
 
 
-def _rebuild_coarser(tables: Mapping[str, Table]) -> None:
+def _cascade(tables: Mapping[str, Table], refresh: Callable[[Table, str], None]) -> None:
+    """Refresh each coarser timeframe from its source table, once that is up to date."""
     for source, targets in _CASCADE.items():
-        bars = tables[source].read()
-        rebuilds = [partial(tables[tf].overwrite, coarsen(bars, tf)) for tf in targets]
-        run_together(bars.sparkSession, *rebuilds)
+        run_together(tables[source].spark, *[partial(refresh, tables[source], t) for t in targets])
 
 
 def rebuild_bars(fact: DataFrame, dim_time: DataFrame, tables: Mapping[str, Table]) -> None:
-    """Replace the bar table of every timeframe. Only the hourly one is built from candles."""
-    tables["1h"].recover()
-    tables["1h"].overwrite(silver_bars(fact, dim_time, "1h"))
-    _rebuild_coarser(tables)
+    """Replace the bars of every timeframe. Only the hourly ones are built from candles.
+
+    A timeframe whose rebuild fails keeps its old bars.
+    """
+    zone = tables["1h"].spec.zone
 
+    def rebuild(source: Table, timeframe: str) -> None:
+        tables[timeframe].replace_all(coarsen(source.read(), timeframe, zone))
 
-def update_bars(fact_days: DataFrame, dim_time: DataFrame, tables: Mapping[str, Table]) -> None:
-    """Bring every bar table up to date from some whole days of the fact table alone."""
     tables["1h"].recover()
-    tables["1h"].upsert(materialize(silver_bars(fact_days, dim_time, "1h"), "hourly-bars"))
-    _rebuild_coarser(tables)
+    tables["1h"].replace_all(silver_bars(fact, dim_time, "1h", zone))
+    _cascade(tables, rebuild)
+
+
+def _around(days: Iterable[date], offsets: Sequence[int]) -> set[date]:
+    ordinals = {day.toordinal() + offset for day in days for offset in offsets}
+    return {date.fromordinal(day) for day in ordinals if 0 < day <= date.max.toordinal()}
+
+
+def update_bars(
+    fact: Table, days: Iterable[date], dim_time: DataFrame, tables: Mapping[str, Table]
+) -> None:
+    """Bring every bar table up to date with some UTC days of the fact table.
+
+    Only the hours of those days are rebuilt from candles, and only the months that they fall in are
+    written again.
+    """
+    hourly, zone, days = tables["1h"], tables["1h"].spec.zone, set(days)
+    hours = silver_bars(fact.within(days).read(), dim_time, "1h", zone)
+    if zone is not None:
+        # An hour on the zone's clock may begin or end on a neighbouring UTC day.
+        whole = silver_bars(fact.within(_around(days, (-1, 0, 1))).read(), dim_time, "1h", zone)
+        hours = whole.join(hours, BAR_KEY, "left_semi")
+    hours = materialize(hours, "hourly-bars")
+
+    def update(source: Table, timeframe: str) -> None:
+        month = tables[timeframe].spec.partitioning.value()
+        touched = coarsen(hours, timeframe, zone).select(month).distinct()
+        months = [first_day for (first_day,) in touched.collect()]
+        # A month's last week ends in the next month.
+        reach = _around(months, (0, 31) if timeframe == "1w" else (0,))
+        parts = source.within(day.replace(day=1) for day in reach).read()
+        tables[timeframe].overwrite(coarsen(parts, timeframe, zone).where(month.isin(months)))
+
+    hourly.recover()
+    hourly.upsert(hours)
+    _cascade(tables, update)
 
 
 def stack_timeframes(bars: Mapping[str, DataFrame]) -> DataFrame:

@@ -2,9 +2,12 @@
 
 import uuid
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wickhouse.concurrency import run_together
 from wickhouse.operators.dimension import describe_epochs
 from wickhouse.plans.warehouse import Warehouse
 from wickhouse.sources.datasets import read_table
@@ -16,6 +19,22 @@ def dataset_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_epochs(read_table(spark, data_dir, "dim_epochs"))
 
 
+def dataset_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dataset's stored bars of every ``timeframe``, with their ``tf_time``."""
+    stored = read_table(spark, data_dir, "stored_bars")
+    return stored.withColumn("tf_time", F.timestamp_millis("start_ms")).drop("start_ms")
+
+
+def store_dataset_bars(warehouse: Warehouse, data_dir: str) -> None:
+    """Fill the warehouse's bar tables as the dataset's last refresh left them."""
+
+    def store(timeframe: str) -> None:
+        stored = dataset_bars(warehouse.spark, data_dir)
+        warehouse.bars[timeframe].overwrite(stored.where(F.col("timeframe") == timeframe))
+
+    run_together(warehouse.spark, *[partial(store, timeframe) for timeframe in warehouse.bars])
+
+
 def empty_warehouse(spark: SparkSession) -> Warehouse:
     """A new warehouse whose namespaces cannot clash with any that are in use."""
     return Warehouse.at(spark, new_folder(spark, "warehouse"), f"run_{uuid.uuid4().hex[:12]}_")

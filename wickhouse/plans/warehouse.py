@@ -3,17 +3,32 @@
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
 
 from wickhouse.functions.epochs import TIMEFRAMES
 from wickhouse.storage import specs
-from wickhouse.storage.files import join_path
+from wickhouse.storage.files import join_path, touch, visible_names
 from wickhouse.storage.table import Table, TableSpec
 
 LAYERS = ("bronze", "silver", "gold")
 
+# Holds an empty file for each change of zone, named by a serial number and the zone.
+_ZONE_FOLDER = "_zones"
+
+
+def _recorded_zone(spark: SparkSession, root: str) -> str | None:
+    latest = max(visible_names(spark, join_path(root, _ZONE_FOLDER)), default="")
+    return unquote(latest.partition("-")[2]) or None
+
+
+def _bar_folder(timeframe: str, zone: str | None) -> str:
+    """Each zone has folders of its own, so that no table ever holds bars of two."""
+    suffix = zone and re.sub(r"\W", "_", zone.replace("+", "plus").replace("-", "minus"))
+    return f"mv_ohlc_{timeframe}_{suffix}" if suffix else f"mv_ohlc_{timeframe}"
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -24,16 +39,18 @@ class Warehouse:
     prefix: str
     bronze: Table
     payload_rejects: Table
+    export_rejects: Table
     failed_batches: Table
     fact: Table
     fact_rejects: Table
     dim_time: Table
+    epoch_rejects: Table
     bars: dict[str, Table]
     daily_gold: Table
 
     @classmethod
     def at(cls, spark: SparkSession, root: str, prefix: str = "") -> Warehouse:
-        """The standard layout below ``root``.
+        """The standard layout below ``root``, with the bars of the zone that was last recorded.
 
         A ``prefix`` for the namespaces lets several warehouses share one catalog.
         """
@@ -49,13 +66,35 @@ class Warehouse:
             prefix,
             bronze=table("bronze", "raw_ohlc", specs.CANDLES),
             payload_rejects=table("bronze", "payload_rejects", specs.PAYLOAD_REJECTS),
+            export_rejects=table("bronze", "export_rejects", specs.EXPORT_REJECTS),
             failed_batches=table("bronze", "failed_batches", specs.FAILED_BATCHES),
             fact=table("silver", "fact_candles", specs.CANDLES),
             fact_rejects=table("silver", "fact_rejects", specs.CANDLE_REJECTS),
             dim_time=table("silver", "dim_time", specs.DIM_TIME),
-            bars={tf: table("silver", f"mv_ohlc_{tf}", specs.BARS) for tf in TIMEFRAMES},
+            epoch_rejects=table("silver", "epoch_rejects", specs.EPOCH_REJECTS),
+            bars={},
             daily_gold=table("gold", "ohlc_1d", specs.DAILY_GOLD),
-        )
+        ).in_zone(_recorded_zone(spark, root))
+
+    @property
+    def zone(self) -> str | None:
+        """The zone on whose clock the bars are cut; None for UTC."""
+        return self.bars["1h"].spec.zone
+
+    def in_zone(self, zone: str | None) -> Warehouse:
+        """The same warehouse with the bar tables of another zone, under the same names."""
+
+        def table(timeframe: str) -> Table:
+            path = self.folder("silver", _bar_folder(timeframe, zone))
+            name = f"{self.namespace('silver')}.mv_ohlc_{timeframe}"
+            return Table(self.spark, path, specs.bars(zone), name)
+
+        return replace(self, bars={timeframe: table(timeframe) for timeframe in TIMEFRAMES})
+
+    def record_zone(self) -> None:
+        """Make :meth:`at` open the warehouse in this zone from now on."""
+        serial = len(visible_names(self.spark, self.folder(_ZONE_FOLDER)))
+        touch(self.spark, self.folder(_ZONE_FOLDER, f"{serial:06d}-{quote(self.zone or '', '')}"))
 
     def namespace(self, layer: str) -> str:
         """The catalog's name for a layer."""

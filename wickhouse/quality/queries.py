@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wickhouse.plans.rollups import silver_bars
+from wickhouse.plans.sandbox import dataset_bars, dataset_dimension
 from wickhouse.plans.silver import largest_timestamp
-from wickhouse.quality import deliveries, gaps, listings, prices, reconciliation
+from wickhouse.quality import deliveries, gaps, listings, prices, reconciliation, staleness
 from wickhouse.sources.datasets import read_clean_minutes, read_table
 from wickhouse.storage.files import save_table
 from wickhouse.storage.scratch import new_folder
@@ -84,3 +86,10 @@ def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of three or more consecutive minutes in which a price did not move."""
     return prices.find_stale_runs(read_clean_minutes(spark, data_dir))
+
+
+def stale_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars that are missing, orphaned or changed since the last refresh."""
+    fact = read_table(spark, data_dir, "fact_candles")
+    fresh = silver_bars(fact, dataset_dimension(spark, data_dir), "1h")
+    return staleness.find_stale_bars(fresh, dataset_bars(spark, data_dir))

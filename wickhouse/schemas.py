@@ -10,6 +10,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
     TimestampType,
 )
 
@@ -64,6 +65,8 @@ PAYLOAD_REJECT = schema_of(
     text=STRING,
 )
 CANDLE_REJECT = schema_of(CANDLE, reason=STRING)
+EXPORT_REJECT = schema_of(EXPORT_LINE, reason=STRING)
+EPOCH_REJECT = schema_of(EPOCH, reason=STRING)
 
 CALENDAR = schema_of(
     EPOCH,
@@ -85,4 +88,7 @@ ZONE_FLAGS = schema_of(
 DIM_TIME = schema_of(CALENDAR, ZONE_FLAGS)
 
 BAR = schema_of(SERIES_LABELS, schema_of(tf_time=TIMESTAMP), OHLCV)
+LOCAL_BAR = schema_of(SERIES_LABELS, schema_of(tf_time=TimestampNTZType()), OHLCV)
+# The bars of all timeframes in one table, with their start in epoch milliseconds.
+STORED_BAR = schema_of(schema_of(timeframe=STRING), SERIES_LABELS, schema_of(start_ms=LONG), OHLCV)
 GOLD_BAR = schema_of(BAR, pct_change=DOUBLE)

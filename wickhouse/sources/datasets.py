@@ -16,6 +16,7 @@ DATASET_TABLES = {
     "candle_feed": schemas.DELIVERY,
     "candle_exports": schemas.EXPORT_LINE,
     "markets": schemas.MARKET,
+    "stored_bars": schemas.STORED_BAR,
 }
 
 # Reader options per file format. A damaged landing file stops the job instead of losing rows.
@@ -41,22 +42,16 @@ def read_files(
 
 
 def stream_files(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    file_format: str = "parquet",
-    files_per_batch: int | None = None,
-    **options: str,
+    spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet", **options: str
 ) -> DataFrame:
-    """A stream of the files that lie or land at ``path``, oldest first.
+    """A stream of the files that lie or land at ``path``.
 
-    Without ``files_per_batch``, a micro-batch takes every file that is waiting.
+    A micro-batch takes every file that is waiting, and the jobs order its rows by their ids. Spark
+    could cut a backlog only by file times, which say nothing about that order after a copy.
     """
     reader = spark.readStream.schema(schema).format(file_format)
     # By default Spark skips a file that is dated a week before the newest, as a copied one may be.
     reader = reader.options(**FILE_FORMATS[file_format], maxFileAge="36500d", **options)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     file_system, location = hadoop_path(spark, path)
     if file_system.isFile(location):
         # The file source takes a folder or a pattern, but not the name of a single file.

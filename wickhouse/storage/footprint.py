@@ -2,16 +2,36 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickhouse.functions.epochs import HOUR_MS
+from wickhouse.functions.arithmetic import any_of, whole_div
+from wickhouse.functions.epochs import HOUR_MS, is_millis
 from wickhouse.schemas import SERIES
+from wickhouse.storage.specs import BY_CANDLE_DAY
 from wickhouse.storage.table import Table
 
 # A cell is one 8-byte hash, so this bounds the broadcast whatever the labels look like.
 MAX_BROADCAST_CELLS = 2_000_000
 
+_MAX_PUSHED_RANGES = 16
+_BIGINTS = range(-(2**63), 2**63)
+
+
+def _covering(ranges: list[tuple[int, int]]) -> Column:
+    """A short filter on the raw timestamp that passes all the ranges and skips the widest gaps.
+
+    Unlike a filter on a derived date, Parquet can check it against a row group's statistics.
+    """
+    if not ranges:
+        return F.lit(False)
+    starts, ends = (sorted(bounds) for bounds in zip(*ranges))
+    gaps = [(end, start) for end, start in zip(ends, starts[1:]) if start > end + 1]
+    skipped = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_PUSHED_RANGES - 1])
+    firsts = [max(starts[0], _BIGINTS[0]), *(start for _, start in skipped)]
+    lasts = [*(end for end, _ in skipped), min(ends[-1], _BIGINTS[-1])]
+    return any_of(F.col("timestamp").between(first, last) for first, last in zip(firsts, lasts))
+
 
 class Footprint:
     """The part of a table that some candles touch.
@@ -26,22 +46,31 @@ class Footprint:
     def __init__(
         self, table: Table, candles: DataFrame, by: Sequence[str] = SERIES, span_ms: int = HOUR_MS
     ):
-        self._cell = F.xxhash64(*by, F.try_subtract("timestamp", F.pmod("timestamp", span_ms)))
-        partitioning = table.spec.partitioning
-        partition = (partitioning.value() if partitioning else F.lit(None)).alias("partition")
-        self._cells = candles.select(partition, self._cell.alias("cell")).distinct()
-        cells_per_partition = dict(self._cells.groupBy("partition").count().collect())
-        self._size = sum(cells_per_partition.values())
-        self.table = table.within(cells_per_partition)
+        period = whole_div("timestamp", span_ms) - (F.col("timestamp") % span_ms < 0).cast("long")
+        self._cell = F.xxhash64(*by, period)
+        place = {
+            "partition": (table.spec.partitioning or BY_CANDLE_DAY).value(),
+            "is_millis": is_millis(),
+            "period": period,
+            "cell": self._cell,
+        }
+        timed = candles.where(F.isnotnull("timestamp"))
+        self._cells = timed.withColumns(place).select(*place).distinct()
+        bounds = F.min("period").alias("first"), F.max("period").alias("last")
+        by_day = self._cells.groupBy("partition", "is_millis")
+        extents = by_day.agg(F.count("*").alias("cells"), *bounds).collect()
+        self._size = sum(extent.cells for extent in extents)
+        self._times = _covering([(e.first * span_ms, (e.last + 1) * span_ms - 1) for e in extents])
+        self.table = table.within(extent.partition for extent in extents)
 
     def read(self) -> DataFrame:
-        """The stored rows of every touched cell, and possibly of further whole cells.
+        """The stored rows of the touched cells.
 
-        If the cells are few enough to broadcast, other rows are dropped at the scan, so that the
-        join that follows does not shuffle them.
+        Their times are pushed into the scan, which prunes also where the table has no partitions.
+        While the cells are few enough to broadcast, other rows cross no shuffle.
         """
-        stored = self.table.read()
-        if self._size > MAX_BROADCAST_CELLS:
-            return stored
-        cells = F.broadcast(self._cells.select("cell"))
+        cells = self._cells.select("cell")
+        if self._size <= MAX_BROADCAST_CELLS:
+            cells = F.broadcast(cells)
+        stored = self.table.read().where(self._times)
         return stored.join(cells, self._cell == F.col("cell"), "left_semi")

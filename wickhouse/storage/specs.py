@@ -1,11 +1,13 @@
 """Keys and file layouts of the warehouse's tables."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wickhouse import schemas
-from wickhouse.functions.epochs import epoch_ms, utc_date
-from wickhouse.schemas import BAR_KEY, CANDLE_KEY, SERIES
+from wickhouse.functions.epochs import bar_start_ms, epoch_ms, utc_date
+from wickhouse.schemas import BAR_KEY, CANDLE_KEY
 from wickhouse.storage.table import Partitioning, TableSpec
 
 # 0001-01-01 and 9999-12-31, the first and last date that a folder name can hold.
@@ -22,16 +24,34 @@ def _folder_month(ms: Column) -> Column:
     return F.trunc(_folder_date(ms), "month")
 
 
+def _by_bar_month(zone: str | None) -> Partitioning:
+    return Partitioning("month", lambda: _folder_month(bar_start_ms(zone)))
+
+
+@dataclass(frozen=True)
+class BarSpec(TableSpec):
+    """A table of bars that are cut on the clock of ``zone``, or in UTC without one."""
+
+    zone: str | None = None
+
+
+def bars(zone: str | None) -> BarSpec:
+    """Bars filed by the month of their start, so that a refresh can leave other months alone."""
+    schema = schemas.BAR if zone is None else schemas.LOCAL_BAR
+    return BarSpec(schema, BAR_KEY, _by_bar_month(zone), zone=zone)
+
+
 # Stored candles may count seconds, whereas the feed's always count milliseconds.
 BY_DELIVERED_DAY = Partitioning("day", lambda: _folder_date(F.col("timestamp")))
 BY_CANDLE_DAY = Partitioning("day", lambda: _folder_date(epoch_ms()))
 BY_CANDLE_MONTH = Partitioning("month", lambda: _folder_month(epoch_ms()))
 BY_ARRIVAL_MONTH = Partitioning("month", lambda: _folder_month(F.col("received_ms")))
-BY_BAR_MONTH = Partitioning("month", lambda: _folder_month(F.unix_millis("tf_time")))
 
 CANDLES = TableSpec(schemas.CANDLE, CANDLE_KEY, BY_CANDLE_DAY)
 CANDLE_REJECTS = TableSpec(schemas.CANDLE_REJECT, CANDLE_KEY, BY_CANDLE_MONTH)
 PAYLOAD_REJECTS = TableSpec(schemas.PAYLOAD_REJECT, ["batch_id", "pos"], BY_ARRIVAL_MONTH)
+EXPORT_REJECTS = TableSpec(schemas.EXPORT_REJECT, ["line_id", "exchange"])
+EPOCH_REJECTS = TableSpec(schemas.EPOCH_REJECT, ["epoch"])
 FAILED_BATCHES = TableSpec(
     schemas.schema_of(batch_id=schemas.LONG, offered=schemas.LONG, incomplete=schemas.LONG),
     ["batch_id"],
@@ -43,5 +63,4 @@ DIM_TIME = TableSpec(
 )
 DIM_TIME_WITHOUT_FLAGS = TableSpec(schemas.CALENDAR, ["epoch"])
 
-BARS = TableSpec(schemas.BAR, BAR_KEY, cluster_by=SERIES)
-DAILY_GOLD = TableSpec(schemas.GOLD_BAR, BAR_KEY, BY_BAR_MONTH)
+DAILY_GOLD = TableSpec(schemas.GOLD_BAR, BAR_KEY, _by_bar_month(None))

@@ -6,18 +6,22 @@ one writer per table at a time.
 
 from __future__ import annotations
 
+import logging
 import secrets
 import time
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
+from wickhouse.schemas import schema_of
 from wickhouse.storage import files
 
+log = logging.getLogger(__name__)
+
 LOAD_ID = "load_id"
 
 _APPLIED_MARKER = "_APPLIED"
@@ -35,17 +39,23 @@ class Partitioning:
 class TableSpec:
     """What a table holds and how its files are laid out.
 
-    In an unpartitioned table, rows that agree in ``cluster_by`` are written to the same files.
     ``defaults`` gives the value of columns that older files lack.
     """
 
     schema: StructType
     key: list[str]
     partitioning: Partitioning | None = None
-    cluster_by: Sequence[str] = ()
     defaults: Mapping[str, object] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class Load:
+    """What one append added to a table: the ``rows`` as stored, and their number."""
+
+    rows: DataFrame
+    inserted: int
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """The table of ``spec`` at ``path``. One that was never written reads as empty.
@@ -91,9 +101,12 @@ class Table:
         touched = rows.select(self.spec.partitioning.value()).distinct().collect()
         return self.within(partition for (partition,) in touched)
 
-    def read(self) -> DataFrame:
-        """The rows stored right now. Later appends do not show up in the result."""
-        own = self._read_own(self.spec.schema)
+    def read(self, **lineage: DataType) -> DataFrame:
+        """The rows stored right now. Later appends do not show up in the result.
+
+        ``lineage`` names further columns to read, which are null for rows stored without them.
+        """
+        own = self._read_own(schema_of(self.spec.schema, **lineage))
         if self.spec.defaults:
             own = own.fillna(dict(self.spec.defaults))
         if self.history is None or self.only == frozenset():
@@ -103,9 +116,10 @@ class Table:
             name, dates = self.spec.partitioning.name, ", ".join(f"DATE '{d}'" for d in self.only)
             labelled = history.withColumn(name, self.spec.partitioning.value())
             history = labelled.where(f"`{name}` IN ({dates})").drop(name)
-        return own.unionByName(history.join(own, self.spec.key, "left_anti"))
+        older = history.join(own, self.spec.key, "left_anti")
+        return own.unionByName(older, allowMissingColumns=True)
 
-    def append(self, rows: DataFrame, *, gather: bool = True) -> DataFrame:
+    def append(self, rows: DataFrame, *, gather: bool = True) -> Load:
         """Add rows whose keys the table lacks, and return them as read from the new files.
 
         Rows are stamped with a ``load_id``. That and any other column beyond the schema is stored
@@ -114,23 +128,34 @@ class Table:
         """
         load_id = time.time_ns()
         stamped = (self.gathered(rows) if gather else rows).withColumn(LOAD_ID, F.lit(load_id))
-        self._write(stamped, "append")
-        return self._read_own(stamped.schema).where(F.col(LOAD_ID) == load_id).drop(LOAD_ID)
+        count, partitions = self._write(stamped, "append")
+        log.info("%s gained %d rows", self.path, count)
+        stored = self.within(partitions)._read_own(stamped.schema)
+        return Load(stored.where(F.col(LOAD_ID) == load_id).drop(LOAD_ID), count)
 
     def insert_new(self, rows: DataFrame) -> DataFrame:
         """Append those of ``rows``, one per key, that the table lacks, and return them."""
         target = self.covering(rows)
         unseen = rows.join(target.read(), self.spec.key, "left_anti")
-        return target.append(unseen.select(*rows.columns))
+        return target.append(unseen.select(*rows.columns)).rows
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame) -> set[date]:
         """Replace the partitions that ``rows`` fall in, or all of an unpartitioned table.
 
-        Unlike appended files, these are sorted by the key.
+        A partition is swapped only once all new files are written, so a failed job leaves it as it
+        was. Unlike appended files, these are sorted by the key. Returns the partitions written.
         """
         partitioning = self.spec.partitioning
         files.require_table_folder(self.spark, self.path, partitioning and partitioning.name)
-        self._write(self.gathered(rows.select(*self.spec.schema.names)), "overwrite")
+        _, written = self._write(self.gathered(rows.select(*self.spec.schema.names)), "overwrite")
+        return written
+
+    def replace_all(self, rows: DataFrame) -> None:
+        """Like :meth:`overwrite`, but also empty the partitions that ``rows`` do not fall in."""
+        for partition in set(self.partitions()) - self.overwrite(rows):
+            nothing = files.empty_frame(self.spark, self.spec.schema)
+            files.save_table(nothing, self._folder(partition))
+            self._refresh_catalog()
 
     def rewrite(self, rows: DataFrame) -> None:
         """Like :meth:`overwrite`, for rows that exist nowhere but in the partitions they replace.
@@ -141,7 +166,7 @@ class Table:
         if not self._own_folders():
             self.overwrite(rows)
             return
-        staging = files.join_path(self._staging_folder(), str(time.time_ns()))
+        staging = files.join_path(self.side_folder("rewrites"), str(time.time_ns()))
         files.save_table(rows, staging)
         self._swap_in(staging)
         file_system, location = files.hadoop_path(self.spark, staging)
@@ -159,7 +184,7 @@ class Table:
 
     def recover(self) -> None:
         """Finish an interrupted :meth:`rewrite`. Writers call this before they read the table."""
-        folder = self._staging_folder()
+        folder = self.side_folder("rewrites")
         for name in sorted(files.visible_names(self.spark, folder)):
             staging = files.join_path(folder, name)
             applied = files.exists(self.spark, files.join_path(staging, _APPLIED_MARKER))
@@ -170,14 +195,14 @@ class Table:
         """Shuffle rows so that they make few, evenly sized files; a large partition is split."""
         partitioning = self.spec.partitioning
         if partitioning is None:
-            return rows.hint("rebalance", *self.spec.cluster_by)
+            return rows.hint("rebalance")
         labelled = rows.withColumn(partitioning.name, partitioning.value())
         return labelled.hint("rebalance", partitioning.name).drop(partitioning.name)
 
-    def _staging_folder(self) -> str:
-        """Beside the table and not inside it, where an overwrite would take it along."""
+    def side_folder(self, purpose: str) -> str:
+        """A folder beside the table and not inside it, where an overwrite would take it along."""
         parent, separator, name = self.path.rstrip("/").rpartition("/")
-        return f"{parent}{separator}_{name}_rewrites"
+        return f"{parent}{separator}_{name}_{purpose}"
 
     def _swap_in(self, staging: str) -> None:
         self.overwrite(self.spark.read.schema(self.spec.schema).parquet(staging))
@@ -186,9 +211,10 @@ class Table:
     def _own_folders(self) -> list[str]:
         if self.only is None:
             return [self.path] if files.visible_names(self.spark, self.path) else []
-        name = self.spec.partitioning.name
-        wanted = sorted(self.only.intersection(self.partitions()))
-        return [files.join_path(self.path, f"{name}={partition}") for partition in wanted]
+        return sorted(map(self._folder, self.only.intersection(self.partitions())))
+
+    def _folder(self, partition: date) -> str:
+        return files.join_path(self.path, f"{self.spec.partitioning.name}={partition}")
 
     def _read_own(self, schema: StructType) -> DataFrame:
         folders = self._own_folders()
@@ -196,18 +222,25 @@ class Table:
             return files.empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*folders).select(*schema.names)
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        partition_by = []
+    def _write(self, rows: DataFrame, mode: str) -> tuple[int, set[date]]:
+        """Write rows, and return their number and partitions as observed on the way."""
+        partition_by, dates, written = [], F.array(), Observation()
         if partitioning := self.spec.partitioning:
             rows = rows.withColumn(partitioning.name, partitioning.value())
-            partition_by = [partitioning.name]
+            partition_by, dates = [partitioning.name], F.collect_set(partitioning.name)
+        listed = F.array_join(dates.cast("array<string>"), " ").alias("dates")
+        rows = rows.observe(written, F.count("*").alias("count"), listed)
         if mode == "overwrite":
             rows = rows.sortWithinPartitions(*partition_by, *self.spec.key)
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
         # Spark's writes share one attempt folder, so a commit would take in a killed write's files.
         writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.partitionBy(*partition_by).parquet(self.path)
+        self._refresh_catalog()
+        return written.get["count"], set(map(date.fromisoformat, written.get["dates"].split()))
+
+    def _refresh_catalog(self) -> None:
         if self.name and self.spark.catalog.tableExists(self.name):
-            if partition_by:
+            if self.spec.partitioning:
                 self.spark.catalog.recoverPartitions(self.name)
             self.spark.catalog.refreshTable(self.name)

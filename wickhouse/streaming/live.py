@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wickhouse.functions.arithmetic import ColumnOrName
 from wickhouse.functions.epochs import HOUR_MS
 from wickhouse.operators.candles import accepted_minutes
 from wickhouse.schemas import DELIVERY, LONG, MINUTE_KEY, SERIES, schema_of
@@ -25,6 +26,11 @@ from wickhouse.streaming.sink import UpsertSink
 Pick = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
+def earliest_ms(rows: DataFrame, ms: ColumnOrName = "timestamp") -> int:
+    """The earliest time in a micro-batch, as a constant to prune a scan by; 0 if empty."""
+    return rows.agg(F.zeroifnull(F.min(ms))).first()[0]
+
+
 class LiveTable(ABC):
     """A table that follows the feed. Its rows, memory and checkpoint all lie below ``folder``."""
 
@@ -82,13 +88,13 @@ class Ledger:
         self._table.recover()
         if self._table.is_new():
             earlier = self._table.read()
-            return self._table.append(stamped), earlier
+            return self._table.append(stamped).rows, earlier
         near = deliveries if near is None else near
         footprint = Footprint(self._table, near, self._by, self._span_ms)
         if batch_id % self.COMPACT_EVERY == 0:
             footprint.table.rewrite(footprint.table.read())
         earlier = footprint.read().where(F.col("micro_batch") < micro_batch)
-        return footprint.table.append(stamped), earlier
+        return footprint.table.append(stamped).rows, earlier
 
     def merge(
         self, deliveries: DataFrame, batch_id: int, pick: Pick, near: DataFrame | None = None
