@@ -10,7 +10,7 @@ import pytest
 from tests.builders import DAY, HOUR, MINUTE, T0, candle, frame, land
 from tests.comparison import assert_same_rows
 from wickhouse.schemas import CANDLE, LONG, STRING, schema_of
-from wickhouse.storage import footprint
+from wickhouse.storage import files, footprint
 from wickhouse.storage.files import save_table
 from wickhouse.storage.scratch import SCRATCH_SETTING, materialize, scratch_root
 from wickhouse.storage.table import Table
@@ -109,12 +109,23 @@ def test_overwriting_a_folder_of_other_files_is_refused(spark, warehouse, tmp_pa
     assert (tmp_path / "notes.txt").exists()
 
 
-def test_footprint_broadcasts_only_below_its_limit(spark, warehouse, monkeypatch):
+def test_footprint_is_the_same_beyond_its_broadcast_limit(spark, warehouse, monkeypatch):
     warehouse.bronze.append(frame(spark, map(candle, [T0, T0 + MINUTE, T0 + HOUR, T0 + DAY])))
     touched = footprint.Footprint(warehouse.bronze, frame(spark, [candle(T0), candle(None)]))
     assert touched.read().count() == 2
     monkeypatch.setattr(footprint, "MAX_BROADCAST_CELLS", 0)
-    assert touched.read().count() == 3
+    assert touched.read().count() == 2
+
+
+def test_footprint_pushes_its_times_into_an_unpartitioned_scan(spark, warehouse, tmp_path, capsys):
+    stamps = [-(2**63), -1, T0 // 1000, *(T0 + n * n * DAY for n in range(30)), 2**63 - 1]
+    history = save_table(frame(spark, map(candle, [*stamps, T0 + 2 * DAY])), str(tmp_path))
+    batch = frame(spark, map(candle, stamps))
+    for table in (replace(warehouse.bronze, history=history), warehouse.fact.moved_to(str(tmp_path))):
+        stored = footprint.Footprint(table, batch).read().select(*CANDLE.names)
+        stored.explain("formatted")
+        assert f"GreaterThanOrEqual(timestamp,{T0})" in capsys.readouterr().out
+        assert_same_rows(stored, batch)
 
 
 def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark):
@@ -151,3 +162,15 @@ def test_sink_ignores_and_redoes_a_half_written_batch(spark, tmp_path):
     assert sink.read().isEmpty()
     sink.upsert(frame(spark, [{"key": "a", "value": 2}], PAIR), 0)
     assert dict(sink.read().collect()) == {"a": 2}
+
+
+def test_a_long_stream_lists_nothing_and_reads_few_files(spark, tmp_path, monkeypatch):
+    listed, names = [], files.visible_names
+    monkeypatch.setattr(files, "visible_names", lambda s, path: listed.append(path) or names(s, path))
+    sink = UpsertSink(spark, str(tmp_path), PAIR, ["key"], merge_every=3)
+    for batch_id in range(31):
+        sink.upsert(frame(spark, [{"key": "ab"[batch_id % 2], "value": batch_id}], PAIR), batch_id)
+        assert len(sink.read(before_batch=batch_id + 1).inputFiles()) <= 6
+    restarted = UpsertSink(spark, str(tmp_path), PAIR, ["key"], merge_every=3)
+    assert dict(restarted.read().collect()) == {"a": 30, "b": 29}
+    assert str(tmp_path) not in listed and len(list(tmp_path.iterdir())) == 6

@@ -1,12 +1,13 @@
 """Streams give the batch result however the input is cut, and across crashes and restarts."""
 
+import os
 from operator import itemgetter
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_dataset import awkward_tables
-from tests.builders import DAY, MINUTE, T0, candle, delivery, frame, land
+from tests.builders import DAY, MINUTE, T0, candle, delivery, frame, land, payload
 from tests.comparison import assert_same_rows, run_sql
 from wickhouse.operators.dimension import enrich
 from wickhouse.plain_sql import plain_sql
@@ -92,6 +93,14 @@ def test_silver_stream_survives_cuts_and_a_crash(awkward_dir, warehouse, run_in_
     assert fact.count() + warehouse.fact_rejects.read().count() == minutes
 
 
+def test_file_times_do_not_decide_which_response_wins(spark, warehouse, tmp_path):
+    for batch_id in (1, 2):
+        land(tmp_path, [payload(batch_id, [candle(T0, batch_id)])], PAYLOAD)
+    os.utime(tmp_path / "0001.parquet", (1e9, 1e9))
+    loads.stream_into_bronze(stream_files(spark, str(tmp_path), PAYLOAD), warehouse)
+    assert [row.close for row in warehouse.bronze.read().collect()] == [1]
+
+
 def states(table: live.LiveTable, columns: list[str], *batches: list[dict]) -> list[list[tuple]]:
     """The table's rows after each of the micro-batches."""
     seen = []
@@ -122,6 +131,12 @@ def test_a_correction_lowers_its_bar_and_changes_the_next_return(spark, tmp_path
     ]
 
 
+def test_a_return_finds_the_previous_bar_after_a_short_or_a_long_pause(spark, tmp_path):
+    batches = [[candle(T0 + day * DAY, price)] for day, price in [(0, 1), (90, 2), (92, 8)]]
+    returns = states(DailyGold(spark, str(tmp_path)), ["pct_change"], *batches)
+    assert returns[-1] == [(None,), (1,), (3,)]
+
+
 def test_compacting_the_ledger_keeps_what_it_remembers(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(live.Ledger, "COMPACT_EVERY", 2)
     batches = [[candle(T0 + i * MINUTE, i + 1), candle(T0, 9)] for i in range(3)]

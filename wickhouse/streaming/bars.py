@@ -9,7 +9,6 @@ from wickhouse.operators.bars import daily_bars, hourly_bars, reprice
 from wickhouse.operators.deduplication import first_deliveries, latest_deliveries
 from wickhouse.schemas import (
     BAR,
-    BAR_KEY,
     DOUBLE,
     GOLD_BAR,
     LONG,
@@ -21,7 +20,7 @@ from wickhouse.schemas import (
 )
 from wickhouse.storage.files import join_path
 from wickhouse.storage.scratch import staged
-from wickhouse.streaming.live import Ledger, LiveTable
+from wickhouse.streaming.live import Ledger, LiveTable, earliest_ms
 from wickhouse.streaming.sink import UpsertSink
 
 HOURLY_BAR = schema_of(BAR, candles=LONG)
@@ -35,12 +34,14 @@ ALERT = schema_of(
     move=DOUBLE,
 )
 
+_BY_TIME = ["tf_time", *SERIES]
+
 
 class HourlyBars(LiveTable):
     """Hourly bars in which the first delivery of each minute counts."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        sink = UpsertSink(spark, join_path(folder, "bars"), HOURLY_BAR, BAR_KEY)
+        sink = UpsertSink(spark, join_path(folder, "bars"), HOURLY_BAR, _BY_TIME)
         super().__init__(folder, sink)
         self.ledger = Ledger(spark, folder, NUMBERS)
 
@@ -56,8 +57,11 @@ class DailyGold(LiveTable):
     rewritten too, since its return starts from the corrected close.
     """
 
+    # How far before a micro-batch's first day the preceding bars are sought at first.
+    LOOK_BACK_MS = 7 * DAY_MS
+
     def __init__(self, spark: SparkSession, folder: str):
-        sink = UpsertSink(spark, join_path(folder, "bars"), GOLD_BAR, BAR_KEY)
+        sink = UpsertSink(spark, join_path(folder, "bars"), GOLD_BAR, _BY_TIME)
         super().__init__(folder, sink)
         self.ledger = Ledger(spark, folder, NUMBERS, span_ms=DAY_MS)
 
@@ -65,7 +69,25 @@ class DailyGold(LiveTable):
         days = daily_bars(self.ledger.merge(deliveries, batch_id, latest_deliveries))
         bars = days.withColumn("tf_time", F.timestamp_millis(midnight_ms("day")))
         with staged(bars.select(*BAR.names), "changed-bars") as changed:
-            self.sink.upsert(reprice(changed, self.sink.read(before_batch=batch_id)), batch_id)
+            self.sink.upsert(reprice(changed, self._neighbours(changed, batch_id)), batch_id)
+
+    def _neighbours(self, changed: DataFrame, batch_id: int) -> DataFrame:
+        """Stored bars that include the one before and the one after each changed bar.
+
+        Older history is read only for a series that is new or comes back from a long pause.
+        """
+        stored = self.sink.read(before_batch=batch_id)
+        if batch_id == 0:
+            return stored
+        first_ms = earliest_ms(changed, F.unix_millis("tf_time"))
+        is_recent = F.col("tf_time") >= F.timestamp_millis(F.lit(first_ms - self.LOOK_BACK_MS))
+        recent = stored.where(is_recent)
+        starts = changed.groupBy(*SERIES).agg(F.min("tf_time").alias("first_change"))
+        preceded = recent.join(starts, SERIES).where(F.col("tf_time") < F.col("first_change"))
+        lacking = starts.join(preceded, SERIES, "left_anti")
+        if lacking.isEmpty():
+            return recent
+        return recent.unionByName(stored.where(~is_recent).join(lacking, SERIES, "left_semi"))
 
 
 class MoveAlerts(LiveTable):
@@ -78,7 +100,7 @@ class MoveAlerts(LiveTable):
     SLIDE_MS = 5 * MINUTE_MS
 
     def __init__(self, spark: SparkSession, folder: str, threshold: float = 0.01):
-        sink = UpsertSink(spark, join_path(folder, "alerts"), ALERT, [*SERIES, "window_start"])
+        sink = UpsertSink(spark, join_path(folder, "alerts"), ALERT, ["window_start", *SERIES])
         super().__init__(folder, sink)
         self.ledger = Ledger(spark, folder, ["high", "low", "volume"])
         self.threshold = threshold
@@ -93,6 +115,9 @@ class MoveAlerts(LiveTable):
 
         is_alert = F.coalesce(F.col("move") > self.threshold, F.lit(False))
         raised = self.sink.read(before_batch=batch_id)
+        if batch_id > 0:
+            since = F.timestamp_millis(F.lit(earliest_ms(deliveries) - self.WINDOW_MS))
+            raised = raised.where(F.col("window_start") > since)
         withdrawn = touched.where(~is_alert).join(raised, self.sink.key, "left_semi")
         self.sink.upsert(touched.where(is_alert), batch_id, deletes=withdrawn)
 

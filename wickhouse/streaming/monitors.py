@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wickhouse.concurrency import run_together
-from wickhouse.functions.arithmetic import relative_change, whole_div
+from wickhouse.functions.arithmetic import relative_change
+from wickhouse.functions.arrays import count_leading
 from wickhouse.functions.epochs import HOUR_MS, MINUTE_MS, minutes_spanned
 from wickhouse.operators.bars import along_series
 from wickhouse.operators.deduplication import first_deliveries
@@ -16,7 +17,7 @@ from wickhouse.storage.files import join_path
 from wickhouse.storage.scratch import staged
 from wickhouse.storage.specs import BY_DELIVERED_DAY
 from wickhouse.storage.table import Table, TableSpec
-from wickhouse.streaming.live import Ledger, LiveTable
+from wickhouse.streaming.live import Ledger, LiveTable, earliest_ms
 from wickhouse.streaming.sink import UpsertSink
 
 GAP = schema_of(SERIES_LABELS, gap_start=LONG, gap_end=LONG, missing=LONG)
@@ -51,7 +52,7 @@ class OpenGaps(LiveTable):
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        sink = UpsertSink(spark, join_path(folder, "gaps"), GAP, [*SERIES, "gap_start"])
+        sink = UpsertSink(spark, join_path(folder, "gaps"), GAP, ["gap_end", *SERIES])
         super().__init__(folder, sink)
         self.spans = UpsertSink(spark, join_path(folder, "spans"), SPAN, SERIES)
 
@@ -61,10 +62,13 @@ class OpenGaps(LiveTable):
             touched = batch_spans.select(*SERIES)
             old_spans = touched.join(self.spans.read(before_batch=batch_id), SERIES, "left")
             old_gaps = self.sink.read(before_batch=batch_id).join(touched, SERIES, "left_semi")
+            if batch_id > 0:
+                # A gap that ended before the micro-batch's first minute stays as it is.
+                old_gaps = old_gaps.where(F.col("gap_end") >= earliest_ms(presence, "first_ms"))
             absent_now = self._absences(find_gaps(presence, SERIES), batch_spans)
             gaps = self._overlaps(absent_now.union(self._absences(old_gaps, old_spans)))
 
-            changed = gaps.join(old_gaps, [*self.sink.key, "gap_end"], "left_anti")
+            changed = gaps.join(old_gaps, [*self.sink.key, "gap_start"], "left_anti")
             closed = old_gaps.join(gaps, self.sink.key, "left_anti")
             run_together(
                 deliveries.sparkSession,
@@ -114,7 +118,7 @@ class SeriesStatus(LiveTable):
 
     LATE_AFTER_MS = HOUR_MS
 
-    # A micro-batch may be a long backlog, so its arrivals are cut into this many ranges.
+    # A micro-batch may be a long backlog, so its arrivals are cut into this many even ranges.
     ARRIVAL_RANGES = 64
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -152,8 +156,9 @@ class SeriesStatus(LiveTable):
 
     def _with_lag(self, candles: DataFrame, fresh: DataFrame, old: DataFrame) -> DataFrame:
         """Add ``lag_ms``, from the newest time in the old status, earlier ranges and this range."""
-        first_id, last_id = fresh.agg(F.min("arrival_id"), F.max("arrival_id")).fillna(0).first()
-        arrivals = whole_div("arrival_id", (last_id - first_id) // self.ARRIVAL_RANGES + 1)
+        shares = [number / self.ARRIVAL_RANGES for number in range(self.ARRIVAL_RANGES)]
+        cuts = fresh.agg(F.percentile_approx("arrival_id", shares)).first()[0] or [0]
+        arrivals = count_leading(F.lit(cuts), lambda cut: cut <= F.col("arrival_id"))
         block = [*SERIES, "arrivals"]
         carried = (
             fresh.groupBy(*SERIES, arrivals.alias("arrivals"))

@@ -1,7 +1,8 @@
 """A keyed table that a stream upserts into on plain Parquet."""
 
-import math
-from dataclasses import dataclass
+from bisect import bisect_left
+from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +11,21 @@ from pyspark.sql.types import StructType
 from wickhouse.schemas import BOOLEAN, LONG, schema_of
 from wickhouse.storage import files
 
+# A stream stores fewer than 2^32 micro-batches, which is more than a century of one a second.
+_MAX_BATCH_BITS = 32
+
 
 @dataclass(frozen=True)
 class UpsertSink:
     """Each micro-batch stores only the rows it changed; a read takes the newest row of each key.
 
     A batch thus costs what it changes and not what the table holds, and readers see it whole or
-    not at all. A folder is named after the range of batches that it covers. To keep reads short,
-    the newest ``merge_every`` folders are merged into one from time to time.
+    not at all. A folder is named after the range of batches that it covers. Every ``merge_every``
+    folders of one width are merged into a wider one, like the digits of a counter. The few folders
+    of a read therefore follow from a batch's number, and nothing is ever listed.
+
+    Merged folders are sorted by the key. Lead it with a time, and a filter on that time skips most
+    of the older rows unread.
     """
 
     spark: SparkSession
@@ -25,57 +33,103 @@ class UpsertSink:
     schema: StructType
     key: list[str]
     merge_every: int = 16
+    _written: set[range] = field(default_factory=set, init=False, compare=False)
 
-    def read(self, before_batch: float = math.inf) -> DataFrame:
-        """The current rows, or the rows as they were before a micro-batch."""
-        ranges = self._live_ranges(before_batch)
+    def read(self, before_batch: int | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before a recent micro-batch."""
+        ranges = self._cover(self._next_batch() if before_batch is None else before_batch)
         if not ranges:
             return files.empty_frame(self.spark, self.schema)
         return self._newest(ranges).where(~F.col("deleted")).select(*self.schema.names)
 
     def upsert(self, rows: DataFrame, batch_id: int, deletes: DataFrame | None = None) -> None:
-        """Store a micro-batch's ``rows`` and remove the keys of ``deletes``; skip a replay."""
+        """Store a micro-batch's ``rows`` and remove the keys of ``deletes``; skip a replay.
+
+        Batches are numbered from 0, and each must be stored, even if it is empty.
+        """
 
         def stamped(part: DataFrame, deleted: bool) -> DataFrame:
             stamps = {"micro_batch": F.lit(batch_id).cast("long"), "deleted": F.lit(deleted)}
             return part.select(*self.schema.names).withColumns(stamps)
 
-        if any(batch_id in batches for batches in self._live_ranges()):
-            return
-        changes = stamped(rows, deleted=False)
-        if deletes is not None:
-            changes = changes.union(stamped(deletes, deleted=True))
-        files.save_table(changes, self._folder(range(batch_id, batch_id + 1)))
-
-        # Waiting until a folder can be doubled keeps old rows from being rewritten often.
-        *newer, oldest = recent = self._live_ranges()[: self.merge_every]
-        if len(recent) == self.merge_every and len(oldest) <= sum(map(len, newer)):
-            files.save_table(self._newest(recent), self._folder(range(oldest.start, batch_id + 1)))
+        single, *merged = self._ending_at(batch_id + 1)
+        if not self._is_saved(single):
+            changes = stamped(rows, deleted=False)
+            if deletes is not None:
+                changes = changes.union(stamped(deletes, deleted=True))
+            self._save(changes, single)
+        for batches in merged:
+            if not self._is_saved(batches):
+                width = len(batches) // self.merge_every
+                parts = [range(start, start + width) for start in batches[::width]]
+                self._save(self._newest(parts).orderBy(*self.key), batches)
+        self._expire(batch_id - self.merge_every)
 
     def superseded(self) -> list[str]:
-        """Folders that no read or replay needs any more, for a retention job to expire."""
-        live = self._live_ranges()
-        last_batch = live[0][-1] if live else 0
-        needed = self._live_ranges(before_batch=last_batch)
-        return [self._folder(r) for r in self._ranges() if r.stop <= last_batch and r not in needed]
+        """Folders that no read or replay needs any more, for a retention job to expire.
+
+        A running stream removes those that it wrote itself, but leaves those of earlier runs.
+        """
+        last_batch = max(self._next_batch() - 1, 0)
+        needed = self._cover(last_batch)
+        bounds = (map(int, name.split("-")) for name in files.visible_names(self.spark, self.path))
+        ranges = (range(first, last + 1) for first, last in bounds)
+        return [self._folder(r) for r in ranges if r.stop <= last_batch and r not in needed]
 
     def _folder(self, batches: range) -> str:
         return files.join_path(self.path, f"{batches[0]:010d}-{batches[-1]:010d}")
 
-    def _ranges(self) -> list[range]:
-        """The batches of every folder: newest first, and of those the widest first."""
-        bounds = (map(int, name.split("-")) for name in files.visible_names(self.spark, self.path))
-        ranges = [range(first, last + 1) for first, last in bounds]
-        return sorted(ranges, key=lambda batches: (-batches.stop, batches.start))
-
-    def _live_ranges(self, before_batch: float = math.inf) -> list[range]:
-        """The fewest completely written folders that cover the earlier batches, newest first."""
-        live = []
-        for batches in self._ranges():
-            if batches.stop <= before_batch and files.is_saved(self.spark, self._folder(batches)):
-                live.append(batches)
-                before_batch = batches.start
-        return live
+    def _is_saved(self, batches: range) -> bool:
+        return files.is_saved(self.spark, self._folder(batches))
+
+    def _save(self, rows: DataFrame, batches: range) -> None:
+        files.save_table(rows, self._folder(batches))
+        self._written.add(batches)
+
+    def _expire(self, before_batch: int) -> None:
+        """Remove own folders that were merged before that batch, so readers had time to end."""
+        for batches in list(self._written):
+            merged = self._around(batches.start, len(batches) * self.merge_every)
+            if merged.stop <= before_batch:
+                file_system, location = files.hadoop_path(self.spark, self._folder(batches))
+                file_system.delete(location, True)
+                self._written.remove(batches)
+
+    @staticmethod
+    def _around(batch_id: int, width: int) -> range:
+        start = batch_id - batch_id % width
+        return range(start, start + width)
+
+    def _ending_at(self, stop: int) -> Iterator[range]:
+        """The folders that are due when ``stop`` batches are stored, narrowest first."""
+        width = 1
+        while stop % width == 0:
+            yield range(stop - width, stop)
+            width *= self.merge_every
+
+    def _cover(self, stop: int) -> list[range]:
+        """The fewest completely written folders that hold the first ``stop`` batches."""
+        ranges = []
+        while stop:
+            saved = list(filter(self._is_saved, self._ending_at(stop)))
+            if not saved:
+                raise FileNotFoundError(f"{self.path} does not hold micro-batch {stop - 1}")
+            ranges.append(saved[-1])
+            stop = saved[-1].start
+        return ranges
+
+    def _next_batch(self) -> int:
+        """The number of stored batches, found by doubling and halving."""
+        widths = [self.merge_every**level for level in range(_MAX_BATCH_BITS)]
+        widths = [width for width in widths if width < 1 << _MAX_BATCH_BITS]
+
+        def is_absent(batch_id: int) -> bool:
+            return not any(self._is_saved(self._around(batch_id, width)) for width in widths)
+
+        limit = 1
+        while not is_absent(limit):
+            limit *= 2
+        return bisect_left(range(limit), True, key=is_absent)
 
     def _newest(self, ranges: list[range]) -> DataFrame:
         schema = schema_of(self.schema, micro_batch=LONG, deleted=BOOLEAN)
