@@ -5,12 +5,15 @@ import re
 import statistics
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tests.builders import DAY, MINUTE, T0, candle, delivery, frame
+from tests.builders import DAY, HOUR, MINUTE, T0, candle, delivery, frame
 from tests.comparison import assert_same_rows, run_sql
 from wickhouse.analytics import correlation
+from wickhouse.analytics.resampling import fill_hours
 from wickhouse.operators.components import connected_components
+from wickhouse.operators.deduplication import drop_copies
 from wickhouse.operators.quantiles import median_of_chunks
 from wickhouse.plain_sql import plain_sql
 from wickhouse.plans.revisions import revision_history
@@ -63,6 +66,32 @@ def test_an_outage_opened_by_a_stray_timestamp_is_not_listed_hour_by_hour(spark)
     assert_same_rows(outages.select("exchange", "minutes_others_up"), expected)
 
 
+def test_a_gap_of_millennia_is_filled_without_a_giant_array(spark):
+    endless = fill_hours(frame(spark, [candle(T0), candle(T0 * 5000)]))
+    assert len(endless.take(3)) == 3
+    decades = fill_hours(frame(spark, [candle(T0), candle(T0 + 200_000 * HOUR)]))
+    figures = decades.agg(F.count("*"), F.count_distinct("tf_time"), F.max("hours_stale"))
+    assert figures.first() == (200_001, 200_001, 199_999)
+
+
+def test_only_repeated_rows_are_shuffled_to_drop_their_copies(spark):
+    rows = spark.range(1010).selectExpr("id % 1000 AS id", "string(id % 1000) AS body")
+    distinct = drop_copies(rows, "id")
+    assert sorted(row.id for row in distinct.collect()) == list(range(1000))
+    single_rows = plan_of(distinct).partition("LeftAnti")[0]
+    assert "Exchange" not in single_rows and "SortAggregate" not in plan_of(distinct)
+
+
+@pytest.mark.parametrize("name", ["swing_points", "backfill_plan"])
+def test_scans_carry_their_state_from_one_small_chunk_to_the_next(spark, awkward_dir, name):
+    whole, setting = QUERIES[name](spark, awkward_dir).toArrow(), "maxRecordsPerBatch"
+    spark.conf.set(f"spark.sql.execution.arrow.{setting}", 7)
+    try:
+        assert_same_rows(QUERIES[name](spark, awkward_dir), whole)
+    finally:
+        spark.conf.unset(f"spark.sql.execution.arrow.{setting}")
+
+
 def test_components_of_long_chains(spark):
     nodes = random.Random(2).sample(range(200), 200)
     chains = [nodes[:150], nodes[150:]]
@@ -95,7 +124,7 @@ def test_median_of_chunks_is_exact(spark, stride):
         ("daily_completeness", 2),
         ("killzone_activity", 2),
         ("realized_volatility", 2),
-        ("normalize_payloads", 1),
+        ("volume_profile", 1),
         ("cross_exchange_spread", 1),
         ("consolidated_price", 1),
         ("rolling_24h_stats", 1),

@@ -107,6 +107,12 @@ def usdt_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     return valuation.daily_turnover(read_clean_minutes(spark, data_dir), markets)
 
 
+def cross_rate_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cross pair's price against the rate that its two USDT pairs imply, minute by minute."""
+    markets = read_table(spark, data_dir, "markets")
+    return valuation.compare_cross_rates(read_clean_minutes(spark, data_dir), markets)
+
+
 def conversion_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every asset's USDT price per exchange and day, by the shortest chain of pairs."""
     markets = read_table(spark, data_dir, "markets")
@@ -123,6 +129,11 @@ def volume_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return resampling.bars_by_volume(read_clean_minutes(spark, data_dir))
 
 
+def volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' daily volume over 24 price levels, with the most traded ones marked."""
+    return resampling.volume_by_price(read_clean_minutes(spark, data_dir))
+
+
 def multi_timeframe_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each minute with its last finished hourly, four-hour and daily bar."""
     table = features.with_finished_bars(read_clean_minutes(spark, data_dir))

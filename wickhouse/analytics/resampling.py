@@ -1,34 +1,30 @@
-"""Bars on a gapless clock, and bars on a volume clock. Input: clean minutes."""
+"""Bars on a gapless clock or a volume clock, and volume by price. Input: clean minutes."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wickhouse.functions.arithmetic import whole_div
 from wickhouse.functions.epochs import HOUR_MS, utc_date
 from wickhouse.operators.bars import along_series, daily_bars, hourly_bars, ohlcv
-from wickhouse.operators.timeblocks import before
+from wickhouse.operators.timeblocks import before, each_step
 from wickhouse.schemas import PRICES, SERIES
 
-# Keeps a running volume that lands exactly on a bar's edge from falling just short of it.
+# Keeps a sum of volumes that lands exactly on a bar's edge, or on a peak, from falling just short.
 _EDGE_TOLERANCE = 1e-9
 
 
 def fill_hours(minutes: DataFrame) -> DataFrame:
     """Hourly bars without holes. An empty hour repeats the last close, ``hours_stale`` old."""
     next_hour = F.lead("hour_ms").over(along_series("hour_ms"))
-    last_hour = F.coalesce(F.col("next_hour") - HOUR_MS, "hour_ms")
-    hours = F.sequence("hour_ms", last_hour, F.lit(HOUR_MS))
-    is_filled = F.col("hours_stale") > 0
-    return (
-        hourly_bars(minutes)
-        .withColumn("next_hour", next_hour)
-        .select("*", F.posexplode(hours).alias("hours_stale", "start_ms"))
-        .select(
-            *SERIES,
-            F.timestamp_millis("start_ms").alias("tf_time"),
-            *[F.when(is_filled, F.col("close")).otherwise(F.col(p)).alias(p) for p in PRICES],
-            F.when(is_filled, 0.0).otherwise(F.col("volume")).alias("volume"),
-            F.col("hours_stale").cast("long"),
-        )
+    bars = hourly_bars(minutes).withColumn("last_hour", F.coalesce(next_hour - HOUR_MS, "hour_ms"))
+    hours_stale = whole_div(F.col("start_ms") - F.col("hour_ms"), HOUR_MS)
+    is_filled = hours_stale > 0
+    return each_step(bars, "hour_ms", "last_hour", HOUR_MS, "start_ms", spread=True).select(
+        *SERIES,
+        F.timestamp_millis("start_ms").alias("tf_time"),
+        *[F.when(is_filled, F.col("close")).otherwise(F.col(p)).alias(p) for p in PRICES],
+        F.when(is_filled, 0.0).otherwise(F.col("volume")).alias("volume"),
+        hours_stale.alias("hours_stale"),
     )
 
 
@@ -61,3 +57,44 @@ def bars_by_volume(minutes: DataFrame, candles_per_bar: int = 60) -> DataFrame:
             *ohlcv("timestamp"),
         )
     )
+
+
+def volume_by_price(minutes: DataFrame, levels: int = 24) -> DataFrame:
+    """Each series' daily volume over equal price levels between the day's low and high.
+
+    A candle's volume is spread evenly over its range. A day without any range has one level.
+    ``is_peak`` marks the levels that traded most. Candles are shuffled once and never multiplied.
+    """
+    series_day, bounds = [*SERIES, "day"], ["day_low", "day_high"]
+    whole_day = Window.partitionBy(*series_day)
+    span, start, end = F.col("day_high") - F.col("day_low"), F.col("start"), F.col("end")
+
+    def position(price: str) -> Column:
+        return F.zeroifnull(F.try_divide(F.col(price) - F.col("day_low"), span) * levels)
+
+    def share(level: int) -> Column:
+        overlap = F.least(end, F.lit(level + 1)) - F.greatest(start, F.lit(level))
+        holds_point = F.least(F.floor(start), F.lit(levels - 1)) == level
+        spread = F.greatest(overlap, F.lit(0)) / (end - start)
+        return F.when(end > start, spread).otherwise(holds_point.cast("double"))
+
+    totals = F.array([F.sum(F.col("volume") * share(level)) for level in range(levels)])
+    used = F.slice("totals", 1, F.when(span > 0, levels).otherwise(1))
+    volume = F.col("volume")
+    return (
+        minutes.select(*SERIES, utc_date("timestamp").alias("day"), "low", "high", "volume")
+        .withColumn("day_low", F.min("low").over(whole_day))
+        .withColumn("day_high", F.max("high").over(whole_day))
+        .withColumns({"start": position("low"), "end": position("high")})
+        .groupBy(*series_day, *bounds)
+        .agg(totals.alias("totals"))
+        .withColumn("near_peak", F.array_max("totals") * (1 - _EDGE_TOLERANCE))
+        .select("*", F.posexplode(used).alias("level", "volume"))
+        .select(
+            *series_day,
+            "level",
+            (F.col("day_low") + (F.col("level") + 0.5) * span / levels).alias("mid_price"),
+            volume,
+            ((volume > 0) & (volume >= F.col("near_peak"))).alias("is_peak"),
+        )
+    )

@@ -1,89 +1,51 @@
 """Alternating swing highs and lows. Input: clean minutes.
 
-Finding swings is a sequential walk, but it does not need every minute. In a calm hour, whose closes
-lie within the reversal of each other, at most one swing is confirmed, and the hour's highest and
-lowest close decide both which one and what is tracked afterwards. So the walk visits two closes of
-each calm hour, and the exact confirming minute is looked up when it is done.
+Finding swings is a sequential walk that remembers only two extremes. A series' closes are sorted by
+Spark and stream through it in chunks, and array operations jump from one swing to the next.
 """
 
+import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from wickhouse.functions.epochs import HOUR_MS, floor_ms
-from wickhouse.operators.kernels import apply_kernel
+from wickhouse.operators.kernels import scan_groups
 from wickhouse.schemas import DOUBLE, LONG, SERIES, STRING, schema_of
-from wickhouse.storage.scratch import materialize
 
-_SERIES_HOUR = ["hour_ms", *SERIES]
-_SWING = schema_of(
-    swing_no=LONG, kind=STRING, price=DOUBLE, set_from_ms=LONG, confirmed_from_ms=LONG
-)
-
-
-def _walk(time_ms: np.ndarray, close: np.ndarray, reversal: float) -> dict:
-    """The swings of one series' path, each with the times of its extreme and its confirmation."""
-    fall, rise = 1 - reversal, 1 + reversal
-    high = low = close[0]
-    high_ms = low_ms = time_ms[0]
-    swings, last_kind = [], None
-    for now, price in zip(time_ms.tolist(), close.tolist()):
-        if price > high:
-            high, high_ms = price, now
-        elif price < low:
-            low, low_ms = price, now
-        if last_kind != "high" and price <= fall * high:
-            swings.append((len(swings) + 1, "high", high, high_ms, now))
-            last_kind, low, low_ms = "high", price, now
-        elif last_kind != "low" and price >= rise * low:
-            swings.append((len(swings) + 1, "low", low, low_ms, now))
-            last_kind, high, high_ms = "low", price, now
-    return {name: [swing[i] for swing in swings] for i, name in enumerate(_SWING.names)}
-
-
-def _short_path(closes: DataFrame, reversal: float) -> DataFrame:
-    """Every close of a turbulent hour, and the two extremes of a calm one, dated at its start."""
-    highest, lowest = F.col("highest"), F.col("lowest")
-    hours = closes.groupBy(*_SERIES_HOUR).agg(
-        F.max("close").alias("highest"), F.min("close").alias("lowest")
-    )
-    hours = materialize(hours, "hourly-extremes")
-    is_calm = (lowest > (1 - reversal) * highest) & (highest < (1 + reversal) * lowest)
-    turbulent = materialize(hours.where(~is_calm).select(*_SERIES_HOUR), "turbulent-hours")
-    extremes = hours.where(is_calm).select(
-        *SERIES,
-        F.col("hour_ms").alias("timestamp"),
-        F.explode(F.array(highest, lowest)).alias("close"),
-    )
-    return extremes.unionByName(closes.join(turbulent, _SERIES_HOUR, "left_semi").drop("hour_ms"))
+_SWING = schema_of(swing_no=LONG, kind=STRING, timestamp=LONG, price=DOUBLE, confirmed_ms=LONG)
+
+# Closes searched at a time for the next confirmation.
+_LOOK_AHEAD = 512
+
+
+def _walk(chunks: Iterator[list[np.ndarray]], reversal: float) -> Iterator[tuple]:
+    """The swings of one series. ``top`` and ``bottom`` are the tracked extremes' time and price."""
+    top, bottom, last_kind, swing_no = (0, -math.inf), (0, math.inf), None, 0
+    for times, closes in chunks:
+        while len(closes):
+            ahead = closes[:_LOOK_AHEAD]
+            highs = np.maximum(np.maximum.accumulate(ahead), top[1])
+            lows = np.minimum(np.minimum.accumulate(ahead), bottom[1])
+            falls = (ahead <= (1 - reversal) * highs) & (last_kind != "high")
+            turns = falls | (ahead >= (1 + reversal) * lows) & (last_kind != "low")
+            at = turns.argmax() if turns.any() else len(ahead) - 1
+            if highs[at] > top[1]:
+                top = times[ahead[: at + 1].argmax()], highs[at]
+            if lows[at] < bottom[1]:
+                bottom = times[ahead[: at + 1].argmin()], lows[at]
+            if turns[at]:
+                swing_no, now = swing_no + 1, (times[at], ahead[at])
+                if falls[at]:
+                    last_kind, extreme, bottom = "high", top, now
+                else:
+                    last_kind, extreme, top = "low", bottom, now
+                yield swing_no, last_kind, *extreme, times[at]
+            times, closes = times[at + 1 :], closes[at + 1 :]
 
 
 def find_swings(minutes: DataFrame, reversal: float = 0.03) -> DataFrame:
     """Each extreme close from which the price went on to turn by ``reversal``, and when it did."""
-    timestamp, close, price = F.col("timestamp"), F.col("close"), F.col("price")
-    hour = floor_ms(timestamp, HOUR_MS).alias("hour_ms")
-    closes = minutes.select(*SERIES, timestamp, close, hour)
-    path = _short_path(closes, reversal)
-    kernel = partial(_walk, reversal=reversal)
-    swings = apply_kernel(path, SERIES, ["timestamp", "close"], kernel, _SWING)
-    hours = F.array(floor_ms("set_from_ms", HOUR_MS), floor_ms("confirmed_from_ms", HOUR_MS))
-    lookups = swings.withColumn("hour_ms", F.explode(F.array_distinct(hours)))
-    lookups = materialize(lookups, "swing-hours")
-
-    def first_minute(since: str, condition: Column) -> Column:
-        return F.min(F.when((timestamp >= F.col(since)) & condition, timestamp))
-
-    has_reversed = F.when(F.col("kind") == "high", close <= (1 - reversal) * price).otherwise(
-        close >= (1 + reversal) * price
-    )
-    return (
-        closes.join(lookups, _SERIES_HOUR)
-        .groupBy(*SERIES, "swing_no", "kind", "price")
-        .agg(
-            first_minute("set_from_ms", close == price).alias("timestamp"),
-            first_minute("confirmed_from_ms", has_reversed).alias("confirmed_ms"),
-        )
-        .select(*SERIES, "swing_no", "kind", "timestamp", "price", "confirmed_ms")
-    )
+    walk = partial(_walk, reversal=reversal)
+    return scan_groups(minutes, SERIES, ["timestamp", "close"], walk, _SWING)

@@ -18,28 +18,54 @@ USDT = "USDT"
 _ROUTE = schema_of(asset=STRING, hops=INT, via_symbol=STRING, usdt_price=DOUBLE)
 
 
-def _minute_rates(minutes: DataFrame, markets: DataFrame, max_age_ms: int) -> DataFrame:
-    """The USDT ``rate`` of each quote asset on each exchange, for every minute that has one.
+def _minute_rates(minutes: DataFrame, assets: DataFrame, max_age_ms: int) -> DataFrame:
+    """The USDT ``rate`` of each ``exchange`` and ``asset``, for every minute that has one.
 
     A close holds until the next one or until it is too old. Spelling that out per minute makes the
-    lookup an equi-join on time, which spreads a popular quote asset over all tasks.
+    lookup an equi-join on time, which spreads a popular asset over all tasks.
     """
-    needed = markets.where(F.col("quote_asset") != USDT).select(
-        F.concat("quote_asset", F.lit(USDT)).alias("symbol"), "exchange", "quote_asset"
-    )
-    quotes = in_blocks(minutes.join(needed.distinct(), SERIES), DAY_MS, back_ms=max_age_ms)
-    in_order = Window.partitionBy("block", "exchange", "quote_asset").orderBy("timestamp")
+    needed = assets.distinct().withColumn("symbol", F.concat("asset", F.lit(USDT)))
+    quotes = in_blocks(minutes.join(needed, SERIES), DAY_MS, back_ms=max_age_ms)
+    in_order = Window.partitionBy("block", "exchange", "asset").orderBy("timestamp")
     timestamp, block = F.col("timestamp"), F.col("block")
     replaced_at = F.least(F.lead(timestamp).over(in_order), block + DAY_MS)
     spans = quotes.select(
         "exchange",
-        "quote_asset",
+        "asset",
         F.col("close").alias("rate"),
         F.greatest(timestamp, block).alias("from_ms"),
         F.least(timestamp + max_age_ms, replaced_at - MINUTE_MS).alias("to_ms"),
     )
     each_minute = F.explode(F.sequence("from_ms", "to_ms", F.lit(MINUTE_MS))).alias("timestamp")
-    return spans.where("from_ms <= to_ms").select("exchange", "quote_asset", each_minute, "rate")
+    return spans.where("from_ms <= to_ms").select("exchange", "asset", each_minute, "rate")
+
+
+def compare_cross_rates(
+    minutes: DataFrame, markets: DataFrame, max_age_minutes: int = 5
+) -> DataFrame:
+    """Each candle of a pair without USDT, against the rate that its two USDT pairs imply.
+
+    The assets' prices are the latest on the same exchange that are neither later nor too old.
+    ``ratio`` is 1 where the three markets agree, and null where a price is lacking.
+    """
+    legs = {"base_asset": "base_price", "quote_asset": "quote_price"}
+    is_cross = (F.col("base_asset") != USDT) & (F.col("quote_asset") != USDT)
+    crosses = materialize(markets.where(is_cross).select(*SERIES, *legs).distinct(), "crosses")
+    assets = crosses.select("exchange", F.explode(F.array(*legs)).alias("asset"))
+    rates = _minute_rates(minutes, assets, max_age_minutes * MINUTE_MS)
+    priced = minutes.select(*SERIES, "timestamp", "close").join(crosses, SERIES)
+    for asset, price in legs.items():
+        leg = rates.withColumnsRenamed({"asset": asset, "rate": price})
+        priced = priced.join(leg, ["timestamp", "exchange", asset], "left")
+    implied = F.col("base_price") / F.col("quote_price")
+    return priced.select(
+        *SERIES,
+        "timestamp",
+        "close",
+        *legs.values(),
+        implied.alias("implied"),
+        F.try_divide("close", implied).alias("ratio"),
+    )
 
 
 def daily_turnover(minutes: DataFrame, markets: DataFrame, max_age_minutes: int = 60) -> DataFrame:
@@ -53,7 +79,9 @@ def daily_turnover(minutes: DataFrame, markets: DataFrame, max_age_minutes: int
     listings = markets.select(*SERIES, quote).distinct()
     candles = minutes.select(*SERIES, "timestamp", utc_date("timestamp").alias("day"), traded)
 
-    rates = _minute_rates(minutes, markets, max_age_minutes * MINUTE_MS)
+    assets = listings.where(quote != USDT).select("exchange", quote.alias("asset"))
+    rates = _minute_rates(minutes, assets, max_age_minutes * MINUTE_MS)
+    rates = rates.withColumnRenamed("asset", "quote_asset")
     converted = (
         candles.join(listings.where(quote != USDT), SERIES)
         .join(rates, ["timestamp", "exchange", "quote_asset"])

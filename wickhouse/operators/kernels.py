@@ -3,10 +3,13 @@
 Callers reduce their data in the JVM first, typically to the hourly bars of a series.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import groupby, islice, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.typing import ArrayLike
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -20,6 +23,9 @@ from wickhouse.schemas import schema_of
 cloudpickle.register_pickle_by_value(wickhouse)
 
 Kernel = Callable[..., Mapping[str, ArrayLike]]
+Scanner = Callable[[Iterator[list[np.ndarray]]], Iterator[tuple]]
+
+_OUTPUT_BATCH_ROWS = 10_000
 
 
 def apply_kernel(
@@ -43,6 +49,36 @@ def apply_kernel(
     return rows.select(*keys, *inputs).groupBy(*keys).applyInArrow(run, schema)
 
 
+def _chunks(batches: Iterable[pa.RecordBatch], key_count: int) -> Iterator[tuple[tuple, list]]:
+    """The stretches of sorted batches in which the leading, non-null key columns stay the same."""
+    for batch in batches:
+        keys = batch.columns[:key_count]
+        values = [column.to_numpy() for column in batch.columns[key_count:]]
+        ends = np.unique(np.concatenate([pc.run_end_encode(key).run_ends for key in keys]))
+        for start, end in pairwise([0, *ends.tolist()]):
+            yield tuple(key[start].as_py() for key in keys), [v[start:end] for v in values]
+
+
+def scan_groups(
+    rows: DataFrame, keys: Sequence[str], inputs: Sequence[str], scan: Scanner, outputs: StructType
+) -> DataFrame:
+    """Like :func:`apply_kernel`, for groups of any length, none of which is ever held whole.
+
+    ``scan`` gets a group as successive chunks of sorted ``inputs``, and yields rows of ``outputs``.
+    """
+    schema = schema_of(rows.select(*keys).schema, outputs)
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups = groupby(_chunks(batches, len(keys)), itemgetter(0))
+        results = (key + row for key, chunks in groups for row in scan(map(itemgetter(1), chunks)))
+        while some := list(islice(results, _OUTPUT_BATCH_ROWS)):
+            yield pa.record_batch(list(zip(*some)), arrow_schema)
+
+    ordered = rows.select(*keys, *inputs).repartition(*keys).sortWithinPartitions(*keys, inputs[0])
+    return ordered.mapInArrow(run, schema)
+
+
 def decayed_sum(values: np.ndarray, decay: float | np.ndarray) -> np.ndarray:
     """Solve ``y[t] = values[t] + decay * y[t - 1]`` along the last axis, starting from zero.
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from wickhouse.functions.epochs import DAY_MS, floor_ms
 
+_STEPS_PER_PIECE = 1 << 16
+
 
 def so_far(window: WindowSpec) -> WindowSpec:
     """The frame from the first row of an ordered window up to the current one."""
@@ -30,6 +32,25 @@ def in_blocks(rows: DataFrame, block_ms: int, back_ms: int = 0, ahead_ms: int =
     return copies.withColumn("is_own", F.col("block") == floor_ms(time, block_ms))
 
 
+def each_step(
+    rows: DataFrame, first: str, last: str, step_ms: int, name: str, spread: bool = False
+) -> DataFrame:
+    """A copy of each row for every ``step_ms`` from ``first`` to ``last``, timed by ``name``.
+
+    A long span is cut into pieces first, so that even one of centuries needs no large array. With
+    ``spread`` the pieces are dealt to all tasks, at the cost of a shuffle of ``rows``.
+    """
+    piece, piece_ms = F.col("piece_ms"), step_ms * _STEPS_PER_PIECE
+    pieces = rows.withColumn("piece_ms", F.explode(F.sequence(first, last, F.lit(piece_ms))))
+    if spread:
+        # A stated count keeps Spark from merging partitions whose few rows stand for much work.
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        pieces = pieces.repartition(partitions, *pieces.columns)
+    reach = F.least(F.col(last) - piece, F.lit(piece_ms - step_ms))
+    steps = F.sequence(piece, piece + reach, F.lit(step_ms))
+    return pieces.withColumn(name, F.explode(steps)).drop("piece_ms")
+
+
 def _merge_spans(
     spans: DataFrame, keys: Sequence[str], max_step_ms: int, aggregates: Sequence[Column]
 ) -> DataFrame:

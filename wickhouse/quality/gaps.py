@@ -1,5 +1,7 @@
 """Missing minutes: where they are, how much of each day they cost and how to fetch them."""
 
+import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -17,8 +19,9 @@ from wickhouse.functions.epochs import (
 from wickhouse.functions.validation import has_valid_numbers
 from wickhouse.operators.bars import along_series
 from wickhouse.operators.candles import present_minutes
-from wickhouse.operators.kernels import apply_kernel
+from wickhouse.operators.kernels import scan_groups
 from wickhouse.operators.presence import find_gaps, hourly_presence, present_between
+from wickhouse.operators.timeblocks import each_step
 from wickhouse.schemas import LONG, SERIES, schema_of
 from wickhouse.storage.scratch import materialize
 
@@ -32,36 +35,27 @@ def series_gaps(candles: DataFrame) -> DataFrame:
     return find_gaps(hourly_presence(present_minutes(candles), SERIES), SERIES)
 
 
-def _cover_gaps(hour_ms: np.ndarray, mask: np.ndarray, page_minutes: int) -> dict:
+def _cover_gaps(chunks: Iterator[list[np.ndarray]], page_minutes: int) -> Iterator[tuple]:
     """Lay requests over one series' gaps, each from the earliest minute that is still uncovered."""
-    bits = np.unpackbits(mask.astype("<i8").view(np.uint8), bitorder="little").reshape(-1, 64)
-    hours, offsets = np.nonzero(bits)
-    present = hour_ms[hours] // MINUTE_MS + offsets
-    breaks = np.flatnonzero(np.diff(present) > 1)
-    gap_start, gap_end = present[breaks] + 1, present[breaks + 1] - 1
-
-    requests, covered, gap = [], present[0], 0
-    while gap < len(gap_start):
-        start = max(gap_start[gap], covered + 1)
-        covered = start + page_minutes - 1
-        last_gap = gap_start.searchsorted(covered, side="right") - 1
-        requests.append((start, min(covered, gap_end[last_gap])))
-        gap = last_gap if gap_end[last_gap] > covered else last_gap + 1
-
-    start, end = np.array(requests, dtype=np.int64).reshape(-1, 2).T
-    return {
-        "request_no": np.arange(1, len(requests) + 1),
-        "start_ms": start * MINUTE_MS,
-        "end_ms": end * MINUTE_MS,
-        "missing": end - start + 1 - (present.searchsorted(end) - present.searchsorted(start)),
-    }
+    number, first, last, missing, limit = 0, None, None, 0, -math.inf
+    for starts, ends in chunks:
+        for start, end in zip(starts.tolist(), ends.tolist()):
+            while start <= end:
+                if start > limit:
+                    if number:
+                        yield number, first, last, missing
+                    number, first, missing = number + 1, start, 0
+                    limit = start + (page_minutes - 1) * MINUTE_MS
+                last = min(end, limit)
+                missing += (last - start) // MINUTE_MS + 1
+                start = last + MINUTE_MS
+    yield number, first, last, missing
 
 
 def backfill_requests(candles: DataFrame, page_minutes: int = 1000) -> DataFrame:
     """The fewest requests of at most ``page_minutes`` consecutive minutes that fill every gap."""
-    presence = hourly_presence(present_minutes(candles), SERIES)
-    kernel = partial(_cover_gaps, page_minutes=page_minutes)
-    return apply_kernel(presence, SERIES, ["hour_ms", "mask"], kernel, _REQUEST)
+    cover = partial(_cover_gaps, page_minutes=page_minutes)
+    return scan_groups(series_gaps(candles), SERIES, ["gap_start", "gap_end"], cover, _REQUEST)
 
 
 def completeness_by_day(candles: DataFrame) -> DataFrame:
@@ -85,12 +79,11 @@ def completeness_by_day(candles: DataFrame) -> DataFrame:
                 "fill_until": F.coalesce(next_midnight - DAY_MS, midnight),
             }
         )
-        .withColumn("listed_midnight", F.explode(F.sequence(midnight, "fill_until", F.lit(DAY_MS))))
     )
     expected = minutes_spanned(
         F.greatest(listed, "span_start"), F.least(listed + (DAY_MS - MINUTE_MS), "span_end")
     )
-    return days.select(
+    return each_step(days, "midnight", "fill_until", DAY_MS, "listed_midnight").select(
         *SERIES,
         utc_date(listed).alias("day"),
         expected.alias("expected"),
