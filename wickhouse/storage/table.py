@@ -152,7 +152,8 @@ class Table:
 
     def replace_all(self, rows: DataFrame) -> None:
         """Like :meth:`overwrite`, but also empty the partitions that ``rows`` do not fall in."""
-        for partition in set(self.partitions()) - self.overwrite(rows):
+        written = self.overwrite(rows)
+        for partition in set(self.partitions()) - written:
             nothing = files.empty_frame(self.spark, self.spec.schema)
             files.save_table(nothing, self._folder(partition))
             self._refresh_catalog()
