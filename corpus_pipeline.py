@@ -4,12 +4,16 @@ A stage takes a session, the documents that the stage before it kept, and the da
 result is written as Parquet and read again, so a lost executor costs part of one stage at most.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickhouse.llm import decontamination, mixing, quality_classifier, sharding, simhash
 from wickhouse.llm.queries import MIX_MAX_EPOCHS, MIX_VOLUME, MIX_WEIGHTS, SHARDS, training_labels
 from wickhouse.llm.tables import read_corpus_table, read_documents
+from wickhouse.session import tune_single_machine
 from wickhouse.storage.scratch import materialize
 
 
@@ -56,3 +60,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write its shards."""
+    parser = ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("--data", required=True, help="folder with documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the shards")
+    args = parser.parse_args(argv)
+    spark = tune_single_machine(SparkSession.builder.appName("corpus-pipeline").getOrCreate())
+    sharding.write_shards(run(spark, args.data), args.output)
+
+
+if __name__ == "__main__":
+    main()
