@@ -21,7 +21,7 @@ def test_held_out_documents_are_classified_well(spark, larger_sample_dir, sample
     result = queries.quality_scores(spark, larger_sample_dir).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in result)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in result)
-    for label, least in ((1, 0.97), (0, 0.8)):
+    for label, least in ((1, 0.97), (0, 0.9)):
         tested = [row for row in result if row.held_out and sample_labels.get(row.doc_id) == label]
         assert sum(row.predicted == label for row in tested) >= least * len(tested) > 0
     learned = {row.doc_id for row in queries.training_labels(spark, larger_sample_dir).collect()}
@@ -68,8 +68,9 @@ def test_odd_rows_and_odd_labels(spark):
 
 def test_without_both_labels_all_scores_are_equal():
     features = np.random.default_rng(0).normal(size=(3, 4))
-    assert fit_network(features[:0], np.zeros(0)).probabilities(features) == pytest.approx([0.5] * 3)
-    assert fit_network(features, np.ones(3)).probabilities(features) == pytest.approx([0.8] * 3)
+    for ones, score in ((0, 0.5), (3, 0.8)):
+        network = fit_network(features[:ones], np.ones(ones))
+        assert network.probabilities(features) == pytest.approx([score] * 3)
 
 
 def test_empty_tables(spark):

@@ -60,6 +60,7 @@ def test_each_standard_rule_rejects_its_kind(spark):
         "symbols": prose(1, 30).replace(" ", "## "),
         "shouting": prose(1, 30).upper(),
         "few_letters": " ".join(map(str, range(100, 130))),
+        "stutter": " ".join(f"{word} {word}" for word in prose(1, 15).split()),
         "repeated_lines": "\n".join([prose(1, 40), *["more"] * 5]),
         "bullet_list": "\n".join(f"- {line}" for line in lines),
         "cut_off_lines": "\n".join(f"{line}..." for line in lines),

@@ -107,7 +107,7 @@ def base_rules(measures: Mapping[str, Column]) -> list[Rule]:
 
 
 def standard_rules(measures: Mapping[str, Column] | None = None) -> list[Rule]:
-    """The base rules and others against symbols, shouting, lists and fragments.
+    """The base rules and others against symbols, shouting, stutter, lists and fragments.
 
     Pass columns that already hold the :func:`text_measures` to keep them from being made again.
     """
@@ -124,6 +124,7 @@ def standard_rules(measures: Mapping[str, Column] | None = None) -> list[Rule]:
         Rule("symbols", measures["n_symbols"] > 0.25 * n_words),
         Rule("shouting", _count(text, r"\p{Lu}") > 0.4 * F.length(text)),
         Rule("few_letters", _count(text, r"(?<!\S)[^\s\p{L}]++(?!\S)") > 0.4 * n_words),
+        Rule("stutter", _count(text, r"(?<!\S)(\S++)\s++(?=\1(?!\S))") > 0.3 * n_words),
         Rule("repeated_lines", many_lines(measures["n_dup_lines"], 0.5)),
         Rule("bullet_list", many_lines(_count(text, r"(?m)^ *+[-*•‣▪] "), 0.9)),
         Rule("cut_off_lines", many_lines(_count(text, r"(?m)(?:\.\.\.|…) *+$"), 0.3)),
@@ -143,7 +144,7 @@ def estimate_rules(
     """Each rule's cost and selectivity on about ``sample_rows`` rows, drawn by a hash."""
     stride = max(docs.count() // sample_rows, 1)
     drawn = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(stride)) == 0)
-    with staged(drawn.repartition(1), "rule-sample") as written:
+    with staged(drawn.limit(2 * sample_rows), "rule-sample") as written:
         sample = written.coalesce(1)
         scan = min(_timed_share(sample, F.octet_length("text") > size)[0] for size in range(2))
         timings = [_timed_share(sample, rule.fails) for rule in rules]

@@ -19,7 +19,7 @@ from wickhouse.llm.text import utf8
 
 DIMENSIONS = 64
 TABLE_ROWS = 1 << 15
-POOLED_FEATURES = 2 * DIMENSIONS + 2
+POOLED_FEATURES = 2 * DIMENSIONS + 3
 
 _NEIGHBOURS = 2
 # Words share a table row only with words that end alike, so that a rare word still gets the vector
@@ -88,16 +88,18 @@ def learn_word_vectors(docs: DataFrame) -> np.ndarray:
 def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     """A row of features per text; zeros for a text without words.
 
-    They are the mean and the spread of its word vectors, and the logarithms of how many vectors,
-    and how many different ones, were pooled.
+    They are the mean and the spread of its word vectors, the logarithm of their number, and the
+    shares of them that are new to the text and that equal the one before.
     """
     features = np.zeros((len(texts), POOLED_FEATURES), np.float32)
     for pooled, text in zip(features, texts):
-        rows, counts = np.unique(_look_up(text.as_py())[0], return_counts=True)
+        sequence, _ = _look_up(text.as_py())
+        rows, counts = np.unique(sequence, return_counts=True)
         if len(rows):
-            shares, used = (counts / counts.sum()).astype(np.float32), vectors[rows]
+            shares, used = (counts / len(sequence)).astype(np.float32), vectors[rows]
             mean = shares @ used
             pooled[:DIMENSIONS] = mean
-            pooled[DIMENSIONS:-2] = np.sqrt(shares @ np.square(used - mean))
-            pooled[-2:] = np.log1p([counts.sum(), len(rows)])
+            pooled[DIMENSIONS:-3] = np.sqrt(shares @ np.square(used - mean))
+            pooled[-3] = np.log1p(len(sequence))
+            pooled[-2:] = np.divide([len(rows), np.sum(np.diff(sequence) == 0)], len(sequence))
     return features
