@@ -21,7 +21,7 @@ def totals(pairs):
 
 
 def test_the_excess_of_full_sources_is_shared_again(spark):
-    # Of 3,000 words, B is full at 200 and then the null source at 1,000; a and é share the rest 2:1.
+    # Of 3,000 words, B is full at 200 and the null source at 1,000; a and é share the rest 2:1.
     sizes = {"B": 100, "a": 700, "é": 700, None: 500}
     names = [source for source, size in sizes.items() for _ in range(size // 20)]
     docs = sourced(spark, [(n, prose(n, 20), source) for n, source in enumerate(names)])

@@ -51,8 +51,12 @@ def _replacements(docs: DataFrame, key: bytes) -> DataFrame:
     """Per ``row_key``, the ``replacements`` of its entities in order, each with its ``kind``."""
     kind, value = F.col("kind"), F.col("value")
     found = F.posexplode(parse_entities(F.col("text")).entities).alias("number", "found")
-    mentions = docs.select(row_key(), found).select("row_key", "number", "found.kind", "found.value")
-    mentions = materialize(mentions.withColumn("entity", surrogates.identity(kind, value)), "mentions")
+    mentions = (
+        docs.select(row_key(), found)
+        .select("row_key", "number", "found.kind", "found.value")
+        .withColumn("entity", surrogates.identity(kind, value))
+    )
+    mentions = materialize(mentions, "mentions")
     entities = materialize(mentions.select("kind", "entity").distinct(), "entities")
     text = surrogates.render(kind, value, F.col("surrogate")).alias("text")
     return (
