@@ -132,7 +132,7 @@ def test_turnover_uses_a_rate_of_at_most_an_hour_ago(run_query):
 
 
 def test_a_cross_rate_needs_two_recent_prices(run_query):
-    markets = [*[market("EB", "E", "BTC")] * 2, market("EUSDT", "E", "USDT"), market("X", None, "E")]
+    markets = [market("EB", "E", "BTC"), market("EUSDT", "E", "USDT"), market("X", None, "E")] * 2
     candles = path({-1: 10}) + path({0: 20, 5: 30}, symbol="EUSDT") + path({0: 1}, symbol="X")
     candles += path({-1: 3, 4: 3, 5: 3}, symbol="EB")
     assert_same_rows(

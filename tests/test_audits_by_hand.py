@@ -79,8 +79,9 @@ def test_interval_reconciliation_allows_a_millionth_of_the_volume(run_query):
     volumes = {T0: 5.000004, T1: 5.00001, T2: 5, T0 + DAY: 5}
     coarse = [candle(start, interval="5m", volume=volume) for start, volume in volumes.items()]
     bronze = [*coarse, *(candle(T0 + n * MINUTE) for n in range(6))]
+    verdicts = run_query("interval_reconciliation", raw_ohlc=bronze)
     assert_same_rows(
-        run_query("interval_reconciliation", raw_ohlc=bronze).drop("symbol", "interval", "exchange"),
+        verdicts.drop("symbol", "interval", "exchange"),
         [
             (T0, 5, 100, 5, "match"),
             (T1, 5, 100, 5, "mismatch"),
@@ -107,7 +108,8 @@ def test_first_write_drift_ignores_invalid_and_undone_revisions(run_query):
 
 def test_market_coverage_tells_misspellings_from_unlisted_series(run_query):
     markets = [{"symbol": symbol, "exchange": "binance"} for symbol in ("BTCUSDT", "BTCUSDT", "X")]
-    bronze = [candle(T0), candle(T1 // 1000), candle(T0, symbol=" btc-usdt"), candle(T0, symbol="Y")]
+    bronze = [candle(T0), candle(T1 // 1000)]
+    bronze += [candle(T0, symbol=symbol) for symbol in (" btc-usdt", "Y")]
     assert_same_rows(
         run_query("market_coverage", raw_ohlc=bronze, markets=markets).drop("exchange"),
         [

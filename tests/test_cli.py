@@ -99,7 +99,8 @@ def test_imports_add_to_bronze_and_reach_the_views_of_a_chosen_zone(run, tmp_pat
     line = {"line_id": 1, "exchange": "binance", "line": json.dumps(candle(T0, 1))}
     land(tmp_path / "lines", [line], EXPORT_LINE)
     land(tmp_path / "archive", [candle(T0 + MINUTE, 2)] * 2, CANDLE)
-    assert run("import-history", input="lines", warehouse="w", output="report").first().inserted == 1
+    report = run("import-history", input="lines", warehouse="w", output="report")
+    assert report.first().inserted == 1
     run("import-archive", input="archive", warehouse="w")
     run("rezone", "--zone=-05:00", "--prefix=zoned_", warehouse="w")
     bars = run("catch-up", "--prefix=zoned_", warehouse="w", output="bars")

@@ -17,7 +17,7 @@ def test_an_archive_adds_each_key_once_and_loses_no_stored_candle(spark, warehou
     stored = [candle(T0, 1), candle(T1, 2)]
     warehouse.bronze.append(frame(spark, stored))
     finished = candle(T0, symbol="NEW", volume=2)
-    versions = [finished, finished, {**finished, "volume": 1}, {**finished, "volume": 3, "low": 200}]
+    versions = [finished, finished, finished | {"volume": 1}, finished | {"volume": 3, "low": 200}]
     archive = frame(spark, [candle(T0, 9), *versions])
     assert [merge_archive(archive, warehouse.bronze).count() for _ in range(2)] == [1, 0]
     with pytest.raises(ValueError, match="already holds candles"):

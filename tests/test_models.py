@@ -191,7 +191,8 @@ def test_factors_of_twenty_years_of_days(spark):
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
     rows = spark.createDataFrame(pa.table({"weights": list(matrix)}))
     entry = "named_struct('day', date_from_unix_date(i), 'weight', w)"
-    fitted = factors.fit_factors(rows.selectExpr(f"transform(weights, (w, i) -> {entry}) AS entries"))
+    series = rows.selectExpr(f"transform(weights, (w, i) -> {entry}) AS entries")
+    fitted = factors.fit_factors(series)
     vectors = np.linalg.svd(matrix, full_matrices=False)[2][:3]
     signed = [v * np.sign(v[np.abs(v).argmax()]) for v in vectors]
     assert_allclose([row["value"] for row in fitted], np.ravel(signed), atol=1e-10)

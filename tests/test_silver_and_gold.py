@@ -60,7 +60,8 @@ def test_a_load_by_mark_reads_no_day_before_the_mark(spark, warehouse):
 
 def test_the_dimension_gets_each_epoch_once(spark, warehouse):
     bronze = frame(spark, [candle(T0), candle(T0, exchange="kucoin"), candle(T1, interval="5m")])
-    assert [silver.extend_dim_time(bronze, warehouse.dim_time).inserted for _ in range(2)] == [2, 0]
+    tables = warehouse.dim_time, warehouse.epoch_rejects
+    assert [silver.extend_dim_time(bronze, *tables).inserted for _ in range(2)] == [2, 0]
 
 
 def test_flags_added_later_are_false_for_old_rows_only(spark, warehouse):
@@ -73,7 +74,8 @@ def test_flags_added_later_are_false_for_old_rows_only(spark, warehouse):
 
     assert catalog.add_missing_columns(warehouse.dim_time) == ZONE_FLAGS.names
     assert catalog.add_missing_columns(warehouse.dim_time) == []
-    silver.extend_dim_time(frame(spark, map(candle, [old_epoch, new_epoch])), warehouse.dim_time)
+    bronze = frame(spark, map(candle, [old_epoch, new_epoch]))
+    silver.extend_dim_time(bronze, warehouse.dim_time, warehouse.epoch_rejects)
     for stored in (spark.table(warehouse.dim_time.name), warehouse.dim_time.read()):
         flags = stored.select("epoch", "is_london_killzone")
         assert_same_rows(flags, [(old_epoch, False), (new_epoch, True)])

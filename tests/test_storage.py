@@ -4,6 +4,7 @@ from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock, call
 
 import pytest
 
@@ -121,7 +122,8 @@ def test_footprint_pushes_its_times_into_an_unpartitioned_scan(spark, warehouse,
     stamps = [-(2**63), -1, T0 // 1000, *(T0 + n * n * DAY for n in range(30)), 2**63 - 1]
     history = save_table(frame(spark, map(candle, [*stamps, T0 + 2 * DAY])), str(tmp_path))
     batch = frame(spark, map(candle, stamps))
-    for table in (replace(warehouse.bronze, history=history), warehouse.fact.moved_to(str(tmp_path))):
+    adopted = replace(warehouse.bronze, history=history)
+    for table in (adopted, warehouse.bronze.moved_to(str(tmp_path))):
         stored = footprint.Footprint(table, batch).read().select(*CANDLE.names)
         stored.explain("formatted")
         assert f"GreaterThanOrEqual(timestamp,{T0})" in capsys.readouterr().out
@@ -165,12 +167,13 @@ def test_sink_ignores_and_redoes_a_half_written_batch(spark, tmp_path):
 
 
 def test_a_long_stream_lists_nothing_and_reads_few_files(spark, tmp_path, monkeypatch):
-    listed, names = [], files.visible_names
-    monkeypatch.setattr(files, "visible_names", lambda s, path: listed.append(path) or names(s, path))
+    listing = Mock(wraps=files.visible_names)
+    monkeypatch.setattr(files, "visible_names", listing)
     sink = UpsertSink(spark, str(tmp_path), PAIR, ["key"], merge_every=3)
     for batch_id in range(31):
         sink.upsert(frame(spark, [{"key": "ab"[batch_id % 2], "value": batch_id}], PAIR), batch_id)
         assert len(sink.read(before_batch=batch_id + 1).inputFiles()) <= 6
     restarted = UpsertSink(spark, str(tmp_path), PAIR, ["key"], merge_every=3)
     assert dict(restarted.read().collect()) == {"a": 30, "b": 29}
-    assert str(tmp_path) not in listed and len(list(tmp_path.iterdir())) == 6
+    assert call(spark, str(tmp_path)) not in listing.call_args_list
+    assert len(list(tmp_path.iterdir())) == 6

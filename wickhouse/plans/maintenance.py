@@ -37,8 +37,8 @@ def daily_manifest(candles: DataFrame) -> DataFrame:
 def compact(target: Table, candles: DataFrame | None = None) -> DataFrame:
     """Write candles into ``target`` as large sorted files per day, and return their manifest.
 
-    Without ``candles`` the target is compacted in place; with them it must be new. What was written
-    is read back and compared with the input, day by day.
+    Without ``candles`` the target is compacted in place. With them, it refuses to lose or change a
+    stored candle. What was written is read back and compared with the input, day by day.
     """
 
     def fingerprints(manifest: DataFrame) -> set:
@@ -47,11 +47,12 @@ def compact(target: Table, candles: DataFrame | None = None) -> DataFrame:
     if target.spec.partitioning != BY_CANDLE_DAY:
         raise ValueError(f"{target.path} is not laid out by day; import it into a table that is")
     target.recover()
-    if candles is not None and not target.is_new():
-        raise ValueError(f"{target.path} already holds candles, which this would replace")
+    replaces_stored = candles is not None and not target.is_new()
     candles = target.read() if candles is None else require_fields(candles)
     expected = fingerprints(daily_manifest(candles))
     target = target.within(row.day for row in expected)
+    if replaces_stored and not target.read().join(candles, CANDLE.names, "left_anti").isEmpty():
+        raise ValueError(f"{target.path} already holds candles that the input lacks")
     target.rewrite(candles)
     manifest = materialize(daily_manifest(target.read()), "manifest")
     if damaged := sorted({str(row.day) for row in expected ^ fingerprints(manifest)}):
