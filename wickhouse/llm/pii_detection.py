@@ -48,6 +48,8 @@ class Form:
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _KEYWORD = r"(?i:password|passwd|pwd|secret|token|api[_-]?key)[\"']? {0,3}"
+# After a colon, as in prose, an unquoted value counts only if it has a digit.
+_ASSIGNS = r"(?:= {0,3}[\"']?|: {0,3}(?:[\"']|(?=[^\s\"',;]{0,40}\d)))"
 _PASSWORD = r"[^\s\"',;]{5,}[^\s\"',;.]"
 
 # Earlier forms win where two match at the same place. A card counts even if its check digit is
@@ -56,7 +58,7 @@ FORMS = (
     Form("email", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]++\.){1,8}\p{L}{2,24}"),
     Form("secret", r"[A-Z0-9]{16}", lead="A[KS]IA"),
     Form("secret", r"(?=[\w-]{0,40}\d)[\w-]{20,}+", lead="(?:gh[pousr]_|sk[_-]|xox[abp]-)"),
-    Form("secret", _PASSWORD, lead=_KEYWORD + r"(?:= {0,3}[\"']?|: {0,3}(?:[\"']|(?=\S{0,40}\d)))"),
+    Form("secret", _PASSWORD, lead=_KEYWORD + _ASSIGNS),
     Form("ipv4", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
     Form("ipv6", r"\p{XDigit}{1,4}+(?::\p{XDigit}{1,4}){7}"),
     Form("card", r"\d{16}|(?!19|20)\d{4}(?:[ -]\d{4}){3}|3\d{3}[ -]?\d{6}[ -]?\d{5}"),
@@ -83,7 +85,7 @@ def _entity(lead: Column, kind: str | Column, value: Column) -> Column:
 
 def _names(mention: Column) -> Column:
     """The entities of a person's mention: one for each name, so that each can recur by itself."""
-    part = rf"((?:{_TITLE})*[ -]?)({_NAME})"
+    part = rf"([ -]?(?:{_TITLE})*)({_NAME})"
 
     def name(lead: Column, value: Column) -> Column:
         kind = F.when(value.rlike(f"^{_GIVEN}$"), GIVEN_NAME).otherwise(SURNAME)
