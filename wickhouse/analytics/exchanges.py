@@ -1,6 +1,6 @@
 """Comparing and combining a symbol's prices across exchanges. Input: clean minutes."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from wickhouse.functions.arithmetic import relative_change
@@ -15,6 +15,15 @@ def _exchange_with_least(value: Column) -> Column:
     return F.min(F.struct(value, "exchange"))["exchange"]
 
 
+def _across_exchanges(minutes: DataFrame) -> GroupedData:
+    """A group per symbol and minute, for aggregates that carry a name and so need a sort.
+
+    A group has one row per exchange, and those rarely share a task. Shuffling first spares the
+    sort for a partial aggregation that would merge next to nothing.
+    """
+    return minutes.repartition("timestamp", "symbol").groupBy("symbol", "timestamp")
+
+
 def spread_between(
     minutes: DataFrame, base: str = "binance", other: str = "kucoin", max_age_minutes: int = 5
 ) -> DataFrame:
@@ -89,7 +98,7 @@ def consolidate(minutes: DataFrame) -> DataFrame:
     """One volume-weighted price per symbol and minute, with the leading exchange and its share."""
     volume = F.sum("volume")
     weighted = F.try_divide(F.sum(F.col("close") * F.col("volume")), volume)
-    return minutes.groupBy("symbol", "timestamp").agg(
+    return _across_exchanges(minutes).agg(
         F.count("*").alias("exchanges"),
         F.coalesce(weighted, F.avg("close")).alias("price"),
         F.max("high").alias("high"),
@@ -111,9 +120,5 @@ def best_source(minutes: DataFrame) -> DataFrame:
     ranks = candles.groupBy(*series_day).count()
     ranks = ranks.select(*series_day, F.row_number().over(by_coverage).alias("source_rank"))
     chosen = F.min_by(F.struct("exchange", *NUMBERS, "source_rank"), "source_rank").alias("chosen")
-    return (
-        candles.join(materialize(ranks, "source-ranks"), series_day)
-        .groupBy("symbol", "timestamp")
-        .agg(chosen)
-        .select("symbol", "timestamp", "chosen.*")
-    )
+    ranked = candles.join(materialize(ranks, "source-ranks"), series_day)
+    return _across_exchanges(ranked).agg(chosen).select("symbol", "timestamp", "chosen.*")
