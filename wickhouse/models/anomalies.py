@@ -37,13 +37,13 @@ def _nearby(value: Column, offset: int, in_order: WindowSpec) -> Column:
 
 
 def _jump(price: Column, in_order: WindowSpec) -> Column:
-    """The smaller move from two reference prices, so that one bad print taints no neighbour.
+    """The smaller move from two earlier prices, so that one bad print taints no neighbour.
 
     They are the two closes before. Failing those, later closes and then the open stand in.
     """
     closes = [_nearby(price, offset, in_order) for offset in (-1, -2, 1, 2)]
-    references = F.array_compact(F.array(*closes, "log_open", "log_open"))
-    first, second = (price - F.get(references, at) for at in range(2))
+    anchors = F.array_compact(F.array(*closes, "log_open", "log_open"))
+    first, second = (price - F.get(anchors, at) for at in range(2))
     return F.when(F.abs(first) <= F.abs(second), first).otherwise(second)
 
 

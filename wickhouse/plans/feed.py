@@ -32,7 +32,7 @@ def split_deliveries(
 def insert_deliveries(feed: DataFrame, bronze: Table) -> DataFrame:
     """Add the earliest valid delivery of each key that bronze lacks, and return the added rows."""
     first = first_deliveries(accepted_deliveries(feed))
-    return insert_candles(first.select(*CANDLE.names, "arrival_id"), bronze, source=feed)
+    return insert_candles(first.select(*CANDLE.names, "arrival_id"), bronze, source=feed).rows
 
 
 def load_whole_batches(feed: DataFrame, bronze: Table, failed_batches: Table) -> DataFrame:
@@ -56,7 +56,7 @@ def load_whole_batches(feed: DataFrame, bronze: Table, failed_batches: Table) ->
     def commit() -> DataFrame:
         failed = materialize(feed.where(~is_complete()).select("batch_id").distinct(), "failed")
         first = first_deliveries(feed.join(failed, "batch_id", "left_anti"))
-        return insert_candles(first.select(*CANDLE.names, "batch_id"), bronze, source=feed)
+        return insert_candles(first.select(*CANDLE.names, "batch_id"), bronze, source=feed).rows
 
     batches, added = run_together(spark, tally_and_log, commit)
     return batches.join(added.groupBy("batch_id").count(), "batch_id", "left").select(

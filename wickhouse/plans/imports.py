@@ -30,7 +30,7 @@ def merge_exports(lines: DataFrame, bronze: Table, rejects: Table) -> DataFrame:
         first = accepted.groupBy(*CANDLE_KEY).agg(*picks).select(*CANDLE.names, "line_id")
         added, _ = run_together(
             lines.sparkSession,
-            lambda: insert_candles(first, bronze, source=accepted),
+            lambda: insert_candles(first, bronze, source=accepted).rows,
             lambda: rejects.insert_new(screened.where(is_rejected).select(*EXPORT_REJECT.names)),
         )
         offered = screened.groupBy("exchange").agg(
@@ -52,4 +52,4 @@ def merge_archive(candles: DataFrame, bronze: Table) -> DataFrame:
     merit = F.struct(has_valid_numbers().alias("is_valid"), *reversed(NUMBERS))
     best = require_fields(candles).groupBy(*CANDLE_KEY).agg(F.max(merit).alias("best"))
     one_each = best.select(*CANDLE_KEY, "best.*").select(*CANDLE.names)
-    return insert_candles(one_each, bronze, source=candles)
+    return insert_candles(one_each, bronze, source=candles).rows

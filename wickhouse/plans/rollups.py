@@ -18,9 +18,6 @@ from wickhouse.schemas import BAR_KEY, GOLD_BAR
 from wickhouse.storage.scratch import materialize
 from wickhouse.storage.table import Table
 
-# Each timeframe and those that are merged from it. A week can straddle months, so it feeds none.
-_CASCADE = {"1h": ["4h", "1d"], "1d": ["1w", "1mth"]}
-
 
 def silver_bars(
     fact: DataFrame, dim_time: DataFrame, timeframe: str, zone: str | None = None
@@ -29,10 +26,9 @@ def silver_bars(
     return roll_up(enrich(fact.where(is_minute()), dim_time), timeframe, zone)
 
 
-def _cascade(tables: Mapping[str, Table], refresh: Callable[[Table, str], None]) -> None:
-    """Refresh each coarser timeframe from its source table, once that is up to date."""
-    for source, targets in _CASCADE.items():
-        run_together(tables[source].spark, *[partial(refresh, tables[source], t) for t in targets])
+def _for_coarser(tables: Mapping[str, Table], refresh: Callable[[str], None]) -> None:
+    """Refresh the timeframes that are merged from the hourly bars, side by side."""
+    run_together(tables["1h"].spark, *[partial(refresh, tf) for tf in tables if tf != "1h"])
 
 
 def rebuild_bars(fact: DataFrame, dim_time: DataFrame, tables: Mapping[str, Table]) -> None:
@@ -40,14 +36,14 @@ def rebuild_bars(fact: DataFrame, dim_time: DataFrame, tables: Mapping[str, Tabl
 
     A timeframe whose rebuild fails keeps its old bars.
     """
-    zone = tables["1h"].spec.zone
+    hourly, zone = tables["1h"], tables["1h"].spec.zone
 
-    def rebuild(source: Table, timeframe: str) -> None:
-        tables[timeframe].replace_all(coarsen(source.read(), timeframe, zone))
+    def rebuild(timeframe: str) -> None:
+        tables[timeframe].replace_all(coarsen(hourly.read(), timeframe, zone))
 
-    tables["1h"].recover()
-    tables["1h"].replace_all(silver_bars(fact, dim_time, "1h", zone))
-    _cascade(tables, rebuild)
+    hourly.recover()
+    hourly.replace_all(silver_bars(fact, dim_time, "1h", zone))
+    _for_coarser(tables, rebuild)
 
 
 def _around(days: Iterable[date], offsets: Sequence[int]) -> set[date]:
@@ -71,18 +67,18 @@ def update_bars(
         hours = whole.join(hours, BAR_KEY, "left_semi")
     hours = materialize(hours, "hourly-bars")
 
-    def update(source: Table, timeframe: str) -> None:
+    def update(timeframe: str) -> None:
         month = tables[timeframe].spec.partitioning.value()
         touched = coarsen(hours, timeframe, zone).select(month).distinct()
         months = [first_day for (first_day,) in touched.collect()]
         # A month's last week ends in the next month.
         reach = _around(months, (0, 31) if timeframe == "1w" else (0,))
-        parts = source.within(day.replace(day=1) for day in reach).read()
+        parts = hourly.within(day.replace(day=1) for day in reach).read()
         tables[timeframe].overwrite(coarsen(parts, timeframe, zone).where(month.isin(months)))
 
     hourly.recover()
     hourly.upsert(hours)
-    _cascade(tables, update)
+    _for_coarser(tables, update)
 
 
 def stack_timeframes(bars: Mapping[str, DataFrame]) -> DataFrame:

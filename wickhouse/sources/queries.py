@@ -8,12 +8,12 @@ from wickhouse.operators.candles import require_fields
 from wickhouse.schemas import NUMBERS
 from wickhouse.sources.datasets import read_table
 from wickhouse.sources.exchanges import BINANCE, KUCOIN, ExchangeAdapter, has_adapter
-from wickhouse.sources.payloads import decode_payloads, unpack_payloads
+from wickhouse.sources.payloads import decode_payloads, distinct_responses, unpack_payloads
 
 
 def _raw_entries(spark: SparkSession, data_dir: str, adapter: ExchangeAdapter) -> DataFrame:
     payloads = read_table(spark, data_dir, "payloads").where(has_adapter([adapter]))
-    entries = unpack_payloads(payloads, [adapter]).where(F.isnotnull("fields"))
+    entries = unpack_payloads(distinct_responses(payloads), [adapter]).where(F.isnotnull("fields"))
     parsers = {"timestamp": parse_integer} | dict.fromkeys(NUMBERS, parse_number)
     values = [
         parsers[name](F.get("fields", position)).alias(name)

@@ -50,10 +50,11 @@ class TableSpec:
 
 @dataclass(frozen=True)
 class Load:
-    """What one append added to a table: the ``rows`` as stored, and their number."""
+    """What one append added: the ``rows`` as stored, their number and any further ``counts``."""
 
     rows: DataFrame
     inserted: int
+    counts: dict[str, int]
 
 
 @dataclass(frozen=True, eq=False)
@@ -119,19 +120,23 @@ class Table:
         older = history.join(own, self.spec.key, "left_anti")
         return own.unionByName(older, allowMissingColumns=True)
 
-    def append(self, rows: DataFrame, *, gather: bool = True) -> Load:
+    def append(
+        self, rows: DataFrame, *, gather: bool = True, count: Mapping[str, Column] | None = None
+    ) -> Load:
         """Add rows whose keys the table lacks, and return them as read from the new files.
 
         Rows are stamped with a ``load_id``. That and any other column beyond the schema is stored
         as lineage, which :meth:`read` leaves out. Pass ``gather=False`` to save the shuffle when
-        the rows of a partition already lie together.
+        the rows of a partition already lie together. ``count`` names conditions to count rows by.
         """
         load_id = time.time_ns()
         stamped = (self.gathered(rows) if gather else rows).withColumn(LOAD_ID, F.lit(load_id))
-        count, partitions = self._write(stamped, "append")
-        log.info("%s gained %d rows", self.path, count)
+        count = count or {}
+        (inserted, *counts), partitions = self._write(stamped, "append", count.values())
+        log.info("%s gained %d rows", self.path, inserted)
         stored = self.within(partitions)._read_own(stamped.schema)
-        return Load(stored.where(F.col(LOAD_ID) == load_id).drop(LOAD_ID), count)
+        added = stored.where(F.col(LOAD_ID) == load_id).drop(LOAD_ID)
+        return Load(added, inserted, dict(zip(count, counts)))
 
     def insert_new(self, rows: DataFrame) -> DataFrame:
         """Append those of ``rows``, one per key, that the table lacks, and return them."""
@@ -223,14 +228,18 @@ class Table:
             return files.empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*folders).select(*schema.names)
 
-    def _write(self, rows: DataFrame, mode: str) -> tuple[int, set[date]]:
-        """Write rows, and return their number and partitions as observed on the way."""
+    def _write(
+        self, rows: DataFrame, mode: str, conditions: Iterable[Column] = ()
+    ) -> tuple[list[int], set[date]]:
+        """Write rows. On the way, count all and those of each condition, and note their dates."""
         partition_by, dates, written = [], F.array(), Observation()
         if partitioning := self.spec.partitioning:
             rows = rows.withColumn(partitioning.name, partitioning.value())
             partition_by, dates = [partitioning.name], F.collect_set(partitioning.name)
         listed = F.array_join(dates.cast("array<string>"), " ").alias("dates")
-        rows = rows.observe(written, F.count("*").alias("count"), listed)
+        counts = [F.count("*"), *map(F.count_if, conditions)]
+        named = {f"count_{number}": count for number, count in enumerate(counts)}
+        rows = rows.observe(written, listed, *(count.alias(name) for name, count in named.items()))
         if mode == "overwrite":
             rows = rows.sortWithinPartitions(*partition_by, *self.spec.key)
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
@@ -238,7 +247,8 @@ class Table:
         writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.partitionBy(*partition_by).parquet(self.path)
         self._refresh_catalog()
-        return written.get["count"], set(map(date.fromisoformat, written.get["dates"].split()))
+        seen = written.get
+        return [seen[name] for name in named], set(map(date.fromisoformat, seen["dates"].split()))
 
     def _refresh_catalog(self) -> None:
         if self.name and self.spark.catalog.tableExists(self.name):
