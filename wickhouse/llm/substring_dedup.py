@@ -8,7 +8,8 @@ Comparing all windows would shuffle many times the corpus, so recompression narr
 2. A segment whose anchor and digest an earlier document has is repeated as a whole. That settles
    copies and the inside of long passages, however many documents hold them.
 3. Where an anchor has segments that differ, as at the edge of a passage, the first copy of each is
-   compared window by window.
+   compared window by window. A crowded anchor is split into small groups, and only the windows
+   that are first in their group are then compared across groups.
 
 Two stretches count as equal if both their anchors and their 64-bit digests are.
 """
@@ -18,7 +19,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickhouse.llm.recompression import window_anchors
@@ -27,7 +28,8 @@ from wickhouse.llm.text import SPACE, WORD, bind, indexes, matches, utf8
 from wickhouse.storage.scratch import materialize
 
 WINDOW = 50
-# An anchor with more different segments than this has its windows spread over all tasks.
+# The different segments of an anchor are compared in groups of about this many. It divides the
+# work and does not change the result.
 CROWDED_VARIANTS = 32
 
 # Short documents are recompressed together, in blocks of about this many words.
@@ -125,34 +127,79 @@ def _window_digests(docs: DataFrame, segments: DataFrame, window: int) -> DataFr
             lists = pa.ListArray.from_arrays(offsets, np.concatenate(digests))
             yield flat.append_column("digests", lists)
 
-    fields = F.struct("row_key", "start", "windows", "anchor")
+    fields = F.struct("row_key", "start", "windows", "anchor", "groups")
     wanted = segments.groupBy("row_key").agg(F.collect_set(fields).alias("segments"))
     holders = annotate(docs, wanted, lambda found: {"segments": found.segments}, "inner")
-    schema = f"{_SEGMENT}, digests array<long>"
+    schema = f"{_SEGMENT}, groups long, digests array<long>"
     return holders.select(utf8("text"), "segments").mapInArrow(digest, schema)
 
 
-def _each_window(segments: DataFrame) -> DataFrame:
-    windows = segments.select("*", F.posexplode("digests").alias("offset", "digest"))
-    start = F.col("start") + F.col("offset")
-    return windows.select("row_key", "anchor", "digest", start.alias("start"))
+def _whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches that are sorted by ``group``, cut anew so that no group is split."""
+    held = []
+    for batch in batches:
+        joined = pa.concat_batches([*held, batch])
+        groups = joined["group"].to_numpy()
+        last_group = np.searchsorted(groups, groups[-1])
+        held = [joined.slice(last_group)]
+        if last_group:
+            yield joined.slice(0, last_group)
+    yield from held
+
+
+def _compare_within_groups(segments: pa.RecordBatch) -> pa.RecordBatch:
+    """The runs of windows that an earlier document of the same group holds, as ``is_repeat``.
+
+    If the anchor has other groups, each remaining window gets a row too, to be compared with them.
+    """
+    counts = segments["windows"].to_numpy()
+    owner = np.repeat(np.arange(len(counts)), counts)
+    offset = np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]
+    group, digest = segments["group"].to_numpy()[owner], segments["digests"].flatten().to_numpy()
+    doc_id = segments["row_key"].field("doc_id").to_numpy()[owner]
+
+    order = np.lexsort((doc_id, digest, group))
+    opens = np.append(True, (np.diff(group[order]) != 0) | (np.diff(digest[order]) != 0))
+    is_repeat = np.empty_like(opens)
+    is_repeat[order] = doc_id[order] > doc_id[order[opens]][np.cumsum(opens) - 1]
+
+    heads = np.flatnonzero(~(is_repeat & np.roll(is_repeat, 1) & (offset > 0)))
+    lengths = np.diff(heads, append=len(owner))
+    wanted = is_repeat[heads] | (segments["groups"].to_numpy()[owner[heads]] > 1)
+    heads, rows = heads[wanted], owner[heads[wanted]]
+    return pa.record_batch(
+        {
+            "row_key": segments["row_key"].take(rows),
+            "start": (segments["start"].to_numpy()[rows] + offset[heads]).astype(np.int32),
+            "windows": lengths[wanted].astype(np.int32),
+            "anchor": segments["anchor"].take(rows),
+            "digest": digest[heads],
+            "is_repeat": is_repeat[heads],
+        }
+    )
 
 
 def _repeated_windows(
     docs: DataFrame, segments: DataFrame, window: int, crowded_variants: int
 ) -> DataFrame:
-    """The windows of ``segments`` that one of them holds in an earlier document."""
+    """The runs of windows of ``segments`` that one of them holds in an earlier document."""
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_compare_within_groups, _whole_groups(batches))
+
+    counted = segments.withColumn("groups", F.ceil(F.col("variants") / crowded_variants))
+    verdicts = (
+        _window_digests(docs, counted, window)
+        .withColumn("group", F.xxhash64("anchor", F.pmod(F.xxhash64("row_key"), F.col("groups"))))
+        .repartition("group")
+        .sortWithinPartitions("group")
+        .mapInArrow(compare, f"{_SEGMENT}, digest long, is_repeat boolean")
+    )
     doc_id, same = F.col("row_key.doc_id"), ["anchor", "digest"]
-    is_crowded = F.col("variants") > crowded_variants
-
-    # The few segments of an ordinary anchor travel as arrays and meet in one task.
-    few = _window_digests(docs, segments.where(~is_crowded), window).repartition("anchor")
-    few = _each_window(few).withColumn("first_id", F.min(doc_id).over(Window.partitionBy(*same)))
-
-    many = _each_window(_window_digests(docs, segments.where(is_crowded), window))
-    firsts = many.groupBy(*same).agg(F.min(doc_id).alias("first_id")).hint("rebalance")
-    windows = few.unionByName(many.join(firsts, same))
-    return windows.where(doc_id > F.col("first_id")).select("row_key", "start")
+    remaining = verdicts.where(~F.col("is_repeat"))
+    firsts = remaining.groupBy(*same).agg(F.min(doc_id).alias("first_id")).hint("rebalance")
+    across_groups = remaining.join(firsts, same).where(doc_id > F.col("first_id")).drop("first_id")
+    return verdicts.where("is_repeat").unionByName(across_groups)
 
 
 def _merged(stretches: Column) -> Column:
@@ -176,8 +223,8 @@ def find_repeated_spans(
     shared = materialize(_shared_segments(segments), "judged-segments")
     copies = shared.where("is_copy").select("row_key", "start", "windows")
     unsettled = shared.where(~F.col("is_copy") & (F.col("variants") > 1))
-    singles = _repeated_windows(docs, unsettled, window, crowded_variants)
-    repeats = copies.unionByName(singles.withColumn("windows", F.lit(1)))
+    runs = _repeated_windows(docs, unsettled, window, crowded_variants)
+    repeats = copies.union(runs.select(*copies.columns))
     stretch = F.struct("start", (F.col("start") + F.col("windows") + window - 1).alias("end"))
     stretches = F.sort_array(F.collect_list(stretch))
     return repeats.groupBy("row_key").agg(bind(stretches, _merged).alias("spans"))
