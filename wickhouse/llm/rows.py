@@ -31,10 +31,11 @@ def annotate(
 ) -> DataFrame:
     """``docs`` with ``columns`` made from each one's finding, a struct that is null without one.
 
-    ``findings`` has at most one row per ``row_key``. All calls on the same ``docs`` shuffle them
-    in the same way, so within one query Spark moves the texts only once.
+    ``findings`` has at most one row per ``row_key``. The id travels only inside that key, so calls
+    in one query that need just the text and perhaps the id share a single shuffle of the texts.
     """
     key, found = spare_name(docs, "row_key"), spare_name(docs, "found")
     packed = findings.select(F.struct("*").alias(found))
     joined = docs.withColumn(key, row_key()).join(packed, F.col(key) == F.col(found).row_key, how)
-    return joined.withColumns(columns(F.col(found))).drop(key, found)
+    doc_id = F.col(key).doc_id.cast(docs.select("doc_id").schema[0].dataType)
+    return joined.withColumn("doc_id", doc_id).withColumns(columns(F.col(found))).drop(key, found)
