@@ -92,6 +92,8 @@ def is_readable(exchange, body):
 def test_mutated_bodies_are_read_exactly_when_they_are_json_of_the_right_shape(spark, exchange):
     draw, whole = random.Random(exchange), response_body(exchange, [candle(T0)])
     scraps = [',"x":1', ',"closed":true} <html>', ',"msg":"cut"', "],[1", "", *',:"[]{} 1']
+    scraps += ["}}", ',"x":null', ',"x":null}}', '},"x":{"y":1', '},"fenced":{"x":' + whole]
+    scraps += ["NaN", "'"]
     bodies = [whole + first + second for first in scraps for second in scraps]
     for _ in range(600):
         at = draw.randrange(len(whole))
