@@ -25,7 +25,7 @@ from wickhouse.plans.sandbox import (
     store_dataset_bars,
 )
 from wickhouse.schemas import BAR_KEY, CALENDAR, CANDLE_KEY_COLUMNS, LONG
-from wickhouse.sources.datasets import read_table, table_path
+from wickhouse.sources.datasets import read_payloads, read_table, table_path
 from wickhouse.storage import specs
 from wickhouse.storage.files import save_table
 from wickhouse.storage.scratch import new_folder
@@ -40,13 +40,13 @@ def fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed responses into bronze and return the candles that were added."""
     warehouse = dataset_warehouse(spark, data_dir, "bronze")
-    payloads = read_table(spark, data_dir, "payloads")
+    payloads = read_payloads(spark, data_dir)
     return ingestion.ingest_payloads(payloads, warehouse.bronze, warehouse.payload_rejects).rows
 
 
 def quarantine_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log every response or entry that ingestion excludes, with the reason."""
-    payloads = read_table(spark, data_dir, "payloads")
+    payloads = read_payloads(spark, data_dir)
     logged = ingestion.log_payload_rejects(payloads, empty_warehouse(spark).payload_rejects)
     return logged.select("batch_id", "pos", "exchange", "symbol", "reason")
 
@@ -270,7 +270,7 @@ def publish_gold_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payloads_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run an empty warehouse from the landed responses through to the gold views."""
-    payloads = read_table(spark, data_dir, "payloads")
+    payloads = read_payloads(spark, data_dir)
     return end_to_end.run_warehouse(payloads, empty_warehouse(spark))
 
 
@@ -293,5 +293,5 @@ def rezone_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def idempotent_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the responses through every layer twice and report what the second run changed."""
-    payloads = read_table(spark, data_dir, "payloads")
+    payloads = read_payloads(spark, data_dir)
     return end_to_end.audit_rerun(payloads, empty_warehouse(spark))

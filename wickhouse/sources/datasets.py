@@ -32,6 +32,9 @@ FILE_FORMATS = {
     },
 }
 
+# Parquet's usual row group, which is the least that a task can read.
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def read_files(
     spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet"
@@ -70,6 +73,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_files(spark, table_path(data_dir, name), DATASET_TABLES[name])
 
 
+def spread_lone_file(rows: DataFrame, path: str, id_column: str) -> DataFrame:
+    """The ``rows`` read from ``path``, dealt to all cores if it is one file that one task reads.
+
+    This pays where rows are costly to process. Any larger table is left as the scan splits it.
+    """
+    file_system, location = hadoop_path(rows.sparkSession, path)
+    status = file_system.getFileStatus(location)
+    if status.isFile() and status.getLen() < _ROW_GROUP_BYTES:
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, id_column)
+    return rows
+
+
+def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed responses of a dataset folder, ready to be parsed on all cores."""
+    payloads = read_table(spark, data_dir, "payloads")
+    return spread_lone_file(payloads, table_path(data_dir, "payloads"), "batch_id")
+
+
 def read_clean_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean minute candles of a dataset folder's bronze table."""
     return clean_minutes(read_table(spark, data_dir, "raw_ohlc"))

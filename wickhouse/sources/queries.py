@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from wickhouse.functions.parsing import parse_integer, parse_number
 from wickhouse.operators.candles import require_fields
 from wickhouse.schemas import NUMBERS
-from wickhouse.sources.datasets import read_table
+from wickhouse.sources.datasets import read_payloads, read_table
 from wickhouse.sources.exchanges import BINANCE, KUCOIN, ExchangeAdapter, has_adapter
 from wickhouse.sources.payloads import decode_payloads, distinct_responses, unpack_payloads
 
 
 def _raw_entries(spark: SparkSession, data_dir: str, adapter: ExchangeAdapter) -> DataFrame:
-    payloads = read_table(spark, data_dir, "payloads").where(has_adapter([adapter]))
+    payloads = read_payloads(spark, data_dir).where(has_adapter([adapter]))
     entries = unpack_payloads(distinct_responses(payloads), [adapter]).where(F.isnotnull("fields"))
     parsers = {"timestamp": parse_integer} | dict.fromkeys(NUMBERS, parse_number)
     values = [
@@ -34,17 +34,17 @@ def kucoin_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_binance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Binance responses as typed, unchecked candles."""
-    return decode_payloads(read_table(spark, data_dir, "payloads"), [BINANCE])
+    return decode_payloads(read_payloads(spark, data_dir), [BINANCE])
 
 
 def normalize_kucoin(spark: SparkSession, data_dir: str) -> DataFrame:
     """KuCoin responses as typed, unchecked candles."""
-    return decode_payloads(read_table(spark, data_dir, "payloads"), [KUCOIN])
+    return decode_payloads(read_payloads(spark, data_dir), [KUCOIN])
 
 
 def normalize_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The responses of all exchanges as one table of typed, unchecked candles."""
-    return decode_payloads(read_table(spark, data_dir, "payloads"))
+    return decode_payloads(read_payloads(spark, data_dir))
 
 
 def candle_scan(spark: SparkSession, data_dir: str) -> DataFrame:
