@@ -20,6 +20,7 @@ from wickhouse.plans.revisions import revision_history
 from wickhouse.quality.gaps import find_outages
 from wickhouse.registry import QUERIES
 from wickhouse.schemas import DELIVERY, DOUBLE, LONG, schema_of
+from wickhouse.sources.datasets import read_payloads, read_table, table_path
 from wickhouse.sources.datasets import read_clean_minutes
 
 
@@ -74,6 +75,21 @@ def test_a_gap_of_millennia_is_filled_without_a_giant_array(spark):
     assert figures.first() == (200_001, 200_001, 199_999)
 
 
+@pytest.mark.parametrize("name", ["gold_ohlc_1mth", "ohlc_full_frame", "session_bars"])
+def test_a_minute_without_a_date_leaves_the_other_bars_alone(run_query, name):
+    undated = [candle(T0 * 10**6, 7), candle(-(2**63), 8)]
+    bars = run_query(name, raw_ohlc=[candle(T0, 5), *undated])
+    assert [bar.close for bar in bars.collect()] == [5]
+
+
+def test_only_a_lone_file_is_shuffled_to_spread_it(spark, sample_dir, tmp_path):
+    payloads = read_table(spark, sample_dir, "payloads")
+    payloads.write.parquet(table_path(str(tmp_path), "payloads"))
+    spread = read_payloads(spark, sample_dir)
+    assert "Exchange" in plan_of(spread) and spread.count() == payloads.count()
+    assert "Exchange" not in plan_of(read_payloads(spark, str(tmp_path)))
+
+
 def test_only_repeated_rows_are_shuffled_to_drop_their_copies(spark):
     rows = spark.range(1010).selectExpr("id % 1000 AS id", "string(id % 1000) AS body")
     distinct = drop_copies(rows, "id")

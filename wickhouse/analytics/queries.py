@@ -15,14 +15,14 @@ from wickhouse.analytics import (
     valuation,
 )
 from wickhouse.operators.bars import roll_up, roll_up_by_window, with_returns
-from wickhouse.operators.candles import valid_minutes
+from wickhouse.operators.candles import dated_minutes
 from wickhouse.sources.datasets import read_clean_minutes, read_table
 from wickhouse.storage.files import save_table
 from wickhouse.storage.scratch import new_folder
 
 
 def _gold(spark: SparkSession, data_dir: str, timeframe: str, zone: str | None = None) -> DataFrame:
-    minutes = valid_minutes(read_table(spark, data_dir, "raw_ohlc"))
+    minutes = dated_minutes(read_table(spark, data_dir, "raw_ohlc"))
     return with_returns(roll_up(minutes, timeframe, zone))
 
 
@@ -58,7 +58,7 @@ def gold_ohlc_1d_utc8(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ohlc_full_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly bars computed with window frames, to cross-check the aggregated ones."""
-    return roll_up_by_window(valid_minutes(read_table(spark, data_dir, "raw_ohlc")), "1h")
+    return roll_up_by_window(dated_minutes(read_table(spark, data_dir, "raw_ohlc")), "1h")
 
 
 def session_bars(spark: SparkSession, data_dir: str) -> DataFrame:

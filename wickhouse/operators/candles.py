@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wickhouse.functions.epochs import has_instant
 from wickhouse.functions.validation import (
     has_positive_prices,
     has_valid_numbers,
@@ -19,6 +20,14 @@ def valid_minutes(candles: DataFrame) -> DataFrame:
     return candles.where(is_minute() & has_valid_numbers())
 
 
+def dated_minutes(candles: DataFrame) -> DataFrame:
+    """Valid minute candles that fall on a calendar day, as one timed in nanoseconds does not.
+
+    The others have no bar to go into. Loading the time dimension logs them as rejects.
+    """
+    return valid_minutes(candles).where(has_instant())
+
+
 def present_minutes(candles: DataFrame) -> DataFrame:
     """Minute candles on the millisecond grid, whatever their numbers: what counts as not a gap."""
     return candles.where(is_minute() & is_on_grid())
@@ -30,7 +39,7 @@ def clean_minutes(candles: DataFrame) -> DataFrame:
     Bronze's key leaves at most one of them per series and minute. The analytics rely on that: an
     hour of a series never holds more than 60 rows, nor a day more than 1,440.
     """
-    return valid_minutes(candles).where(is_complete() & is_on_grid() & has_positive_prices())
+    return dated_minutes(candles).where(is_complete() & is_on_grid() & has_positive_prices())
 
 
 def accepted_deliveries(feed: DataFrame) -> DataFrame:

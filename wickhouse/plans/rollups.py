@@ -11,7 +11,7 @@ from wickhouse.concurrency import run_together
 from wickhouse.functions.epochs import utc_date
 from wickhouse.functions.validation import is_minute
 from wickhouse.operators.bars import coarsen, ohlcv, partial_bars, reprice, roll_up, with_returns
-from wickhouse.operators.candles import valid_minutes
+from wickhouse.operators.candles import dated_minutes
 from wickhouse.operators.dimension import enrich
 from wickhouse.plans.silver import unloaded_candles
 from wickhouse.schemas import BAR_KEY, GOLD_BAR
@@ -90,7 +90,7 @@ def stack_timeframes(bars: Mapping[str, DataFrame]) -> DataFrame:
 def build_daily_gold(candles: DataFrame, gold: Table) -> None:
     """Store the daily bars and returns of all valid minute candles."""
     gold.recover()
-    gold.overwrite(with_returns(roll_up(valid_minutes(candles), "1d")))
+    gold.overwrite(with_returns(roll_up(dated_minutes(candles), "1d")))
 
 
 def patch_daily_gold(bronze: DataFrame, fact: Table, gold: Table) -> DataFrame:
@@ -102,10 +102,10 @@ def patch_daily_gold(bronze: DataFrame, fact: Table, gold: Table) -> DataFrame:
     untouched bar that follows a touched one.
     """
     gold.recover()
-    recent, late = unloaded_candles(valid_minutes(bronze), fact)
+    recent, late = unloaded_candles(dated_minutes(bronze), fact)
     new = materialize(partial_bars(recent.unionByName(late), "1d"), "new-daily-bars")
     days = new.select(utc_date(F.unix_millis("tf_time"))).distinct().collect()
-    old_candles = valid_minutes(fact.within(day for (day,) in days).read())
+    old_candles = dated_minutes(fact.within(day for (day,) in days).read())
     old = partial_bars(old_candles, "1d").join(new, BAR_KEY, "left_semi")
     action = F.when(F.count("*") > 1, "update").otherwise("insert").alias("action")
     changed = new.unionByName(old).groupBy(*BAR_KEY).agg(*ohlcv("opens_at", "closes_at"), action)
