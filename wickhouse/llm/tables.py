@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickhouse.sources.datasets import table_path
-from wickhouse.storage.files import hadoop_path
+from wickhouse.sources.datasets import spread_lone_file, table_path
 
 CORPUS_TABLES = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -12,8 +11,6 @@ CORPUS_TABLES = {
     "pages": "page_id long, url string, html string",
 }
 
-_ROW_GROUP_BYTES = 128 << 20
-
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table under its declared schema."""
@@ -23,8 +20,4 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents. A lone small file, which one task would read whole, is dealt to all cores."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    file_system, location = hadoop_path(spark, table_path(data_dir, "documents"))
-    status = file_system.getFileStatus(location)
-    if status.isFile() and status.getLen() < _ROW_GROUP_BYTES:
-        return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
-    return docs
+    return spread_lone_file(docs, table_path(data_dir, "documents"), "doc_id")
