@@ -32,6 +32,12 @@ GIVEN_NAMES = {
     ("Greek", "male"): "Γεώργιος Γιάννης Δημήτρης Κώστας Νίκος Παναγιώτης Χρήστος".split(),
 }
 TITLES = "Dr Frau Herr Miss Mlle Mme Mr Mrs Ms Prof Señor Señora Sr Sra".split()
+# Codes of the countries that issue international bank account numbers.
+IBAN_COUNTRIES = (
+    "AD AE AL AT AZ BA BE BG BH BI BR BY CH CR CY CZ DE DJ DK DO EE EG ES FI FK FO FR GB GE GI GL "
+    "GR GT HN HR HU IE IL IQ IS IT JO KW KZ LB LC LI LT LU LV LY MC MD ME MK MN MR MT MU NI NL NO "
+    "OM PK PL PS PT QA RO RS RU SA SC SD SE SI SK SM SO ST SV TL TN TR UA VA VG XK YE"
+).split()
 
 GIVEN_NAME = "given_name"
 SURNAME = "surname"
@@ -47,13 +53,24 @@ class Form:
 
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEXTETS = r"\p{XDigit}{1,4}+(?::\p{XDigit}{1,4}+){0,5}+"
+# Shortened addresses must start like a global or a local one, or "abc::def" in code would count.
+_SHORT_IPV6 = r"(?=(?i:[23][\da-f]|f[cde])\p{XDigit}{2}:)" + f"{_HEXTETS}::{_HEXTETS}"
+# A country, two check digits and an account, in one piece or in fours. Only the bank's code may be
+# a group without a digit, which keeps a following word in capitals out.
+_IBAN_GROUP = r" (?=[A-Z]{0,3}\d)[A-Z\d]"
+_IBAN = (
+    rf"(?=[A-Z][A-Z]\d)(?:{'|'.join(IBAN_COUNTRIES)})\d\d"
+    r"(?:(?=[A-Z\d]{0,26}\d{4})[A-Z\d]{11,30}+"
+    rf"| [A-Z\d]{{4}}(?:{_IBAN_GROUP}{{4}}){{2,6}}(?:{_IBAN_GROUP}{{1,3}})?)"
+)
 _KEYWORD = r"(?i:password|passwd|pwd|secret|token|api[_-]?key)[\"']? {0,3}"
 # After a colon, as in prose, an unquoted value counts only if it has a digit.
 _ASSIGNS = r"(?:= {0,3}[\"']?|: {0,3}(?:[\"']|(?=[^\s\"',;]{0,40}\d)))"
 _PASSWORD = r"[^\s\"',;]{5,}[^\s\"',;.]"
 
-# Earlier forms win where two match at the same place. A card counts even if its check digit is
-# wrong, because a mistyped number still gives most of itself away.
+# Earlier forms win where two match at the same place. A card or an account counts even if its check
+# digits are wrong, because a mistyped number still gives most of itself away.
 FORMS = (
     Form("email", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]++\.){1,8}\p{L}{2,24}"),
     Form("secret", r"[A-Z0-9]{16}", lead="A[KS]IA"),
@@ -61,6 +78,8 @@ FORMS = (
     Form("secret", _PASSWORD, lead=_KEYWORD + _ASSIGNS),
     Form("ipv4", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
     Form("ipv6", r"\p{XDigit}{1,4}+(?::\p{XDigit}{1,4}){7}"),
+    Form("ipv6", _SHORT_IPV6),
+    Form("iban", _IBAN),
     Form("card", r"\d{16}|(?!19|20)\d{4}(?:[ -]\d{4}){3}|3\d{3}[ -]?\d{6}[ -]?\d{5}"),
     Form("ssn", r"\d{3}-\d{2}-\d{4}"),
     Form("phone", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}", lead=r"(?:\+\d{1,3}[ .-]?)?"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wickhouse.llm.pii_detection import GIVEN_NAME, GIVEN_NAMES, SURNAME
 from wickhouse.llm.text import bind, indexes, matches
 
-_NUMBERS = ("card", "phone", "ssn")
+_NUMBERS = ("card", "iban", "phone", "ssn")
 _CASELESS = ("email", "ipv6")
 _DIGITS = "0123456789"
 
@@ -53,7 +53,7 @@ _ATTEMPTS_PER_LETTER = 4
 def identity(kind: Column, value: Column) -> Column:
     """What makes two mentions the same entity: a number's digits, an address in lower case."""
     return (
-        F.when(kind.isin(*_NUMBERS), F.regexp_replace(value, r"\D", ""))
+        F.when(kind.isin(*_NUMBERS), F.regexp_replace(value, r"[^A-Z\d]", ""))
         .when(kind.isin(*_CASELESS), F.lower(value))
         .otherwise(value)
     )
@@ -121,6 +121,21 @@ def _card(number: Column, seed: Column) -> Column:
     return bind(F.concat(network, account), completed)
 
 
+def _iban(number: Column, seed: Column) -> Column:
+    """An account of the same country and shape, with valid check digits (ISO 7064, modulo 97)."""
+    country = F.left(number, F.lit(2))
+
+    def carry(remainder: Column, character: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
+
+    def completed(account: Column) -> Column:
+        rotated = _characters(F.concat(account, country, F.lit("00")))
+        check = 98 - F.aggregate(rotated, F.lit(0), carry)
+        return F.format_string("%s%02d%s", country, check, account)
+
+    return bind(F.upper(_reshaped(F.substr(number, F.lit(5)), seed)), completed)
+
+
 def _phone(number: Column, seed: Column) -> Column:
     """As many digits. Neither the area code nor the exchange starts with 0 or 1."""
 
@@ -194,6 +209,7 @@ def propose(kind: Column, entity: Column, attempt: Column, key: bytes) -> Column
             F.when(kind == GIVEN_NAME, _given_name(entity, key))
             .when(kind == SURNAME, _surname(entity, seed, spare))
             .when(kind == "card", _card(entity, seed))
+            .when(kind == "iban", _iban(entity, seed))
             .when(kind == "phone", _phone(entity, seed))
             .when(kind == "ssn", _social_security_number(seed))
             .when(kind == "ipv4", _ipv4(seed))
@@ -210,7 +226,7 @@ def render(kind: Column, value: Column, surrogate: Column) -> Column:
     def merged(layout: Column, combine: Callable[[Column, Column], Column]) -> Column:
         return F.array_join(F.zip_with(layout, _characters(surrogate), combine), "")
 
-    spaced = merged(F.split(value, r"\d"), lambda gap, digit: F.concat_ws("", gap, digit))
+    spaced = merged(F.split(value, r"[A-Z\d]"), lambda gap, digit: F.concat_ws("", gap, digit))
     return (
         F.when(kind.isin(*_NUMBERS), spaced)
         .when(kind.isin(*_CASELESS), merged(_characters(value), _cased_like))
