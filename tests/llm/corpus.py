@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 # Names that the operators use for their own working columns, and one that needs quoting.
 CLASHING = [
     *"row_key found key range copy share clean score size nominees segments numbers".split(),
+    *"part earlier twins count taken".split(),
     "a.b",
 ]
 

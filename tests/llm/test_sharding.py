@@ -4,6 +4,7 @@ import zlib
 from collections import defaultdict
 
 import pyarrow.parquet as pq
+import pytest
 
 from tests.llm.corpus import assert_untouched, documents, odd_rows, ordered, prose
 from wickhouse.llm import queries
@@ -46,6 +47,17 @@ def test_only_an_overfull_group_of_copies_is_split(spark):
     assert ordered(again.collect()) == ordered(result)
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_row_that_is_a_third_of_the_table_is_split_too(spark, doc_id):
+    rows = [(n, prose(n, 12)) if n % 3 else (doc_id, prose(0, 12)) for n in range(6000)]
+    result = assign_shards(documents(spark, rows), 8, tolerance=0.02).collect()
+    assert ordered(row[:2] for row in result) == ordered(rows)
+    assert_balanced([(row.shard, row.slot, size_of(row.text)) for row in result], 8, 0.02)
+    assert_untouched(result)
+    again = assign_shards(documents(spark, rows[::-1]).repartition(3), 8, tolerance=0.02)
+    assert ordered(again.collect()) == ordered(result)
+
+
 def test_odd_rows_are_written_in_slot_order(spark, tmp_path):
     rows = [*odd_rows(), (None, None), (None, "x"), *[(n, prose(n, 900)) for n in range(90)]]
     sharded = assign_shards(documents(spark, rows), 3)

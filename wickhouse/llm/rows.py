@@ -2,9 +2,11 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wickhouse.storage.scratch import materialize
+
 
 def spare_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that ``rows`` do not use."""
@@ -23,6 +25,22 @@ def row_key() -> Column:
     return F.struct(doc_id, F.xxhash64("text").alias("text_hash")).alias("row_key")
 
 
+def number_copies(rows: DataFrame, group: str, name: str) -> DataFrame:
+    """``rows`` with a column ``name`` that counts from 0 through each value of ``group``.
+
+    No task gets a whole group: the copies that one task read are numbered by themselves, after
+    those of the tasks before it. The rows are written first, so that a retry finds the same parts.
+    """
+    part, earlier = spare_name(rows, "part"), spare_name(rows, "earlier")
+    stored = materialize(rows.withColumn(part, F.spark_partition_id()), "copies")
+    so_far = F.sum("count").over(Window.partitionBy(group).orderBy(part))
+    parts = stored.groupBy(group, part).count()
+    parts = parts.select(group, part, (so_far - F.col("count")).alias(earlier))
+    in_part = F.row_number().over(Window.partitionBy(group, part).orderBy(earlier)) - 1
+    numbered = stored.join(parts, [group, part]).withColumn(name, F.col(earlier) + in_part)
+    return numbered.drop(part, earlier)
+
+
 def annotate(
     docs: DataFrame,
     findings: DataFrame,

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from wickhouse.functions.arrays import count_leading
-from wickhouse.llm.rows import spare_name
+from wickhouse.llm.rows import number_copies, spare_name
 from wickhouse.llm.text import or_empty
 from wickhouse.storage.scratch import materialize
 
@@ -32,9 +32,9 @@ def record_size() -> Column:
     return F.octet_length(or_empty("text")).cast("long") + 1
 
 
-def _key(seed: int) -> Column:
+def _key(seed: int, *identity: str) -> Column:
     text_part = F.shiftrightunsigned(F.xxhash64(F.lit(seed), or_empty("text")), _ID_BITS + 1)
-    id_part = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 64 - _ID_BITS)
+    id_part = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 64 - _ID_BITS)
     return F.shiftleft(text_part, _ID_BITS) + id_part
 
 
@@ -84,10 +84,19 @@ def _splitters(extent: Row, keys: np.ndarray, weights: np.ndarray, aim: float) -
     return useful.tolist() or [extent.last // unit * unit]
 
 
-def _ranges(keys: DataFrame, shards: int, tolerance: float) -> list[Row]:
-    """Ranges that are each small enough, or hold a single key."""
+def _limit(ranges: Sequence[Row], share: float) -> float:
+    """The most bytes that a range should hold."""
+    return min(share * sum(extent.bytes for extent in ranges), _MAX_RANGE_BYTES)
+
+
+def _ranges(keyed: DataFrame, key: str, share: float) -> list[Row]:
+    """Ranges that each hold at most a ``share`` of all bytes, or a single key."""
+    keys = keyed.groupBy(F.col(key).alias("key")).agg(
+        F.sum(record_size()).alias("size"), F.count("*").alias("records")
+    )
+    keys = materialize(keys, "shard-keys")
     ranges = _measure(keys, [0])
-    limit = min(sum(extent.bytes for extent in ranges) / shards * tolerance, _MAX_RANGE_BYTES)
+    limit = _limit(ranges, share)
     aim = limit / 2
     while overfull := [one for one in ranges if one.bytes > limit and one.first < one.last]:
         sample = _sample(keys, overfull, aim / _SAMPLES_PER_RANGE, seed=len(ranges))
@@ -96,6 +105,14 @@ def _ranges(keys: DataFrame, shards: int, tolerance: float) -> list[Row]:
     return ranges
 
 
+def _tell_copies_apart(keyed: DataFrame, key: str, piles: Sequence[int], seed: int) -> DataFrame:
+    """The rows, with a key of its own for each of the copies that share a key in ``piles``."""
+    copy, in_pile = spare_name(keyed, "copy"), F.col(key).isin(piles)
+    copies = number_copies(keyed.where(in_pile), key, copy)
+    copies = materialize(copies.withColumn(key, _key(seed, key, copy)).drop(copy), "shard-copies")
+    return keyed.where(~in_pile).unionByName(copies)
+
+
 def _pack(ranges: Sequence[Row], shards: int) -> tuple[list[int], list[int]]:
     """Each range's shard, which is where its middle byte falls, and its first slot there."""
     ends = list(accumulate(extent.bytes for extent in ranges))
@@ -116,23 +133,23 @@ def assign_shards(
 
     A shard's bytes differ from the mean by at most the share ``tolerance``, or by one document if
     that is larger. Equal texts share a shard unless together they exceed that share. A null text
-    is an empty one, and a null id is a value like any other. Repeated rows count as one document
-    here: they take consecutive slots of one shard. An empty table gives no rows.
+    is an empty one, and a null id is a value like any other. Repeated rows take consecutive slots
+    of one shard, again unless they exceed that share. An empty table gives no rows.
     """
     if shards < 1 or tolerance <= 0:
         raise ValueError("shards and tolerance must be positive")
-    keys = docs.groupBy(_key(seed).alias("key")).agg(
-        F.sum(record_size()).alias("size"), F.count("*").alias("records")
-    )
-    ranges = _ranges(materialize(keys, "shard-keys"), shards, tolerance)
+    key, place = spare_name(docs, "key"), spare_name(docs, "range")
+    keyed, share = docs.withColumn(key, _key(seed, "doc_id")), tolerance / shards
+    ranges = _ranges(keyed, key, share)
     if not ranges:
         return docs.withColumns({"shard": F.lit(0), "slot": F.lit(0).cast("long")})
+    limit = _limit(ranges, share)
+    if piles := [extent.first for extent in ranges if extent.bytes > limit and extent.records > 1]:
+        keyed = _tell_copies_apart(keyed, key, piles, seed)
+        ranges = _ranges(keyed, key, share)
     homes, first_slots = _pack(ranges, shards)
 
-    key, place = spare_name(docs, "key"), spare_name(docs, "range")
-    placed = docs.withColumn(key, _key(seed)).withColumn(
-        place, _range_of(F.col(key), [extent.first for extent in ranges])
-    )
+    placed = keyed.withColumn(place, _range_of(F.col(key), [extent.first for extent in ranges]))
     position = F.row_number().over(Window.partitionBy(place).orderBy(key, "doc_id")) - 1
     return placed.withColumns(
         {
