@@ -48,6 +48,17 @@ def test_the_mix_holds_exactly_the_planned_words_of_odd_rows(spark):
     assert_untouched(mixed)
 
 
+def test_each_copy_of_a_much_repeated_row_is_drawn_by_itself(spark):
+    rows = [(n, prose(n, 5), "web", n) for n in range(2000)]
+    rows += [(None, prose(-1, 5), "web", n) for n in range(2000, 3000)]
+    docs = documents(spark, rows, "source string, serial long")
+    mixed = mix_sources(docs, named_weights({"web": 1}), volume=1.5, max_epochs=2).collect()
+    assert sorted(row.serial for row in mixed if row.epoch == 0) == list(range(3000))
+    twice = {row.serial for row in mixed if row.epoch == 1}
+    assert len(mixed) == 4500 and len(twice) == 1500
+    assert 400 < sum(serial >= 2000 for serial in twice) < 600
+
+
 def test_a_mix_is_smaller_when_every_source_is_full(spark):
     docs = sourced(spark, [(1, "a b c", "x"), (2, "d", "y"), (3, None, "z")])
     plan = plan_mix(docs, named_weights({}, default=1), volume=9, max_epochs=2)

@@ -5,7 +5,8 @@ until its budget is used up, and the document at the cut is taken in part. A bud
 source's size first takes the whole source as often as it fits.
 
 The running totals need no task that sees a whole source: the keys are cut into ranges, each range
-is sorted by itself, and it starts from the total of the ranges before it.
+is sorted by itself, and it starts from the total of the ranges before it. The copies of a repeated
+row are numbered and draw their own keys, so that they spread over the ranges too.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -13,7 +14,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickhouse.llm.rows import annotate, row_key, spare_name
+from wickhouse.llm.rows import number_copies, row_key, spare_name
 from wickhouse.llm.text import first_words, indexes, word_count
 from wickhouse.storage.scratch import materialize
 
@@ -64,58 +65,84 @@ def _words_before(size: str, group: Sequence[str], order: Sequence[str]) -> Colu
     return F.sum(size).over(so_far) - F.col(size)
 
 
-def plan_mix(
-    docs: DataFrame, weights: Weights, volume: float = 1.0, max_epochs: float = 1.0, seed: int = 0
-) -> DataFrame:
-    """How many words of each row the mix takes, repeats counted.
+def _twins() -> Column:
+    """What the copies of a repeated row have in common."""
+    return F.struct(row_key(), "source")
 
-    The mix has ``volume`` times the words of ``docs``, shared among their ``source`` values by
-    weight. No source is used more than ``max_epochs`` times; if all reach that, the mix is
-    smaller. The result has ``row_key``, ``doc_id``, ``source``, ``size``, ``source_size``, the
-    source's ``target`` and ``taken``. A source's ``taken`` adds up to its rounded target.
 
-    Null is a source like any other, null and empty texts have size 0, and a null or negative
-    weight is 0. Repeated rows and rows without an id each count. Equal keys are ordered by id and
-    text, so reruns agree. An empty table gives no rows.
-    """
+def _measure(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``twins`` and ``size``, and the ``twins`` that several rows have."""
+    sized = docs.select(_twins().alias("twins"), word_count("text").alias("size"))
+    sized = materialize(sized, "mix-sizes")
+    repeated = sized.groupBy("twins").count().where(F.col("count") > 1).select("twins")
+    return sized, materialize(repeated, "mix-repeats")
+
+
+def _with_copy(rows: DataFrame, repeated: DataFrame, twins: str, copy: str) -> DataFrame:
+    """``rows`` with a ``copy`` number that tells ``twins`` apart. Only repeated rows are moved."""
+    first = rows.withColumn(copy, F.lit(0).cast("long"))
+    if repeated.isEmpty():
+        return first
+    copies = number_copies(rows.join(repeated.toDF(twins), twins, "semi"), twins, copy)
+    return first.join(repeated.toDF(twins), twins, "anti").unionByName(copies)
+
+
+def _cut(
+    sized: DataFrame,
+    repeated: DataFrame,
+    weights: Weights,
+    volume: float,
+    max_epochs: float,
+    seed: int,
+) -> DataFrame:
+    """The measured rows with their ``copy``, their source's totals and the words ``taken``."""
     if volume < 0 or max_epochs < 0:
         raise ValueError("volume and max_epochs must not be negative")
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(sized.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     range_bits = (_RANGES_PER_PARTITION * partitions).bit_length()
-    key = F.xxhash64(F.lit(seed), row_key())
-    sized = docs.select(
-        row_key(),
-        # A struct, because joins match the nulls inside one.
-        F.struct("source").alias("origin"),
-        word_count("text").alias("size"),
-        key.alias("key"),
+    # A struct, because joins match the nulls inside one.
+    sized = sized.withColumn("origin", F.struct("twins.source"))
+    keyed = (
+        _with_copy(sized, repeated, "twins", "copy")
+        .withColumn("key", F.xxhash64(F.lit(seed), "twins.row_key", "copy"))
+        .withColumn("range", F.shiftright("key", 64 - range_bits))
     )
-    sized = materialize(sized, "mix-sizes")
-    sized = sized.withColumn("range", F.shiftright("key", 64 - range_bits))
 
     sources = sized.groupBy("origin").agg(F.sum("size").alias("source_size"))
     sources = sources.withColumn("weight", F.greatest(weights(F.col("origin.source")), F.lit(0.0)))
     sources = _with_targets(materialize(sources, "mix-sources"), volume, max_epochs)
     ranges = (
-        sized.groupBy("origin", "range")
+        keyed.groupBy("origin", "range")
         .agg(F.sum("size").alias("range_size"))
         .withColumn("range_start", _words_before("range_size", ["origin"], ["range"]))
         .join(sources, "origin")
     )
 
     size, source_size = F.col("size"), F.col("source_size")
-    before = F.col("range_start") + _words_before("size", ["origin", "range"], ["key", "row_key"])
+    in_range = _words_before("size", ["origin", "range"], ["key", "twins", "copy"])
+    before = F.col("range_start") + in_range
     budget = F.round("target").cast("long")
     epochs = F.call_function("div", budget, F.greatest(source_size, F.lit(1)))
     last_epoch = F.greatest(F.least(budget - epochs * source_size - before, size), F.lit(0))
-    return sized.join(ranges, ["origin", "range"]).select(
-        "row_key",
-        "row_key.doc_id",
-        "origin.source",
-        "size",
-        "source_size",
-        "target",
-        (epochs * size + last_epoch).alias("taken"),
+    return keyed.join(ranges, ["origin", "range"]).withColumn("taken", epochs * size + last_epoch)
+
+
+def plan_mix(
+    docs: DataFrame, weights: Weights, volume: float = 1.0, max_epochs: float = 1.0, seed: int = 0
+) -> DataFrame:
+    """How many words of each row the mix takes, repeats counted.
+
+    The mix has ``volume`` times the words of ``docs``, shared among their ``source`` values by
+    weight. No source is used more than ``max_epochs`` times; if all reach that, the mix is
+    smaller. The result has ``doc_id``, ``source``, ``size``, ``source_size``, the source's
+    ``target`` and ``taken``. A source's ``taken`` adds up to its rounded target.
+
+    Null is a source like any other, null and empty texts have size 0, and a null or negative
+    weight is 0. Repeated rows and rows without an id each count. Equal keys are ordered by id and
+    text, so reruns agree. An empty table gives no rows.
+    """
+    return _cut(*_measure(docs), weights, volume, max_epochs, seed).select(
+        "twins.row_key.doc_id", "twins.source", "size", "source_size", "target", "taken"
     )
 
 
@@ -125,24 +152,19 @@ def mix_sources(
     """The mix of :func:`plan_mix` itself: a row for each use of a document, with its ``epoch``.
 
     The text at each source's cut ends after its last taken word, and documents without words are
-    left out. The uses of repeated rows are numbered together, as those of one document.
+    left out. Each copy of a repeated row is a document of its own.
     """
-    plan = plan_mix(docs, weights, volume, max_epochs, seed).where(F.col("taken") > 0)
-    by_source = plan.groupBy("row_key", "source", "size").agg(F.sum("taken").alias("taken"))
-    shares = by_source.groupBy("row_key", "size").agg(
-        F.map_from_entries(F.collect_list(F.struct(F.struct("source"), "taken"))).alias("taken")
-    )
-    share_name = spare_name(docs, "share")
-
-    def own_share(found: Column) -> dict[str, Column]:
-        copies = Window.partitionBy(found.row_key, "source").orderBy("doc_id")
-        taken = F.when(F.row_number().over(copies) == 1, found.taken[F.struct("source")])
-        return {share_name: F.struct(taken.alias("taken"), found["size"].alias("size"))}
-
-    taken, size = F.col(share_name).taken, F.col(share_name)["size"]
-    uses = annotate(docs, shares, own_share, "inner").withColumn(
-        "epoch", F.explode(indexes(F.ceil(taken / size).cast("int")))
+    twins, copy, share = (spare_name(docs, name) for name in ("twins", "copy", "share"))
+    sized, repeated = _measure(docs)
+    plan = _cut(sized, repeated, weights, volume, max_epochs, seed).where(F.col("taken") > 0)
+    shares = plan.select("twins", "copy", F.struct("taken", "size")).toDF(twins, copy, share)
+
+    taken, size = F.col(share).taken, F.col(share)["size"]
+    uses = (
+        _with_copy(docs.withColumn(twins, _twins()), repeated, twins, copy)
+        .join(materialize(shares, "mix-shares"), [twins, copy])
+        .withColumn("epoch", F.explode(indexes(F.ceil(taken / size).cast("int"))))
     )
     left = taken - F.col("epoch") * size
     text = F.when(left < size, first_words("text", left)).otherwise(F.col("text"))
-    return uses.withColumn("text", text).drop(share_name)
+    return uses.withColumn("text", text).drop(twins, copy, share)
