@@ -64,8 +64,18 @@ def test_odd_rows(spark):
 
     kept = simhash.drop_near_duplicates(docs).collect()
     assert sorted(row.doc_id or 0 for row in kept) == [-909, 0, 901, 904, 905, 906, 907]
+    assert list(kept[0].asDict()) == docs.columns
     assert_untouched(kept)
 
 
+def test_a_much_repeated_row_shrinks_before_the_texts_are_shuffled(spark, capsys):
+    rows = [(n, prose(n, 20)) if n % 3 else (None, prose(0, 20)) for n in range(90)]
+    kept = simhash.drop_near_duplicates(documents(spark, rows))
+    kept.explain()
+    before_shuffle = capsys.readouterr().out.partition("Exchange hashpartitioning")[2]
+    assert "row_number(), 1, Partial" in before_shuffle
+    assert ordered(row[:2] for row in kept.collect()) == ordered(set(rows))
+
+
 def test_empty_table(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).collect() == []

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickhouse.llm.rows import annotate, row_key, spare_name
+from wickhouse.llm.rows import row_key, spare_name
 from wickhouse.llm.text import utf8
 from wickhouse.operators.components import connected_components
 from wickhouse.storage.scratch import materialize
@@ -186,11 +186,9 @@ def drop_near_duplicates(
     """
     members = _clusters(docs, shingle_words, radius, tile_size)
     precedence = F.struct(F.col("row_key.doc_id").isNull(), "row_key")
-    keepers = members.groupBy("cluster").agg(F.min(precedence).row_key.alias("row_key"))
-    copy = spare_name(docs, "copy")
-
-    def numbered(keeper: Column) -> dict[str, Column]:
-        return {copy: F.row_number().over(Window.partitionBy(keeper.row_key).orderBy("doc_id"))}
-
-    kept = annotate(docs, materialize(keepers, "simhash-keepers"), numbered, "inner")
-    return kept.where(F.col(copy) == 1).drop(copy)
+    key, copy = spare_name(docs, "row_key"), spare_name(docs, "copy")
+    keepers = members.groupBy("cluster").agg(F.min(precedence).row_key.alias(key)).select(key)
+    # Spark applies this limit in every task before the shuffle, which the join then shares.
+    number = F.row_number().over(Window.partitionBy(key).orderBy("doc_id"))
+    once = docs.withColumn(key, row_key()).withColumn(copy, number).where(F.col(copy) == 1)
+    return once.join(materialize(keepers, "simhash-keepers"), key).drop(key, copy)
