@@ -11,7 +11,10 @@ from pyspark.sql.types import ArrayType
 from tests.builders import DAY, HOUR, MINUTE, T0, candle, delivery, frame
 from tests.comparison import assert_same_rows, run_sql
 from wickhouse.analytics import correlation
+from wickhouse.analytics.features import trailing_day
 from wickhouse.analytics.resampling import fill_hours
+from wickhouse.models.anomalies import candle_signals
+from wickhouse.operators import timeblocks
 from wickhouse.operators.components import connected_components
 from wickhouse.operators.deduplication import drop_copies
 from wickhouse.operators.quantiles import median_of_chunks
@@ -108,6 +111,26 @@ def test_scans_carry_their_state_from_one_small_chunk_to_the_next(spark, awkward
         spark.conf.unset(f"spark.sql.execution.arrow.{setting}")
 
 
+@pytest.mark.parametrize("operator", [trailing_day, candle_signals])
+def test_more_candles_make_more_tasks_instead_of_larger_ones(spark, operator):
+    places = spark.range(800_000 * spark.sparkContext.defaultParallelism).selectExpr(
+        f"{T0} + id % 2000 * {MINUTE} AS timestamp", "string(id div 2000) AS symbol"
+    )
+    alike = {name: F.lit(value) for name, value in candle(T0).items() if name not in places.columns}
+    tasks = operator(places.withColumns(alike)).groupBy(F.spark_partition_id()).count()
+    sizes = [task["count"] for task in tasks.collect()]
+    assert sum(sizes) == places.count()
+    assert max(sizes) < 650_000
+
+
+def test_the_trailing_day_does_not_depend_on_the_task_size(spark, awkward_dir, monkeypatch):
+    minutes = read_clean_minutes(spark, awkward_dir)
+    monkeypatch.setattr(timeblocks, "_ROWS_PER_TASK", minutes.count() // 50)
+    stats = trailing_day(minutes)
+    assert stats.rdd.getNumPartitions() >= 50
+    assert_same_rows(stats, run_sql(plain_sql(QUERIES["rolling_24h_stats"]), awkward_dir))
+
+
 def test_components_of_long_chains(spark):
     nodes = random.Random(2).sample(range(200), 200)
     chains = [nodes[:150], nodes[150:]]

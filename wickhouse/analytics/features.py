@@ -7,7 +7,7 @@ from wickhouse.functions.arithmetic import relative_change
 from wickhouse.functions.epochs import DAY_MS, HOUR_MS, floor_ms, timeframe_start, utc_hour
 from wickhouse.functions.sessions import SESSION_HOURS, trading_session
 from wickhouse.operators.bars import along_series, hourly_bars
-from wickhouse.operators.timeblocks import in_blocks, so_far
+from wickhouse.operators.timeblocks import deal_blocks, so_far
 from wickhouse.schemas import NUMBERS, SERIES
 
 FEATURE_TIMEFRAMES = ("1h", "4h", "1d")
@@ -64,10 +64,10 @@ def trailing_day(minutes: DataFrame) -> DataFrame:
     is_today = F.col("is_today")
     seen_at = F.when(is_today, F.col("timestamp")).otherwise(F.col("timestamp") + DAY_MS)
     block_ms = _DAYS_PER_BLOCK * DAY_MS
+    candles = minutes.select(*SERIES, "timestamp", *NUMBERS)
     # Each candle serves its own day, and again 24 hours later. It is doubled after the shuffle.
     both_days = (
-        in_blocks(minutes.select(*SERIES, "timestamp", *NUMBERS), block_ms, back_ms=DAY_MS)
-        .repartition("block", *SERIES)
+        deal_blocks(candles, SERIES, block_ms, back_ms=DAY_MS)
         .withColumn("is_today", F.explode(F.lit([True, False])))
         .withColumn("timestamp", seen_at)
         .withColumn("midnight", floor_ms("timestamp", DAY_MS))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wickhouse.functions.arithmetic import first_match, total
 from wickhouse.functions.epochs import HOUR_MS, MINUTE_MS, epoch_ms
 from wickhouse.functions.validation import reject_reason
-from wickhouse.operators.timeblocks import in_blocks
+from wickhouse.operators.timeblocks import deal_blocks
 from wickhouse.schemas import CANDLE_KEY_COLUMNS
 from wickhouse.storage.files import save_table
 from wickhouse.storage.scratch import materialize
@@ -89,13 +89,13 @@ def candle_signals(candles: DataFrame) -> DataFrame:
         if_sound(F.log(F.col("high") / F.col("low"))).cast("float").alias("range"),
         if_sound(F.log("volume")).cast("float").alias("volume"),
     )
-    block = ["block", "symbol", "interval"]
+    keys = ["symbol", "interval"]
+    block = ["block", *keys]
     in_order = Window.partitionBy(*block, "exchange").orderBy("timestamp", "raw_timestamp")
     same_time = Window.partitionBy("timestamp", *block)
     price = F.col("log_close")
     return (
-        in_blocks(logs, _BLOCK_MS, back_ms=_MAX_STEP_MS, ahead_ms=_MAX_STEP_MS)
-        .repartition(*block)
+        deal_blocks(logs, keys, _BLOCK_MS, back_ms=_MAX_STEP_MS, ahead_ms=_MAX_STEP_MS)
         .withColumn("jump", _jump(price, in_order).cast("float"))
         .withColumn("stuck", _stuck(price, in_order).cast("float"))
         .where("is_own")

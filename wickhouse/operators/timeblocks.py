@@ -1,5 +1,6 @@
 """Cutting long histories into blocks of time, so that no window holds a whole series."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -9,6 +10,9 @@ from wickhouse.functions.epochs import DAY_MS, floor_ms
 
 _STEPS_PER_PIECE = 1 << 16
 
+# Sorting this many candles twice takes a few hundred MB.
+_ROWS_PER_TASK = 500_000
+
 
 def so_far(window: WindowSpec) -> WindowSpec:
     """The frame from the first row of an ordered window up to the current one."""
@@ -32,6 +36,21 @@ def in_blocks(rows: DataFrame, block_ms: int, back_ms: int = 0, ahead_ms: int =
     return copies.withColumn("is_own", F.col("block") == floor_ms(time, block_ms))
 
 
+def deal_blocks(
+    rows: DataFrame, keys: Sequence[str], block_ms: int, back_ms: int = 0, ahead_ms: int = 0
+) -> DataFrame:
+    """Like :func:`in_blocks`, and shuffled by block and ``keys`` into tasks of a steady size.
+
+    Every sort holds all of its task's rows uncompressed, but Spark sizes tasks by compressed bytes
+    and makes no more than the session's shuffle partitions. The rows are therefore counted, at the
+    cost of one pass when this is called, so that more of them make more tasks and not larger ones.
+    """
+    with_lent = rows.count() * (block_ms + back_ms + ahead_ms) / block_ms
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    partitions = max(cores, math.ceil(with_lent / _ROWS_PER_TASK))
+    return in_blocks(rows, block_ms, back_ms, ahead_ms).repartition(partitions, "block", *keys)
+
+
 def each_step(
     rows: DataFrame, first: str, last: str, step_ms: int, name: str, spread: bool = False
 ) -> DataFrame:
